@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.conventions import LONG_LEG, SHORT_LEG, YIELD_TYPE
+from tenorline.conventions import LONG_LEG, SHORT_LEG
 from tenorline.functions.aggregates import curve_spread, ordered_records
 from tenorline.functions.arrays import map_arrays
 from tenorline.functions.numbers import basis_points
@@ -29,10 +29,8 @@ def term_spreads(yields: DataFrame, long: str = LONG_LEG, short: str = SHORT_LEG
 
 
 def spreads_table(yields: DataFrame) -> DataFrame:
-    """Term spreads with the columns of the spreads table; null where one does not fit."""
-    return term_spreads(yields).select(
-        "economy_id", "obs_date", F.col("spread").try_cast(YIELD_TYPE).alias("spread_10y_2y")
-    )
+    """Term spreads with the columns of the spreads table."""
+    return term_spreads(yields).withColumnRenamed("spread", "spread_10y_2y")
 
 
 def export_records(spreads: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.conventions import CURVE, INDICATOR, LONG_LEG, SHORT_LEG, YIELD_TYPE
+from tenorline.conventions import CURVE, INDICATOR, LONG_LEG, SHORT_LEG
 from tenorline.operators.coverage import stored_observations
 from tenorline.operators.feed import current_values, curve_series
 from tenorline.operators.payloads import SOUND_STATUSES, as_yields, loaded_observations
@@ -83,7 +83,7 @@ def spread_changes(yields: DataFrame, changed_yields: DataFrame) -> DataFrame:
     spreads = term_spreads(yields.join(touched, _CURVE, "left_semi"))
     return touched.join(spreads, _CURVE, "left").select(
         *_CURVE,
-        F.col("spread").try_cast(YIELD_TYPE).alias("spread_10y_2y"),
+        F.col("spread").alias("spread_10y_2y"),
         F.isnull("spread").alias("deleted"),
     )
 

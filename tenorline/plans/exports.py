@@ -7,30 +7,25 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.operators.history_documents import history_documents, history_sections
-from tenorline.operators.spreads import term_spreads
+from tenorline.operators.spreads import spreads_table, term_spreads
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
-from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
+from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 YIELDS_HISTORY = replace(YIELDS, name="yields_history", sort_by=())
+SPREADS_HISTORY = replace(SPREADS, name="spreads_history", sort_by=())
 ECONOMIC_HISTORY = replace(INDICATORS, name="economic_history", sort_by=())
-SPREADS_HISTORY = Table(
-    "spreads_history",
-    "economy_id bigint, obs_date date, spread_10y_2y decimal(7,2)",
-    SPREADS.key,
-    SPREADS.nullable,
-)
 
 
 def export_archive(spark: SparkSession, source: str, target: str) -> dict[str, str]:
     """Export the stored yields, their spreads and the indicators; return each one's folder."""
     inputs = Inputs(spark, source)
-    spreads = term_spreads(inputs.yields).withColumnRenamed("spread", "spread_10y_2y")
+    yields = inputs.yields
     with Warehouse(spark, target).publish() as draft:
-        return write_archive(draft, inputs.yields, spreads, inputs.indicators)
+        return write_archive(draft, yields, spreads_table(yields), inputs.indicators)
 
 
 def write_archive(

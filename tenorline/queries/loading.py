@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorline.conventions import YIELD_TYPE
 from tenorline.operators import coverage, payloads, updates
 from tenorline.plans import backfill, exports, fetch
 from tenorline.queries import shared_sql as sql
@@ -56,7 +57,7 @@ WITH {sql.LOADED}, {sql.spreads_of("loaded_yields")},
 exported AS (
     SELECT economy_id, if(kind = 'curve', 'yields', 'indicators') AS table_name, obs_date, obs_value
     FROM loaded
-    UNION ALL SELECT economy_id, 'spreads', obs_date, TRY_CAST(spread AS DECIMAL(6,2)) FROM spreads)
+    UNION ALL SELECT economy_id, 'spreads', obs_date, spread FROM spreads)
 SELECT economy_id, table_name, count(obs_date) AS row_count,
        count(DISTINCT obs_date) AS distinct_dates,
        count(*) FILTER (obs_value < 0) AS negative_rows, min(obs_date) AS first_date,
@@ -92,10 +93,11 @@ SELECT series_id, obs_date, economy_id, series_name, obs_value FROM loaded WHERE
 
 
 def materialize_spreads(spark: SparkSession, source: str) -> DataFrame:
-    """Derive the spreads table from the stored yields, and return it."""
+    """Derive the spreads table, and return it in the type of a yield; null where too wide."""
     target = scratch_folder(spark, "spreads")
     backfill.materialize_spreads(spark, source, target)
-    return Warehouse(spark, target).read(SPREADS)
+    spreads = Warehouse(spark, target).read(SPREADS)
+    return spreads.withColumn("spread_10y_2y", spreads["spread_10y_2y"].try_cast(YIELD_TYPE))
 
 
 MATERIALIZE_SPREADS_SQL = f"""

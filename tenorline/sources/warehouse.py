@@ -42,12 +42,17 @@ _CHANGE_COLUMNS = "deleted boolean, change_no bigint"
 class _Contents:
     """Where a table's rows are: adopted files, its own folders, and changes laid over both."""
 
-    columns: str
+    table: Table
     adopted: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     change_no: int = 0
 
+    @classmethod
+    def from_listing(cls, listed: dict) -> _Contents:
+        declared = {k: tuple(v) if isinstance(v, list) else v for k, v in listed["table"].items()}
+        return cls(**listed | {"table": Table(**declared)})
+
 
 class Release:
     """One consistent state of all the tables at a location.
@@ -61,7 +66,8 @@ class Release:
         self.progress: dict = listing.get("progress", {})
         self._root = root
         self._tables = {
-            name: _Contents(**contents) for name, contents in listing.get("tables", {}).items()
+            listed["table"]["name"]: _Contents.from_listing(listed)
+            for listed in listing.get("tables", [])
         }
 
     def holds(self, table: Table) -> bool:
@@ -83,6 +89,14 @@ class Release:
         contents = self._contents(table)
         return [self._root.child(name) for name in contents.folders + contents.changes]
 
+    def fragmented_tables(self) -> list[Table]:
+        """The tables that have been appended to or changed since they were last written whole."""
+        return [
+            contents.table
+            for contents in self._tables.values()
+            if contents.changes or len(contents.adopted + contents.folders) > 1
+        ]
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and stopped jobs, for a retention policy to expire."""
         return [
@@ -96,8 +110,8 @@ class Release:
         if not self.holds(table):
             raise LookupError(f"No table {table.name} is published at {self._root.uri}")
         contents = self._tables[table.name]
-        if contents.columns != table.columns:
-            raise TypeError(f"{table.name} has ({contents.columns}), not ({table.columns})")
+        if contents.table.columns != table.columns:
+            raise TypeError(f"{table.name} has ({contents.table.columns}), not ({table.columns})")
         return contents
 
     def _newest_changes(self, table: Table) -> DataFrame:
@@ -126,11 +140,11 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Add each of ``tables`` that is missing, typed and empty."""
         for table in tables:
-            self._tables.setdefault(table.name, _Contents(table.columns))
+            self._tables.setdefault(table.name, _Contents(table))
 
     def adopt(self, table: Table, location: str) -> None:
         """Start a table from existing Parquet files without copying them. They must not change."""
-        self._tables[table.name] = _Contents(table.columns, [Folder(self.spark, location).uri])
+        self._tables[table.name] = _Contents(table, [Folder(self.spark, location).uri])
 
     def replace(self, table: Table, rows: DataFrame, audit: bool = True) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them as written.
@@ -138,7 +152,7 @@ class Draft(Release):
         Rows that are valid by construction, such as a copy of a table, need no ``audit``.
         """
         folder, written = self._write(table, rows, table.columns, audit)
-        self._tables[table.name] = _Contents(table.columns, folders=[folder])
+        self._tables[table.name] = _Contents(table, folders=[folder])
         return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -171,13 +185,9 @@ class Draft(Release):
         contents.changes.append(folder)
         return written.drop("change_no")
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, so that reading it merges nothing."""
-        self.replace(table, self.read(table))
-
     def listing(self) -> dict:
         """What the release file will say."""
-        tables = {name: asdict(contents) for name, contents in self._tables.items()}
+        tables = [asdict(contents) for contents in self._tables.values()]
         return {"tables": tables, "progress": dict(self.progress)}
 
     def _write(
@@ -215,6 +225,12 @@ class Warehouse:
         with self.publish() as draft:
             draft.create(*tables)
 
+    def compact(self) -> None:
+        """Rewrite each fragmented table as one folder, so that reading it merges nothing."""
+        with self.publish(audit=False) as draft:
+            for table in draft.fragmented_tables():
+                draft.replace(table, draft.read(table))
+
     @contextmanager
     def publish(self, audit: bool = True) -> Iterator[Draft]:
         """Collect writes in a draft, and publish them together unless the block raises.
