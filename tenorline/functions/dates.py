@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tenorline.conventions import Horizon
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column) -> Column:
     """The date in ``text`` if that is a real day written exactly as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
 
 
 def utc_date(instant: Column | str) -> Column:

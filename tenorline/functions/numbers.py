@@ -1,13 +1,15 @@
 """Numbers as the provider writes them: decimal text, or a marker for a missing value."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept NaN, Infinity, "1d", hexadecimal floats and non-ASCII digits, so text
 # has to match one of these patterns before it is cast.
-_DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-_PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
-_ANY_NUMBER = rf"\A *{_DIGITS}(?:[eE][+-]?[0-9]+)? *\z"
+PLAIN_DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_PLAIN_NUMBER = rf"\A *{PLAIN_DIGITS} *\z"
+_ANY_NUMBER = rf"\A *{PLAIN_DIGITS}(?:[eE][+-]?[0-9]+)? *\z"
 
 # The widest type whose differences Spark computes without dropping a decimal.
 _EXACT_TYPE = "decimal(37,24)"
@@ -38,7 +40,12 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 def basis_points(percent: Column) -> Column:
     """A two-decimal percentage as a whole number of hundredths, for exact integer arithmetic."""
-    return (percent * 100).cast("bigint")
+    return F.rint(percent.cast("double") * 100).cast("bigint")
+
+
+def as_percent(basis_points: Column, decimal_type: str) -> Column:
+    """Whole hundredths as a two-decimal percentage again."""
+    return (basis_points * F.lit(Decimal("0.01"))).cast(decimal_type)
 
 
 def snapshot_spread(long_text: Column, short_text: Column, zero_is_missing: bool = True) -> Column:
@@ -59,5 +66,5 @@ def percent_change(level: Column, base: Column) -> Column:
     exact at six decimals, so that it is rounded only once.
     """
     change = (level - base) * 100
-    remainder = F.try_mod(change, base * F.lit("0.000001").cast("decimal(6,6)"))
+    remainder = F.try_mod(change, base * F.lit(Decimal("0.000001")))
     return F.round(F.try_divide(change - remainder, base), 5).cast("decimal(28,5)")

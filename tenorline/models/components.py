@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
-from tenorline.functions.numbers import basis_points
 from tenorline.operators.curves import curves_quoting, yield_column
 
 _LOADINGS = pa.schema(
@@ -49,11 +48,11 @@ def _scatter_matrix(curves: DataFrame, maturities: Sequence[str]) -> tuple[int,
     size = len(names)
     upper = np.triu_indices(size)
     # Whole basis points keep sums of doubles exact up to billions of curves.
-    whole = curves.select(*(basis_points(F.col(n)).cast("double").alias(n) for n in names))
-    count, *sums = whole.agg(
-        F.count("*"),
-        *map(F.sum, names),
-        *(F.sum(F.col(names[i]) * F.col(names[j])) for i, j in zip(*upper)),
+    whole = curves.selectExpr(*(f"rint(double(`{name}`) * 100) AS `{name}`" for name in names))
+    count, *sums = whole.selectExpr(
+        "count(*)",
+        *(f"sum(`{name}`)" for name in names),
+        *(f"sum(`{names[i]}` * `{names[j]}`)" for i, j in zip(*upper)),
     ).first()
 
     scatter = np.zeros((size, size))

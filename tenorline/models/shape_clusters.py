@@ -1,6 +1,6 @@
 """Typical curve shapes, found by k-means over all economies' daily curves."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def shape_regimes(yields: DataFrame, regimes: int = 5, unsettled_share: float =
             label, means = _settle(distinct_shapes, means, regimes, unsettled_share)
         by_steepness = sorted(means, key=lambda name: means[name][-1] - means[name][0])
         regime = F.array_position(F.lit(by_steepness), label).cast("int")
-        squared = F.array(*(_squared_distance(means[name]) for name in by_steepness))
+        squared = _squared_distances(means[name] for name in by_steepness)
         distance = F.sqrt(F.element_at(squared, F.col("regime"))) / 100
     return shapes.withColumn("regime", regime.cast("int")).select(
         "economy_id", "obs_date", "steepness", "regime", distance.cast("double").alias("distance")
@@ -77,7 +77,7 @@ def _settle(
     label = F.lit(-1)
     while True:
         centers = means if len(means) == regimes else _with_spare_center(shapes, means)
-        nearest = _nearest(centers)["label"]
+        nearest = _nearest(centers)
         next_means, moved_share = _means(shapes, nearest, moved=nearest != label)
         if centers == means and moved_share <= unsettled_share:
             return label, means
@@ -102,17 +102,21 @@ def _means(shapes: DataFrame, label: Column, moved: Column | bool = False) -> tu
 
 def _with_spare_center(shapes: DataFrame, means: _Centers) -> _Centers:
     """Restart an empty regime at the shape that is farthest from all means, if any is off them."""
-    farthest = shapes.agg(F.max(F.array(_nearest(means)["squared"], *_AXES))).first()[0]
+    to_nearest = F.array_min(_squared_distances(means.values()))
+    farthest = shapes.agg(F.max(F.array(to_nearest, *_AXES))).first()[0]
     return means | {max(means) + 1: farthest[1:]} if farthest[0] > 1e-9 else means
 
 
 def _nearest(centers: _Centers) -> Column:
-    options = [
-        F.struct(_squared_distance(center).alias("squared"), F.lit(label).alias("label"))
-        for label, center in centers.items()
-    ]
-    return F.array_min(F.array(*options))
+    """The label of the nearest center; of several equally near, the first."""
+    squared = _squared_distances(centers.values())
+    place = F.array_position(squared, F.array_min(squared)).cast("int")
+    return F.element_at(F.lit(list(centers)), place)
 
 
-def _squared_distance(center: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, center)))
+def _squared_distances(centers: Iterable[Sequence[float]]) -> Column:
+    def squared(center: Sequence[float]) -> str:
+        offsets = [f"({axis} - {at!r}D)" for axis, at in zip(_AXES, center)]
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return F.expr(f"array({', '.join(map(squared, centers))})")

@@ -17,17 +17,27 @@ def constraint_counts(
 ) -> DataFrame:
     """One row with ``row_count``, ``repeated_keys`` and ``rows_with_nulls``.
 
-    A row marked ``deleted`` needs only its key.
+    A row marked ``deleted`` needs only its key. Where the key includes ``obs_date``, each day is
+    one bit in a word of 64 days, so a daily series shuffles a few words a year and not its rows.
     """
     has_null = reduce(or_, (F.isnull(name) for name in rows.columns if name not in nullable))
     if "deleted" in rows.columns:
         has_null = F.when(F.col("deleted"), reduce(or_, map(F.isnull, key))).otherwise(has_null)
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("n"), F.count_if(has_null).alias("nulls"))
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
-        F.count_if((F.col("n") > 1) & F.lit(bool(key))).alias("repeated_keys"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("rows_with_nulls"),
-    )
+
+    if "obs_date" in key:
+        day = F.unix_date("obs_date")
+        groups = [*(name for name in key if name != "obs_date"), F.shiftright(day, 6)]
+        day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
+        distinct_keys = F.bit_count(F.bit_or(day_bit))
+    else:
+        groups, distinct_keys = key, F.lit(1) if key else F.count("*")
+    counts = {
+        "row_count": F.count("*"),
+        "repeated_keys": F.count("*") - distinct_keys,
+        "rows_with_nulls": F.count_if(has_null),
+    }
+    per_group = rows.groupBy(*groups).agg(*(count.alias(name) for name, count in counts.items()))
+    return per_group.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
 def require_keys_and_values(

@@ -4,6 +4,8 @@ One series can hold a large share of the log. So rows are reduced per series, or
 date, within each input partition first, and meet the catalog only afterwards.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ def is_valid() -> Column:
     return F.isnotnull("obs_date") & ((text == MISSING) | is_number(text))
 
 
+def sightings(feed: DataFrame) -> DataFrame:
+    """The valid feed rows, with an unrounded ``obs_value`` that is null for "missing"."""
+    text = F.col("value_text")
+    value = F.when(text != MISSING, text.try_cast("double"))
+    return feed.where(is_valid()).withColumn("obs_value", value).drop("value_text")
+
+
 def newest_per_series(feed: DataFrame) -> DataFrame:
     """Each series' last word on its newest date, even if that is "missing". Works on streams."""
     return (
@@ -55,17 +64,24 @@ def storable_values(feed: DataFrame, decimal_type: str) -> DataFrame:
     return parsed.where(F.isnotnull("obs_date") & ((text == MISSING) | F.isnotnull("obs_value")))
 
 
-def last_word() -> Column:
-    """A feed row's ``obs_value``, wrapped so that the greatest is the one fetched last."""
-    return F.struct("fetched_at", "seq", "obs_value")
+def with_fetch_order(feed: DataFrame) -> DataFrame:
+    """Add ``fetch_order``: one exact number that sorts like ``(fetched_at, seq)``.
+
+    Spark finds the greatest number of each group by hashing, whereas for a pair it has to sort.
+    """
+    instant = F.unix_micros("fetched_at").cast("decimal(18,0)")
+    return feed.withColumn("fetch_order", instant * F.lit(Decimal(2**64)) + F.col("seq"))
+
 
+def winning_values(feed: DataFrame, decimal_type: str, *also: Column) -> DataFrame:
+    """The storable value fetched last per series and date, and ``also`` these aggregates.
 
-def winning_values(feed: DataFrame, decimal_type: str) -> DataFrame:
-    """The storable value that was fetched last, per series and date. Works on streams."""
+    Works on streams.
+    """
     return (
-        storable_values(feed, decimal_type)
+        with_fetch_order(storable_values(feed, decimal_type))
         .groupBy("series_id", "obs_date")
-        .agg(F.max(last_word())["obs_value"].alias("obs_value"))
+        .agg(F.max_by("obs_value", "fetch_order").alias("obs_value"), *also)
     )
 
 
@@ -80,18 +96,17 @@ def compact(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A withdrawal stays, with a null value, so that a replayed older row cannot bring a value back.
     """
-    # The distinct count makes Spark reduce by seq first, so copies never gather in one task.
     return (
-        feed.where(is_valid())
-        .withColumn("obs_value", parse_double(F.col("value_text")))
+        with_fetch_order(sightings(feed).distinct())
         .groupBy("series_id", "obs_date")
         .agg(
-            F.max(last_word()).alias("winner"),
-            F.count_distinct("seq").alias("sightings"),
+            F.max_by("obs_value", "fetch_order").alias("obs_value"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by("seq", "fetch_order").alias("seq"),
+            F.count("*").alias("sightings"),
             F.min("fetched_at").alias("first_fetched_at"),
         )
         .join(catalog, "series_id", "left_semi")
-        .select("series_id", "obs_date", "winner.*", "sightings", "first_fetched_at")
     )
 
 
@@ -101,15 +116,17 @@ def freshness(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     Ages are measured from the last day of the feed, so that a rerun gives the same answer.
     """
     today = feed.agg(utc_date(F.max("fetched_at"))).scalar()
-    sighting = F.struct("fetched_at", "seq", (F.col("value_text") != MISSING).alias("has_value"))
     seen = (
-        feed.where(is_valid())
+        with_fetch_order(feed.where(is_valid()))
         .groupBy("series_id", "obs_date")
-        .agg(F.max(sighting).alias("last"))
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by(F.col("value_text") != MISSING, "fetch_order").alias("has_value"),
+        )
         .groupBy("series_id")
         .agg(
-            F.max("last.fetched_at").alias("last_fetched_at"),
-            F.max(F.when(F.col("last.has_value"), F.col("obs_date"))).alias("newest_date"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max(F.when(F.col("has_value"), F.col("obs_date"))).alias("newest_date"),
         )
     )
     return catalog.join(seen, "series_id", "left").select(
@@ -128,9 +145,14 @@ def oldest_rows(
     order = [F.asc_nulls_last("obs_date"), "fetched_at", "seq"]
 
     def numbered(rows: DataFrame, keys: list[str], rows_before: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        row_no = (rows_before + place).cast("bigint").alias("row_no")
-        return rows.select("series_id", row_no, "seq", "obs_date", "value_text")
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        row_no = (rows_before + F.dense_rank().over(in_order)).cast("bigint")
+        is_copy = F.col("seq").eqNullSafe(F.lag("seq").over(in_order))
+        return (
+            rows.withColumns({"row_no": row_no, "is_copy": is_copy})
+            .where(~F.col("is_copy"))
+            .select("series_id", "row_no", "seq", "obs_date", "value_text")
+        )
 
     ordinary, sliced = split_hot_groups(feed, ["series_id"], order, max_group_rows)
     rows = numbered(ordinary, ["series_id"], F.lit(0))

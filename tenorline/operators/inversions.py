@@ -10,9 +10,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.conventions import INFLATION, POLICY_RATE, STANDARD_TENORS, UNEMPLOYMENT, Tenor
-from tenorline.functions.documents import record
-from tenorline.functions.numbers import basis_points
+from tenorline.conventions import (
+    INFLATION,
+    POLICY_RATE,
+    SPREAD_TYPE,
+    STANDARD_TENORS,
+    UNEMPLOYMENT,
+    Tenor,
+)
+from tenorline.functions.numbers import as_percent, basis_points
 from tenorline.operators.curves import curves_quoting, yield_column
 from tenorline.operators.joins import as_of
 from tenorline.operators.spreads import monthly_readings
@@ -176,18 +182,16 @@ def tenor_pairs(yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS) ->
     become rows only after the days of a year have been aggregated.
     """
     maturities = [tenor.maturity for tenor in tenors]
-    by_year = yields.withColumn("obs_year", F.year("obs_date")).repartition("economy_id", "obs_year")
+    by_year = yields.withColumns(
+        {"obs_year": F.year("obs_date"), "yield_pct": basis_points(F.col("yield_pct"))}
+    ).repartition("economy_id", "obs_year")
     shorter = F.array(*map(yield_column, maturities[:-1]))
 
-    def against(long_rank: int) -> Column:
-        spread = F.col(yield_column(maturities[long_rank])) - F.col("short_yield")
-        return record(
-            long_rank=F.lit(long_rank),
-            long_maturity=F.lit(maturities[long_rank]),
-            quoted_days=F.count(spread),
-            inverted_days=F.count_if(spread < 0),
-            lowest_spread=F.min(spread),
-            highest_spread=F.max(spread),
+    def against(long_maturity: str) -> Column:
+        spread = f"`{yield_column(long_maturity)}` - short_yield"
+        return F.expr(
+            f"struct(count({spread}) AS quoted_days, count_if({spread} < 0) AS inverted_days,"
+            f" min({spread}) AS lowest, max({spread}) AS highest)"
         )
 
     return (
@@ -195,9 +199,17 @@ def tenor_pairs(yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS) ->
         .select("*", F.posexplode(shorter).alias("short_rank", "short_yield"))
         .where(F.isnotnull("short_yield"))
         .groupBy("economy_id", "obs_year", "short_rank")
-        .agg(F.array(*map(against, range(1, len(maturities)))).alias("longer"))
-        .withColumn("short_maturity", F.get(F.lit(maturities), "short_rank"))
-        .select("economy_id", "obs_year", "short_rank", "short_maturity", F.inline("longer"))
-        .where((F.col("long_rank") > F.col("short_rank")) & (F.col("quoted_days") > 0))
-        .drop("short_rank", "long_rank")
+        .agg(F.array(*map(against, maturities)).alias("pairs"))
+        .select("*", F.posexplode("pairs").alias("long_rank", "pair"))
+        .where((F.col("long_rank") > F.col("short_rank")) & (F.col("pair.quoted_days") > 0))
+        .select(
+            "economy_id",
+            "obs_year",
+            F.get(F.lit(maturities), "short_rank").alias("short_maturity"),
+            F.get(F.lit(maturities), "long_rank").alias("long_maturity"),
+            "pair.quoted_days",
+            "pair.inverted_days",
+            as_percent(F.col("pair.lowest"), SPREAD_TYPE).alias("lowest_spread"),
+            as_percent(F.col("pair.highest"), SPREAD_TYPE).alias("highest_spread"),
+        )
     )

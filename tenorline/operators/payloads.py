@@ -14,8 +14,9 @@ from tenorline.conventions import (
     YIELD_TYPE,
 )
 from tenorline.functions.bodies import observations
-from tenorline.functions.dates import parse_date
-from tenorline.functions.numbers import parse_decimal, parse_double
+from tenorline.functions.dates import ISO_DATE, parse_date
+from tenorline.functions.documents import record
+from tenorline.functions.numbers import PLAIN_DIGITS, parse_decimal, parse_double
 from tenorline.operators.evaluation import with_fenced_columns
 
 # The statuses of a sound answer. Under any other, a series loads nothing.
@@ -33,19 +34,12 @@ def assess_histories(
     once, and observations are never shuffled.
     """
     elements = F.filter(observations(F.col("body")), lambda e: ~e["value"].eqNullSafe(MISSING))
-    parsed = F.transform(
-        "elements",
-        lambda e: F.struct(
-            parse_date(e["date"]).alias("obs_date"),
-            parse_decimal(e["value"], INDICATOR_TYPE).alias("obs_value"),
-        ),
-    )
     # Compressed bodies look small enough to broadcast but are not; a merge join also spreads the
     # parsing over all tasks.
     series = (
         catalog.join(payloads.hint("merge"), "series_id", "full")
         .withColumn("elements", F.when(F.col("http_status") == 200, elements))
-        .withColumn("parsed", parsed)
+        .withColumn("parsed", _parse_points(F.col("elements")))
         .withColumn("recent", F.filter("parsed", lambda point: point["obs_date"] >= start))
         .withColumn("verdict", _status())
     )
@@ -55,6 +49,25 @@ def assess_histories(
     )
 
 
+def _parse_points(elements: Column) -> Column:
+    """Typed ``(obs_date, obs_value)`` records, with a null for each text that is unusable."""
+
+    def all_match(field: str, pattern: str) -> Column:
+        return F.array_join(elements[field], ",").rlike(rf"\A(?:{pattern}(?:,|\z))*+\z")
+
+    # Nearly every history is tidy, and can be checked and cast as a whole. A text that slips
+    # through because it holds a comma fails its cast.
+    tidy = all_match("date", ISO_DATE) & all_match("value", PLAIN_DIGITS)
+    at_once = elements.try_cast(f"array<struct<obs_date: date, obs_value: {INDICATOR_TYPE}>>")
+    one_by_one = F.transform(
+        elements,
+        lambda e: record(
+            obs_date=parse_date(e["date"]), obs_value=parse_decimal(e["value"], INDICATOR_TYPE)
+        ),
+    )
+    return F.when(tidy, at_once).otherwise(one_by_one)
+
+
 def _status() -> Column:
     dates, values = F.col("parsed.obs_date"), F.col("parsed.obs_value")
     unstorable = F.exists(values, F.isnull)

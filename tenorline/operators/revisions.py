@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import utc_date
-from tenorline.functions.numbers import parse_double
-from tenorline.operators.feed import is_valid
+from tenorline.operators.feed import sightings
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
 
 _OBSERVATION = ("series_id", "obs_date")
@@ -22,9 +21,7 @@ def versions(
 
     A version is a run of sightings with one value; a withdrawal is a version with a null value.
     """
-    ordinary, sliced = split_hot_groups(
-        _sightings(feed), _OBSERVATION, _FETCH_ORDER, max_group_rows
-    )
+    ordinary, sliced = split_hot_groups(sightings(feed), _OBSERVATION, _FETCH_ORDER, max_group_rows)
     found = _runs(ordinary, _OBSERVATION)
     if sliced is not None:
         found = found.unionByName(_join_slices(_runs(sliced, _SLICE)))
@@ -33,26 +30,37 @@ def versions(
     )
 
 
-def _sightings(feed: DataFrame) -> DataFrame:
-    value = parse_double(F.col("value_text")).alias("obs_value")
-    return feed.where(is_valid()).select(*_OBSERVATION, *_FETCH_ORDER, value)
+def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per run of equal values. Copies share a ``place``, and so count once."""
+    in_order = Window.partitionBy(*keys).orderBy(*_FETCH_ORDER)
 
+    def following(name: str) -> Column:
+        return F.lead(name).over(in_order)
 
-def _runs(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(*_FETCH_ORDER)
-    is_first = F.row_number().over(in_order) == 1
     changed = ~F.col("obs_value").eqNullSafe(F.lag("obs_value").over(in_order))
-    by_version = Window.partitionBy(*keys).orderBy("version_no")
+    # Only the first row of each run and the last of the group are needed to describe the runs.
+    edges = rows.withColumns(
+        {
+            "place": F.dense_rank().over(in_order).cast("bigint"),
+            "starts": F.lag("seq").over(in_order).isNull() | changed,
+            "is_last": following("seq").isNull(),
+        }
+    ).where(F.col("starts") | F.col("is_last"))
+    next_place = F.when(following("starts"), following("place")).otherwise(
+        F.coalesce(following("place"), "place") + 1
+    )
     return (
-        sightings.withColumn("starts", is_first | changed)
-        .withColumn("version_no", F.count_if("starts").over(in_order))
-        .groupBy(*keys, "version_no")
-        .agg(
-            F.max("obs_value").alias("obs_value"),
-            F.min("fetched_at").alias("valid_from"),
-            F.count("*").alias("sightings"),
+        edges.select(
+            *keys,
+            "starts",
+            F.row_number().over(in_order).cast("bigint").alias("version_no"),
+            "obs_value",
+            F.col("fetched_at").alias("valid_from"),
+            F.when(following("starts"), following("fetched_at")).alias("valid_to"),
+            (next_place - F.col("place")).alias("sightings"),
         )
-        .withColumn("valid_to", F.lead("valid_from").over(by_version))
+        .where("starts")
+        .drop("starts")
     )
 
 
@@ -100,7 +108,7 @@ def daily_views(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     last_day_no = days.agg(F.max("day_no")).scalar()
     by_day = Window.partitionBy("series_id").orderBy("day_no")
     polled = (
-        _sightings(feed)
+        sightings(feed)
         .groupBy("series_id", utc_date("fetched_at").alias("known_on"))
         .agg(F.max(F.struct("obs_date", *_FETCH_ORDER, "obs_value")).alias("newest"))
         .join(days, "known_on")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorline.conventions import SPREAD_TYPE
 from tenorline.operators.coverage import stack_tables
 from tenorline.queries import shared_sql as sql
+from tenorline.session import default_settings
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import scratch_folder
 from tenorline.sources.streams import replay
@@ -20,7 +21,10 @@ from tenorline.streaming.runner import DRAIN
 def _drain(spark: SparkSession, source: str, log: Table, job: Callable[..., StreamingQuery]) -> str:
     """Replay ``log`` through ``job``, and return the location of the job's output."""
     inputs, target = Inputs(spark, source), scratch_folder(spark, "stream")
-    job(replay(inputs, log), inputs, target, DRAIN).awaitTermination()
+    # Every partition has a state store of its own, so Spark's default of 200 suits few clusters.
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, one_per_core):
+        job(replay(inputs, log), inputs, target, DRAIN).awaitTermination()
     return target
 
 

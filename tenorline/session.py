@@ -1,4 +1,7 @@
-"""The Spark session used by the command line."""
+"""Spark sessions and their settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +25,16 @@ def build_session(app_name: str = "tenorline", local_cores: int | None = None) -
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, within the block, those of ``settings`` that the session has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -31,10 +31,6 @@ class Folder:
         entries = self._fs.listStatus(self._path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_count(self) -> int:
-        """The number of files at or below this location."""
-        return self._fs.getContentSummary(self._path("")).getFileCount()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -45,11 +45,12 @@ def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Ro
 
 def read_json_files(spark: SparkSession, location: str, name: str, text: str) -> DataFrame:
     """One row per non-empty JSON file: its ``name`` without the suffix, and its whole ``text``."""
-    files = spark.read.text(location, wholetext=True, pathGlobFilter="*json")
+    files = spark.read.load(location, format="binaryFile", pathGlobFilter="*json")
     # Spark reports the name as part of a URI, which escapes it a second time.
     decoded = _unescape(_unescape(F.col("_metadata.file_name")))
     return files.select(
-        F.regexp_replace(decoded, r"\.json\z", "").alias(name), F.col("value").alias(text)
+        F.regexp_replace(decoded, r"\.json\z", "").alias(name),
+        F.col("content").cast("string").alias(text),
     )
 
 

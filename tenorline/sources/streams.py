@@ -4,11 +4,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.sources.folders import Folder
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import scratch_folder
 from tenorline.sources.tables import Table
 
+_MIN_FILE_ROWS = 20_000
+
 
 def read_stream(
     spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None
@@ -27,11 +28,11 @@ def replay(inputs: Inputs, table: Table, batches: int = 3) -> DataFrame:
     A file is never split between batches. A log with enough files is read where it lies; any
     other is first copied, unchanged, into smaller files.
     """
-    spark = inputs.spark
-    location = inputs.plain_location(table)
-    files = Folder(spark, location).file_count() if location else 0
-    if files <= batches:
+    spark, log, location = inputs.spark, inputs.read(table), inputs.plain_location(table)
+    if location is None or len(log.inputFiles()) < batches:
+        rows_per_batch = math.ceil(log.count() / batches)
+        tasks = max(1, min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_FILE_ROWS))
         location = f"{scratch_folder(spark, 'replay')}/{table.name}"
-        files = batches * spark.sparkContext.defaultParallelism
-        inputs.read(table).repartition(files).write.parquet(location)
-    return read_stream(spark, table, location, math.ceil(files / batches))
+        log.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(location)
+        log = spark.read.schema(table.columns).parquet(location)
+    return read_stream(spark, table, location, math.ceil(len(log.inputFiles()) / batches))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.conventions import LAST_52_WEEKS, LONG_LEG, SHORT_LEG, YIELD_TYPE
-from tenorline.operators.feed import curve_series, last_word, storable_values
+from tenorline.operators.feed import curve_series, storable_values, winning_values, with_fetch_order
 from tenorline.operators.inversions import state_changes
 from tenorline.operators.joins import lookup
 from tenorline.operators.ranges import horizon_ranges
@@ -53,10 +53,11 @@ def maintain_inversion_alerts(
     legs = curve_series(inputs.catalog).where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
 
     def leg(maturity: str) -> Column:
-        return F.max(F.when(F.col("maturity") == maturity, last_word()))["obs_value"]
+        return F.max_by("obs_value", F.when(F.col("maturity") == maturity, F.col("fetch_order")))
 
     spreads = (
         storable_values(lookup(feed, legs, "series_id", salt_by="seq"), YIELD_TYPE)
+        .transform(with_fetch_order)
         .groupBy("economy_id", "obs_date")
         .agg((leg(LONG_LEG) - leg(SHORT_LEG)).alias("spread"))
     )
@@ -92,17 +93,13 @@ def maintain_range_breaks(
         return F.when(F.col(value) > F.col("high"), "high").when(F.col(value) < F.col("low"), "low")
 
     # Only a date that has been out of range at some time can have a break to add or to remove.
+    seen = F.min("obs_value").alias("lowest_seen"), F.max("obs_value").alias("highest_seen")
     changes = (
-        storable_values(feed, YIELD_TYPE)
-        .groupBy("series_id", "obs_date")
-        .agg(
-            F.max(last_word())["obs_value"].alias("yield_pct"),
-            F.min("obs_value").alias("lowest_seen"),
-            F.max("obs_value").alias("highest_seen"),
-        )
+        winning_values(feed, YIELD_TYPE, *seen)
         .join(warehouse.read(STORED_RANGES), "series_id")
         .where(F.col("obs_date") > F.col("anchor_date"))
         .where(F.coalesce(side("lowest_seen"), side("highest_seen")).isNotNull())
+        .withColumnRenamed("obs_value", "yield_pct")
         .withColumn("side", side("yield_pct"))
         .withColumn("deleted", F.isnull("side"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tenorline.session import default_settings
 from tenorline.sources.warehouse import Draft, Warehouse
 
 REFRESH_INTERVAL = "15 minutes"
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,11 +61,5 @@ def start(
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval}
     writer = writer.option("checkpointLocation", f"{target}/_checkpoints/{name}").trigger(**trigger)
     # A query copies the session's settings as it starts, so they need not stay changed.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
