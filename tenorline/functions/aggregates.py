@@ -3,7 +3,8 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tenorline.conventions import LONG_LEG, SHORT_LEG
+from tenorline.conventions import CURVE, LONG_LEG, SHORT_LEG
+from tenorline.functions.numbers import parse_double, snapshot_spread
 
 
 def yield_at(maturity: str) -> Column:
@@ -26,6 +27,19 @@ def of_series(series_name: str, value: Column | str) -> Column:
     return F.max(F.when(F.col("series_name") == series_name, value))
 
 
+def quoted_spread(zero_is_missing: bool = True) -> Column:
+    """The snapshot spread of a group that has one ``value_text`` per series."""
+    quote = F.when(F.col("kind") == CURVE, F.col("value_text"))
+    return snapshot_spread(of_series(LONG_LEG, quote), of_series(SHORT_LEG, quote), zero_is_missing)
+
+
+def populated_tenors(zero_is_missing: bool = True) -> Column:
+    """How many curve series of a group have a quote in their ``value_text``."""
+    value = parse_double(F.col("value_text"))
+    is_quote = value != 0 if zero_is_missing else value.isNotNull()
+    return F.count_if((F.col("kind") == CURVE) & is_quote)
+
+
 def ordered_records(*fields: Column | str) -> Column:
     """The group's rows as an array of records, sorted by ``fields`` from left to right.
 

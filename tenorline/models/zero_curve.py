@@ -1,9 +1,9 @@
-"""Discount factors and zero-coupon rates, bootstrapped from par yields with yearly coupons."""
+"""Discount factors, zero-coupon and forward rates, from par yields with yearly coupons."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
@@ -40,6 +40,25 @@ def zero_curves(yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS) ->
     )
 
 
+def forward_rates(yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS) -> DataFrame:
+    """The yearly rate that a curve implies from each of its quoted maturities to the next."""
+    years = F.create_map(*(F.lit(x) for t in tenors for x in (t.maturity, t.months // 12)))
+    curve = Window.partitionBy("economy_id", "obs_date").orderBy("to_year")
+    from_year = F.lag("to_year", 1, 0).over(curve)
+    growth = F.lag("discount_factor", 1, 1.0).over(curve) / F.col("discount_factor")
+    return (
+        zero_curves(yields, tenors)
+        .withColumn("to_year", years[F.col("maturity")])
+        .select(
+            "economy_id",
+            "obs_date",
+            from_year.alias("from_year"),
+            "to_year",
+            (100 * (F.pow(growth, 1 / (F.col("to_year") - from_year)) - 1)).alias("forward_pct"),
+        )
+    )
+
+
 def _discount_factors(years: np.ndarray, par: np.ndarray) -> np.ndarray:
     """The factors at ``years`` for a batch of curves; NaN where not quoted or not reached."""
     grid = np.full((len(par), years[-1]), np.nan)

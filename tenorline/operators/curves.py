@@ -13,6 +13,18 @@ from tenorline.functions.labels import tenor_rank
 _POINT = ("maturity", "yield_pct")
 
 
+def trading_months(yields: DataFrame) -> DataFrame:
+    """The first and last trading day of each economy's months: days with any maturity."""
+    month = F.trunc("obs_date", "month").alias("month_start")
+    # One bit per day of the month counts distinct days without shuffling them.
+    days_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), F.day("obs_date") - 1))
+    return yields.groupBy("economy_id", month).agg(
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
+        F.bit_count(days_seen).alias("trading_days"),
+    )
+
+
 def monthly_points(yields: DataFrame) -> DataFrame:
     """The yields on each month's first date with any maturity, with that ``month_start``."""
     # Spark applies a rank filter within each input partition too, so later days are not shuffled.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenorline.conventions import CURVE, MISSING, STORED_TYPES, YIELD_TYPE
 from tenorline.functions.dates import utc_date
 from tenorline.functions.documents import record
-from tenorline.functions.numbers import is_number, parse_decimal, parse_double
+from tenorline.functions.numbers import is_number, parse_decimal
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
 
 # The most rows that the provider returns for one series.
@@ -39,21 +39,9 @@ def newest_per_series(feed: DataFrame) -> DataFrame:
         .groupBy("series_id")
         .agg(
             F.max(F.struct("obs_date", "fetched_at", "seq", "value_text")).alias("newest"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.max("fetched_at").alias("last_updated"),
         )
-        .select("series_id", "newest.*", "last_fetched_at")
-    )
-
-
-def latest_observations(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The newest observation of every configured series; nulls for one that has none."""
-    return catalog.join(newest_per_series(feed), "series_id", "left").select(
-        "series_id",
-        "economy_id",
-        "series_name",
-        "obs_date",
-        parse_double(F.col("value_text")).alias("obs_value"),
-        "fetched_at",
+        .select("series_id", "newest.*", "last_updated")
     )
 
 

@@ -1,6 +1,7 @@
 """Economic indicators, alone and set against yields and spreads."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,18 +16,10 @@ from tenorline.conventions import (
 from tenorline.functions.aggregates import ordered_records
 from tenorline.functions.dates import month_number
 from tenorline.functions.numbers import parse_decimal, percent_change
+from tenorline.operators.selection import within
 from tenorline.operators.spreads import monthly_readings
 
 
-def within(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The rows whose ``obs_date`` is from ``start`` to ``end``, inclusive; either may be open."""
-    if start:
-        rows = rows.where(F.col("obs_date") >= start)
-    if end:
-        rows = rows.where(F.col("obs_date") <= end)
-    return rows
-
-
 def histories(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each configured indicator's dates and values as two lists, oldest first; empty if none."""
     series = ["economy_id", "series_name"]
@@ -64,6 +57,55 @@ def year_over_year(price_levels: DataFrame, start: date = HISTORY_START) -> Data
     return within(based, start).select(*key, "index_level", change.alias("yoy_pct"))
 
 
+def reconcile_inflation(price_levels: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Per basket, how well the change computed from its levels matches the stored inflation.
+
+    The provider computes inflation itself. A basket that agrees with it to within a hundredth of
+    a point confirms the stored values, and shows which index they are about.
+    """
+    stored = indicators.where(F.col("series_name") == INFLATION)
+    gap = F.abs(F.col("yoy_pct") - F.col("obs_value"))
+    return (
+        year_over_year(price_levels)
+        .join(stored, ["economy_id", "obs_date"])
+        .groupBy("economy_id", "basket")
+        .agg(
+            F.count(gap).alias("compared"),
+            F.count_if(gap <= Decimal("0.01")).alias("agreeing"),
+            F.max(gap).alias("largest_gap"),
+        )
+        .where(F.col("compared") > 0)
+    )
+
+
+def unemployment_signal(indicators: DataFrame, threshold: Decimal = Decimal("0.50")) -> DataFrame:
+    """Sahm's recession signal: three-month unemployment against its low of the year before.
+
+    ``rise`` is the difference in points. A month has a row if it and the two before it have a
+    reading, and if one of the twelve months before it has such an average too.
+    """
+    months = Window.partitionBy("economy_id").orderBy(month_number("month_start"))
+    quarter, year_before = months.rangeBetween(-2, 0), months.rangeBetween(-12, -1)
+    # Totals of three months stand in for averages, so that the comparison is exact.
+    total = F.when(F.count("*").over(quarter) == 3, F.sum("reading").over(quarter))
+    return (
+        indicators.where(F.col("series_name") == UNEMPLOYMENT)
+        .repartition("economy_id")
+        .groupBy("economy_id", F.trunc("obs_date", "month").alias("month_start"))
+        .agg(F.min_by("obs_value", "obs_date").alias("reading"))
+        .withColumn("total", total)
+        .withColumn("excess", F.col("total") - F.min("total").over(year_before))
+        .where(F.isnotnull("excess"))
+        .select(
+            "economy_id",
+            "month_start",
+            (F.col("total").cast("double") / 3).alias("three_month_mean"),
+            (F.col("excess").cast("double") / 3).alias("rise"),
+            (F.col("excess") >= 3 * threshold).alias("signal"),
+        )
+    )
+
+
 def trend_panel(
     indicators: DataFrame, spreads: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:

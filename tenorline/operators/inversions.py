@@ -49,6 +49,19 @@ def inverted_days(spreads: DataFrame) -> DataFrame:
     return _inverted_runs(spreads).select("economy_id", "obs_date", "spread", streak.alias("streak"))
 
 
+def latest_inversions(spreads: DataFrame) -> DataFrame:
+    """The most recent inverted spread, and the number of them, of each economy that has one."""
+    return (
+        spreads.where(_inverted())
+        .groupBy("economy_id")
+        .agg(
+            F.max("obs_date").alias("obs_date"),
+            F.max_by("spread", "obs_date").alias("spread"),
+            F.count("*").alias("inverted_days"),
+        )
+    )
+
+
 def periods(spreads: DataFrame, min_days: int = 1) -> DataFrame:
     """Each run of at least ``min_days`` inverted spreads, with its dates, length and trough."""
     deepest = F.min(F.struct("spread", "obs_date"))
@@ -157,6 +170,31 @@ def lead_times(spreads: DataFrame, recessions: DataFrame) -> DataFrame:
     )
 
 
+def recession_warnings(spreads: DataFrame, recessions: DataFrame) -> DataFrame:
+    """For each recession, whether its economy's curve was inverted in the two years before.
+
+    Lead times show how often the signal cries wolf; this shows how often it stays silent.
+    """
+    start = F.col("recession_start")
+    watch_from = F.date_sub(start, SIGNAL_DAYS)
+    watched = F.when((F.col("obs_date") >= watch_from) & (F.col("obs_date") < start), F.col("spread"))
+    first_warning = F.min(F.when(watched < 0, F.col("obs_date")))
+    verdict = F.when(F.min(watched) < 0, "warned").when(F.count(watched) > 0, "missed")
+    return (
+        recessions.select("economy_id", F.col("start_date").alias("recession_start"))
+        .distinct()
+        .withColumn("year", F.explode(F.sequence(F.year(watch_from), F.year(start))))
+        .join(spreads.withColumn("year", F.year("obs_date")), ["economy_id", "year"], "left")
+        .groupBy("economy_id", start)
+        .agg(
+            F.count_if(watched < 0).alias("inverted_days"),
+            first_warning.alias("first_warning"),
+            F.datediff(start, first_warning).alias("warning_days"),
+            verdict.otherwise("unobserved").alias("verdict"),
+        )
+    )
+
+
 def breadth(spreads: DataFrame) -> DataFrame:
     """Per month, how many economies were inverted, their median spread and the lowest one."""
     # Economies are counted per spread value first, so a month has one row per distinct value.

@@ -5,8 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorline.conventions import LONG_LEG, SHORT_LEG
 from tenorline.functions.aggregates import ordered_records
 from tenorline.functions.arrays import map_arrays
+from tenorline.operators.curves import curves_quoting, yield_column
 
 
 def moves(yields: DataFrame, max_gap_days: int) -> DataFrame:
@@ -38,6 +40,38 @@ def largest_moves(yields: DataFrame, top: int = 10, max_gap_days: int = 4) -> Da
     )
 
 
+def monthly_curve_moves(yields: DataFrame) -> DataFrame:
+    """How each month's closing legs moved from those of the month before, in traders' terms.
+
+    A curve "steepens" if its spread rises and "flattens" if that falls. The move is "bull" if the
+    legs fall on average and "bear" if they rise, which tells rate cuts from inflation fears.
+    """
+    months = Window.partitionBy("economy_id").orderBy("month_start")
+    long, short = F.col("long_change"), F.col("short_change")
+    direction = F.when(long + short < 0, "bull").when(long + short > 0, "bear")
+    shape = F.when(long > short, "steepening").when(long < short, "flattening")
+    legs = yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG)).repartition("economy_id")
+    return (
+        curves_quoting(legs, (SHORT_LEG, LONG_LEG))
+        .groupBy("economy_id", F.trunc("obs_date", "month").alias("month_start"))
+        .agg(
+            F.max_by(yield_column(SHORT_LEG), "obs_date").alias("short"),
+            F.max_by(yield_column(LONG_LEG), "obs_date").alias("long"),
+        )
+        .select(
+            "economy_id",
+            "month_start",
+            (F.col("short") - F.lag("short").over(months)).alias("short_change"),
+            (F.col("long") - F.lag("long").over(months)).alias("long_change"),
+            F.lag("month_start").over(months).alias("month_before"),
+        )
+        .where(F.add_months("month_before", 1) == F.col("month_start"))
+        .drop("month_before")
+        .withColumn("direction", direction.otherwise("neutral"))
+        .withColumn("shape", shape.otherwise("parallel"))
+    )
+
+
 def smoothed_volatility(yields: DataFrame, decay: float = 0.94, max_gap_days: int = 7) -> DataFrame:
     """The root of an exponentially weighted mean of each series' squared moves, at every move."""
 

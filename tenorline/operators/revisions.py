@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import utc_date
-from tenorline.operators.feed import sightings
+from tenorline.operators.feed import sightings, with_fetch_order
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
 
 _OBSERVATION = ("series_id", "obs_date")
@@ -97,6 +97,27 @@ def _join_slices(runs: DataFrame) -> DataFrame:
     )
 
 
+def revision_summary(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per configured series, what has become of the first number published for each date."""
+    initial = F.min_by("obs_value", F.when(F.isnotnull("obs_value"), F.col("fetch_order")))
+    revision = F.col("final") - F.col("initial")
+    return (
+        with_fetch_order(sightings(feed))
+        .groupBy(*_OBSERVATION)
+        .agg(initial.alias("initial"), F.max_by("obs_value", "fetch_order").alias("final"))
+        .where(F.isnotnull("initial"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("observations"),
+            F.count_if(revision > 0).alias("revised_up"),
+            F.count_if(revision < 0).alias("revised_down"),
+            F.count_if(F.isnull("final")).alias("withdrawn"),
+            F.max(F.abs(revision)).alias("largest_revision"),
+        )
+        .join(catalog, "series_id", "left_semi")
+    )
+
+
 def daily_views(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each configured series' newest observation as it stood at the end of every polling day."""
     # One row per polling day, so the calendar bounds both the set and the broadcast.

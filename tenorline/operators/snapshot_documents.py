@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, INDICATOR, INDICATOR_NAMES, STANDARD_TENORS, Tenor
-from tenorline.functions.aggregates import ordered_records
+from tenorline.functions.aggregates import ordered_records, quoted_spread
 from tenorline.functions.documents import to_document
 from tenorline.functions.labels import rank_among, tenor_rank
 from tenorline.functions.numbers import parse_double
-from tenorline.operators.polls import quoted_spread
 
 SNAPSHOT_SCHEMA = """
     last_updated timestamp,

@@ -20,6 +20,30 @@ SELECT curves.*, spread::DOUBLE AS spread FROM curves LEFT JOIN spreads USING (e
 """
 
 
+def first_day_of_month(spark: SparkSession, source: str) -> DataFrame:
+    """Each economy's trading calendar: every month's first and last day with a quote."""
+    return curves.trading_months(Inputs(spark, source).yields)
+
+
+FIRST_DAY_OF_MONTH_SQL = """
+SELECT economy_id, date_trunc('month', obs_date)::DATE AS month_start, min(obs_date) AS first_day,
+       max(obs_date) AS last_day, count(DISTINCT obs_date)::INTEGER AS trading_days
+FROM stored_yields GROUP BY ALL
+"""
+
+
+def daily_curves(spark: SparkSession, source: str) -> DataFrame:
+    """Every daily curve with all its maturities, standard or not, in order, and its spread."""
+    inputs = Inputs(spark, source)
+    return curves.collect_curves(inputs.yields, inputs.tenors)
+
+
+DAILY_CURVES_SQL = f"""
+WITH {sql.SPREADS}, {sql.curves_of("stored_yields")}
+SELECT * FROM curves LEFT JOIN spreads USING (economy_id, obs_date)
+"""
+
+
 def daily_curves_wide(spark: SparkSession, source: str) -> DataFrame:
     """Every daily curve as one row, with a column per standard maturity."""
     maturities = [tenor.maturity for tenor in STANDARD_TENORS]

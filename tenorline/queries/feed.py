@@ -4,7 +4,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.operators import distributions, feed, revisions, updates
+from tenorline.operators import distributions, feed, latest, revisions, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.plans import incremental
 from tenorline.queries import shared_sql as sql
@@ -14,10 +14,15 @@ from tenorline.sources.tables import INDICATORS
 from tenorline.sources.warehouse import Warehouse
 
 
+def _latest(inputs: Inputs) -> DataFrame:
+    return latest.complete_catalog(inputs.catalog, feed.newest_per_series(inputs.feed))
+
+
 def latest_per_series(spark: SparkSession, source: str) -> DataFrame:
     """Every configured series' newest observation, even if its value is missing."""
-    inputs = Inputs(spark, source)
-    return feed.latest_observations(inputs.feed, inputs.catalog)
+    return _latest(Inputs(spark, source)).select(
+        "series_id", "economy_id", "series_name", "obs_date", "obs_value", "fetched_at"
+    )
 
 
 LATEST_PER_SERIES_SQL = f"""
@@ -27,6 +32,47 @@ FROM series_catalog LEFT JOIN newest USING (series_id)
 """
 
 
+def latest_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Each economy's newest value and date for every configured maturity, and their spread."""
+    inputs = Inputs(spark, source)
+    return latest.latest_curves(_latest(inputs), inputs.tenors)
+
+
+LATEST_CURVE_SQL = f"""
+WITH {sql.NEWEST},
+curves AS (
+    SELECT economy_id, list(maturity ORDER BY tenor_rank NULLS LAST, maturity) AS maturities,
+           list(obs_value ORDER BY tenor_rank NULLS LAST, maturity) AS yield_values,
+           list(obs_date::VARCHAR ORDER BY tenor_rank NULLS LAST, maturity) AS date_texts,
+           count(*) FILTER (obs_value <> 0) AS populated_tenors,
+           max(value_text) FILTER (maturity = '10Y') AS long_text,
+           max(value_text) FILTER (maturity = '2Y') AS short_text
+    FROM (SELECT *, series_name AS maturity FROM series_catalog WHERE kind = 'curve')
+    LEFT JOIN newest USING (series_id) LEFT JOIN tenors USING (maturity) GROUP BY economy_id)
+SELECT * EXCLUDE (long_text, short_text),
+       {sql.quoted_spread("long_text", "short_text")} AS spread_10y_2y
+FROM curves
+"""
+
+
+def latest_indicators(spark: SparkSession, source: str) -> DataFrame:
+    """Each economy's newest unemployment, inflation and policy rate, with their dates."""
+    return latest.latest_indicators(_latest(Inputs(spark, source)))
+
+
+LATEST_INDICATORS_SQL = f"""
+WITH {sql.NEWEST}
+SELECT economy_id,
+       max(obs_value) FILTER (series_name = 'unemployment') AS unemployment,
+       max(obs_date) FILTER (series_name = 'unemployment') AS unemployment_date,
+       max(obs_value) FILTER (series_name = 'cpi_yoy') AS cpi_yoy,
+       max(obs_date) FILTER (series_name = 'cpi_yoy') AS cpi_yoy_date,
+       max(obs_value) FILTER (series_name = 'fed_funds') AS fed_funds,
+       max(obs_date) FILTER (series_name = 'fed_funds') AS fed_funds_date
+FROM series_catalog LEFT JOIN newest USING (series_id) WHERE kind = 'indicator' GROUP BY economy_id
+"""
+
+
 def oldest_rows_per_series(spark: SparkSession, source: str) -> DataFrame:
     """What the provider's row limit would leave of each series: its oldest 100,000 raw rows."""
     return feed.oldest_rows(Inputs(spark, source).feed)
@@ -93,6 +139,26 @@ WINDOW versions AS (PARTITION BY series_id, obs_date ORDER BY min(place))
 """
 
 
+def revision_summary(spark: SparkSession, source: str) -> DataFrame:
+    """How often and how far each series' first published values were revised or withdrawn."""
+    inputs = Inputs(spark, source)
+    return revisions.revision_summary(inputs.feed, inputs.catalog)
+
+
+REVISION_SUMMARY_SQL = f"""
+WITH {sql.VALID_FEED},
+observations AS (
+    SELECT series_id,
+           first(obs_value ORDER BY fetched_at, seq) FILTER (obs_value IS NOT NULL) AS initial,
+           last(obs_value ORDER BY fetched_at, seq) AS final
+    FROM valid_feed GROUP BY series_id, obs_date)
+SELECT series_id, count(*) AS observations, count(*) FILTER (final > initial) AS revised_up,
+       count(*) FILTER (final < initial) AS revised_down,
+       count(*) FILTER (final IS NULL) AS withdrawn, max(abs(final - initial)) AS largest_revision
+FROM observations WHERE initial IS NOT NULL GROUP BY series_id
+"""
+
+
 def point_in_time_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """Each series' newest observation as it was known at the end of every polling day."""
     inputs = Inputs(spark, source)

@@ -81,6 +81,44 @@ FROM paired WHERE obs_date >= DATE '1960-01-01'
 """
 
 
+def inflation_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the provider's inflation figures can be reproduced from each basket's levels."""
+    inputs = Inputs(spark, source)
+    return indicators.reconcile_inflation(inputs.price_levels, inputs.indicators)
+
+
+INFLATION_RECONCILIATION_SQL = f"""
+SELECT economy_id, basket, count(*) AS compared,
+       count(*) FILTER (abs(yoy_pct - obs_value) <= 0.01) AS agreeing,
+       max(abs(yoy_pct - obs_value))::DECIMAL(29,5) AS largest_gap
+FROM ({YEAR_OVER_YEAR_SQL}) JOIN stored_indicators USING (economy_id, obs_date)
+WHERE series_name = 'cpi_yoy' AND yoy_pct IS NOT NULL GROUP BY economy_id, basket
+"""
+
+
+def unemployment_signal(spark: SparkSession, source: str) -> DataFrame:
+    """The months in which unemployment had risen enough to signal a recession under way."""
+    return indicators.unemployment_signal(Inputs(spark, source).indicators)
+
+
+UNEMPLOYMENT_SIGNAL_SQL = """
+WITH readings AS (
+    SELECT economy_id, date_trunc('month', obs_date)::DATE AS month_start,
+           arg_min(obs_value, obs_date) AS reading
+    FROM stored_indicators WHERE series_name = 'unemployment' GROUP BY ALL),
+totals AS (
+    SELECT economy_id, m.month_start, sum(p.reading) AS total
+    FROM readings m JOIN readings p USING (economy_id)
+    WHERE date_diff('month', p.month_start, m.month_start) BETWEEN 0 AND 2
+    GROUP BY ALL HAVING count(*) = 3)
+SELECT economy_id, m.month_start, m.total::DOUBLE / 3 AS three_month_mean,
+       (m.total - min(p.total))::DOUBLE / 3 AS rise, m.total - min(p.total) >= 1.5 AS signal
+FROM totals m JOIN totals p USING (economy_id)
+WHERE date_diff('month', p.month_start, m.month_start) BETWEEN 1 AND 12
+GROUP BY economy_id, m.month_start, m.total
+"""
+
+
 def trend_panel(
     spark: SparkSession, source: str, start: date = date(1990, 1, 1), end: date = date(2025, 6, 30)
 ) -> DataFrame:

@@ -53,18 +53,7 @@ def backfill_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 BACKFILL_HISTORY_SQL = f"""
-WITH {sql.LOADED}, {sql.spreads_of("loaded_yields")},
-exported AS (
-    SELECT economy_id, if(kind = 'curve', 'yields', 'indicators') AS table_name, obs_date, obs_value
-    FROM loaded
-    UNION ALL SELECT economy_id, 'spreads', obs_date, spread FROM spreads)
-SELECT economy_id, table_name, count(obs_date) AS row_count,
-       count(DISTINCT obs_date) AS distinct_dates,
-       count(*) FILTER (obs_value < 0) AS negative_rows, min(obs_date) AS first_date,
-       max(obs_date) AS last_date, sum(obs_value)::DECIMAL(20,2) AS value_sum
-FROM (SELECT DISTINCT economy_id, unnest(['yields', 'spreads', 'indicators']) AS table_name
-      FROM series_catalog)
-LEFT JOIN exported USING (economy_id, table_name) GROUP BY economy_id, table_name
+WITH {sql.LOADED}, {sql.spreads_of("loaded_yields")} {sql.totals_of("loaded")}
 """
 
 

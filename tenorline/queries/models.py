@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.models import least_squares, similarity
+from tenorline.models import least_squares, similarity, zero_curve
 from tenorline.models.components import principal_components
 from tenorline.models.curve_fit import fit_shapes
 from tenorline.models.phases import spread_phases
 from tenorline.models.recession import recession_probabilities
 from tenorline.models.shape_clusters import shape_regimes
 from tenorline.models.trend import indicator_trends
-from tenorline.models.zero_curve import zero_curves
 from tenorline.operators.spreads import term_spreads
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
@@ -18,7 +17,13 @@ from tenorline.sources.inputs import Inputs
 def bootstrap_zero_curve(spark: SparkSession, source: str) -> DataFrame:
     """Discount factors and zero-coupon rates of every daily curve."""
     inputs = Inputs(spark, source)
-    return zero_curves(inputs.yields, inputs.tenors)
+    return zero_curve.zero_curves(inputs.yields, inputs.tenors)
+
+
+def forward_rates(spark: SparkSession, source: str) -> DataFrame:
+    """The future rates that every daily curve implies between its quoted maturities."""
+    inputs = Inputs(spark, source)
+    return zero_curve.forward_rates(inputs.yields, inputs.tenors)
 
 
 def fit_curve_shape(spark: SparkSession, source: str) -> DataFrame:

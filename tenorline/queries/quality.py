@@ -1,8 +1,12 @@
 """What the stored tables cover, and where they look wrong."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.operators import coverage, quality
+from tenorline.operators import coverage, quality, selection
+from tenorline.operators.spreads import spreads_table
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
 
@@ -36,6 +40,37 @@ GROUP BY economy_id, section, subject
 """
 
 
+def series_observations(
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str] = (),
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Stored yields and indicators as one long table, labelled with the provider's series ids."""
+    inputs = Inputs(spark, source)
+    rows = selection.select_series(inputs.catalog, inputs.yields, inputs.indicators, names)
+    return selection.within(rows, start, end)
+
+
+SERIES_OBSERVATIONS_SQL = f"""
+WITH {sql.STORED}
+SELECT series_id, stored_rows.*
+FROM stored_rows JOIN series_catalog USING (economy_id, kind, series_name)
+"""
+
+
+def table_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Control totals of the stored tables per economy, to set against those of a backfill."""
+    inputs = Inputs(spark, source)
+    yields = inputs.yields
+    tables = {"yields": yields, "spreads": spreads_table(yields), "indicators": inputs.indicators}
+    return coverage.table_totals(inputs.catalog, tables)
+
+
+TABLE_COVERAGE_SQL = f"WITH {sql.STORED}, {sql.SPREADS} {sql.totals_of('stored_rows')}"
+
+
 def series_coverage(spark: SparkSession, source: str) -> DataFrame:
     """The row count, first date and last date of every configured series."""
     inputs = Inputs(spark, source)

@@ -65,6 +65,21 @@ def covered_of(series: str, keys: str) -> str:
     WHERE obs_date > anchor_date - span)"""
 
 
+def totals_of(observations: str) -> str:
+    return f"""
+SELECT economy_id, table_name, count(obs_date) AS row_count,
+       count(DISTINCT obs_date) AS distinct_dates,
+       count(*) FILTER (obs_value < 0) AS negative_rows, min(obs_date) AS first_date,
+       max(obs_date) AS last_date, sum(obs_value)::DECIMAL(20,2) AS value_sum
+FROM (SELECT DISTINCT economy_id, unnest(['yields', 'spreads', 'indicators']) AS table_name
+      FROM series_catalog)
+LEFT JOIN (
+    SELECT economy_id, if(kind = 'curve', 'yields', 'indicators') AS table_name, obs_date, obs_value
+    FROM {observations}
+    UNION ALL SELECT economy_id, 'spreads', obs_date, spread FROM spreads
+) USING (economy_id, table_name) GROUP BY economy_id, table_name"""
+
+
 SPREADS = spreads_of("stored_yields")
 MONTHLY_POINTS = monthly_points_of("stored_yields")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.operators import inversions, spreads
+from tenorline.operators import inversions, moves, spreads
 from tenorline.operators.spreads import term_spreads
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
@@ -56,6 +56,27 @@ GROUP BY ALL
 """
 
 
+def curve_move_types(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's move of the curve as a bull or bear steepening or flattening."""
+    return moves.monthly_curve_moves(Inputs(spark, source).yields)
+
+
+CURVE_MOVE_TYPES_SQL = """
+WITH closes AS (
+    SELECT economy_id, date_trunc('month', obs_date)::DATE AS month_start,
+           s.yield_pct AS short_leg, l.yield_pct AS long_leg
+    FROM stored_yields l JOIN stored_yields s USING (economy_id, obs_date)
+    WHERE l.maturity = '10Y' AND s.maturity = '2Y'
+    QUALIFY obs_date = max(obs_date) OVER (PARTITION BY economy_id, month_start))
+SELECT c.economy_id, c.month_start, (c.short_leg - p.short_leg)::DECIMAL(7,2) AS short_change,
+       (c.long_leg - p.long_leg)::DECIMAL(7,2) AS long_change,
+       ['bull', 'neutral', 'bear'][2 + sign(long_change + short_change)] AS direction,
+       ['flattening', 'parallel', 'steepening'][2 + sign(long_change - short_change)] AS shape
+FROM closes c JOIN closes p
+  ON p.economy_id = c.economy_id AND p.month_start = c.month_start - INTERVAL 1 MONTH
+"""
+
+
 def inversion_days(spark: SparkSession, source: str) -> DataFrame:
     """Every day on which a curve was inverted, with the length of the streak so far."""
     return inversions.inverted_days(term_spreads(Inputs(spark, source).yields))
@@ -69,6 +90,18 @@ FROM runs WHERE inverted
 """
 
 
+def latest_inversion(spark: SparkSession, source: str) -> DataFrame:
+    """Each economy's most recent inverted day, and how many there have been."""
+    return inversions.latest_inversions(term_spreads(Inputs(spark, source).yields))
+
+
+LATEST_INVERSION_SQL = f"""
+WITH {sql.SPREADS}
+SELECT *, count(*) OVER (PARTITION BY economy_id) AS inverted_days FROM spreads WHERE spread < 0
+QUALIFY obs_date = max(obs_date) OVER (PARTITION BY economy_id)
+"""
+
+
 def inversion_warnings(spark: SparkSession, source: str) -> DataFrame:
     """Whether each economy's curve is inverted now, and since when it has been in that state."""
     return inversions.current_state(term_spreads(Inputs(spark, source).yields))
@@ -134,6 +167,25 @@ GROUP BY economy_id, p.start_date, inverted_days
 """
 
 
+def recession_warnings(spark: SparkSession, source: str) -> DataFrame:
+    """Whether an inversion warned of each recession, and how far ahead."""
+    inputs = Inputs(spark, source)
+    return inversions.recession_warnings(term_spreads(inputs.yields), inputs.recessions)
+
+
+RECESSION_WARNINGS_SQL = f"""
+WITH {sql.SPREADS}
+SELECT r.economy_id, start_date AS recession_start, count(*) FILTER (spread < 0) AS inverted_days,
+       min(obs_date) FILTER (spread < 0) AS first_warning,
+       (start_date - first_warning)::INTEGER AS warning_days,
+       CASE WHEN inverted_days > 0 THEN 'warned' WHEN count(spread) > 0 THEN 'missed'
+            ELSE 'unobserved' END AS verdict
+FROM (SELECT DISTINCT economy_id, start_date FROM recessions) r LEFT JOIN spreads s
+  ON s.economy_id = r.economy_id AND obs_date BETWEEN start_date - 730 AND start_date - 1
+GROUP BY r.economy_id, start_date
+"""
+
+
 def inversion_breadth(spark: SparkSession, source: str) -> DataFrame:
     """Month by month, how widespread inversion is across economies, and where it is deepest."""
     return inversions.breadth(term_spreads(Inputs(spark, source).yields))

@@ -1,10 +1,10 @@
 """Snapshot documents kept current from the observation feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.feed import newest_per_series
+from tenorline.operators.latest import complete_catalog
 from tenorline.operators.snapshot_documents import snapshot_documents, snapshot_entries
 from tenorline.plans.snapshot import read_snapshots, write_snapshots
 from tenorline.sources.inputs import Inputs
@@ -14,7 +14,7 @@ from tenorline.streaming.runner import REFRESH_INTERVAL, publish_batches
 
 NEWEST_OBSERVATIONS = Table(
     "newest_observations",
-    "series_id string, obs_date date, value_text string, last_fetched_at timestamp",
+    "series_id string, obs_date date, value_text string, last_updated timestamp",
     key=("series_id",),
 )
 
@@ -31,7 +31,7 @@ def maintain_snapshots(
     def republish(batch: DataFrame, draft: Draft) -> None:
         changed = draft.upsert(NEWEST_OBSERVATIONS, batch)
         touched = catalog.join(changed, "series_id", "left_semi").select("economy_id")
-        latest = label_newest(
+        latest = complete_catalog(
             catalog.join(touched, "economy_id", "left_semi"), draft.read(NEWEST_OBSERVATIONS)
         )
         write_snapshots(snapshot_documents(latest, tenors), target)
@@ -40,18 +40,12 @@ def maintain_snapshots(
     return publish_batches(newest_per_series(feed), republish, "snapshots", target, interval)
 
 
-def label_newest(catalog: DataFrame, newest: DataFrame) -> DataFrame:
-    """Every configured series with its newest observation, as snapshot documents need it."""
-    return catalog.join(newest, "series_id", "left").withColumns(
-        {"date_text": F.col("obs_date").cast("string"), "last_updated": F.col("last_fetched_at")}
-    )
-
-
 def read_current(catalog: DataFrame, target: str) -> DataFrame:
     """Every configured series as the published documents show it, with its observation's date."""
     spark = catalog.sparkSession
     series = ["economy_id", "series_name", "kind"]
-    dates = catalog.join(Warehouse(spark, target).read(NEWEST_OBSERVATIONS), "series_id", "left")
+    newest = Warehouse(spark, target).read(NEWEST_OBSERVATIONS)
+    dates = complete_catalog(catalog, newest).select(*series, "obs_date")
     return dates.join(snapshot_entries(read_snapshots(spark, target)), series, "left").select(
         *series, "obs_date", "obs_value", "spread_10y_2y", "last_updated"
     )

@@ -7,12 +7,17 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A time zone far from UTC, so that any dependence on it shows.
+    # The time zone is far from UTC, so that any dependence on it shows. The JVM's quick compiler
+    # suits thousands of tiny jobs better than its optimizing one.
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -57,6 +57,17 @@ def test_zero_curve_equals_a_year_by_year_bootstrap(spark, source):
     assert_allclose([r[3:] for r in found], [r[3:] for r in expected], rtol=1e-9, atol=1e-12)
 
 
+@on_all_sources
+def test_forward_rates_compound_back_to_the_discount_factors(spark, source):
+    growth = {}
+    for economy, day, start, end, rate in sorted(models.forward_rates(spark, source).collect()):
+        so_far = growth[economy, day, start] if start else 1
+        growth[economy, day, end] = so_far * (1 + rate / 100) ** (end - start)
+    zeros = models.bootstrap_zero_curve(spark, source).collect()
+    expected = {(*row[:2], MONTHS[row.maturity] // 12): 1 / row.discount_factor for row in zeros}
+    assert growth == pytest.approx(expected, rel=1e-9)
+
+
 @on_all_sources
 def test_curve_fit_reports_its_error_and_beats_a_dense_grid(spark, source):
     months = np.array(list(MONTHS.values()))
