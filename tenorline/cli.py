@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +20,8 @@ from tenorline.sources.warehouse import Warehouse
 from tenorline.streaming import alerts, history, polls, quarantine, snapshots
 from tenorline.streaming.runner import DRAIN, REFRESH_INTERVAL
 
+# The jobs that need nothing but a source and a target.
 JOBS = {
-    "snapshot": snapshot.publish_snapshots,
-    "backfill": backfill.backfill,
     "backfill-yields": backfill.backfill_yields,
     "backfill-indicators": backfill.backfill_indicators,
     "backfill-missing": backfill.backfill_missing,
@@ -60,6 +59,10 @@ _LOCATIONS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a session of its own."""
     options = _parser().parse_args(arguments)
+    if options.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenorline").setLevel(logging.INFO)
     options.run(spark or build_session(f"tenorline {options.command}", options.local), options)
@@ -86,6 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
     sub.add_argument("--connections", type=int, default=Provider.connections)
 
+    sub = command("snapshot", _snapshot, "source", "target", about=snapshot.publish_snapshots)
+    sub.add_argument("--since", type=datetime.fromisoformat, help="such as 2025-12-19T00:00Z")
+    sub.add_argument("--keep-zeros", action="store_true", help="count a yield of zero as a quote")
+
+    command("backfill", _backfill, "source", "target", about=backfill.backfill)
     for name, job in JOBS.items():
         command(name, _job, "source", "target", about=job)
 
@@ -101,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--target", help="publish the whole result there, as a table of that name")
     sub.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
 
-    command("queries", _list_queries)
+    commands.add_parser("queries", help="List the queries.")
     command("compact", _compact, "target")
     return parser
 
@@ -110,6 +118,17 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
     fetch.configure_united_states(spark, options.target)
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    snapshot.publish_snapshots(
+        spark, options.source, options.target, not options.keep_zeros, options.since
+    )
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    summary = backfill.backfill(spark, options.source, options.target)
+    summary.orderBy("economy_id", "subject").drop("section", "subject").show()
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     JOBS[options.command](spark, options.source, options.target)
 
@@ -136,19 +155,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.source)
     if options.target:
         table = Table(options.name, ", ".join(map(" ".join, result.dtypes)))
-        with Warehouse(spark, options.target).publish(audit=False) as draft:
+        with Warehouse(spark, options.target).publish() as draft:
             draft.replace(table, result)
         print(*draft.folders(table))
     else:
         result.show(options.rows, truncate=False)
 
 
-def _list_queries(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-
-
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite tables that have grown by appends or changes, and list the folders left unused."""
     warehouse = Warehouse(spark, options.target)

@@ -62,7 +62,7 @@ def snapshot_spread(long_text: Column, short_text: Column, zero_is_missing: bool
 def percent_change(level: Column, base: Column) -> Column:
     """Percent change between two decimal(18,6) levels at five decimals; null for a zero base.
 
-    Decimal division rounds its own last digit. Taking off the remainder first makes the quotient
+    A decimal quotient comes with its last digit rounded. Taking off the remainder first makes it
     exact at six decimals, so that it is rounded only once.
     """
     change = (level - base) * 100

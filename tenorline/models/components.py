@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
 from tenorline.operators.curves import curves_quoting, yield_column

@@ -62,7 +62,8 @@ def forecast(indicators: DataFrame, steps: int = 12, min_rows: int = 36) -> Data
         F.lag("obs_value", 2).over(series).alias("z"),
     ).where(F.isnotnull("z"))
     last_two = F.array(F.max_by("x", "obs_date"), F.max_by("y", "obs_date")).cast("array<double>")
-    fits = fit_plane(samples, keys, F.max("obs_date").alias("last_date"), last_two.alias("last_two"))
+    last_date = F.max("obs_date").alias("last_date")
+    fits = fit_plane(samples, keys, last_date, last_two.alias("last_two"))
 
     def extend(path: Column, _: Column) -> Column:
         following = F.col("intercept") + _weighted(F.element_at(path, -1), F.element_at(path, -2))

@@ -52,7 +52,8 @@ def _ordered_shapes(yields: DataFrame) -> DataFrame:
             *((point - level).alias(axis) for point, axis in zip(points, _AXES)),
         )
         .orderBy("steepness", "economy_id", "obs_date")
-        .withColumns({"slice_no": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+        .withColumn("slice_no", F.spark_partition_id())
+        .withColumn("position", F.monotonically_increasing_id())
     )
 
 
@@ -84,7 +85,9 @@ def _settle(
         label, means = nearest, next_means
 
 
-def _means(shapes: DataFrame, label: Column, moved: Column | bool = False) -> tuple[_Centers, float]:
+def _means(
+    shapes: DataFrame, label: Column, moved: Column | bool = False
+) -> tuple[_Centers, float]:
     """The mean of each label's shapes, and the share of all shapes for which ``moved`` holds."""
     weight = F.col("count")
     groups = (

@@ -67,7 +67,7 @@ def nearest_in_own_past(yields: DataFrame, matches: int = 3, min_age_days: int =
         return found.ravel()
 
     def pair(match_at: Column, slot: Column) -> Column:
-        curve, match = F.get("curves", F.floor(slot / matches).cast("int")), F.get("curves", match_at)
+        curve, match = F.get("curves", (slot / matches).cast("int")), F.get("curves", match_at)
         squared = _squared_distance(curve["point"], match["point"]) * F.lit(Decimal("0.0001"))
         return F.struct(
             curve["obs_date"].alias("obs_date"),

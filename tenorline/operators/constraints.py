@@ -12,15 +12,13 @@ class ConstraintViolation(ValueError):
     """Rows were refused because they break a table's rules."""
 
 
-def constraint_counts(
-    rows: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()
-) -> DataFrame:
+def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with ``row_count``, ``repeated_keys`` and ``rows_with_nulls``.
 
     A row marked ``deleted`` needs only its key. Where the key includes ``obs_date``, each day is
     one bit in a word of 64 days, so a daily series shuffles a few words a year and not its rows.
     """
-    has_null = reduce(or_, (F.isnull(name) for name in rows.columns if name not in nullable))
+    has_null = reduce(or_, map(F.isnull, rows.columns))
     if "deleted" in rows.columns:
         has_null = F.when(F.col("deleted"), reduce(or_, map(F.isnull, key))).otherwise(has_null)
 
@@ -30,7 +28,7 @@ def constraint_counts(
         day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
         distinct_keys = F.bit_count(F.bit_or(day_bit))
     else:
-        groups, distinct_keys = key, F.lit(1) if key else F.count("*")
+        groups, distinct_keys = key, F.lit(1)
     counts = {
         "row_count": F.count("*"),
         "repeated_keys": F.count("*") - distinct_keys,
@@ -40,14 +38,12 @@ def constraint_counts(
     return per_group.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
-def require_keys_and_values(
-    rows: DataFrame, name: str, key: Sequence[str], nullable: Sequence[str] = ()
-) -> int:
-    """Return the number of rows, or raise if a key repeats or a required value is null."""
-    counts = constraint_counts(rows, key, nullable).first()
+def require_keys_and_values(rows: DataFrame, name: str, key: Sequence[str]) -> int:
+    """Return the number of rows, or raise if a key repeats or a value is null."""
+    counts = constraint_counts(rows, key).first()
     if counts.repeated_keys or counts.rows_with_nulls:
         raise ConstraintViolation(
             f"{name}: {counts.repeated_keys} repeated keys ({', '.join(key)})"
-            f" and {counts.rows_with_nulls} rows with forbidden nulls"
+            f" and {counts.rows_with_nulls} rows with nulls"
         )
     return counts.row_count

@@ -129,7 +129,7 @@ def fill_tenors(yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS) ->
         .withColumn("to_yield", F.lead("yield_pct").over(curve))
     )
     covered = F.sequence("from_rank", F.coalesce(F.col("to_rank") - 1, "from_rank"))
-    start, here, end = (F.element_at(all_months, F.col(r)) for r in ("from_rank", "rank", "to_rank"))
+    start, here, end = (all_months[F.col(rank) - 1] for rank in ("from_rank", "rank", "to_rank"))
     blend = (F.col("yield_pct") * (end - here) + F.col("to_yield") * (here - start)) / (end - start)
     interpolated = F.col("rank") > F.col("from_rank")
     value = F.when(interpolated, blend).otherwise(F.col("yield_pct"))

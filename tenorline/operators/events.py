@@ -100,7 +100,7 @@ def curve_shifts(events: DataFrame, yields: DataFrame, days: int = 30) -> DataFr
 
 def notable_curves(yields: DataFrame, notable: Mapping[str, date] = NOTABLE_DATES) -> DataFrame:
     """Each economy's last monthly curve on or before each notable date, against its latest."""
-    moments = F.array(*(record(event_name=F.lit(n), event_date=F.lit(d)) for n, d in notable.items()))
+    moments = [record(event_name=F.lit(n), event_date=F.lit(day)) for n, day in notable.items()]
     next_date = F.lead("curve_date").over(Window.partitionBy("economy_id").orderBy("curve_date"))
     in_force = (F.col("curve_date") <= F.col("event_date")) & (
         F.isnull("next_date") | (F.col("event_date") < F.col("next_date"))
@@ -110,7 +110,7 @@ def notable_curves(yields: DataFrame, notable: Mapping[str, date] = NOTABLE_DATE
         .groupBy("economy_id", "month_start", F.col("obs_date").alias("curve_date"))
         .agg(F.collect_list(F.struct("maturity", "yield_pct")).alias("points"))
         .withColumn("next_date", next_date)
-        .select("*", F.inline(moments))
+        .select("*", F.inline(F.array(*moments)))
         .where(in_force)
         .select("economy_id", "event_name", "event_date", "curve_date", F.inline("points"))
     )

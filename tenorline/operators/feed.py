@@ -129,7 +129,7 @@ def freshness(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 def oldest_rows(
     feed: DataFrame, limit: int = PROVIDER_ROW_LIMIT, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """The first ``limit`` distinct rows of each series by date, numbered; undated rows come last."""
+    """The first ``limit`` distinct rows of each series by date, numbered; undated rows last."""
     order = [F.asc_nulls_last("obs_date"), "fetched_at", "seq"]
 
     def numbered(rows: DataFrame, keys: list[str], rows_before: Column) -> DataFrame:

@@ -184,6 +184,8 @@ def lead_lag(
     ).agg(F.min_by("obs_value", "obs_date").cast("double").alias("reading"))
     slot = F.col("month_no") - F.col("lag_months") - F.col("first_month_no")
     deviations = F.stddev_pop("spread") * F.stddev_pop("reading")
+    correlation = F.try_divide(F.covar_pop("spread", "reading"), deviations)
+    both_vary = (F.min("spread") < F.max("spread")) & (F.min("reading") < F.max("reading"))
     return (
         readings.join(timelines.hint("merge"), "economy_id")
         .withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(max_lag_months))))
@@ -192,7 +194,7 @@ def lead_lag(
         .groupBy("economy_id", "series_name", "lag_months")
         .agg(
             F.count("*").alias("pairs"),
-            F.try_divide(F.covar_pop("spread", "reading"), deviations).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
         .where(F.col("pairs") >= min_pairs)
     )

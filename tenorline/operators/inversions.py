@@ -45,8 +45,8 @@ def _inverted_runs(spreads: DataFrame) -> DataFrame:
 def inverted_days(spreads: DataFrame) -> DataFrame:
     """Every inverted spread, with its place in its run as ``streak``."""
     run = Window.partitionBy("economy_id", "run_id").orderBy("obs_date")
-    streak = F.row_number().over(run).cast("bigint")
-    return _inverted_runs(spreads).select("economy_id", "obs_date", "spread", streak.alias("streak"))
+    streak = F.row_number().over(run).cast("bigint").alias("streak")
+    return _inverted_runs(spreads).select("economy_id", "obs_date", "spread", streak)
 
 
 def latest_inversions(spreads: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def lead_times(spreads: DataFrame, recessions: DataFrame) -> DataFrame:
         .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("end_date"))
         .select("economy_id", "start_date", F.max("end_date").over(by_start).alias("lasts_until"))
     )
-    upcoming = starts.select("economy_id", "start_date", F.col("start_date").alias("next_recession"))
+    upcoming = starts.drop("lasts_until").withColumn("next_recession", F.col("start_date"))
     found = periods(spreads).select(
         "economy_id", F.col("start_date").alias("inversion_start"), "inverted_days"
     )
@@ -177,7 +177,7 @@ def recession_warnings(spreads: DataFrame, recessions: DataFrame) -> DataFrame:
     """
     start = F.col("recession_start")
     watch_from = F.date_sub(start, SIGNAL_DAYS)
-    watched = F.when((F.col("obs_date") >= watch_from) & (F.col("obs_date") < start), F.col("spread"))
+    watched = F.when(F.datediff(start, "obs_date").between(1, SIGNAL_DAYS), F.col("spread"))
     first_warning = F.min(F.when(watched < 0, F.col("obs_date")))
     verdict = F.when(F.min(watched) < 0, "warned").when(F.count(watched) > 0, "missed")
     return (

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, INDICATOR, LONG_LEG, SHORT_LEG
+from tenorline.functions.aggregates import curve_spread
 from tenorline.operators.coverage import stored_observations
 from tenorline.operators.feed import current_values, curve_series
 from tenorline.operators.payloads import SOUND_STATUSES, as_yields, loaded_observations
-from tenorline.operators.spreads import term_spreads
 
 _SERIES = ["economy_id", "kind", "series_name"]
 _CURVE = ["economy_id", "obs_date"]
@@ -79,12 +79,15 @@ def newer_yields(feed: DataFrame, catalog: DataFrame, stored: DataFrame) -> Data
 def spread_changes(yields: DataFrame, changed_yields: DataFrame) -> DataFrame:
     """The upsert that brings spreads in line with ``yields`` wherever a leg has just changed."""
     is_leg = F.col("maturity").isin(LONG_LEG, SHORT_LEG)
-    touched = changed_yields.where(is_leg).select(*_CURVE).distinct()
-    spreads = term_spreads(yields.join(touched, _CURVE, "left_semi"))
-    return touched.join(spreads, _CURVE, "left").select(
-        *_CURVE,
-        F.col("spread").alias("spread_10y_2y"),
-        F.isnull("spread").alias("deleted"),
+    touched = changed_yields.where(is_leg).select(*_CURVE)
+    # The touched dates join in as rows without a leg, so one that has lost both still comes out.
+    return (
+        yields.where(is_leg)
+        .join(touched, _CURVE, "left_semi")
+        .unionByName(touched, allowMissingColumns=True)
+        .groupBy(*_CURVE)
+        .agg(curve_spread().alias("spread_10y_2y"))
+        .withColumn("deleted", F.isnull("spread_10y_2y"))
     )
 
 

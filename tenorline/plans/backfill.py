@@ -28,7 +28,6 @@ LOAD_REPORT = Table(
     "load_report",
     "series_id string, status string, loaded_rows bigint, first_date date, last_date date",
     key=("series_id",),
-    nullable=("first_date", "last_date"),
 )
 
 SUMMARY = Table(
@@ -36,7 +35,6 @@ SUMMARY = Table(
     "economy_id bigint, section string, subject string, heading string, row_count bigint,"
     " distinct_dates bigint, first_date date, last_date date, latest_spread decimal(7,2)",
     key=("economy_id", "section", "subject"),
-    nullable=("first_date", "last_date", "latest_spread"),
 )
 
 
@@ -99,12 +97,12 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
     return yields, indicators
 
 
-def materialize_spreads(spark: SparkSession, source: str, target: str) -> None:
-    """Replace the spreads table by the spreads of the source's yields."""
+def materialize_spreads(spark: SparkSession, source: str, target: str) -> int:
+    """Replace the spreads table by the spreads of the source's yields; return how many."""
     warehouse = Warehouse(spark, target)
     warehouse.create(SPREADS)
     with warehouse.publish() as draft:
-        draft.replace(SPREADS, spreads_table(Inputs(spark, source).yields))
+        return draft.replace(SPREADS, spreads_table(Inputs(spark, source).yields)).count()
 
 
 def load_observations(draft: Draft, inputs: Inputs) -> None:

@@ -1,7 +1,6 @@
 """Jobs that hand the stored tables on, as Parquet archives and as JSON history documents."""
 
 import logging
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,14 @@ from tenorline.operators.history_documents import history_documents, history_sec
 from tenorline.operators.spreads import spreads_table, term_spreads
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
-from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
+from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
 from tenorline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-YIELDS_HISTORY = replace(YIELDS, name="yields_history", sort_by=())
-SPREADS_HISTORY = replace(SPREADS, name="spreads_history", sort_by=())
-ECONOMIC_HISTORY = replace(INDICATORS, name="economic_history", sort_by=())
+YIELDS_HISTORY = Table("yields_history", YIELDS.columns, YIELDS.key)
+SPREADS_HISTORY = Table("spreads_history", SPREADS.columns, SPREADS.key)
+ECONOMIC_HISTORY = Table("economic_history", INDICATORS.columns, INDICATORS.key)
 
 
 def export_archive(spark: SparkSession, source: str, target: str) -> dict[str, str]:
@@ -34,7 +33,7 @@ def write_archive(
     """Replace the three exports. Each is one plain Parquet folder that any tool can read."""
     exports = {YIELDS_HISTORY: yields, SPREADS_HISTORY: spreads, ECONOMIC_HISTORY: indicators}
     for table, rows in exports.items():
-        draft.replace(table, rows, audit=False)
+        draft.replace(table, rows)
     return {table.name: draft.folders(table)[0] for table in exports}
 
 

@@ -19,7 +19,6 @@ RAW_OBSERVATIONS = Table(
     "series_id string, obs_date date, obs_value double, fetched_at timestamp, seq bigint,"
     " sightings bigint, first_fetched_at timestamp",
     key=("series_id", "obs_date"),
-    nullable=("obs_value",),
     sort_by=("series_id", "obs_date"),
 )
 
@@ -34,7 +33,7 @@ def seed_curve_tables(draft: Draft, inputs: Inputs) -> None:
     """Give a draft that lacks them the stored yields, and spreads to match."""
     inputs.seed(draft, YIELDS)
     if not draft.holds(SPREADS):
-        draft.replace(SPREADS, spreads_table(draft.read(YIELDS)), audit=False)
+        draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
 
 
 def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -71,7 +70,7 @@ def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     with warehouse.publish() as draft:
         findings = feed.yield_violations(inputs.feed, inputs.catalog)
-        violations = draft.replace(YIELD_VIOLATIONS, findings, audit=False)
+        violations = draft.replace(YIELD_VIOLATIONS, findings)
     if not violations.isEmpty():
         raise ConstraintViolation(f"The feed was refused; see the table {YIELD_VIOLATIONS.name}")
 

@@ -1,6 +1,7 @@
 """The snapshot job: from the provider's newest answers to one JSON file per economy."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,27 @@ SNAPSHOT_RUNS = Table(
     " absent_series bigint, indicator_series bigint, populated_tenors bigint,"
     " spread_10y_2y double",
     key=("economy_id", "run_at"),
-    nullable=("populated_tenors", "spread_10y_2y"),
 )
 
 
 def publish_snapshots(
-    spark: SparkSession, source: str, target: str, zero_is_missing: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    zero_is_missing: bool = True,
+    since: datetime | None = None,
 ) -> None:
     """Write ``snapshots/<economy_id>.json`` from each economy's newest complete run.
 
     Every run's outcome goes to the ``snapshot_runs`` table. A run with a bad or absent answer
     writes nothing, and neither does one older than what is published, so the previous document
-    stays.
+    stays. Give ``since`` to read only the runs from then on instead of the whole log.
     """
     inputs = Inputs(spark, source)
     responses, catalog = inputs.responses, inputs.catalog
-    with Warehouse(spark, target).publish(audit=False) as draft:
+    if since:
+        responses = responses.where(F.col("run_at") >= since)
+    with Warehouse(spark, target).publish() as draft:
         runs = draft.upsert(SNAPSHOT_RUNS, run_log(responses, catalog, zero_is_missing))
         answers = newest_complete_answers(responses, catalog, draft.read(SNAPSHOT_RUNS))
         write_snapshots(snapshot_documents(answers, inputs.tenors, zero_is_missing), target)

@@ -127,7 +127,8 @@ def revision_history(spark: SparkSession, source: str) -> DataFrame:
 REVISION_HISTORY_SQL = f"""
 WITH {sql.VALID_FEED},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY series_id, obs_date ORDER BY fetched_at, seq) AS place,
+    SELECT *,
+           row_number() OVER (PARTITION BY series_id, obs_date ORDER BY fetched_at, seq) AS place,
            place - row_number() OVER (
                PARTITION BY series_id, obs_date, obs_value ORDER BY fetched_at, seq) AS run
     FROM valid_feed)

@@ -86,7 +86,8 @@ def smoothed_yield_volatility(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_yield_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Yearly percentile bands of each maturity's yield across all economies."""
-    return distributions.quantile_bands(distributions.yearly_summaries(Inputs(spark, source).yields))
+    summaries = distributions.yearly_summaries(Inputs(spark, source).yields)
+    return distributions.quantile_bands(summaries)
 
 
 APPROX_YIELD_QUANTILES_SQL = """

@@ -21,6 +21,7 @@ def build_session(app_name: str = "tenorline", local_cores: int | None = None) -
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.buffer.pageSize", "2m")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
         )

@@ -5,17 +5,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the rules that Parquet cannot enforce.
+    """A table's name, its columns as DDL, and its ``key``; a log has none.
 
-    No two rows share ``key`` (a log has none), and only ``nullable`` columns hold nulls. Files
-    are sorted by ``sort_by``, so that filters on its leading columns skip most row groups.
+    Files are sorted by ``sort_by``, so that filters on its leading columns skip most row groups.
+    Whatever is written to an ``audited`` table is read back and refused if it repeats a key or
+    holds a null, as Parquet enforces neither.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
-    nullable: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    audited: bool = False
 
 
 TENORS = Table("tenors", "maturity string, tenor_rank int, tenor_months int", key=("maturity",))
@@ -24,50 +25,43 @@ SERIES_CATALOG = Table(
     "series_catalog",
     "series_id string, economy_id bigint, kind string, series_name string, units string",
     key=("series_id",),
-    nullable=("units",),
 )
 
 HISTORY_PAYLOADS = Table(
     "history_payloads",
     "series_id string, fetched_at timestamp, http_status int, body string",
     key=("series_id",),
-    nullable=("http_status", "body"),
 )
 
 POLL_RESPONSES = Table(
     "poll_responses",
     "series_id string, run_at timestamp, fetched_at timestamp, http_status int, body string",
-    nullable=("http_status", "body"),
 )
 
 OBSERVATION_FEED = Table(
     "observation_feed",
     "seq bigint, series_id string, obs_date date, value_text string, fetched_at timestamp",
-    nullable=("obs_date", "value_text"),
 )
 
 PRICE_LEVELS = Table(
     "price_levels",
     "economy_id bigint, basket string, obs_date date, value_text string",
-    nullable=("value_text",),
 )
 
 ECONOMY_EVENTS = Table(
     "economy_events",
     "event_id bigint, economy_id bigint, event_name string, event_date date",
     key=("event_id",),
-    nullable=("event_date",),
 )
 
-RECESSIONS = Table(
-    "recessions", "economy_id bigint, start_date date, end_date date", nullable=("end_date",)
-)
+RECESSIONS = Table("recessions", "economy_id bigint, start_date date, end_date date")
 
 YIELDS = Table(
     "yields",
     "economy_id bigint, obs_date date, maturity string, yield_pct decimal(6,2)",
     key=("economy_id", "obs_date", "maturity"),
     sort_by=("maturity", "economy_id", "obs_date"),
+    audited=True,
 )
 
 SPREADS = Table(
@@ -75,6 +69,7 @@ SPREADS = Table(
     "economy_id bigint, obs_date date, spread_10y_2y decimal(7,2)",
     key=("economy_id", "obs_date"),
     sort_by=("economy_id", "obs_date"),
+    audited=True,
 )
 
 INDICATORS = Table(
@@ -83,4 +78,5 @@ INDICATORS = Table(
     " obs_value decimal(10,2)",
     key=("economy_id", "obs_date", "series_name"),
     sort_by=("series_name", "economy_id", "obs_date"),
+    audited=True,
 )

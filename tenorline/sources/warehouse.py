@@ -80,9 +80,8 @@ class Release:
         rows = self._scan(table.columns, locations)
         if not contents.changes:
             return rows
-        changes = self._newest_changes(table)
-        current = changes.where(~F.col("deleted")).select(*rows.columns)
-        return current.unionByName(rows.join(changes, list(table.key), "left_anti"))
+        current = self._newest_changes(table).where(~F.col("deleted")).select(*rows.columns)
+        return current.unionByName(rows.join(self._changes(table), list(table.key), "left_anti"))
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders written for the table: exactly one after a ``replace``."""
@@ -114,10 +113,13 @@ class Release:
             raise TypeError(f"{table.name} has ({contents.table.columns}), not ({table.columns})")
         return contents
 
-    def _newest_changes(self, table: Table) -> DataFrame:
+    def _changes(self, table: Table) -> DataFrame:
         locations = [self._root.child(name) for name in self._contents(table).changes]
-        changes = self._scan(f"{table.columns}, {_CHANGE_COLUMNS}", locations)
-        if len(locations) == 1:
+        return self._scan(f"{table.columns}, {_CHANGE_COLUMNS}", locations)
+
+    def _newest_changes(self, table: Table) -> DataFrame:
+        changes = self._changes(table)
+        if len(self._contents(table).changes) == 1:
             return changes
         values = [name for name in changes.columns if name not in table.key]
         return changes.groupBy(*table.key).agg(
@@ -133,10 +135,6 @@ class Release:
 class Draft(Release):
     """The next release. It reads its own writes; nobody else sees them until it is published."""
 
-    def __init__(self, spark: SparkSession, root: Folder, number: int, listing: dict, audit: bool):
-        super().__init__(spark, root, number, listing)
-        self._audit = audit
-
     def create(self, *tables: Table) -> None:
         """Add each of ``tables`` that is missing, typed and empty."""
         for table in tables:
@@ -146,12 +144,9 @@ class Draft(Release):
         """Start a table from existing Parquet files without copying them. They must not change."""
         self._tables[table.name] = _Contents(table, [Folder(self.spark, location).uri])
 
-    def replace(self, table: Table, rows: DataFrame, audit: bool = True) -> DataFrame:
-        """Make ``rows`` the table's whole contents, and return them as written.
-
-        Rows that are valid by construction, such as a copy of a table, need no ``audit``.
-        """
-        folder, written = self._write(table, rows, table.columns, audit)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole contents, and return them as written."""
+        folder, written = self._write(table, rows, table.columns)
         self._tables[table.name] = _Contents(table, folders=[folder])
         return written
 
@@ -190,9 +185,7 @@ class Draft(Release):
         tables = [asdict(contents) for contents in self._tables.values()]
         return {"tables": tables, "progress": dict(self.progress)}
 
-    def _write(
-        self, table: Table, rows: DataFrame, columns: str, audit: bool = True
-    ) -> tuple[str, DataFrame]:
+    def _write(self, table: Table, rows: DataFrame, columns: str) -> tuple[str, DataFrame]:
         schema = StructType.fromDDL(columns)
         rows = rows.select(*schema.names).to(schema)
         if table.sort_by:
@@ -200,8 +193,8 @@ class Draft(Release):
         folder = f"{table.name}/{self.number:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(self._root.child(folder))
         written = self._scan(columns, [self._root.child(folder)])
-        if audit and self._audit:
-            row_count = require_keys_and_values(written, table.name, table.key, table.nullable)
+        if table.audited:
+            row_count = require_keys_and_values(written, table.name, table.key)
             log.info("Wrote %s rows to %s", f"{row_count:,}", table.name)
         return folder, written
 
@@ -227,18 +220,15 @@ class Warehouse:
 
     def compact(self) -> None:
         """Rewrite each fragmented table as one folder, so that reading it merges nothing."""
-        with self.publish(audit=False) as draft:
+        with self.publish() as draft:
             for table in draft.fragmented_tables():
                 draft.replace(table, draft.read(table))
 
     @contextmanager
-    def publish(self, audit: bool = True) -> Iterator[Draft]:
-        """Collect writes in a draft, and publish them together unless the block raises.
-
-        With ``audit``, each write is read back and checked for repeated keys and nulls.
-        """
+    def publish(self) -> Iterator[Draft]:
+        """Collect writes in a draft, and publish them together unless the block raises."""
         number, listing = self._newest_listing()
-        draft = Draft(self.spark, self.root, number + 1, listing, audit)
+        draft = Draft(self.spark, self.root, number + 1, listing)
         before = draft.listing()
         yield draft
         if draft.listing() != before:

@@ -1,7 +1,6 @@
 """Jobs on the stream of provider responses: the live spread, and the health of polling."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.poll_health import failed, health_windows, outages
@@ -17,7 +16,6 @@ LIVE_SPREADS = Table(
     "economy_id bigint, run_at timestamp, long_yield double, short_yield double,"
     " spread_10y_2y double, same_date boolean",
     key=("economy_id", "run_at"),
-    nullable=("long_yield", "short_yield", "spread_10y_2y"),
 )
 
 POLL_HEALTH = Table(

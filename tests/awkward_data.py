@@ -58,7 +58,7 @@ ODD_BODIES = [
     *(body(("2020-01-02", value)) for value in EDGE_NUMBERS + NOT_NUMBERS),
 ]
 
-ODD_IDS = ["_hidden", ".dot", "a/b", "../up", "50%25+x y", "ünï", "a.json", "q?x=1&y#z", "c:d", "[*]"]
+ODD_IDS = ["_hidden", ".dot", "a/b", "../up", "50%25+x y", "ünï", "a.json", "q?x&y#z", "c:d", "[*]"]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -96,7 +96,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 def _days() -> list[date]:
     """A few old dates, monthly ones with holes, and daily runs that end on leap days."""
     monthly = [date(year, month, 2) for year in range(2017, 2024) for month in (1, 2, 3, 5, 8, 12)]
-    runs = [date(year, 2, 29) - timedelta(back) for year in (1968, 2020, 2024) for back in range(40)]
+    runs = [date(year, 2, 29) - timedelta(n) for year in (1968, 2020, 2024) for n in range(40)]
     edges = [date(2019, 2, 28), date(2019, 3, 1), date(2022, 2, 28), date(2023, 3, 3)]
     old = [date(1958, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(2007, 12, 1)]
     return sorted({*monthly, *runs, *edges, *old})
@@ -104,8 +104,9 @@ def _days() -> list[date]:
 
 def _yields(rng: random.Random) -> list[tuple]:
     ordinary = ["-0.50", "0.00", "0.01", "0.50", "0.55", "1.00", "2.33"]
+    extreme = [*ordinary, "9999.99", "-9999.99", "-100"]
     return [
-        (economy, day, maturity, rng.choice(ordinary + ["9999.99", "-9999.99", "-100"] * (economy == 4)))
+        (economy, day, maturity, rng.choice(extreme if economy == 4 else ordinary))
         for economy, maturities in CURVES.items()
         for day in _days()
         if rng.random() < 0.9
@@ -128,7 +129,11 @@ def _indicators(rng: random.Random) -> list[tuple]:
         for day in _days()[30:110]
         if rng.random() < 0.9
     ]
-    short = [(-7, day, "x", name, 1 + n * n) for n, name in enumerate(INDICATOR_NAMES) for day in _days()[: n + 1]]
+    short = [
+        (-7, day, "x", name, place**3)
+        for length, name in enumerate(INDICATOR_NAMES, 1)
+        for place, day in enumerate(_days()[:length])
+    ]
     return rows + short
 
 
@@ -145,12 +150,13 @@ def _responses(rng: random.Random, catalog: list[tuple]) -> list[tuple]:
     rows = []
     polled = [row[0] for row in catalog if row[1] in (2, 5, -7)] + ["stray"]
     for run, series_id in itertools.product(range(0, 1800, 45), polled):
-        newest = (rng.choice(["2025-11-27", "2025-11-28"]), rng.choice([*NUMBERS, ".", "12345.675"]))
+        newest = rng.choice(["2025-11-27", "2025-11-28"]), rng.choice([*NUMBERS, ".", "12345.675"])
         text = json.dumps(json.loads(body(newest, ("2025-11-26", "junk"))), indent=1)
         if rng.random() < 0.05:
             text = rng.choice(BROKEN_BODIES + ODD_BODIES)
         status = rng.choice([200] * 40 + [429, None])
-        row = (series_id, minute(run), minute(run + rng.choice([0, 0, 0, 0.01, 15, 200])), status, text)
+        delay = rng.choice([0, 0, 0, 0.01, 15, 200])
+        row = (series_id, minute(run), minute(run + delay), status, text)
         rows += [row] * rng.choice([1] * 30 + [0, 2, 3])
     rng.shuffle(rows)
     return rows
@@ -172,9 +178,9 @@ def _feed(rng: random.Random, ids: list[str]) -> list[tuple]:
 
 def _price_levels(rng: random.Random) -> list[tuple]:
     days = [*_days()[::2], date(1959, 1, 1), date(1960, 1, 1), date(2023, 2, 28), date(2024, 2, 29)]
-    values = ["200", "202.00001", "-3", "0.0000005", "999999999999.999999", *NUMBERS, *NOT_NUMBERS[:4]]
+    values = ["200", "202.00001", "-3", "0.0000005", "999999999999.999999", "1e12", "."]
     rows = [
-        (economy, basket, day, rng.choice([*values, "1e12", "."]))
+        (economy, basket, day, rng.choice(values + NUMBERS + NOT_NUMBERS[:4]))
         for economy, basket in itertools.product((1, 2), ("food", "Food", "cafés"))
         for day in sorted(set(days))
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn384m"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

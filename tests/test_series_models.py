@@ -49,7 +49,8 @@ def monthly_spreads(spark, histories: dict[int, list]):
 
 @on_all_sources
 def test_trend_solves_the_penalized_least_squares_problem(spark, source):
-    found = to_pandas(models.indicator_trend(spark, source), "economy_id", "series_name", "obs_date")
+    trends = models.indicator_trend(spark, source)
+    found = to_pandas(trends, "economy_id", "series_name", "obs_date")
     stored = stored_indicators(source)
     assert found.drop(columns="trend").equals(stored[found.columns[:-1]])
     for _, rows in found.groupby(["economy_id", "series_name"]):
@@ -80,7 +81,8 @@ def test_lead_lag_equals_correlations_of_shifted_months(spark, source):
     def readings(rows: pd.DataFrame, column: str) -> dict[int, float]:
         return dict(zip(map(month_of, rows.obs_date[::-1]), rows[column][::-1]))
 
-    leading = {key: readings(r, "spread") for key, r in stored_spreads(source).groupby("economy_id")}
+    by_economy = stored_spreads(source).groupby("economy_id")
+    leading = {economy: readings(rows, "spread") for economy, rows in by_economy}
     expected = {}
     for key, rows in stored_indicators(source).groupby(["economy_id", "series_name"]):
         later = readings(rows, "obs_value")
@@ -189,7 +191,8 @@ def test_recession_model_labels_months_and_maximizes_the_likelihood(spark, sourc
 
 
 def test_recession_model_predicts_held_out_months(spark, larger_sample):
-    held_out = to_pandas(models.recession_probability(spark, larger_sample).where("NOT in_training"))
+    scored = models.recession_probability(spark, larger_sample)
+    held_out = to_pandas(scored.where("NOT in_training"))
     ranks = held_out.probability.rank(pct=True)
     assert ranks[held_out.followed].mean() > ranks[~held_out.followed].mean()
 

@@ -15,8 +15,8 @@ from tenorline.sources.warehouse import Warehouse
 from tests.awkward_data import ODD_IDS
 from tests.support import frame, plain
 
-PRICES = Table("prices", "id int, price int", key=("id",))
-NOTES = Table("notes", "id int, price int", nullable=("price",))
+PRICES = Table("prices", "id int, price int", key=("id",), audited=True)
+NOTES = Table("notes", "id int, price int")
 
 
 def prices(spark, *rows):
@@ -87,7 +87,7 @@ def test_changes_folding_and_compaction_behave_like_a_dictionary(spark, warehous
         expected = {key: price for key, price in (expected | changes).items() if price >= 0}
         absent = min(set(range(9)) - set(expected))
         expected[absent] = 99
-        with warehouse.publish(audit=False) as draft:
+        with warehouse.publish() as draft:
             draft.upsert(PRICES, prices(spark, *changes.items()))
             draft.append(PRICES, prices(spark, (absent, 99)))
         assert dict(plain(warehouse.read(PRICES))) == expected
