@@ -48,6 +48,15 @@ def ordered_records(*fields: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def distinct_days() -> Column:
+    """The number of distinct ``obs_date`` in a group that lies within 64 consecutive days.
+
+    Each day is one bit of a word, so tasks shuffle one number per group and not its dates.
+    """
+    day_bit = F.expr("shiftleft(1L, pmod(unix_date(obs_date), 64))")
+    return F.bit_count(F.bit_or(day_bit))
+
+
 def date_span() -> list[Column]:
     """``row_count``, ``first_date`` and ``last_date`` of a group of dated rows."""
     return [

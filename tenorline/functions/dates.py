@@ -24,6 +24,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def day_block(day: Column | str, length: int = 64) -> Column:
+    """The number of the block that holds ``day`` when time is cut every ``length`` days."""
+    return F.floor(F.unix_date(day) / length)
+
+
 def horizon_cutoff(anchor: Column | str, horizon: Horizon) -> Column:
     """The last day *outside* the horizon that ends on ``anchor``."""
     return F.date_sub(F.add_months(anchor, -12 * horizon.years), horizon.days)

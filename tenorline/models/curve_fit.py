@@ -1,6 +1,6 @@
 """Level, slope, curvature and decay of every daily curve (Nelson and Siegel, 1987)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ PARAMETERS = ("level", "slope", "curvature", "decay_months", "rmse")
 
 _DECAY_GRID = np.geomspace(6, 120, 25)
 _HALVINGS = 9
+# Few enough for the working arrays to stay in the processor's cache.
+_CURVES_PER_BLOCK = 512
 
 
 def fit_shapes(
@@ -36,53 +38,57 @@ def fit_shapes(
 
 
 def _fit(months: np.ndarray, curves: np.ndarray) -> np.ndarray:
-    """Search the decay of a batch of curves; the other three parameters follow from it.
+    blocks = range(0, len(curves), _CURVES_PER_BLOCK)
+    return np.vstack([_fit_block(months, curves[at : at + _CURVES_PER_BLOCK]) for at in blocks])
 
-    The error often has two dips over the range of decays, so the two lowest dips on a grid are
-    both narrowed down before one is chosen.
-    """
-    quoted = ~np.isnan(curves.T)
-    weights, values = quoted / quoted.sum(axis=0), np.nan_to_num(curves.T)
 
-    def error(decay: np.ndarray) -> np.ndarray:
-        return _fit_at_decay(months, weights, values, decay)[-1]
+def _fit_block(months: np.ndarray, curves: np.ndarray) -> np.ndarray:
+    """Search the decay of each curve; the other three parameters follow from it.
 
-    on_grid = np.array([error(decay) for decay in _DECAY_GRID])
+    The error often has several dips over the range of decays, so every dip on a grid is narrowed
+    down before one is chosen.
+    """
+    fit_all = _linear_fit(months, curves)
+    on_grid = np.array([fit_all(decay)[-1] for decay in _DECAY_GRID])
     walled = np.pad(on_grid, ((1, 1), (0, 0)), constant_values=np.inf)
-    dips = np.where((on_grid <= walled[:-2]) & (on_grid <= walled[2:]), on_grid, np.inf)
-    best, second = (_narrow(error, _DECAY_GRID[at]) for at in np.argsort(dips, axis=0)[:2])
-    decay = np.where(error(second) < error(best), second, best)
-    level, slope, curvature, rmse = _fit_at_decay(months, weights, values, decay)
-    return np.column_stack([level, slope, curvature, decay, rmse])
-
+    grid_at, curve_at = np.nonzero((on_grid < walled[:-2]) & (on_grid <= walled[2:]))
 
-def _narrow(error, decay: np.ndarray) -> np.ndarray:
-    lowest, step = error(decay), _DECAY_GRID[1] / _DECAY_GRID[0]
+    fit_dips = _linear_fit(months, curves[curve_at])
+    decay, lowest = _DECAY_GRID[grid_at], on_grid[grid_at, curve_at]
+    step = _DECAY_GRID[1] / _DECAY_GRID[0]
     for _ in range(_HALVINGS):
         step = np.sqrt(step)
         for trial in np.clip([decay / step, decay * step], _DECAY_GRID[0], _DECAY_GRID[-1]):
-            trial_error = error(trial)
-            decay = np.where(trial_error < lowest, trial, decay)
-            lowest = np.minimum(trial_error, lowest)
-    return decay
-
-
-def _fit_at_decay(
-    months: np.ndarray, weights: np.ndarray, values: np.ndarray, decay: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Linear least squares for each column of ``values``: level, slope, curvature and error."""
-
-    def mean(terms: np.ndarray) -> np.ndarray:
-        return (weights * terms).sum(axis=0)
-
-    scaled = months[:, None] / decay
-    fading = np.exp(-scaled)
-    tilt = (1 - fading) / scaled
-    hump = tilt - fading
-    a, b = tilt - mean(tilt), hump - mean(hump)
-    aa, ab, bb, ay, by = mean(a * a), mean(a * b), mean(b * b), mean(a * values), mean(b * values)
-    determinant = aa * bb - ab * ab
-    slope, curvature = (ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant
-    rest = values - slope * tilt - curvature * hump
-    level = mean(rest)
-    return level, slope, curvature, np.sqrt(mean((rest - level) ** 2))
+            error = fit_dips(trial)[-1]
+            decay, lowest = np.where(error < lowest, trial, decay), np.minimum(error, lowest)
+
+    by_curve_and_error = np.lexsort((lowest, curve_at))
+    best = by_curve_and_error[np.unique(curve_at[by_curve_and_error], return_index=True)[1]]
+    level, slope, curvature, rmse = fit_all(decay[best])
+    return np.column_stack([level, slope, curvature, decay[best], rmse])
+
+
+def _linear_fit(months: np.ndarray, curves: np.ndarray) -> Callable[[np.ndarray], tuple]:
+    """Least squares for all ``curves`` at once: from decays to level, slope, curvature, error."""
+    values = np.ascontiguousarray(curves.T)
+    quoted = ~np.isnan(values)
+    weights, values = quoted / quoted.sum(axis=0), np.nan_to_num(values)
+
+    def total(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("mc,mc->c", left, right)
+
+    def fit(decay: np.ndarray) -> tuple:
+        scaled = months[:, None] / decay
+        fading = np.exp(-scaled)
+        tilt = (1 - fading) / scaled
+        hump = tilt - fading
+        a, b = weights * (tilt - total(weights, tilt)), weights * (hump - total(weights, hump))
+        aa, ab, bb = total(a, tilt), total(a, hump), total(b, hump)
+        ay, by = total(a, values), total(b, values)
+        determinant = aa * bb - ab * ab
+        slope, curvature = (ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant
+        rest = values - slope * tilt - curvature * hump
+        level = total(weights, rest)
+        return level, slope, curvature, np.sqrt(total(weights, (rest - level) ** 2))
+
+    return fit

@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.functions.aggregates import distinct_days
+from tenorline.functions.dates import day_block
+
 
 class ConstraintViolation(ValueError):
     """Rows were refused because they break a table's rules."""
@@ -15,18 +18,16 @@ class ConstraintViolation(ValueError):
 def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with ``row_count``, ``repeated_keys`` and ``rows_with_nulls``.
 
-    A row marked ``deleted`` needs only its key. Where the key includes ``obs_date``, each day is
-    one bit in a word of 64 days, so a daily series shuffles a few words a year and not its rows.
+    A row marked ``deleted`` needs only its key. Where the key includes ``obs_date``, days are
+    counted in blocks, so a daily series shuffles a few rows a year and not all of them.
     """
     has_null = reduce(or_, map(F.isnull, rows.columns))
     if "deleted" in rows.columns:
         has_null = F.when(F.col("deleted"), reduce(or_, map(F.isnull, key))).otherwise(has_null)
 
     if "obs_date" in key:
-        day = F.unix_date("obs_date")
-        groups = [*(name for name in key if name != "obs_date"), F.shiftright(day, 6)]
-        day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
-        distinct_keys = F.bit_count(F.bit_or(day_bit))
+        groups = [day_block(name) if name == "obs_date" else name for name in key]
+        distinct_keys = distinct_days()
     else:
         groups, distinct_keys = key, F.lit(1)
     counts = {

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, INDICATOR, INDICATOR_TYPE, SPREAD_NAME
-from tenorline.functions.aggregates import curve_spread, date_span
+from tenorline.functions.aggregates import curve_spread, date_span, distinct_days
+from tenorline.functions.dates import day_block
 from tenorline.functions.documents import record
 from tenorline.functions.labels import heading
 
@@ -52,23 +53,29 @@ def series_coverage(catalog: DataFrame, yields: DataFrame, indicators: DataFrame
 
 def table_totals(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Control totals of each named table for every configured economy, to reconcile a load."""
+    counts = ["row_count", "distinct_dates", "negative_rows"]
     totals = (
         stack_tables("table_name", tables)
-        .groupBy("economy_id", "table_name")
+        .groupBy("economy_id", "table_name", day_block("obs_date"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("obs_date").alias("distinct_dates"),
+            *date_span(),
+            distinct_days().alias("distinct_dates"),
             F.count_if(F.col("obs_value") < 0).alias("negative_rows"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
             F.sum("obs_value").alias("value_sum"),
         )
+        .groupBy("economy_id", "table_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("value_sum").cast("decimal(20,2)").alias("value_sum"),
+        )
     )
     economies = catalog.select("economy_id").distinct()
     return (
         economies.withColumn("table_name", F.explode(F.lit(list(tables))))
         .join(totals, ["economy_id", "table_name"], "left")
-        .fillna(0, ["row_count", "distinct_dates", "negative_rows"])
+        .fillna(0, counts)
     )
 
 

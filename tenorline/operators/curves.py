@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
-from tenorline.functions.aggregates import curve_spread, ordered_records, yield_at
+from tenorline.functions.aggregates import curve_spread, distinct_days, ordered_records, yield_at
 from tenorline.functions.dates import month_number
 from tenorline.functions.labels import tenor_rank
 
@@ -16,12 +16,10 @@ _POINT = ("maturity", "yield_pct")
 def trading_months(yields: DataFrame) -> DataFrame:
     """The first and last trading day of each economy's months: days with any maturity."""
     month = F.trunc("obs_date", "month").alias("month_start")
-    # One bit per day of the month counts distinct days without shuffling them.
-    days_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), F.day("obs_date") - 1))
     return yields.groupBy("economy_id", month).agg(
         F.min("obs_date").alias("first_day"),
         F.max("obs_date").alias("last_day"),
-        F.bit_count(days_seen).alias("trading_days"),
+        distinct_days().alias("trading_days"),
     )
 
 

@@ -6,12 +6,14 @@ distinct economy and date, and the answer is joined to the events at the end.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.conventions import NOTABLE_DATES, STANDARD_TENORS, Tenor
 from tenorline.functions.aggregates import curve_spread
+from tenorline.functions.dates import day_block
 from tenorline.functions.documents import record
 from tenorline.functions.labels import tenor_rank
 from tenorline.operators.curves import collect_curves, latest_points, monthly_points
@@ -67,11 +69,8 @@ def curves_as_of(
 
 def curve_shifts(events: DataFrame, yields: DataFrame, days: int = 30) -> DataFrame:
     """How each maturity moved from just before each event to ``days`` after it."""
-
-    def bucket(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / (2 * days + 1))
-
     # An event's span touches at most two buckets, which turns the range join into an equi-join.
+    bucket = partial(day_block, length=2 * days + 1)
     first, last = F.date_sub("event_date", days), F.date_add("event_date", days)
     spans = _occasions(events).withColumn(
         "bucket", F.explode(F.sequence(bucket(first), bucket(last)))

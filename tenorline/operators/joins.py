@@ -1,4 +1,4 @@
-"""Joins that Spark lacks: by nearest date, and against hot keys in a stream."""
+"""Joins that Spark lacks: by nearest date, and against hot keys."""
 
 from collections.abc import Sequence
 
@@ -40,22 +40,22 @@ def as_of(
 
 
 def lookup(
-    stream: DataFrame,
+    log: DataFrame,
     dimension: DataFrame,
-    key: str,
+    keys: Sequence[str],
     salt_by: str,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a stream in which one key may dominate to a static table with one row per key.
+    """Join a log or stream in which one key may dominate to a table with one row per key.
 
-    Stateful streams run without adaptive execution, so nothing would split a hot key. The static
-    side is measured: a small one is broadcast, and a large one is repeated for each salt while
-    the stream is spread over the salts by its ``salt_by`` column.
+    Stateful streams run without adaptive execution, so nothing else would split a hot key. The
+    table is measured: a small one is broadcast, and a large one is repeated for each salt while
+    the log is spread over the salts by its ``salt_by`` column.
     """
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
-        return stream.join(F.broadcast(dimension), key, how)
+        return log.join(F.broadcast(dimension), list(keys), how)
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = stream.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    salted = log.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

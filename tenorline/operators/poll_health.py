@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorline.operators.hot_groups import drop_copies
+
 OUTAGE_GAP = timedelta(minutes=90)
 
 
@@ -18,8 +20,7 @@ def health_windows(
 ) -> DataFrame:
     """Distinct responses, failures and worst delay per economy and window. Works on streams."""
     return (
-        responses.drop("body")
-        .dropDuplicates(["series_id", "run_at"])
+        drop_copies(responses.drop("body"), ["series_id", "run_at"])
         .join(catalog, "series_id")
         .groupBy("economy_id", F.window("fetched_at", length, slide))
         .agg(

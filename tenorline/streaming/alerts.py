@@ -56,7 +56,7 @@ def maintain_inversion_alerts(
         return F.max_by("obs_value", F.when(F.col("maturity") == maturity, F.col("fetch_order")))
 
     spreads = (
-        storable_values(lookup(feed, legs, "series_id", salt_by="seq"), YIELD_TYPE)
+        storable_values(lookup(feed, legs, ["series_id"], salt_by="seq"), YIELD_TYPE)
         .transform(with_fetch_order)
         .groupBy("economy_id", "obs_date")
         .agg((leg(LONG_LEG) - leg(SHORT_LEG)).alias("spread"))

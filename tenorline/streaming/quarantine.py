@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.conventions import MISSING
 from tenorline.functions.numbers import is_number, parse_double
+from tenorline.operators.hot_groups import drop_copies
 from tenorline.operators.joins import lookup
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import OBSERVATION_FEED
@@ -27,7 +28,7 @@ def triage(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     usable = F.col("verdict").isin("ok", "missing")
     return (
-        lookup(feed.dropDuplicates(["seq"]), configured, "series_id", salt_by="seq", how="left")
+        lookup(drop_copies(feed, ["seq"]), configured, ["series_id"], salt_by="seq", how="left")
         .select(*feed.columns, verdict.alias("verdict"))
         .withColumn("obs_value", F.when(F.col("verdict") == "ok", parse_double(text)))
         .withColumn("destination", F.when(usable, "accepted").otherwise("quarantine"))

@@ -111,5 +111,5 @@ def test_slicing_does_not_change_the_oldest_rows(spark, source, limit):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(spark, awkward, how):
     inputs = Inputs(spark, awkward)
-    salted = lookup(inputs.feed, inputs.catalog, "series_id", "seq", how, max_broadcast_bytes=0)
+    salted = lookup(inputs.feed, inputs.catalog, ["series_id"], "seq", how, max_broadcast_bytes=0)
     assert_same_rows(salted, inputs.feed.join(inputs.catalog, "series_id", how))
