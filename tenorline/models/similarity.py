@@ -107,8 +107,7 @@ def nearest_elsewhere(
     while len(last_probes := probes.take(scan_limit + 1)) > scan_limit:
         nearby = materialize(_search_cells(probes, candidates, matches, reach), "matches")
         found.append(nearby.drop("match_rank"))
-        good_enough = F.sqrt("squared") <= DISTANCE_FACTOR * reach + DISTANCE_SLACK_BP
-        settled = nearby.where((F.col("match_rank") == matches) & good_enough)
+        settled = nearby.where(F.col("match_rank") == matches)
         probes = materialize(probes.join(settled, "economy_id", "left_anti"), "probes")
         reach *= 2
     found.append(_search_all(last_probes, candidates, matches))
@@ -134,7 +133,10 @@ def _nearest(pairs: DataFrame, matches: int) -> DataFrame:
 
 
 def _search_cells(probes: DataFrame, candidates: DataFrame, matches: int, reach: int) -> DataFrame:
-    """The nearest candidates in the 16 cells that hold everything within ``reach`` of a probe."""
+    """The nearest candidates in the 16 cells that hold everything within ``reach`` of a probe.
+
+    Only those are kept that nothing beyond ``reach`` could beat by more than the allowed error.
+    """
 
     def cell(point: str, side: int, shift: int = 0, corner: Column | None = None) -> Column:
         along = [F.floor((F.col(point)[axis] - shift) / side) for axis in _AXES]
@@ -159,6 +161,7 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, matches: int, reach:
         searched.join(stand_ins, "cell")
         .where(F.col("economy_id") != F.col("match_economy_id"))
         .withColumn("squared", _squared_distance(F.col("probe"), F.col("point")))
+        .where(F.sqrt("squared") <= DISTANCE_FACTOR * reach + DISTANCE_SLACK_BP)
         .select("economy_id", "match_economy_id", "match_date", "squared")
     )
     return _nearest(pairs, matches)

@@ -2,6 +2,9 @@
 
 import json
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -123,6 +126,25 @@ def plain(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(texts, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     found, wanted = row_counts(actual), row_counts(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+
+
+@contextmanager
+def run_ahead(request, parameter: str, work: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``work`` for each value that the selected tests of a module give ``parameter``.
+
+    Tiny Spark jobs mostly wait, so running several at once shortens the suite a good deal.
+    """
+    tests = [item for item in request.session.items if _uses(item, request)]
+    values = dict.fromkeys(test.callspec.params[parameter] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {value: pool.submit(work, value) for value in values}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _uses(item, request) -> bool:
+    return item.module is request.module and request.fixturename in item.fixturenames

@@ -10,7 +10,7 @@ from tenorline.operators.constraints import ConstraintViolation
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
-from tests.support import body, minute, plain, series, write_inputs
+from tests.support import body, minute, plain, run_ahead, series, write_inputs
 
 MON, TUE, WED = "2025-11-24", "2025-11-25", "2025-11-26"
 
@@ -70,11 +70,22 @@ OUTCOMES = {
 }
 
 
-@pytest.mark.parametrize("job", OUTCOMES)
-def test_a_rerun_leaves_the_same_tables(spark, small, target, job):
-    for _ in range(2):
+@pytest.fixture(scope="module")
+def two_runs(request, spark, small, tmp_path_factory):
+    targets = tmp_path_factory.mktemp("reruns")
+
+    def run(job) -> dict[str, list]:
+        target = str(targets / job.__name__)
         job(spark, small, target)
-        assert contents(spark, target) == OUTCOMES[job]
+        return contents(spark, target)
+
+    with run_ahead(request, "job", lambda job: [run(job), run(job)]) as started:
+        yield started
+
+
+@pytest.mark.parametrize("job", OUTCOMES)
+def test_a_rerun_leaves_the_same_tables(two_runs, job):
+    assert two_runs[job].result() == [OUTCOMES[job]] * 2
 
 
 def test_failed_series_are_reported(spark, small, target, caplog):

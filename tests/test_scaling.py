@@ -23,13 +23,13 @@ ANALYTIC = [name for name, query in QUERIES.items() if query.__module__.endswith
 def plan_of(spark, sample, capsys):
     """A query's physical plan as it is when no input is small enough to broadcast."""
 
-    def explain(name: str) -> str:
+    def explain(name: str, mode: str = "simple") -> str:
         settings = {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 1000,
         }
         with default_settings(spark, settings):
-            QUERIES[name](spark, sample).explain()
+            QUERIES[name](spark, sample).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -81,7 +81,7 @@ def test_legs_and_time_range_are_filtered_in_the_scan(plan_of):
 
 @pytest.mark.parametrize("name", ["ingest_status", "reload_differences", "snapshot_run_log"])
 def test_bodies_are_parsed_in_one_place(plan_of, name):
-    assert sum("from_json" in step for step in plan_of(name).splitlines()) == 1
+    assert sum("from_json" in step for step in plan_of(name, "formatted").splitlines()) == 1
 
 
 def test_a_hot_group_is_cut_into_even_ordered_slices(spark, one_hot_observation):
