@@ -26,6 +26,7 @@ JOBS = {
     "backfill-indicators": backfill.backfill_indicators,
     "backfill-missing": backfill.backfill_missing,
     "refresh-yields": backfill.refresh_yields,
+    "refresh-indicators": backfill.refresh_indicators,
     "derive-spreads": backfill.materialize_spreads,
     "export-archive": exports.export_archive,
     "export-histories": exports.export_histories,

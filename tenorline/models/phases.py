@@ -14,6 +14,10 @@ from tenorline.functions.dates import month_number
 
 PARAMETERS = ("calm_mean", "stressed_mean", "enter_stress_chance", "leave_stress_chance")
 
+# The calm mean is at least this far above zero, and the stressed mean as far below. Left free, the
+# two phases would split every history into a high and a low half, inverted or not.
+PHASE_MARGIN = 0.25
+
 _ITERATIONS = 50
 _ECONOMIES_PER_BLOCK = 256
 # Spreads come in hundredths of a point, so no phase can be steadier than that.
@@ -23,7 +27,7 @@ _MIN_VARIANCE = 1e-4
 def spread_phases(spreads: DataFrame, min_months: int = 12) -> DataFrame:
     """Each economy's months with their ``phase``, and the parameters of the economy's model.
 
-    The stressed phase is the one with the lower mean spread. A month with inverted days is a
+    The spread is upright on average when calm, and not when stressed. Inverted days make a month a
     "major" inversion in a stressed phase and "noise" in a calm one. Months of a history that is
     too short or constant are returned with nulls.
     """
@@ -79,30 +83,25 @@ def _fit(timeline: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expectation maximization for each column of monthly values; NaN marks an unseen month."""
     seen, values = ~np.isnan(timeline), np.nan_to_num(timeline)
     has_sequel = np.logical_or.accumulate(seen[::-1])[::-1][1:]
-    stress = np.where(values < np.nanmean(timeline, axis=0), 0.95, 0.05)
+    stress = np.where(values < 0, 0.95, 0.05)
     enter = leave = np.full(timeline.shape[1], 0.05)
 
-    def phase(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (weights + 1e-12) * seen
-        mean = np.average(values, axis=0, weights=weights)
-        squares = (values - mean) ** 2
-        variance = np.maximum(np.average(squares, axis=0, weights=weights), _MIN_VARIANCE)
-        return mean, -(squares / variance + np.log(variance)) / 2
+    def mean(terms: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+        return np.average(terms, axis=0, weights=(weights + 1e-12) * seen)
 
     def chance(switches: np.ndarray, stays: np.ndarray) -> np.ndarray:
         # A tenth of a switch either way keeps the estimate off zero and one.
         return (switches.sum(0, where=has_sequel) + 0.1) / (stays.sum(0, where=has_sequel) + 0.2)
 
     for _ in range(_ITERATIONS):
-        (calm_mean, if_calm), (stressed_mean, if_stressed) = phase(1 - stress), phase(stress)
-        evidence = np.exp(np.clip((if_stressed - if_calm) * seen, -30, 30))
+        calm_mean = np.maximum(mean(values, 1 - stress), PHASE_MARGIN)
+        stressed_mean = np.minimum(mean(values, stress), -PHASE_MARGIN)
+        off_calm, off_stressed = (values - calm_mean) ** 2, (values - stressed_mean) ** 2
+        variance = mean((1 - stress) * off_calm + stress * off_stressed, 1) + _MIN_VARIANCE
+        evidence = np.exp(np.clip(seen * (off_calm - off_stressed) / (2 * variance), -30, 30))
         stress, entries, exits = _infer(evidence, enter, leave)
         enter, leave = chance(entries, 1 - stress[:-1]), chance(exits, stress[:-1])
-
-    parameters = np.column_stack([calm_mean, stressed_mean, enter, leave])
-    swapped = stressed_mean > calm_mean
-    parameters[swapped] = parameters[swapped][:, [1, 0, 3, 2]]
-    return np.where(swapped, 1 - stress, stress), parameters
+    return stress, np.column_stack([calm_mean, stressed_mean, enter, leave])
 
 
 def _infer(evidence: np.ndarray, enter: np.ndarray, leave: np.ndarray) -> tuple[np.ndarray, ...]:

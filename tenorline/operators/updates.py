@@ -9,7 +9,12 @@ from tenorline.conventions import CURVE, INDICATOR, LONG_LEG, SHORT_LEG
 from tenorline.functions.aggregates import curve_spread
 from tenorline.operators.coverage import stored_observations
 from tenorline.operators.feed import current_values, curve_series
-from tenorline.operators.payloads import SOUND_STATUSES, as_yields, loaded_observations
+from tenorline.operators.payloads import (
+    SOUND_STATUSES,
+    as_indicators,
+    as_yields,
+    loaded_observations,
+)
 
 _SERIES = ["economy_id", "kind", "series_name"]
 _CURVE = ["economy_id", "obs_date"]
@@ -21,11 +26,21 @@ def refreshed_yields(histories: DataFrame, stored: DataFrame) -> DataFrame:
     A sound history replaces its series' rows. A series that failed or was not fetched keeps what
     is stored. Stored rows that belong to no configured series are dropped.
     """
-    failed = curve_series(histories.where(~F.col("status").isin(*SOUND_STATUSES)))
-    kept = stored.join(failed, ["economy_id", "maturity"], "left_semi")
+    kept = stored.join(curve_series(_failed(histories)), ["economy_id", "maturity"], "left_semi")
     return as_yields(loaded_observations(histories)).unionByName(kept)
 
 
+def refreshed_indicators(histories: DataFrame, stored: DataFrame) -> DataFrame:
+    """The indicators after a safe reload, by the same rules as the yields."""
+    failed = _failed(histories).where(F.col("kind") == INDICATOR)
+    kept = stored.join(failed, ["economy_id", "series_name"], "left_semi")
+    return as_indicators(loaded_observations(histories)).unionByName(kept)
+
+
+def _failed(histories: DataFrame) -> DataFrame:
+    return histories.where(~F.col("status").isin(*SOUND_STATUSES))
+
+
 def with_origin(yields: DataFrame, catalog: DataFrame, load_report: DataFrame) -> DataFrame:
     """Mark each yield of a safe reload as "fetched" by it, or as "kept" from before."""
     origin = F.when(F.col("status").isin(*SOUND_STATUSES), "fetched").otherwise("kept")

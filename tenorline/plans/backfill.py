@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, INDICATOR
-from tenorline.operators import payloads
+from tenorline.operators import payloads, updates
 from tenorline.operators.coverage import summary_report
 from tenorline.operators.evaluation import cached
 from tenorline.operators.spreads import spreads_table
-from tenorline.operators.updates import missing_series, refreshed_yields, spread_changes
 from tenorline.plans.exports import write_archive
 from tenorline.plans.incremental import seed_curve_tables
 from tenorline.sources.inputs import Inputs
@@ -75,10 +74,19 @@ def refresh_yields(spark: SparkSession, source: str, target: str) -> None:
     curve_series = inputs.catalog.where(F.col("kind") == CURVE)
     with warehouse.publish() as draft, _assessed(draft, inputs, curve_series) as histories:
         inputs.seed(draft, YIELDS)
-        draft.replace(YIELDS, refreshed_yields(histories, draft.read(YIELDS)))
+        draft.replace(YIELDS, updates.refreshed_yields(histories, draft.read(YIELDS)))
         derive_spreads(draft)
 
 
+def refresh_indicators(spark: SparkSession, source: str, target: str) -> None:
+    """Reload the indicators, but let a series that fails keep its stored rows."""
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
+    indicator_series = inputs.catalog.where(F.col("kind") == INDICATOR)
+    with warehouse.publish() as draft, _assessed(draft, inputs, indicator_series) as histories:
+        inputs.seed(draft, INDICATORS)
+        draft.replace(INDICATORS, updates.refreshed_indicators(histories, draft.read(INDICATORS)))
+
+
 def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
     """Load only the series that have no stored rows; return the yields and indicators added.
 
@@ -88,12 +96,12 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
     with Warehouse(spark, target).publish() as draft:
         seed_curve_tables(draft, inputs)
         inputs.seed(draft, INDICATORS)
-        missing = missing_series(inputs.catalog, draft.read(YIELDS), draft.read(INDICATORS))
+        missing = updates.missing_series(inputs.catalog, draft.read(YIELDS), draft.read(INDICATORS))
         with _assessed(draft, inputs, missing) as histories:
             observed = payloads.loaded_observations(histories)
             yields = draft.append(YIELDS, payloads.as_yields(observed))
             indicators = draft.append(INDICATORS, payloads.as_indicators(observed))
-        draft.upsert(SPREADS, spread_changes(draft.read(YIELDS), yields))
+        draft.upsert(SPREADS, updates.spread_changes(draft.read(YIELDS), yields))
     return yields, indicators
 
 

@@ -234,3 +234,13 @@ WHERE w.obs_date IS NULL OR w.obs_value IS NOT NULL
 def approx_feed_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Estimated numbers of distinct series and observations per day, per month and overall."""
     return distributions.feed_coverage(Inputs(spark, source).feed)
+
+
+EXACT_FEED_COVERAGE_SQL = """
+SELECT period_name, count(*) AS row_count, count(DISTINCT series_id) AS distinct_series,
+       count(DISTINCT (series_id, obs_date)) FILTER (obs_date IS NOT NULL) AS distinct_observations
+FROM (SELECT *, unnest([day, day[:7], 'all']) AS period_name
+      FROM (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE::VARCHAR AS day
+            FROM observation_feed))
+GROUP BY period_name
+"""

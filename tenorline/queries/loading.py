@@ -115,6 +115,22 @@ WHERE kind = 'curve' AND status NOT IN ('loaded', 'empty')
 """
 
 
+def refresh_indicators(spark: SparkSession, source: str) -> DataFrame:
+    """Reload the indicators so that failed series keep their rows, and return the table."""
+    target = scratch_folder(spark, "refresh")
+    backfill.refresh_indicators(spark, source, target)
+    return Warehouse(spark, target).read(INDICATORS)
+
+
+REFRESH_INDICATORS_SQL = f"""
+WITH {sql.LOADED},
+failed AS (FROM statuses WHERE kind = 'indicator' AND status NOT IN ('loaded', 'empty'))
+SELECT economy_id, obs_date, series_id, series_name, obs_value FROM loaded WHERE kind = 'indicator'
+UNION ALL BY NAME
+SELECT * FROM stored_indicators SEMI JOIN failed USING (economy_id, series_name)
+"""
+
+
 def backfill_missing_series(spark: SparkSession, source: str) -> DataFrame:
     """Load only the series that have nothing stored, and return the rows added."""
     target = scratch_folder(spark, "backfill")

@@ -6,7 +6,7 @@ from tenorline.operators import distributions, moves, ranges
 from tenorline.plans.summaries import summarize_yields
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.scratch import scratch_folder
+from tenorline.sources.scratch import materialize, scratch_folder
 
 
 def yield_range_context(spark: SparkSession, source: str) -> DataFrame:
@@ -106,4 +106,15 @@ def approx_percentile_from_summaries(spark: SparkSession, source: str) -> DataFr
     """Store yearly summaries, and from them place each latest yield among all economies' yields."""
     summaries = summarize_yields(spark, source, scratch_folder(spark, "summaries"))
     latest = distributions.latest_yields(Inputs(spark, source).yields)
-    return distributions.pooled_percentiles(latest, summaries)
+    return distributions.pooled_percentiles(materialize(latest, "latest-yields"), summaries)
+
+
+EXACT_POOLED_PERCENTILES_SQL = """
+SELECT l.economy_id, maturity, horizon_years, latest_yield, count(*) AS pool_rows,
+       100 * avg((yield_pct <= latest_yield)::INTEGER) AS percentile_pct
+FROM (SELECT economy_id, maturity, arg_max(yield_pct, obs_date) AS latest_yield,
+             year(max(obs_date)) AS last_year, unnest([2, 5, 10, 50]) AS horizon_years
+      FROM stored_yields GROUP BY economy_id, maturity) l
+JOIN stored_yields USING (maturity)
+WHERE last_year - year(obs_date) BETWEEN 0 AND horizon_years - 1 GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Bookkeeping on any file system that Spark can reach. Rows never pass through here."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ class Folder:
         entries = self._fs.listStatus(self._path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob ``pattern``, found without fetching the others."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        matches = self._fs.globStatus(self._path_class(f"{literal_folder}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

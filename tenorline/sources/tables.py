@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Table:
     """A table's name, its columns as DDL, and its ``key``; a log has none.
 
-    Files are sorted by ``sort_by``, so that filters on its leading columns skip most row groups.
+    Files are sorted by ``sort_by``, so that filters on its leading columns skip most pages.
     Whatever is written to an ``audited`` table is read back and refused if it repeats a key or
     holds a null, as Parquet enforces neither.
     """

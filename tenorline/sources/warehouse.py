@@ -4,9 +4,9 @@ Overwriting a Parquet folder leaves it half-written if the job stops, and Parque
 keys. So every write goes to a new folder and is checked there. A small JSON file, the *release*,
 then names the folders that make up each table::
 
-    yields/000001-9f2c41d0/part-....parquet
-    spreads/000001-5be0a7c3/part-....parquet
-    _releases/000001.json
+    yields/00000001-9f2c41d0/part-....parquet
+    spreads/00000001-5be0a7c3/part-....parquet
+    _releases/00000001.json
 
 Readers follow the highest release. They see all the tables of a job change at once, or none.
 Published files are never altered or removed. One job at a time may write to a location.
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -76,8 +75,10 @@ class Release:
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its newest change per key applied."""
         contents = self._contents(table)
-        locations = [*contents.adopted, *map(self._root.child, contents.folders)]
-        rows = self._scan(table.columns, locations)
+        rows = self._scan(table.columns, [self._root.child(name) for name in contents.folders])
+        for location in contents.adopted:
+            # Read on its own, as it may be laid out in partition folders.
+            rows = rows.unionByName(self._scan(table.columns, [location]))
         if not contents.changes:
             return rows
         current = self._newest_changes(table).where(~F.col("deleted")).select(*rows.columns)
@@ -97,7 +98,7 @@ class Release:
         ]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier releases and stopped jobs, for a retention policy to expire."""
+        """Folders of earlier releases and unfinished jobs, for a retention policy to expire."""
         return [
             self._root.child(folder)
             for name, contents in self._tables.items()
@@ -128,7 +129,7 @@ class Release:
 
     def _scan(self, columns: str, locations: list[str]) -> DataFrame:
         if not locations:
-            return self.spark.range(1).limit(0).select().to(StructType.fromDDL(columns))
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
         return self.spark.read.schema(columns).parquet(*locations)
 
 
@@ -190,7 +191,7 @@ class Draft(Release):
         rows = rows.select(*schema.names).to(schema)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
-        folder = f"{table.name}/{self.number:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(self._root.child(folder))
         written = self._scan(columns, [self._root.child(folder)])
         if table.audited:
@@ -205,6 +206,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
+        self._releases = Folder(spark, self.root.child("_releases"))
 
     def current(self) -> Release:
         """The newest release; an empty one if nothing has been published."""
@@ -232,22 +234,11 @@ class Warehouse:
         before = draft.listing()
         yield draft
         if draft.listing() != before:
-            releases = Folder(self.spark, self.root.child("_releases"))
-            releases.create_text(_file_name(draft.number), json.dumps(draft.listing(), indent=1))
+            text = json.dumps(draft.listing(), indent=1)
+            self._releases.create_text(f"{draft.number:08d}.json", text)
 
     def _newest_listing(self) -> tuple[int, dict]:
-        def is_missing(number: int) -> bool:
-            return not self.root.exists(f"_releases/{_file_name(number)}")
-
-        # Releases are numbered without holes, so a few probes replace a listing of all of them.
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if number == 0:
+        name = self._releases.last_name("[0-9]*.json")
+        if name is None:
             return 0, {}
-        return number, json.loads(self.root.read_text(f"_releases/{_file_name(number)}"))
-
-
-def _file_name(release_number: int) -> str:
-    return f"{release_number:06d}.json"
+        return int(name.removesuffix(".json")), json.loads(self._releases.read_text(name))

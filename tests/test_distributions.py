@@ -12,25 +12,6 @@ on_all_sources = pytest.mark.parametrize(
     "source", ["larger_sample", "awkward", "empty"], indirect=True
 )
 
-EXACT_PERCENTILES = """
-SELECT l.economy_id, maturity, horizon_years, latest_yield, count(*),
-       100 * avg((yield_pct <= latest_yield)::INTEGER)
-FROM (SELECT economy_id, maturity, arg_max(yield_pct, obs_date) AS latest_yield,
-             year(max(obs_date)) AS last_year, unnest([2, 5, 10, 50]) AS horizon_years
-      FROM stored_yields GROUP BY economy_id, maturity) l
-JOIN stored_yields USING (maturity)
-WHERE last_year - year(obs_date) BETWEEN 0 AND horizon_years - 1 GROUP BY ALL
-"""
-
-EXACT_COVERAGE = """
-SELECT period_name, count(*), count(DISTINCT series_id),
-       count(DISTINCT (series_id, obs_date)) FILTER (obs_date IS NOT NULL)
-FROM (SELECT *, unnest([day, day[:7], 'all']) AS period_name
-      FROM (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE::VARCHAR AS day
-            FROM observation_feed))
-GROUP BY period_name
-"""
-
 
 def exact_rows(source: str, statement: str) -> list[tuple]:
     return sorted(tuple(row.values()) for row in run_sql(source, statement).to_pylist())
@@ -39,14 +20,14 @@ def exact_rows(source: str, statement: str) -> list[tuple]:
 @on_all_sources
 def test_pooled_percentiles_are_within_half_a_point(spark, source):
     found = sorted(yields.approx_percentile_from_summaries(spark, source).collect())
-    exact = exact_rows(source, EXACT_PERCENTILES)
+    exact = exact_rows(source, yields.EXACT_POOLED_PERCENTILES_SQL)
     assert found == [(*row[:-1], pytest.approx(row[-1], abs=0.5)) for row in exact]
 
 
 @on_all_sources
 def test_feed_coverage_is_within_three_percent(spark, source):
     found = sorted(feed.approx_feed_coverage(spark, source).collect())
-    exact = exact_rows(source, EXACT_COVERAGE)
+    exact = exact_rows(source, feed.EXACT_FEED_COVERAGE_SQL)
     assert found == [(*r[:2], *(pytest.approx(n, rel=0.03) for n in r[2:])) for r in exact]
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tenorline.cli import main
+from tenorline.operators import updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
@@ -61,6 +62,7 @@ OUTCOMES = {
     backfill.backfill_indicators: dict(indicators=[2.35]),
     backfill.materialize_spreads: dict(spreads=[]),
     backfill.refresh_yields: dict(yields=[3, 1, 2, 1.5], spreads=[2]),
+    backfill.refresh_indicators: dict(indicators=[2.35, 5, 5]),
     backfill.backfill_missing: dict(
         yields=[4, 1, 2, 4, 1.5], spreads=[3, 2.5], indicators=[2.35, 5, 5]
     ),
@@ -105,7 +107,7 @@ def test_a_stopped_refresh_leaves_the_previous_tables(spark, small, target, monk
 
 def test_missing_series_load_once_after_a_stop(spark, small, target, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(backfill, "spread_changes", stop)
+        patch.setattr(updates, "spread_changes", stop)
         backfill.backfill_missing(spark, small, target)
     backfill.backfill_missing(spark, small, target)
     assert contents(spark, target) == OUTCOMES[backfill.backfill_missing]

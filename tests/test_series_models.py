@@ -11,10 +11,11 @@ from numpy.testing import assert_allclose
 
 from tenorline.models import least_squares
 from tenorline.models.phases import spread_phases
-from tenorline.models.recession import recession_probabilities
+from tenorline.models.recession import labelled_months, recession_probabilities
 from tenorline.operators.spreads import term_spreads
 from tenorline.queries import indicators, models, spreads, yields
 from tenorline.queries.shared_sql import SPREADS
+from tenorline.sources.inputs import Inputs
 from tests.support import frame, run_sql, to_pandas
 
 on_all_sources = pytest.mark.parametrize(
@@ -224,6 +225,15 @@ def test_phases_recover_a_hidden_chain(spark):
     assert found.inversion[found.inverted_days == 0].isna().all()
 
 
+def test_recessions_follow_stressed_months_more_often_than_calm_ones(spark, larger_sample):
+    inputs = Inputs(spark, larger_sample)
+    history = term_spreads(inputs.yields)
+    labels = labelled_months(history, inputs.recessions, months_ahead=24)
+    months = to_pandas(spread_phases(history).join(labels, ["economy_id", "month_start"]))
+    followed = months.groupby("phase").followed.mean()
+    assert followed["stressed"] > 2 * followed["calm"]
+
+
 def test_phases_do_not_depend_on_other_economies_and_keep_unfit_months(spark):
     wave = [1.0, 1.2, None, 0.9, -0.4, -0.2, -0.5, 1.1] * 4
     others = {2: list(np.sin(np.arange(300) / 9)), 3: [1.0, -1.0], 4: [0.5] * 30}

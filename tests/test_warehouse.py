@@ -100,6 +100,21 @@ def test_changes_folding_and_compaction_behave_like_a_dictionary(spark, warehous
     assert set(in_use) <= set(warehouse.current().unused_folders()) - {folder}
 
 
+def test_a_table_can_start_from_partitioned_files(spark, warehouse, tmp_path):
+    existing = str(tmp_path / "existing")
+    prices(spark, (1, 10)).write.partitionBy("id").parquet(existing)
+    with warehouse.publish() as draft:
+        draft.adopt(NOTES, existing)
+        draft.append(NOTES, prices(spark, (2, 20)))
+    assert plain(warehouse.read(NOTES)) == [(1, 10), (2, 20)]
+
+
+def test_old_release_files_may_be_expired(warehouse, target):
+    warehouse.create(NOTES)
+    min(Path(target, "_releases").glob("*.json")).unlink()
+    assert (warehouse.current().number, warehouse.read(PRICES).count()) == (2, 2)
+
+
 def test_json_files_keep_any_name_and_text_within_their_folder(spark, tmp_path):
     folder = tmp_path / "a folder"
     files = [(name, f'{{\r\n"é": "{name}"}}\n') for name in [*ODD_IDS, "", "a b"]]
