@@ -4,8 +4,6 @@ A series that fails never stops a job. Every series' status goes to the ``load_r
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +11,20 @@ from pyspark.sql import functions as F
 from tenorline.conventions import CURVE, INDICATOR
 from tenorline.operators import payloads, updates
 from tenorline.operators.coverage import summary_report
-from tenorline.operators.evaluation import cached
 from tenorline.operators.spreads import spreads_table
-from tenorline.plans.exports import write_archive
-from tenorline.plans.incremental import seed_curve_tables
+from tenorline.plans.exports import archive_of
+from tenorline.plans.incremental import update_spreads
+from tenorline.session import default_settings
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
 from tenorline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A body can be a megabyte, so Spark's usual 4,096 rows at a time might not fit in memory.
+_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 128}
+
 LOAD_REPORT = Table(
     "load_report",
     "series_id string, status string, loaded_rows bigint, first_date date, last_date date",
@@ -45,16 +47,17 @@ def backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
         load_observations(draft, inputs)
         derive_spreads(draft)
         yields, spreads, indicators = map(draft.read, (YIELDS, SPREADS, INDICATORS))
-        write_archive(draft, yields, spreads, indicators)
-        return draft.replace(SUMMARY, summary_report(inputs.catalog, yields, indicators))
+        summary = summary_report(inputs.catalog, yields, indicators)
+        draft.replace_all(archive_of(yields, spreads, indicators) | {SUMMARY: summary})
+    return draft.read(SUMMARY)
 
 
 def backfill_yields(spark: SparkSession, source: str, target: str) -> None:
     """Reload the yields, and the spreads with them. A series that fails ends up without rows."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     warehouse.create(YIELDS, SPREADS)
-    curve_series = inputs.catalog.where(F.col("kind") == CURVE)
-    with warehouse.publish() as draft, _assessed(draft, inputs, curve_series) as histories:
+    with warehouse.publish() as draft:
+        histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == CURVE))
         draft.replace(YIELDS, payloads.as_yields(payloads.loaded_observations(histories)))
         derive_spreads(draft)
 
@@ -63,27 +66,27 @@ def backfill_indicators(spark: SparkSession, source: str, target: str) -> None:
     """Reload the indicators. A series that fails ends up without rows."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     warehouse.create(INDICATORS)
-    indicator_series = inputs.catalog.where(F.col("kind") == INDICATOR)
-    with warehouse.publish() as draft, _assessed(draft, inputs, indicator_series) as histories:
+    with warehouse.publish() as draft:
+        histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == INDICATOR))
         draft.replace(INDICATORS, payloads.as_indicators(payloads.loaded_observations(histories)))
 
 
 def refresh_yields(spark: SparkSession, source: str, target: str) -> None:
     """Reload the yields and spreads, but let a series that fails keep its stored rows."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    curve_series = inputs.catalog.where(F.col("kind") == CURVE)
-    with warehouse.publish() as draft, _assessed(draft, inputs, curve_series) as histories:
+    inputs = Inputs(spark, source)
+    with Warehouse(spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)
+        histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == CURVE))
         draft.replace(YIELDS, updates.refreshed_yields(histories, draft.read(YIELDS)))
         derive_spreads(draft)
 
 
 def refresh_indicators(spark: SparkSession, source: str, target: str) -> None:
     """Reload the indicators, but let a series that fails keep its stored rows."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    indicator_series = inputs.catalog.where(F.col("kind") == INDICATOR)
-    with warehouse.publish() as draft, _assessed(draft, inputs, indicator_series) as histories:
+    inputs = Inputs(spark, source)
+    with Warehouse(spark, target).publish() as draft:
         inputs.seed(draft, INDICATORS)
+        histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == INDICATOR))
         draft.replace(INDICATORS, updates.refreshed_indicators(histories, draft.read(INDICATORS)))
 
 
@@ -94,14 +97,15 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
     """
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
-        seed_curve_tables(draft, inputs)
+        inputs.seed(draft, YIELDS)
         inputs.seed(draft, INDICATORS)
         missing = updates.missing_series(inputs.catalog, draft.read(YIELDS), draft.read(INDICATORS))
-        with _assessed(draft, inputs, missing) as histories:
-            observed = payloads.loaded_observations(histories)
-            yields = draft.append(YIELDS, payloads.as_yields(observed))
-            indicators = draft.append(INDICATORS, payloads.as_indicators(observed))
-        draft.upsert(SPREADS, updates.spread_changes(draft.read(YIELDS), yields))
+        # Once Spark sees how few series are missing, it drops the other bodies without a shuffle.
+        histories = _assess(draft, inputs, materialize(missing, "missing-series"))
+        observed = payloads.loaded_observations(histories)
+        yields = draft.append(YIELDS, payloads.as_yields(observed))
+        indicators = draft.append(INDICATORS, payloads.as_indicators(observed))
+        update_spreads(draft, yields)
     return yields, indicators
 
 
@@ -115,10 +119,8 @@ def materialize_spreads(spark: SparkSession, source: str, target: str) -> int:
 
 def load_observations(draft: Draft, inputs: Inputs) -> None:
     """Replace the draft's yields and indicators by what the fetched histories hold."""
-    with _assessed(draft, inputs, inputs.catalog) as histories:
-        observed = payloads.loaded_observations(histories)
-        draft.replace(YIELDS, payloads.as_yields(observed))
-        draft.replace(INDICATORS, payloads.as_indicators(observed))
+    rows = payloads.loaded_observations(_assess(draft, inputs, inputs.catalog))
+    draft.replace_all({YIELDS: payloads.as_yields(rows), INDICATORS: payloads.as_indicators(rows)})
 
 
 def derive_spreads(draft: Draft) -> None:
@@ -126,13 +128,16 @@ def derive_spreads(draft: Draft) -> None:
     draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
 
 
-@contextmanager
-def _assessed(draft: Draft, inputs: Inputs, series: DataFrame) -> Iterator[DataFrame]:
-    """The histories of ``series``, parsed once for the whole block and entered in the report."""
-    configured = payloads.assess_histories(inputs.payloads, series).where(F.isnotnull("kind"))
-    with cached(configured) as histories:
-        report = draft.upsert(LOAD_REPORT, payloads.load_report(histories))
-        unloaded = report.where(F.col("status") != "loaded").groupBy("status").count()
-        if counts := dict(sorted(unloaded.collect())):
-            log.warning("Series that load nothing, listed in %s: %s", LOAD_REPORT.name, counts)
-        yield histories
+def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
+    """Parse the histories of ``series`` once, and enter them in the load report.
+
+    They are kept as Parquet, which is far smaller than they would be in Spark's cache.
+    """
+    wanted = inputs.payloads.join(series, "series_id", "left_semi")
+    with default_settings(inputs.spark, _LARGE_ROWS):
+        histories = materialize(payloads.assess_histories(wanted, series), "histories")
+    report = draft.upsert(LOAD_REPORT, payloads.load_report(histories))
+    unloaded = report.where(F.col("status") != "loaded").groupBy("status").count()
+    if counts := dict(sorted(unloaded.collect())):
+        log.warning("Series that load nothing, listed in %s: %s", LOAD_REPORT.name, counts)
+    return histories

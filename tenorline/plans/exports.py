@@ -10,7 +10,7 @@ from tenorline.operators.spreads import spreads_table, term_spreads
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
-from tenorline.sources.warehouse import Draft, Warehouse
+from tenorline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,18 +23,19 @@ def export_archive(spark: SparkSession, source: str, target: str) -> dict[str, s
     """Export the stored yields, their spreads and the indicators; return each one's folder."""
     inputs = Inputs(spark, source)
     yields = inputs.yields
+    archive = archive_of(yields, spreads_table(yields), inputs.indicators)
     with Warehouse(spark, target).publish() as draft:
-        return write_archive(draft, yields, spreads_table(yields), inputs.indicators)
+        draft.replace_all(archive)
+    folders = {table.name: draft.folders(table)[0] for table in archive}
+    log.info("Exported %s", folders)
+    return folders
 
 
-def write_archive(
-    draft: Draft, yields: DataFrame, spreads: DataFrame, indicators: DataFrame
-) -> dict[str, str]:
-    """Replace the three exports. Each is one plain Parquet folder that any tool can read."""
-    exports = {YIELDS_HISTORY: yields, SPREADS_HISTORY: spreads, ECONOMIC_HISTORY: indicators}
-    for table, rows in exports.items():
-        draft.replace(table, rows)
-    return {table.name: draft.folders(table)[0] for table in exports}
+def archive_of(
+    yields: DataFrame, spreads: DataFrame, indicators: DataFrame
+) -> dict[Table, DataFrame]:
+    """The contents of the three exports. Each becomes one Parquet folder that any tool can read."""
+    return {YIELDS_HISTORY: yields, SPREADS_HISTORY: spreads, ECONOMIC_HISTORY: indicators}
 
 
 def export_histories(

@@ -4,7 +4,6 @@ The tables start as the source's stored ones. Only new and changed rows are writ
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenorline.operators import feed
 from tenorline.operators.constraints import ConstraintViolation
@@ -29,10 +28,11 @@ YIELD_VIOLATIONS = Table(
 )
 
 
-def seed_curve_tables(draft: Draft, inputs: Inputs) -> None:
-    """Give a draft that lacks them the stored yields, and spreads to match."""
-    inputs.seed(draft, YIELDS)
-    if not draft.holds(SPREADS):
+def update_spreads(draft: Draft, changed_yields: DataFrame) -> None:
+    """Let the draft's spreads follow the yields that have just changed; derive all if missing."""
+    if draft.holds(SPREADS):
+        draft.upsert(SPREADS, spread_changes(draft.read(YIELDS), changed_yields))
+    else:
         draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
 
 
@@ -40,10 +40,9 @@ def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Append and return the yields newer than each series' last, with the spreads they complete."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
-        seed_curve_tables(draft, inputs)
+        inputs.seed(draft, YIELDS)
         added = draft.append(YIELDS, newer_yields(inputs.feed, inputs.catalog, draft.read(YIELDS)))
-        completed = spread_changes(draft.read(YIELDS), added).where(~F.col("deleted"))
-        draft.append(SPREADS, completed)
+        update_spreads(draft, added)
     return added
 
 
@@ -76,6 +75,5 @@ def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
 
     rows = feed.yield_candidates(inputs.feed).join(feed.curve_series(inputs.catalog), "series_id")
     with warehouse.publish() as draft:
-        seed_curve_tables(draft, inputs)
-        loaded = draft.upsert(YIELDS, rows)
-        draft.upsert(SPREADS, spread_changes(draft.read(YIELDS), loaded))
+        inputs.seed(draft, YIELDS)
+        update_spreads(draft, draft.upsert(YIELDS, rows))

@@ -17,10 +17,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -151,6 +153,16 @@ class Draft(Release):
         self._tables[table.name] = _Contents(table, folders=[folder])
         return written
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables side by side, so that one's last tasks leave no cores idle."""
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.replace), table, rows)
+                for table, rows in contents.items()
+            ]
+        for write in writes:
+            write.result()
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not hold, and return them as written."""
         self.create(table)

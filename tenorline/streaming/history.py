@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorline.conventions import CURVE
 from tenorline.operators.feed import current_values
 from tenorline.operators.payloads import as_yields
-from tenorline.operators.updates import spread_changes
-from tenorline.plans.incremental import seed_curve_tables
+from tenorline.plans.backfill import derive_spreads
+from tenorline.plans.incremental import update_spreads
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import SPREADS, YIELDS
 from tenorline.sources.warehouse import Draft, Warehouse
@@ -24,11 +24,13 @@ def maintain_history(
     late older row cannot undo anything. A batch writes only the rows that it concerns.
     """
     with Warehouse(inputs.spark, target).publish() as draft:
-        seed_curve_tables(draft, inputs)
+        inputs.seed(draft, YIELDS)
+        if not draft.holds(SPREADS):
+            derive_spreads(draft)
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
         changed = draft.upsert(YIELDS, batch.withColumn("deleted", F.isnull("yield_pct")))
-        draft.upsert(SPREADS, spread_changes(draft.read(YIELDS), changed))
+        update_spreads(draft, changed)
 
     winners = as_yields(current_values(feed, inputs.catalog, CURVE))
     return publish_batches(winners, upsert, "history", target, interval)

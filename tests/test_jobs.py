@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tenorline.cli import main
-from tenorline.operators import updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
@@ -90,6 +89,12 @@ def test_a_rerun_leaves_the_same_tables(two_runs, job):
     assert two_runs[job].result() == [OUTCOMES[job]] * 2
 
 
+def test_appended_yields_complete_spreads_in_an_existing_table(spark, small, target):
+    backfill.materialize_spreads(spark, small, target)
+    incremental.append_yields(spark, small, target)
+    assert contents(spark, target) == OUTCOMES[incremental.append_yields]
+
+
 def test_failed_series_are_reported(spark, small, target, caplog):
     backfill.backfill_yields(spark, small, target)
     report = Warehouse(spark, target).read(backfill.LOAD_REPORT).where("status <> 'loaded'")
@@ -107,7 +112,7 @@ def test_a_stopped_refresh_leaves_the_previous_tables(spark, small, target, monk
 
 def test_missing_series_load_once_after_a_stop(spark, small, target, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(updates, "spread_changes", stop)
+        patch.setattr(backfill, "update_spreads", stop)
         backfill.backfill_missing(spark, small, target)
     backfill.backfill_missing(spark, small, target)
     assert contents(spark, target) == OUTCOMES[backfill.backfill_missing]

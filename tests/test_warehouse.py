@@ -51,8 +51,7 @@ def test_unknown_tables_and_other_columns_are_refused(warehouse):
 @pytest.mark.parametrize("rows", [[(3, 1), (3, 2)], [(3, None)], [(None, 1)]], ids=str)
 def test_a_violation_publishes_none_of_the_draft(spark, warehouse, rows):
     with pytest.raises(ConstraintViolation), warehouse.publish() as draft:
-        draft.replace(NOTES, prices(spark, (1, None), (1, None)))
-        draft.replace(PRICES, prices(spark, *rows))
+        draft.replace_all({NOTES: prices(spark, (1, None), (1, 2)), PRICES: prices(spark, *rows)})
     assert not warehouse.current().holds(NOTES)
     assert plain(warehouse.read(PRICES)) == [(1, 10), (2, 20)]
 
