@@ -1,7 +1,8 @@
 """Curves at and around dated events.
 
-Any number of events can share an economy and a date. So each question is answered once per
-distinct economy and date, and the answer is joined to the events at the end.
+Any number of events can share an economy and a date. So any search in time is done once per
+distinct economy and date. The events themselves only take part in a plain equi-join, in which
+adaptive execution can split a hot date.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,16 +31,14 @@ def curves_on(
     events: DataFrame, yields: DataFrame, tenors: Sequence[Tenor] = STANDARD_TENORS
 ) -> DataFrame:
     """The numbered points and the spread of the curve dated exactly on each event."""
-    curve = Window.partitionBy(*_OCCASION)
+    curve = Window.partitionBy("event_id")
     in_tenor_order = curve.orderBy(tenor_rank(F.col("maturity"), tenors), "maturity")
-    points = (
-        yields.withColumnRenamed("obs_date", "event_date")
-        .join(_occasions(events), _OCCASION, "left_semi")
-        .withColumn("point_no", F.row_number().over(in_tenor_order).cast("bigint"))
-        .withColumn("spread", curve_spread(over=curve))
-    )
-    return events.join(points, _OCCASION).select(
-        "event_id", "maturity", "point_no", "yield_pct", "spread"
+    return events.join(yields.withColumnRenamed("obs_date", "event_date"), _OCCASION).select(
+        "event_id",
+        "maturity",
+        F.row_number().over(in_tenor_order).cast("bigint").alias("point_no"),
+        "yield_pct",
+        curve_spread(over=curve).alias("spread"),
     )
 
 

@@ -177,6 +177,16 @@ def test_malformed_files_are_listed_and_the_others_read(spark, small, target):
     assert plain(Warehouse(spark, target).read(fetch.MALFORMED_FILES)) == [("1-30Y", 18)]
 
 
+def test_the_backfill_command_prints_the_summary(spark, small, target, capsys):
+    main(["backfill", "--source", small, "--target", target], spark)
+    assert "Fed Funds" in capsys.readouterr().out
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    assert "inversion_periods: Every period of inversion" in capsys.readouterr().out
+
+
 def test_commands_chain_through_one_location(spark, small, target, capsys):
     main(["append-yields", "--source", small, "--target", target], spark)
     main(["compact", "--target", target], spark)

@@ -1,17 +1,19 @@
 """The plans that matter at scale, and the paths that only large or skewed data would take."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tenorline.operators import feed, revisions
+from tenorline.operators import events, feed, revisions
 from tenorline.operators.hot_groups import split_hot_groups
 from tenorline.operators.joins import lookup
 from tenorline.queries.feed import OLDEST_ROWS_PER_SERIES_SQL, REVISION_HISTORY_SQL
 from tenorline.queries.registry import all_queries
 from tenorline.session import default_settings
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.scratch import materialize
 from tests.support import assert_same_rows, minute, run_sql, series, write_inputs
 
 QUERIES = all_queries()
@@ -84,6 +86,26 @@ def test_bodies_are_parsed_in_one_place(plan_of, name):
     assert sum("from_json" in step for step in plan_of(name, "formatted").splitlines()) == 1
 
 
+@pytest.mark.parametrize("operator", [events.curves_on, events.curves_as_of, events.curve_shifts])
+def test_events_on_one_hot_date_are_split_between_tasks(spark, sample, operator, capsys):
+    day = F.date_add(F.lit(date(2025, 8, 3)), F.least(F.col("id").cast("int"), F.lit(30)))
+    crowded = spark.range(5000).select(
+        F.col("id").alias("event_id"), F.lit(1).alias("economy_id"), day.alias("event_date")
+    )
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    }
+    with default_settings(spark, tiny_partitions):
+        result = operator(materialize(crowded, "events"), Inputs(spark, sample).yields)
+        assert len(result.collect()) > 4900
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_hot_group_is_cut_into_even_ordered_slices(spark, one_hot_observation):
     rows = Inputs(spark, one_hot_observation).feed
     ordinary, sliced = split_hot_groups(rows, ["series_id"], ["seq"], max_group_rows=100)
