@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from tenorline.sources.scratch import materialize
 # A shape is a curve less its own mean, in basis points, with one axis per key maturity.
 _AXES = tuple(map(yield_column, KEY_MATURITIES))
 
+_HEAD_START_STEPS = 50
+
 _Centers = dict[int, Sequence[float]]
 
 
@@ -25,7 +28,7 @@ def shape_regimes(yields: DataFrame, regimes: int = 5, unsettled_share: float =
     ``unsettled_share`` of the curves lie nearer to another regime's mean than to their own.
     """
     shapes = materialize(_ordered_shapes(yields), "shapes")
-    means = _means(shapes.withColumn("count", F.lit(1)), _equal_groups(shapes, regimes))[0]
+    means = _head_start(shapes, _equal_groups(shapes, regimes))
     regime, distance = F.lit(None), F.lit(None)
     if means:
         with cached(shapes.groupBy(*_AXES).count()) as distinct_shapes:
@@ -71,6 +74,29 @@ def _equal_groups(shapes: DataFrame, groups: int) -> Column:
     return label
 
 
+def _head_start(shapes: DataFrame, label: Column) -> _Centers:
+    """Improve a labelling by moving whole cells of a coarse grid, and return the labels' means.
+
+    That takes one pass and goes most of the way, so that few passes over single shapes remain.
+    The grid is clamped, so its number of cells does not depend on the data.
+    """
+    shortest, middle, _, longest = map(F.col, _AXES)
+    along = [
+        F.width_bucket(offset, F.lit(-reach), F.lit(reach), steps)
+        for offset, reach, steps in ((longest - shortest, 600, 300), (middle, 100, 20))
+    ]
+    grid = shapes.groupBy(label.alias("label"), *along).agg(F.count("*"), *map(F.avg, _AXES))
+    cells = np.array(sorted(grid.collect()))
+    if not cells.size:
+        return {}
+    labels, weights, points = cells[:, 0], cells[:, 3], cells[:, 4:]
+    for _ in range(_HEAD_START_STEPS):
+        members = [labels == name for name in np.unique(labels)]
+        means = [np.average(points[own], axis=0, weights=weights[own]).tolist() for own in members]
+        labels = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    return dict(enumerate(means))
+
+
 def _settle(
     shapes: DataFrame, means: _Centers, regimes: int, unsettled_share: float
 ) -> tuple[Column, _Centers]:
@@ -85,21 +111,19 @@ def _settle(
         label, means = nearest, next_means
 
 
-def _means(
-    shapes: DataFrame, label: Column, moved: Column | bool = False
-) -> tuple[_Centers, float]:
+def _means(shapes: DataFrame, label: Column, moved: Column) -> tuple[_Centers, float]:
     """The mean of each label's shapes, and the share of all shapes for which ``moved`` holds."""
     weight = F.col("count")
     groups = (
         shapes.groupBy(label.alias("label"))
         .agg(
             F.sum(weight).alias("shapes"),
-            F.sum(F.when(F.lit(moved), weight).otherwise(0)).alias("moved"),
+            F.sum(F.when(moved, weight).otherwise(0)).alias("moved"),
             F.array(*(F.sum(F.col(axis) * weight) / F.sum(weight) for axis in _AXES)).alias("mean"),
         )
         .collect()
     )
-    moved_share = sum(g.moved for g in groups) / max(1, sum(g.shapes for g in groups))
+    moved_share = sum(g.moved for g in groups) / sum(g.shapes for g in groups)
     return {group.label: group.mean for group in sorted(groups)}, moved_share
 
 

@@ -14,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 
 from tenorline.cli import main
 from tenorline.sources.folders import Folder
-from tenorline.sources.tables import SPREADS, YIELDS
+from tenorline.sources.inputs import Inputs
+from tenorline.sources.streams import replay
+from tenorline.sources.tables import OBSERVATION_FEED, SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
-from tenorline.streaming import alerts, polls, quarantine
+from tenorline.streaming import alerts, polls, quarantine, snapshots
 from tests.support import arrow_table, body, minute, plain, series, write_inputs
 
 MON, TUE, WED = "2025-11-24", "2025-11-25", "2025-11-26"
@@ -66,6 +68,20 @@ def test_snapshots_follow_the_newest_date_and_only_touched_ones_are_rewritten(sp
     assert second.stat().st_mtime_ns == written_at
 
 
+def test_by_default_a_job_keeps_running_after_its_first_batch(spark, sample, target):
+    feed = replay(Inputs(spark, sample), OBSERVATION_FEED)
+    query = snapshots.maintain_snapshots(feed, Inputs(spark, sample), target)
+    try:
+        while not query.recentProgress:
+            query.awaitTermination(1)
+        assert not query.awaitTermination(1)
+        [first_batch] = query.recentProgress
+    finally:
+        query.stop()
+    assert 0 < first_batch.numInputRows < Inputs(spark, sample).feed.count() / 2
+    assert Path(target, "snapshots", "1.json").exists()
+
+
 def test_an_older_row_never_undoes_a_withdrawal(spark, tmp_path):
     job = Job(spark, tmp_path, "history")
     job.deliver((1, "1-10Y", MON, "3.505", minute(1)))
