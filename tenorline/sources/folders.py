@@ -2,6 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,11 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(path).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """This location as pyarrow spells it, for tasks that open files themselves."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.uri), safe="/:@")
+
     def child(self, name: str) -> str:
         """The URI of ``name`` within this folder."""
         return f"{self.uri}/{name}"
@@ -64,5 +72,15 @@ class Folder:
         self._fs.deleteOnExit(self._path(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._path_class(made), True)
+            self._fs.cancelDeleteOnExit(self._path_class(made))
+
     def _path(self, name: str):
         return self._path_class(self.child(name))

@@ -25,7 +25,7 @@ def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Ro
     """
     folder = Folder(rows.sparkSession, location)
     folder.make()
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder.uri), safe="/:@")
+    uri = folder.arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

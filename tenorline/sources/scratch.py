@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).make_temporary(f"tenorline-{purpose}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Make a new folder under ``spark.checkpoint.dir``, kept until the block ends."""
+    return Folder(spark, _shared_root(spark)).temporary(f"tenorline-{purpose}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
