@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorline.llm.ragged import Batches
+from tenorline.llm.ragged import Batches, offsets_of
 from tenorline.llm.workspace import Workspace
 
 Scan = Callable[[Batches], Generator[pa.RecordBatch, None, object]]
@@ -35,16 +35,12 @@ class _ByRange(AccumulatorParam):
         return value1
 
 
-def scan_in_order(
-    work: Workspace,
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    scan: Scan,
-    schema: StructType | str,
+def scan_ranges(
+    work: Workspace, ordered: DataFrame, scan: Scan, schema: StructType | str
 ) -> tuple[DataFrame, list]:
-    """Sort ``rows`` and run the generator ``scan`` over each range.
+    """Run the generator ``scan`` over each range of a sorted table.
 
-    Returns the rows that it yields and, in range order, the summaries that it returns. ``order``
+    Returns the rows that it yields and, in range order, the summaries that it returns. The order
     must leave no ties: then no value is too frequent for one range, and a retry sees the same rows.
     """
     summaries = work.spark.sparkContext.accumulator({}, _ByRange())
@@ -53,31 +49,39 @@ def scan_in_order(
         summary = yield from scan(batches)
         summaries.add({TaskContext.get().partitionId(): summary})
 
-    scanned = rows.orderBy(*order).mapInArrow(scan_range, schema)
+    scanned = ordered.mapInArrow(scan_range, schema)
     table = work.table(scanned.withColumn(_RANGE, F.spark_partition_id()))
     reported = summaries.value
     return table, [reported.get(number) for number in range(max(reported, default=-1) + 1)]
 
 
 def with_totals_before(
-    work: Workspace, rows: DataFrame, order: Sequence[Column | str], **amounts: Column
+    work: Workspace,
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    keep: Sequence[str] = ("*",),
+    **amounts: Column,
 ) -> DataFrame:
-    """Add, under each name in ``amounts``, that integer's sum over all earlier rows."""
+    """The columns ``keep`` and, under each name in ``amounts``, its sum over all earlier rows.
+
+    An amount is a non-null integer or boolean. ``order`` must leave no ties.
+    """
     names = list(amounts)
-    counted = rows.withColumns({name: amounts[name].cast("long") for name in names})
+    ordered = rows.orderBy(*order).select(*keep, *(amounts[name].alias(name) for name in names))
 
     def add_up(batches: Batches):
         totals = dict.fromkeys(names, 0)
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
             for name in names:
-                sums = np.cumulative_sum(batch[name].to_numpy(), include_initial=True)
+                sums = offsets_of(batch[name].to_numpy(zero_copy_only=False))
                 columns[name] = sums[:-1] + totals[name]
                 totals[name] += int(sums[-1])
             yield pa.record_batch(columns)
         return totals
 
-    table, totals = scan_in_order(work, counted, order, add_up, counted.schema)
+    schema = ordered.withColumns({name: F.col(name).cast("long") for name in names}).schema
+    table, totals = scan_ranges(work, ordered, add_up, schema)
     for name in names:
         before = accumulate((total[name] if total else 0 for total in totals), initial=0)
         table = table.withColumn(name, F.col(name) + _of_range(before))
@@ -105,7 +109,7 @@ def dense_ranks(
         return (first, last, distinct, count) if count else None
 
     schema = rows.select(*ids, F.lit(0).cast("long").alias("rank")).schema
-    table, summaries = scan_in_order(work, rows.select(*keys, *ids), [*keys, *ids], rank, schema)
+    table, summaries = scan_ranges(work, rows.select(*keys, *ids).sort(*keys, *ids), rank, schema)
     before, ranks, total, previous = [], 0, 0, None
     for summary in summaries:
         first, last, distinct, count = summary or ([], previous, 0, 0)

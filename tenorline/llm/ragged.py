@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
+Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -44,11 +45,26 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
-def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that half-open intervals cover, in order."""
-    starts, ends = np.sort(starts), np.sort(ends)
+def merge_intervals(row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Intervals:
+    """The maximal runs that half-open intervals cover within each row, in order."""
+    starts, ends = np.sort(row << 32 | starts), np.sort(row << 32 | ends)
     apart = starts[1:] > ends[:-1]
-    return np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])
+    starts, ends = np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
+def within(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, merged: Intervals) -> np.ndarray:
+    """Marks the intervals that lie inside one of the ``merged`` ones."""
+    run_row, run_starts, run_ends = merged
+    run = np.searchsorted(run_row << 32 | run_starts, row << 32 | starts, side="right")
+    return np.append(-1, run_row << 32 | run_ends)[run] >= (row << 32) + ends
+
+
+def covered(offsets: np.ndarray, row: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """Marks the elements that merged intervals cover."""
+    bounds = np.column_stack([starts, ends]) + offsets[row, None]
+    lengths = np.diff(bounds.ravel(), prepend=0, append=offsets[-1])
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def from_binary(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +95,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def to_struct_lists(rows: int, row: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Array:
+    """A list of structs for each of ``rows`` rows, from elements sorted by their ``row``."""
+    structs = pa.record_batch(fields).to_struct_array()
+    return to_lists(structs, np.searchsorted(row, np.arange(rows + 1)))
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to ``budget`` at most. A larger row goes alone."""
     offsets = offsets_of(sizes)
