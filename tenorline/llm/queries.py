@@ -3,11 +3,22 @@
 Where plain SQL can state a result, a DuckDB statement follows the query.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.llm import exact_dedup, mixing, packing, token_files
+from tenorline.llm import (
+    crf,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    top_k,
+)
 from tenorline.llm.corpus import read_table
+from tenorline.llm.minhash import Similarity
 from tenorline.llm.tokens import tokenizer_file
 from tenorline.sources.scratch import scratch_folder
 
@@ -34,6 +45,18 @@ FROM texts
 """
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses, and keeps, when all repeated 400-byte strings are removed."""
+    cleaned = repeats.remove_repeats(read_table(spark, source, "documents"), min_bytes=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_table(spark, source, "documents")
@@ -51,6 +74,29 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, by 2-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, source, "documents")
+    return near_dedup.find_near_copies(docs, Similarity(shingle_words=2, percent=80))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out quarter."""
+    docs = read_table(spark, source, "documents")
+    return quality.score_documents(docs, quality_model(spark, source)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, source: str) -> crf.Chain:
+    """The model learned from the labelled documents that are not held out."""
+    labels = read_table(spark, source, "labels").where(~_held_out())
+    return quality.fit_quality(read_table(spark, source, "documents"), labels)
+
+
 def token_file_contents(spark: SparkSession, source: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     docs, location = read_table(spark, source, "documents"), scratch_folder(spark, "tokens")
@@ -58,3 +104,30 @@ def token_file_contents(spark: SparkSession, source: str) -> DataFrame:
     return token_files.read_token_files(spark, location).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest integer inner product."""
+    vectors = top_k.quantize(read_table(spark, source, "embeddings"), scale=256)
+    return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
