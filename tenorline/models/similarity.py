@@ -1,12 +1,10 @@
 """Curves that look alike, by straight-line distance over the key maturities."""
 
-from collections.abc import Iterator
 from decimal import Decimal
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.conventions import KEY_MATURITIES
@@ -20,12 +18,8 @@ from tenorline.sources.scratch import materialize
 DISTANCE_FACTOR = 1.2
 DISTANCE_SLACK_BP = 2
 
-# Up to this many probes travel to the tasks and are compared with every curve.
-MAX_SCAN_PROBES = 2048
-
 _AXES = range(len(KEY_MATURITIES))
 _CURVES_PER_STEP = 256
-_MATCH_COLUMNS = "economy_id bigint, match_economy_id bigint, match_date date, squared bigint"
 
 
 def _points(yields: DataFrame) -> DataFrame:
@@ -87,30 +81,31 @@ def nearest_in_own_past(yields: DataFrame, matches: int = 3, min_age_days: int =
     )
 
 
-def nearest_elsewhere(
-    yields: DataFrame, matches: int = 5, max_scan_probes: int = MAX_SCAN_PROBES
-) -> DataFrame:
+def nearest_elsewhere(yields: DataFrame, matches: int = 5) -> DataFrame:
     """For each economy's latest curve, near curves from any day of any other economy.
 
     Probes meet only the curves of the grid cells around them. A probe is settled once nothing
-    outside those cells could beat its matches by more than the allowed error; the others try again
-    on a grid twice as coarse. The last few, at most ``max_scan_probes``, are searched exactly.
+    outside those cells could beat its matches by more than the allowed error, or once it has found
+    every candidate that there is. The others try again on a grid three times as coarse.
     """
     curves = materialize(_points(yields), "curves")
-    probes = curves.groupBy("economy_id").agg(F.max_by("point", "obs_date").alias("probe"))
+    probes = curves.groupBy("economy_id").agg(
+        F.max_by("point", "obs_date").alias("probe"),
+        F.least(F.lit(matches), curves.count() - F.count("*")).alias("wanted"),
+    )
     candidates = curves.withColumnsRenamed(
         {"economy_id": "match_economy_id", "obs_date": "match_date"}
     )
-    # While more probes than matches are left, each has enough candidates to settle in the end.
-    scan_limit = max(max_scan_probes, matches)
-    found, reach = [], 1
-    while len(last_probes := probes.take(scan_limit + 1)) > scan_limit:
-        nearby = materialize(_search_cells(probes, candidates, matches, reach), "matches")
-        found.append(nearby.drop("match_rank"))
-        settled = nearby.where(F.col("match_rank") == matches)
-        probes = materialize(probes.join(settled, "economy_id", "left_anti"), "probes")
-        reach *= 2
-    found.append(_search_all(last_probes, candidates, matches))
+    probes = materialize(probes.where("wanted > 0"), "probes")
+    found, reach = [], DISTANCE_SLACK_BP
+    while not found or not probes.isEmpty():
+        nearby = _search_cells(probes, candidates, matches, reach).groupBy("economy_id").agg(
+            F.collect_list(F.struct("match_economy_id", "match_date", "squared")).alias("found")
+        )
+        searched = materialize(probes.join(nearby, "economy_id", "left"), "matches")
+        found.append(searched.select("economy_id", F.inline("found")))
+        probes = searched.where("zeroifnull(array_size(found)) < wanted").drop("found")
+        reach *= 3
 
     every_find = reduce(DataFrame.unionByName, found).repartition("economy_id").distinct()
     return _nearest(every_find, matches).select(
@@ -153,10 +148,11 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, matches: int, reach:
     in_reach = (
         candidates.withColumn("cell", cell("point", 2 * reach))
         .join(searched.select("cell").distinct(), "cell", "left_semi")
-        .withColumn("patch", cell("point", max(1, reach // 32)))
+        .withColumn("patch", cell("point", 2 + reach // 32))
     )
-    few_each = _first(in_reach, matches, ["patch", "match_economy_id"], ["match_date"], "nth")
-    stand_ins = _first(few_each, 2 * matches, ["patch"], ["nth", "match_economy_id"], "place")
+    patch = ["cell", "patch"]
+    few_each = _first(in_reach, matches, [*patch, "match_economy_id"], ["match_date"], "nth")
+    stand_ins = _first(few_each, 2 * matches, patch, ["nth", "match_economy_id"], "place")
     pairs = (
         searched.join(stand_ins, "cell")
         .where(F.col("economy_id") != F.col("match_economy_id"))
@@ -165,36 +161,3 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, matches: int, reach:
         .select("economy_id", "match_economy_id", "match_date", "squared")
     )
     return _nearest(pairs, matches)
-
-
-def _search_all(probes: list[Row], candidates: DataFrame, matches: int) -> DataFrame:
-    """Each task's nearest candidates for each of a bounded number of probes."""
-    economies = np.array([probe.economy_id for probe in probes], dtype=np.int64)
-    origins = np.array([probe.probe for probe in probes]).reshape(len(probes), len(_AXES))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(economies), matches), np.inf)
-        owners, days = np.zeros(best.shape, np.int64), np.zeros(best.shape, "datetime64[D]")
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _CURVES_PER_STEP):
-                step = batch.slice(offset, _CURVES_PER_STEP)
-                owner = step["match_economy_id"].to_numpy()
-                day = step["match_date"].to_numpy(zero_copy_only=False)
-                points = step["point"].flatten().to_numpy().reshape(step.num_rows, -1)
-                squared = _squared_distances(origins, points)
-                squared[economies[:, None] == owner] = np.inf
-                # A probe's worst match gives way to the step's best, for as long as that helps.
-                open_probes = np.flatnonzero(squared.min(axis=1) < best.max(axis=1))
-                while len(open_probes):
-                    pick = squared[open_probes].argmin(axis=1)
-                    worst = open_probes, best[open_probes].argmax(axis=1)
-                    best[worst] = squared[open_probes, pick]
-                    owners[worst], days[worst] = owner[pick], day[pick]
-                    squared[open_probes, pick] = np.inf
-                    helps = squared[open_probes].min(axis=1) < best[open_probes].max(axis=1)
-                    open_probes = open_probes[helps]
-        held = np.nonzero(np.isfinite(best))
-        columns = [economies[held[0]], owners[held], days[held], best[held].astype(np.int64)]
-        yield pa.record_batch(columns, ["economy_id", "match_economy_id", "match_date", "squared"])
-
-    return candidates.where(F.lit(bool(probes))).mapInArrow(scan, _MATCH_COLUMNS)

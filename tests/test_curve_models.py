@@ -165,9 +165,9 @@ def assert_near_enough(yields, found, factor: float, slack: float):
 
 
 @on_all_sources
-def test_few_probes_find_their_exact_neighbours(spark, source):
+def test_matches_are_within_the_allowed_error_of_brute_force(spark, source):
     found = models.approx_similar_curves(spark, source)
-    assert_near_enough(Inputs(spark, source).yields, found, factor=1, slack=1e-9)
+    assert_near_enough(Inputs(spark, source).yields, found, factor=1.2, slack=0.02)
 
 
 def test_grid_search_stays_within_its_error_for_crowds_and_outliers(spark):
@@ -176,10 +176,14 @@ def test_grid_search_stays_within_its_error_for_crowds_and_outliers(spark):
     crowd = [(40 + n % 3 // 2, [0.1] * 4) for n in range(600)]
     outliers = [(50 + n, rng.normal(0, 1, 4)) for n in range(9)]
     yields = key_curves(spark, cloud + crowd + outliers)
-    found = nearest_elsewhere(yields, max_scan_probes=0)
+    found = nearest_elsewhere(yields)
     assert_near_enough(yields, found, factor=1.2, slack=0.02)
 
 
 def test_a_probe_gets_all_candidates_if_there_are_few(spark):
     yields = key_curves(spark, [(1, [1, 2, 3, 4])] * 7 + [(2, [1, 2, 3, 5])] * 2)
     assert_near_enough(yields, nearest_elsewhere(yields), factor=1, slack=1e-9)
+
+
+def test_a_lone_economy_has_no_matches(spark):
+    assert nearest_elsewhere(key_curves(spark, [(1, [1, 2, 3, 4])] * 3)).isEmpty()
