@@ -1,9 +1,16 @@
 """Hidden calm and stressed phases of a spread: a two-state Markov model (Hamilton, 1989).
 
-Each economy gets its own model of its monthly mean spread. Months make the chance of switching
-comparable between histories that are quoted daily and ones that are quoted rarely.
+What the model sees of a month is its *shortfall*: how far the spread lay below zero, on average
+over its days. A model of the spread itself would split every history into a high and a low half,
+inverted or not. Each phase has a chance of any shortfall, and a mean for its size, which is taken
+to be exponential. Months make histories comparable however often they are quoted.
+
+The parameters are learned twice, by expectation maximization: for all economies together, and then
+for each economy, with the pooled evidence as a prior that weighs as much as an average history.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,105 +18,167 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.aggregates import ordered_records
 from tenorline.functions.dates import month_number
+from tenorline.sources.scratch import materialize
 
-PARAMETERS = ("calm_mean", "stressed_mean", "enter_stress_chance", "leave_stress_chance")
+PARAMETERS = (
+    "calm_inversion_chance",
+    "stressed_inversion_chance",
+    "calm_shortfall",
+    "stressed_shortfall",
+    "enter_stress_chance",
+    "leave_stress_chance",
+)
 
-# The calm mean is at least this far above zero, and the stressed mean as far below. Left free, the
-# two phases would split every history into a high and a low half, inverted or not.
-PHASE_MARGIN = 0.25
+# A fit has converged when a step changes no parameter by more than this share.
+TOLERANCE = 1e-3
 
-_ITERATIONS = 50
 _ECONOMIES_PER_BLOCK = 256
-# Spreads come in hundredths of a point, so no phase can be steadier than that.
-_MIN_VARIANCE = 1e-4
+
+# Evidence is, per phase: months, inverted months, their shortfall, months with a sequel, switches.
+# This trace of it keeps the estimates defined where a phase never occurs.
+_TRACE = np.array([[2, 2], [1e-3, 2 - 1e-3], [1e-5, 1], [2, 2], [1e-3, 1]]) * 1e-3
 
 
-def spread_phases(spreads: DataFrame, min_months: int = 12) -> DataFrame:
+def spread_phases(spreads: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """Each economy's months with their ``phase``, and the parameters of the economy's model.
 
-    The spread is upright on average when calm, and not when stressed. Inverted days make a month a
-    "major" inversion in a stressed phase and "noise" in a calm one. Months of a history that is
-    too short or constant are returned with nulls.
+    Inverted days make a month a "major" inversion in a stressed phase and "noise" in a calm one.
+    A short history has little evidence of its own, and is judged mostly by the prior. That comes
+    from all economies, or from those whose ``economy_id`` meets the condition ``learn_from``.
     """
     months = spreads.groupBy("economy_id", F.trunc("obs_date", "month").alias("month_start")).agg(
         (F.sum("spread").cast("double") / F.count("*")).alias("mean_spread"),
         F.count_if(F.col("spread") < 0).alias("inverted_days"),
+        (F.sum(-F.least("spread", F.lit(0))).cast("double") / F.count("*")).alias("shortfall"),
+    )
+    histories = materialize(
+        months.groupBy("economy_id")
+        .agg(ordered_records(*months.columns[1:]).alias("months"))
+        .withColumn("numbers", F.transform("months.month_start", month_number)),
+        "monthly-spreads",
     )
-    values = F.col("months.mean_spread")
-    can_fit = (F.size(values) >= min_months) & (F.array_min(values) < F.array_max(values))
-    fit = _fit_udf(F.transform("months.month_start", month_number), F.when(can_fit, values))
+    prior = _pooled_evidence(histories if learn_from is None else histories.where(learn_from))
+
+    @F.pandas_udf("stress array<double>, parameters array<double>")
+    def fit_each(numbers: pd.Series, shortfalls: pd.Series) -> pd.DataFrame:
+        fits = []
+        for start in range(0, len(numbers), _ECONOMIES_PER_BLOCK):
+            block = slice(start, start + _ECONOMIES_PER_BLOCK)
+            timeline = _timeline(numbers[block], shortfalls[block])
+            stress, parameters = _fit_each(timeline, prior)
+            fits += [(s[~np.isnan(t)], p) for s, t, p in zip(stress.T, timeline.T, parameters.T)]
+        return pd.DataFrame(fits, columns=["stress", "parameters"])
+
     stressed = F.col("stress") > 0.5
+    inverted = F.col("months.inverted_days") > 0
+    inversion = F.when(inverted & stressed, "major").when(inverted, "noise")
     return (
-        months.groupBy("economy_id")
-        .agg(ordered_records("month_start", "mean_spread", "inverted_days").alias("months"))
-        .withColumn("fit", fit)
-        .withColumn("stress", F.coalesce("fit.stress", F.array()))
+        histories.withColumn("fit", fit_each("numbers", "months.shortfall"))
+        .withColumn("stress", F.col("fit.stress"))
         .select("economy_id", "fit.parameters", F.inline(F.arrays_zip("months", "stress")))
         .select(
             "economy_id",
             "months.*",
             F.col("stress").alias("stress_probability"),
-            F.when(stressed, "stressed").when(~stressed, "calm").alias("phase"),
-            F.when(
-                F.col("months.inverted_days") > 0,
-                F.when(stressed, "major").when(~stressed, "noise"),
-            ).alias("inversion"),
+            F.when(stressed, "stressed").otherwise("calm").alias("phase"),
+            inversion.alias("inversion"),
             *(F.col("parameters")[index].alias(name) for index, name in enumerate(PARAMETERS)),
         )
     )
 
 
-def _fit_udf(month_numbers: Column, values: Column) -> Column:
-    @F.pandas_udf("stress array<double>, parameters array<double>")
-    def fit_batch(months: pd.Series, values: pd.Series) -> pd.DataFrame:
-        slots = months[values.notna()].map(lambda numbers: numbers - numbers[0])
-        # Histories of similar length are fitted side by side, as the columns of one matrix.
-        by_length = sorted(slots.index, key=lambda row: slots[row][-1])
-        fits = dict.fromkeys(months.index, (None, None))
-        for start in range(0, len(by_length), _ECONOMIES_PER_BLOCK):
-            block = by_length[start : start + _ECONOMIES_PER_BLOCK]
-            timeline = np.full((slots[block[-1]][-1] + 1, len(block)), np.nan)
-            for column, row in enumerate(block):
-                timeline[slots[row], column] = values[row]
-            stress, parameters = _fit(timeline)
-            for column, row in enumerate(block):
-                fits[row] = stress[slots[row], column], parameters[column]
-        return pd.DataFrame(list(fits.values()), columns=["stress", "parameters"])
-
-    return fit_batch(month_numbers, values)
-
-
-def _fit(timeline: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation maximization for each column of monthly values; NaN marks an unseen month."""
-    seen, values = ~np.isnan(timeline), np.nan_to_num(timeline)
-    has_sequel = np.logical_or.accumulate(seen[::-1])[::-1][1:]
-    stress = np.where(values < 0, 0.95, 0.05)
-    enter = leave = np.full(timeline.shape[1], 0.05)
+def _pooled_evidence(histories: DataFrame) -> np.ndarray:
+    """The evidence of an average history. Random blocks of economies each fit one shared model."""
 
-    def mean(terms: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
-        return np.average(terms, axis=0, weights=(weights + 1e-12) * seen)
+    def fit_block(block: pd.DataFrame) -> pd.DataFrame:
+        evidence = _fit_shared(_timeline(block["numbers"], block["shortfall"])).ravel()
+        return pd.DataFrame({"entry": range(len(evidence)), "value": evidence})
+
+    economies = max(histories.count(), 1)
+    block = F.pmod(F.xxhash64("economy_id"), F.lit(math.ceil(economies / _ECONOMIES_PER_BLOCK)))
+    totals = (
+        histories.select(block.alias("block"), "numbers", "months.shortfall")
+        .groupBy("block")
+        .applyInPandas(fit_block, "entry long, value double")
+        .groupBy("entry")
+        .sum("value")
+    )
+    evidence = np.zeros(_TRACE.size)
+    for entry, total in totals.collect():
+        evidence[entry] = total
+    return evidence.reshape(_TRACE.shape) / economies + _TRACE
+
+
+def _timeline(numbers: pd.Series, shortfalls: pd.Series) -> np.ndarray:
+    """A column for each history and a row for each month of it. NaN marks an unseen month."""
+    timeline = np.full((max(n[-1] - n[0] for n in numbers) + 1, len(numbers)), np.nan)
+    for column, months, values in zip(timeline.T, numbers, shortfalls):
+        column[months - months[0]] = values
+    return timeline
+
+
+def _fit_shared(timeline: np.ndarray) -> np.ndarray:
+    """The total evidence under one model for all columns. Inverted months start as stressed."""
+    stress = np.where(timeline > 0, 0.9, 0.01)
+    entries, exits = (1 - stress[:-1]) * stress[1:], stress[:-1] * (1 - stress[1:])
+    parameters = np.zeros(len(PARAMETERS))
+    while True:
+        evidence = _evidence(timeline, stress, entries, exits).sum(axis=2)
+        previous, parameters = parameters, _estimate(evidence + _TRACE)
+        if _settled(previous, parameters):
+            return evidence
+        stress, entries, exits = _infer(timeline, parameters)
+
+
+def _fit_each(timeline: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each month's chance of stress, and each column's parameters. Columns stop one by one."""
+    stress, running = np.empty_like(timeline), np.arange(timeline.shape[1])
+    parameters = np.tile(_estimate(prior)[:, None], len(running))
+    while len(running):
+        part, previous = timeline[:, running], parameters[:, running]
+        inferred = _infer(part, previous)
+        stress[:, running] = inferred[0]
+        parameters[:, running] = _estimate(_evidence(part, *inferred) + prior[:, :, None])
+        running = running[~_settled(previous, parameters[:, running])]
+    return stress, parameters
+
+
+def _settled(previous: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    return np.isclose(previous, parameters, rtol=TOLERANCE, atol=TOLERANCE**2).all(axis=0)
+
+
+def _evidence(
+    timeline: np.ndarray, stress: np.ndarray, entries: np.ndarray, exits: np.ndarray
+) -> np.ndarray:
+    seen, phases = ~np.isnan(timeline), np.stack([1 - stress, stress])
+    has_sequel = np.logical_or.accumulate(seen[::-1])[::-1][1:]
+    terms = (
+        phases * seen,
+        phases * (timeline > 0),
+        phases * np.nan_to_num(timeline),
+        phases[:, :-1] * has_sequel,
+        np.stack([entries, exits]) * has_sequel,
+    )
+    return np.stack([term.sum(axis=1) for term in terms])
 
-    def chance(switches: np.ndarray, stays: np.ndarray) -> np.ndarray:
-        # A tenth of a switch either way keeps the estimate off zero and one.
-        return (switches.sum(0, where=has_sequel) + 0.1) / (stays.sum(0, where=has_sequel) + 0.2)
 
-    for _ in range(_ITERATIONS):
-        calm_mean = np.maximum(mean(values, 1 - stress), PHASE_MARGIN)
-        stressed_mean = np.minimum(mean(values, stress), -PHASE_MARGIN)
-        off_calm, off_stressed = (values - calm_mean) ** 2, (values - stressed_mean) ** 2
-        variance = mean((1 - stress) * off_calm + stress * off_stressed, 1) + _MIN_VARIANCE
-        evidence = np.exp(np.clip(seen * (off_calm - off_stressed) / (2 * variance), -30, 30))
-        stress, entries, exits = _infer(evidence, enter, leave)
-        enter, leave = chance(entries, 1 - stress[:-1]), chance(exits, stress[:-1])
-    return stress, np.column_stack([calm_mean, stressed_mean, enter, leave])
+def _estimate(evidence: np.ndarray) -> np.ndarray:
+    months, inverted, shortfall, with_sequel, switches = evidence
+    return np.concatenate([inverted / months, shortfall / inverted, switches / with_sequel])
 
 
-def _infer(evidence: np.ndarray, enter: np.ndarray, leave: np.ndarray) -> tuple[np.ndarray, ...]:
+def _infer(timeline: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
     """Filter forward and smooth back: each month's chance of stress, of an entry and of an exit."""
-    stress = np.empty_like(evidence)
-    expected = np.full_like(enter, 0.5)
-    persistence = 1 - enter - leave
-    for month, ratio in enumerate(evidence):
+    calm_chance, stressed_chance, calm_size, stressed_size, enter, leave = parameters
+
+    def log_likelihood(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.where(timeline == 0, np.log1p(-chance), np.log(chance / size) - timeline / size)
+
+    support = log_likelihood(stressed_chance, stressed_size)
+    support -= log_likelihood(calm_chance, calm_size)
+    stress = np.empty_like(timeline)
+    expected, persistence = enter / (enter + leave), 1 - enter - leave
+    for month, ratio in enumerate(np.exp(np.clip(np.nan_to_num(support), -30, 30))):
         supported = expected * ratio
         stress[month] = supported / (supported + 1 - expected)
         expected = enter + persistence * stress[month]

@@ -47,6 +47,12 @@ def larger_sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample():
+    """Sample tables with enough economies to hold half of them out."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """Small tables full of ties, holes, extremes and junk."""

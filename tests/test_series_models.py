@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from tenorline.models import least_squares
 from tenorline.models.phases import spread_phases
@@ -206,43 +207,60 @@ def test_recession_model_gives_nulls_without_a_unique_maximum(spark, late_spread
     assert len(scored) == 24 and {row.probability for row in scored} == {None}
 
 
-def test_phases_recover_a_hidden_chain(spark):
-    rng = np.random.default_rng(3)
+def hidden_chain(rng, months: int) -> tuple[list[bool], list[float]]:
+    """Phases that are entered at 3% and left at 10% a month, and a spread for each month."""
     stressed = [False]
-    for draw in rng.random(779):
-        stressed.append(bool(draw > 0.15 if stressed[-1] else draw < 0.04))
-    values = [rng.normal(-0.5, 0.4) if state else rng.normal(1.2, 0.6) for state in stressed]
-    seen = rng.random(780) > 0.1
-    history = [value if keep else None for value, keep in zip(values, seen)]
-
-    found = to_pandas(spread_phases(monthly_spreads(spark, {1: history})), "month_start")
-    truth = np.array(stressed)[seen]
-    accuracy = np.mean((found.phase == "stressed") == truth)
-    assert accuracy > max(0.97, np.mean((found.mean_spread < 0) == truth))
-    assert_allclose(found.loc[0, "calm_mean":"stressed_mean"].tolist(), [1.2, -0.5], atol=0.1)
-    assert_allclose(found.loc[0, "enter_stress_chance":].tolist(), [0.04, 0.15], rtol=0.4)
+    for draw in rng.random(months - 1):
+        stressed.append(bool(draw > 0.1 if stressed[-1] else draw < 0.03))
+    return stressed, [rng.normal(*((-0.6, 0.5) if state else (0.6, 0.4))) for state in stressed]
+
+
+def test_phases_of_held_out_economies_beat_the_sign_of_the_spread(spark):
+    rng = np.random.default_rng(3)
+    chains = {economy: hidden_chain(rng, 500 if economy < 10 else 10) for economy in range(150)}
+    history = monthly_spreads(spark, {economy: chain[1] for economy, chain in chains.items()})
+    found = spread_phases(history, learn_from=F.col("economy_id") < 6)
+    found = to_pandas(found, "economy_id", "month_start")
+    found["truth"] = np.concatenate([truth for truth, _ in chains.values()])
+    for held_out in (found.query("6 <= economy_id < 10"), found.query("economy_id >= 10")):
+        mistakes = np.mean((held_out.phase == "stressed") != held_out.truth)
+        assert mistakes < 0.6 * np.mean((held_out.mean_spread < 0) != held_out.truth)
+    switching = found[["enter_stress_chance", "leave_stress_chance"]].mean()
+    assert_allclose(switching, [0.03, 0.1], rtol=0.3)
     assert set(found.inversion[found.inverted_days > 0]) == {"major", "noise"}
     assert found.inversion[found.inverted_days == 0].isna().all()
 
 
-def test_recessions_follow_stressed_months_more_often_than_calm_ones(spark, larger_sample):
-    inputs = Inputs(spark, larger_sample)
+def phases_and_recessions(spark, source: str, learn_from=None) -> pd.DataFrame:
+    inputs = Inputs(spark, source)
     history = term_spreads(inputs.yields)
     labels = labelled_months(history, inputs.recessions, months_ahead=24)
-    months = to_pandas(spread_phases(history).join(labels, ["economy_id", "month_start"]))
-    followed = months.groupby("phase").followed.mean()
+    return to_pandas(spread_phases(history, learn_from).join(labels, ["economy_id", "month_start"]))
+
+
+def test_recessions_follow_stressed_months_more_often_than_calm_ones(spark, larger_sample):
+    followed = phases_and_recessions(spark, larger_sample).groupby("phase").followed.mean()
     assert followed["stressed"] > 2 * followed["calm"]
 
 
-def test_phases_do_not_depend_on_other_economies_and_keep_unfit_months(spark):
-    wave = [1.0, 1.2, None, 0.9, -0.4, -0.2, -0.5, 1.1] * 4
-    others = {2: list(np.sin(np.arange(300) / 9)), 3: [1.0, -1.0], 4: [0.5] * 30}
-    alone = to_pandas(spread_phases(monthly_spreads(spark, {1: wave})), "month_start")
-    mixed = spread_phases(monthly_spreads(spark, {1: wave} | others))
-    mixed = to_pandas(mixed, "economy_id", "month_start")
-    pd.testing.assert_frame_equal(mixed[mixed.economy_id == 1], alone)
-    unfit = mixed[mixed.economy_id > 2]
-    assert len(unfit) == 32 and unfit.phase.isna().all()
+def test_in_held_out_economies_stress_warns_better_than_any_inverted_day(spark, largest_sample):
+    months = phases_and_recessions(spark, largest_sample, learn_from=F.col("economy_id") % 2 == 0)
+    months = months[months.economy_id % 2 == 1]
+    by_phase, by_kind = (months.groupby(name).followed.mean() for name in ("phase", "inversion"))
+    assert by_phase["stressed"] > months.followed[months.inverted_days > 0].mean()
+    assert by_phase["stressed"] > 2 * by_phase["calm"] and by_kind["major"] > 2 * by_kind["noise"]
+
+
+def test_short_constant_and_broken_histories_get_phases(spark):
+    wave = ([1.0] * 12 + [None, -0.4, -0.6, None, -0.5, -0.7]) * 4
+    history = monthly_spreads(spark, {1: wave, 2: [1.0, -1.0], 3: [0.5] * 30, 4: [-0.5]})
+    found = to_pandas(spread_phases(history), "economy_id", "month_start")
+    assert list(found.phase == "stressed") == list(found.mean_spread < 0)
+
+
+def test_without_any_inversion_all_is_calm(spark):
+    found = spread_phases(monthly_spreads(spark, {1: [0.5] * 30, 2: [0.0]}))
+    assert {row.phase for row in found.collect()} == {"calm"}
 
 
 @on_all_sources
@@ -250,6 +268,13 @@ def test_phases_cover_every_month_with_a_spread(spark, source):
     found, stored = to_pandas(models.spread_regime_switching(spark, source)), stored_spreads(source)
     assert len(found) == len({(r.economy_id, month_of(r.obs_date)) for r in stored.itertuples()})
     assert found.inverted_days.sum() == (stored.spread < 0).sum()
-    fitted = found.dropna(subset="phase")
-    assert fitted.stress_probability.between(0, 1).all()
-    assert (fitted.stressed_mean <= fitted.calm_mean).all()
+    assert found.stress_probability.between(0, 1).all()
+
+
+def test_each_economy_learns_its_own_deeper_stressed_phase(spark, larger_sample):
+    months = to_pandas(models.spread_regime_switching(spark, larger_sample))
+    fits = months.drop_duplicates("economy_id")
+    assert (fits.stressed_shortfall > fits.calm_shortfall).all()
+    assert (fits.stressed_inversion_chance > fits.calm_inversion_chance).all()
+    assert fits.stressed_shortfall.round(4).nunique() > len(fits) / 2
+    assert (months.inverted_days[months.phase == "stressed"] > 0).mean() > 0.95
