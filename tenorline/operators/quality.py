@@ -8,44 +8,28 @@ from pyspark.sql import functions as F
 
 def gaps(yields: DataFrame) -> DataFrame:
     """The stretches of trading days on which a maturity went unquoted between two of its quotes."""
-    by_date = Window.partitionBy("economy_id").orderBy("obs_date")
-    trading_days = (
-        yields.select("economy_id", "obs_date")
-        .distinct()
+    economy = Window.partitionBy("economy_id")
+    by_day = economy.orderBy("day_no")
+    series = Window.partitionBy("economy_id", "maturity").orderBy("day_no")
+    day_no = F.dense_rank().over(economy.orderBy("obs_date")).cast("bigint")
+    return (
+        yields.withColumn("day_no", day_no)
         .withColumns(
             {
-                "day_no": F.row_number().over(by_date).cast("bigint"),
-                "day_before": F.lag("obs_date").over(by_date),
-                "day_after": F.lead("obs_date").over(by_date),
+                "day_before": F.max("obs_date").over(by_day.rangeBetween(-1, -1)),
+                "day_after": F.max("obs_date").over(by_day.rangeBetween(1, 1)),
             }
         )
-    )
-    series = Window.partitionBy("economy_id", "maturity").orderBy("obs_date")
-    resumed = (
-        yields.withColumns(
-            {
-                "paused_on": F.lag("obs_date").over(series),
-                "yield_before": F.lag("yield_pct").over(series),
-            }
+        .select(
+            "economy_id",
+            "maturity",
+            F.lag("day_after").over(series).alias("gap_start"),
+            F.col("day_before").alias("gap_end"),
+            (F.col("day_no") - F.lag("day_no").over(series) - 1).alias("missing_days"),
+            F.lag("yield_pct").over(series).alias("yield_before"),
+            F.col("yield_pct").alias("yield_after"),
         )
-        .where(F.datediff("obs_date", "paused_on") > 1)
-        .join(trading_days.drop("day_after"), ["economy_id", "obs_date"])
-        .where(F.col("day_before") > F.col("paused_on"))
-    )
-    pauses = trading_days.select(
-        "economy_id",
-        F.col("obs_date").alias("paused_on"),
-        F.col("day_no").alias("paused_day_no"),
-        "day_after",
-    )
-    return resumed.join(pauses, ["economy_id", "paused_on"]).select(
-        "economy_id",
-        "maturity",
-        F.col("day_after").alias("gap_start"),
-        F.col("day_before").alias("gap_end"),
-        (F.col("day_no") - F.col("paused_day_no") - 1).alias("missing_days"),
-        "yield_before",
-        F.col("yield_pct").alias("yield_after"),
+        .where(F.col("missing_days") > 0)
     )
 
 

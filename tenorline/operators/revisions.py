@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,18 +121,20 @@ def revision_summary(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def daily_views(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each configured series' newest observation as it stood at the end of every polling day."""
-    # One row per polling day, so the calendar bounds both the set and the broadcast.
-    days = F.broadcast(
-        feed.agg(F.sort_array(F.collect_set(utc_date("fetched_at"))).alias("days")).select(
-            F.posexplode("days").alias("day_no", "known_on")
-        )
-    )
-    last_day_no = days.agg(F.max("day_no")).scalar()
+    # One row per polling day, so the calendar bounds what is collected and broadcast.
+    known_on = utc_date("fetched_at").alias("known_on")
+    calendar = feed.select(known_on).distinct().toArrow().sort_by("known_on")
+    numbered = calendar.append_column("day_no", pa.array(range(len(calendar)), pa.int32()))
+    days = F.broadcast(feed.sparkSession.createDataFrame(numbered))
+    last_day_no = F.lit(len(calendar) - 1)
     by_day = Window.partitionBy("series_id").orderBy("day_no")
     polled = (
-        sightings(feed)
-        .groupBy("series_id", utc_date("fetched_at").alias("known_on"))
-        .agg(F.max(F.struct("obs_date", *_FETCH_ORDER, "obs_value")).alias("newest"))
+        with_fetch_order(sightings(feed))
+        .groupBy("series_id", known_on, "obs_date")
+        .agg(F.max_by("obs_value", "fetch_order").alias("obs_value"))
+        .repartition("series_id")
+        .groupBy("series_id", "known_on")
+        .agg(F.max(F.struct("obs_date", "known_on", "obs_value")).alias("newest"))
         .join(days, "known_on")
         .join(catalog, "series_id", "left_semi")
         .select(
