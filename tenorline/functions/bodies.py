@@ -27,16 +27,19 @@ def observations(body: Column) -> Column:
 
 def _observation_array(body: Column, element_schema: str) -> Column:
     # from_json stops after the first value, so it would accept trailing junk. Inside an envelope,
-    # junk either breaks the parse or keeps it from reaching the closing field.
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
+    # junk either breaks the parse or keeps it from reaching the closing field. That holds the
+    # body's hash, which a body that closes the envelope itself cannot supply.
+    seal = F.xxhash64(body)
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":'), seal, F.lit("}"))
     schema = (
         f"bodies array<struct<observations: array<{element_schema}>>>,"
-        " closed boolean, corrupt string"
+        " seal bigint, corrupt string"
     )
     field_is_absent = ~F.array_contains(F.json_object_keys(body), "observations")
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["bodies"]) == 1)
+        sealed = (parsed["seal"] == seal) & parsed["corrupt"].isNull()
+        whole = sealed & (F.size(parsed["bodies"]) == 1)
         listed = F.get(parsed["bodies"], 0)["observations"]
         return F.when(whole, F.coalesce(listed, F.when(field_is_absent, F.array())))
 

@@ -35,6 +35,7 @@ BROKEN_BODIES = [
     '{"observations": [{"date": "2020-01-02", "value": "1"}',
     '{"observations": [{"date": "2020-01-02", "value": "1"}]} trailing',
     '{"observations": []}{"observations": []}',
+    '{"observations": [{"date": "2020-01-02", "value": "1"}]}],"seal":1} junk',
     "{'observations': []}",
     '{"observations": null}',
     '{"observations": {"date": "2020-01-02", "value": "1"}}',
