@@ -9,10 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tenorline.conventions import HISTORY_START
+from tenorline.operators.coverage import summary_totals
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot, summaries
+from tenorline.plans.lookups import SELECTED_OBSERVATIONS, look_up_series
 from tenorline.queries.registry import all_queries
 from tenorline.session import build_session
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.outputs import superseded_outputs
 from tenorline.sources.provider import Provider
 from tenorline.sources.streams import read_stream
 from tenorline.sources.tables import OBSERVATION_FEED, POLL_RESPONSES, Table
@@ -29,11 +32,13 @@ JOBS = {
     "refresh-indicators": backfill.refresh_indicators,
     "derive-spreads": backfill.materialize_spreads,
     "export-archive": exports.export_archive,
+    "update-archive": exports.update_archive,
     "export-histories": exports.export_histories,
     "rebuild": rebuild.rebuild,
     "land-payloads": fetch.land_payloads,
     "append-yields": incremental.append_yields,
     "merge-indicators": incremental.merge_indicators,
+    "apply-feed": incremental.apply_feed,
     "compact-feed": incremental.compact_feed,
     "load-feed": incremental.load_feed_strictly,
     "summarize-yields": summaries.summarize_yields,
@@ -88,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("what", choices=["histories", "latest"])
     sub.add_argument("--endpoint", required=True, help="URL of the provider's observations")
     sub.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
-    sub.add_argument("--connections", type=int, default=Provider.connections)
+    sub.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
 
     sub = command("snapshot", _snapshot, "source", "target", about=snapshot.publish_snapshots)
     sub.add_argument("--since", type=datetime.fromisoformat, help="such as 2025-12-19T00:00Z")
@@ -98,6 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command(name, _job, "source", "target", about=job)
 
+    sub = command("select", _select, "source", "target", about=look_up_series)
+    sub.add_argument("--ids", required=True, help="text file or folder with one series id per line")
+
     sub = command("stream", _stream, "source", "target")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--arrivals", required=True, help="folder in which the log's files arrive")
@@ -111,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
 
     commands.add_parser("queries", help="List the queries.")
-    command("compact", _compact, "target")
+    command("unused", _unused, "target")
     return parser
 
 
@@ -127,7 +135,14 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     summary = backfill.backfill(spark, options.source, options.target)
-    summary.orderBy("economy_id", "subject").drop("section", "subject").show()
+    summary_totals(summary).show()
+    print("By economy:", *Warehouse(spark, options.target).current().folders(backfill.SUMMARY))
+
+
+def _select(spark: SparkSession, options: argparse.Namespace) -> None:
+    ids = spark.read.text(options.ids).toDF("series_id")
+    look_up_series(spark, options.source, options.target, ids)
+    print(*Warehouse(spark, options.target).current().folders(SELECTED_OBSERVATIONS))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,7 +151,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the provider for every configured series, and land the answers."""
-    provider = Provider(options.endpoint, connections=options.connections)
+    provider = Provider(options.endpoint, requests_per_second=options.requests_per_second)
     if options.what == "histories":
         fetch.fetch_histories(spark, options.source, options.target, provider, options.start)
     else:
@@ -163,8 +178,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite tables that have grown by appends or changes, and list the folders left unused."""
-    warehouse = Warehouse(spark, options.target)
-    warehouse.compact()
-    print(*warehouse.current().unused_folders(), sep="\n")
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that nothing published refers to any more. None is deleted."""
+    unused = Warehouse(spark, options.target).current().unused_folders()
+    print(*unused, *superseded_outputs(spark, options.target), sep="\n")

@@ -18,13 +18,10 @@ class ConstraintViolation(ValueError):
 def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with ``row_count``, ``repeated_keys`` and ``rows_with_nulls``.
 
-    A row marked ``deleted`` needs only its key. Where the key includes ``obs_date``, days are
-    counted in blocks, so a daily series shuffles a few rows a year and not all of them.
+    Where the key includes ``obs_date``, days are counted in blocks, so a daily series shuffles a
+    few rows a year and not all of them.
     """
     has_null = reduce(or_, map(F.isnull, rows.columns))
-    if "deleted" in rows.columns:
-        has_null = F.when(F.col("deleted"), reduce(or_, map(F.isnull, key))).otherwise(has_null)
-
     if "obs_date" in key:
         groups = [day_block(name) if name == "obs_date" else name for name in key]
         distinct_keys = distinct_days()

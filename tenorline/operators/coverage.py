@@ -135,3 +135,17 @@ def summary_report(catalog: DataFrame, yields: DataFrame, indicators: DataFrame)
             "latest_spread",
         )
     )
+
+
+def summary_totals(summary: DataFrame) -> DataFrame:
+    """One row for each of the three sections of a ``summary_report``, over all economies."""
+    return (
+        summary.groupBy("section")
+        .agg(
+            F.expr("count(DISTINCT economy_id) FILTER (WHERE row_count > 0) AS economies"),
+            F.sum("row_count").alias("row_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+        .orderBy(F.desc("section"))
+    )

@@ -1,4 +1,4 @@
-"""Keeping Spark from computing an expensive result twice."""
+"""Having Spark compute an expensive result only once, and on all its cores."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,3 +25,12 @@ def with_fenced_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     expression, which would parse a JSON body several times. A one-row generator stops that.
     """
     return rows.select("*", F.inline(F.array(record(**columns))))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to occupy the cluster.
+
+    A large table has splits enough, and is never shuffled here.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

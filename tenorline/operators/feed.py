@@ -13,6 +13,7 @@ from tenorline.conventions import CURVE, MISSING, STORED_TYPES, YIELD_TYPE
 from tenorline.functions.dates import utc_date
 from tenorline.functions.documents import record
 from tenorline.functions.numbers import is_number, parse_decimal
+from tenorline.operators.evaluation import with_fenced_columns
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
 
 # The most rows that the provider returns for one series.
@@ -33,13 +34,26 @@ def sightings(feed: DataFrame) -> DataFrame:
 
 
 def newest_per_series(feed: DataFrame) -> DataFrame:
-    """Each series' last word on its newest date, even if that is "missing". Works on streams."""
+    """Each series' last word on its newest date, even if that is "missing".
+
+    Repeated sightings of a value are reduced by hashing, so only distinct values are ever sorted.
+    """
+    values = (
+        with_fetch_order(feed)
+        .groupBy("series_id", "obs_date", "value_text")
+        .agg(F.max("fetched_at").alias("fetched_at"), F.max_by("seq", "fetch_order").alias("seq"))
+    )
+    valid = with_fenced_columns(values, valid=is_valid()).where("valid")
+    return newest_among(valid.withColumn("last_updated", F.col("fetched_at")))
+
+
+def newest_among(candidates: DataFrame) -> DataFrame:
+    """Combine what ``newest_per_series`` found in several parts of the feed."""
     return (
-        feed.where(is_valid())
-        .groupBy("series_id")
+        candidates.groupBy("series_id")
         .agg(
             F.max(F.struct("obs_date", "fetched_at", "seq", "value_text")).alias("newest"),
-            F.max("fetched_at").alias("last_updated"),
+            F.max("last_updated").alias("last_updated"),
         )
         .select("series_id", "newest.*", "last_updated")
     )

@@ -118,6 +118,18 @@ def state_changes(spreads: DataFrame) -> DataFrame:
     )
 
 
+def revised_state_changes(alerts: DataFrame, spreads: DataFrame, changed: DataFrame) -> DataFrame:
+    """Bring earlier ``state_changes`` up to date with the dates in ``changed``.
+
+    Only the ``spreads`` from each economy's oldest change on are needed: its alerts before that
+    day stand, and tell the state from which it goes on.
+    """
+    oldest = changed.groupBy("economy_id").agg(F.min("obs_date").alias("since"))
+    affected = (F.col("obs_date") >= F.col("since")).eqNullSafe(True)
+    standing = alerts.join(oldest, "economy_id", "left").where(~affected).drop("alert")
+    return state_changes(standing.unionByName(spreads.join(oldest, "economy_id").where(affected)))
+
+
 def period_context(spreads: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each period with the indicators last known at its start, and the jobless peak after it."""
     names = (POLICY_RATE, INFLATION, UNEMPLOYMENT)

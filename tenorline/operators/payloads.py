@@ -30,22 +30,35 @@ def assess_histories(
 
     A history is taken whole or not at all, so one bad element fails its series, and only its
     series. ``points`` holds the rounded ``(obs_date, obs_value)`` records from ``start`` on, and
-    is empty unless the status is "loaded". A body is checked within its own row: it is parsed
-    once, and observations are never shuffled.
+    is empty unless the status is "loaded". A body is parsed once, where it is read, and only the
+    typed result is shuffled to meet the catalog.
     """
     elements = F.filter(observations(F.col("body")), lambda e: ~e["value"].eqNullSafe(MISSING))
-    # Compressed bodies look small enough to broadcast but are not; a merge join also spreads the
-    # parsing over all tasks.
-    series = (
-        catalog.join(payloads.hint("merge"), "series_id", "full")
-        .withColumn("elements", F.when(F.col("http_status") == 200, elements))
-        .withColumn("parsed", _parse_points(F.col("elements")))
-        .withColumn("recent", F.filter("parsed", lambda point: point["obs_date"] >= start))
-        .withColumn("verdict", _status())
+    values = F.col("parsed.obs_value")
+    answers = with_fenced_columns(
+        payloads.withColumn("elements", F.when(F.col("http_status") == 200, elements)).withColumn(
+            "parsed", _parse_points(F.col("elements"))
+        ),
+        fault=_fault(),
+        largest=F.greatest(F.array_max(values), -F.array_min(values)),
+        recent=F.filter("parsed", lambda point: point["obs_date"] >= start),
+    ).select("series_id", "fetched_at", "fault", "largest", "recent")
+
+    no_yield = F.isnotnull("largest") & F.col("largest").try_cast(YIELD_TYPE).isNull()
+    status = (
+        F.when(F.isnull("kind"), "uncatalogued")
+        .when(F.isnull("fetched_at"), "not_fetched")
+        .when(F.isnotnull("fault"), F.col("fault"))
+        .when((F.col("kind") == CURVE) & no_yield, "out_of_range")
+        .when(F.size("recent") == 0, "empty")
+        .otherwise("loaded")
     )
-    points = F.when(F.col("verdict") == "loaded", F.col("recent")).otherwise(F.array())
-    return with_fenced_columns(series, status=F.col("verdict"), points=points).select(
-        "series_id", "economy_id", "kind", "series_name", "status", "points"
+    points = F.when(F.col("status") == "loaded", F.col("recent")).otherwise(F.array())
+    # Compressed answers look small enough to broadcast, but are not.
+    return (
+        catalog.join(answers.hint("merge"), "series_id", "full")
+        .withColumn("status", status)
+        .select("series_id", "economy_id", "kind", "series_name", "status", points.alias("points"))
     )
 
 
@@ -68,23 +81,18 @@ def _parse_points(elements: Column) -> Column:
     return F.when(tidy, at_once).otherwise(one_by_one)
 
 
-def _status() -> Column:
-    dates, values = F.col("parsed.obs_date"), F.col("parsed.obs_value")
-    unstorable = F.exists(values, F.isnull)
+def _fault() -> Column:
+    """The first reason why an answer cannot be loaded into any table, or null."""
+    dates = F.col("parsed.obs_date")
+    unstorable = F.exists("parsed.obs_value", F.isnull)
     no_number = F.exists("elements", lambda e: parse_double(e["value"]).isNull())
-    largest = F.greatest(F.array_max(values), -F.array_min(values))
-    no_yield = largest.isNotNull() & largest.try_cast(YIELD_TYPE).isNull()
     return (
-        F.when(F.isnull("kind"), "uncatalogued")
-        .when(F.isnull("fetched_at"), "not_fetched")
-        .when(~F.col("http_status").eqNullSafe(200), "http_error")
+        F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.isnull("elements"), "malformed")
         .when(F.exists(dates, F.isnull), "bad_date")
         .when(unstorable & no_number, "bad_value")
         .when(F.size(F.array_distinct(dates)) < F.size(dates), "repeated_date")
-        .when(unstorable | ((F.col("kind") == CURVE) & no_yield), "out_of_range")
-        .when(F.size("recent") == 0, "empty")
-        .otherwise("loaded")
+        .when(unstorable, "out_of_range")
     )
 
 

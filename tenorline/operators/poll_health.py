@@ -62,3 +62,26 @@ def outages(failures: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFrame:
         )
         .drop("outage_no")
     )
+
+
+def disturbed_spans(
+    known: DataFrame, failures: DataFrame, gap: timedelta = OUTAGE_GAP
+) -> DataFrame:
+    """Per economy, ``since`` and ``until`` when its ``known`` outages may change by new failures.
+
+    The span holds those failures and every outage that they could join, and cuts no outage.
+    """
+    new = failures.groupBy("economy_id").agg(
+        F.min("fetched_at").alias("first_new"), F.max("fetched_at").alias("last_new")
+    )
+    near = (F.col("last_failure_at") >= F.col("first_new") - F.lit(gap)) & (
+        F.col("first_failure_at") <= F.col("last_new") + F.lit(gap)
+    )
+    return (
+        new.join(known, "economy_id", "left")
+        .groupBy("economy_id")
+        .agg(
+            F.min(F.least("first_new", F.when(near, F.col("first_failure_at")))).alias("since"),
+            F.max(F.greatest("last_new", F.when(near, F.col("last_failure_at")))).alias("until"),
+        )
+    )

@@ -50,6 +50,12 @@ def horizon_ranges(
     )
 
 
+def last_rows(observations: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The newest ``count`` rows of each series. Tasks drop older ones before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("obs_date")))
+    return observations.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def yields_and_spreads(yields: DataFrame) -> DataFrame:
     """Every maturity and the term spread as long series, told apart by ``kind``."""
 

@@ -1,4 +1,4 @@
-"""Choosing stored rows by series and by time. Both filters reach the Parquet scan."""
+"""Choosing stored rows by id, name and time. Names and dates are filtered in the Parquet scan."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.operators.coverage import stored_observations
+from tenorline.conventions import CURVE, INDICATOR
+from tenorline.operators.coverage import stack_tables, stored_observations
 
 
 def within(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -27,3 +28,18 @@ def select_series(
     if names:
         rows = rows.where(F.col("series_name").isin(*names))
     return rows.select("series_id", *series, "obs_date", "obs_value")
+
+
+def select_by_id(
+    ids: DataFrame, catalog: DataFrame, yields: DataFrame, indicators: DataFrame
+) -> DataFrame:
+    """The stored rows of each ``series_id`` in ``ids``, once however often it is listed.
+
+    An indicator row carries its own id. A yield has that of its curve series in the catalog.
+    """
+    columns = ["series_id", "kind", "economy_id", "series_name", "obs_date", "obs_value"]
+    listed = catalog.join(ids, "series_id", "left_semi")
+    series = ["economy_id", "kind", "series_name"]
+    curves = stack_tables("kind", {CURVE: yields}).join(listed, series)
+    readings = indicators.join(ids, "series_id", "left_semi").withColumn("kind", F.lit(INDICATOR))
+    return curves.select(columns).union(readings.select(columns))

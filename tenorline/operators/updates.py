@@ -1,12 +1,9 @@
 """What fetched histories and the feed would change in the stored tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.conventions import CURVE, INDICATOR, LONG_LEG, SHORT_LEG
-from tenorline.functions.aggregates import curve_spread
+from tenorline.conventions import CURVE, INDICATOR
 from tenorline.operators.coverage import stored_observations
 from tenorline.operators.feed import current_values, curve_series
 from tenorline.operators.payloads import (
@@ -17,7 +14,6 @@ from tenorline.operators.payloads import (
 )
 
 _SERIES = ["economy_id", "kind", "series_name"]
-_CURVE = ["economy_id", "obs_date"]
 
 
 def refreshed_yields(histories: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,19 +87,10 @@ def newer_yields(feed: DataFrame, catalog: DataFrame, stored: DataFrame) -> Data
     )
 
 
-def spread_changes(yields: DataFrame, changed_yields: DataFrame) -> DataFrame:
-    """The upsert that brings spreads in line with ``yields`` wherever a leg has just changed."""
-    is_leg = F.col("maturity").isin(LONG_LEG, SHORT_LEG)
-    touched = changed_yields.where(is_leg).select(*_CURVE)
-    # The touched dates join in as rows without a leg, so one that has lost both still comes out.
-    return (
-        yields.where(is_leg)
-        .join(touched, _CURVE, "left_semi")
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*_CURVE)
-        .agg(curve_spread().alias("spread_10y_2y"))
-        .withColumn("deleted", F.isnull("spread_10y_2y"))
-    )
+def yield_changes(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The upsert that applies the feed's new, revised and withdrawn yields. Works on streams."""
+    winners = as_yields(current_values(feed, catalog, CURVE))
+    return winners.withColumn("deleted", F.isnull("yield_pct"))
 
 
 def indicator_changes(feed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -123,12 +110,19 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(old, key, "left").select(*key, "obs_value", action.alias("merge_action"))
 
 
-def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The upsert that turns ``old`` into ``new``: rows that differ, and deletions."""
-    values = F.struct(*(name for name in old.columns if name not in key))
+def change_totals(before: DataFrame, after: DataFrame, label: str) -> DataFrame:
+    """Per ``label`` and economy of two ``stack_tables``: what ``after`` holds, and what changed."""
+    old, new = F.col("old_value"), F.col("obs_value")
     return (
-        old.select(*key, values.alias("old"))
-        .join(new.select(*key, values.alias("new")), list(key), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*key, "new.*", F.isnull("new").alias("deleted"))
+        before.withColumnRenamed("obs_value", "old_value")
+        .join(after, [label, "economy_id", "obs_date", "series_name"], "full")
+        .groupBy(label, "economy_id")
+        .agg(
+            F.count(new).alias("row_count"),
+            F.max(F.when(new.isNotNull(), F.col("obs_date"))).alias("last_date"),
+            F.sum(new).cast("decimal(20,2)").alias("value_sum"),
+            F.count_if(old.isNull()).alias("added_rows"),
+            F.count_if(old != new).alias("revised_rows"),
+            F.count_if(new.isNull()).alias("removed_rows"),
+        )
     )

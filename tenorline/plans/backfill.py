@@ -4,17 +4,19 @@ A series that fails never stops a job. Every series' status goes to the ``load_r
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.conventions import CURVE, INDICATOR
+from tenorline.conventions import CURVE, INDICATOR, YIELD_TYPE
 from tenorline.operators import payloads, updates
 from tenorline.operators.coverage import summary_report
+from tenorline.operators.evaluation import on_all_cores
 from tenorline.operators.spreads import spreads_table
-from tenorline.plans.exports import archive_of
+from tenorline.plans.exports import publish_archive
 from tenorline.plans.incremental import update_spreads
-from tenorline.session import default_settings
+from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
@@ -22,9 +24,6 @@ from tenorline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-# A body can be a megabyte, so Spark's usual 4,096 rows at a time might not fit in memory.
-_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 128}
-
 LOAD_REPORT = Table(
     "load_report",
     "series_id string, status string, loaded_rows bigint, first_date date, last_date date",
@@ -38,6 +37,15 @@ SUMMARY = Table(
     key=("economy_id", "section", "subject"),
 )
 
+# Spreads in the type of a yield, for consumers that store both alike; null where they do not fit.
+NARROW_SPREADS = replace(
+    SPREADS,
+    name="spreads_10y_2y",
+    columns=f"economy_id bigint, obs_date date, spread_10y_2y {YIELD_TYPE}",
+    partition_by=(),
+    nullable=("spread_10y_2y",),
+)
+
 
 def backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Reload all three tables, export them as Parquet, and publish and return their summary."""
@@ -46,10 +54,13 @@ def backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
     with warehouse.publish() as draft:
         load_observations(draft, inputs)
         derive_spreads(draft)
-        yields, spreads, indicators = map(draft.read, (YIELDS, SPREADS, INDICATORS))
-        summary = summary_report(inputs.catalog, yields, indicators)
-        draft.replace_all(archive_of(yields, spreads, indicators) | {SUMMARY: summary})
-    return draft.read(SUMMARY)
+    yields, spreads, indicators = map(draft.read, (YIELDS, SPREADS, INDICATORS))
+    side_by_side(
+        spark,
+        lambda: publish_archive(yields, spreads, indicators, target),
+        lambda: warehouse.replace(SUMMARY, summary_report(inputs.catalog, yields, indicators)),
+    )
+    return warehouse.read(SUMMARY)
 
 
 def backfill_yields(spark: SparkSession, source: str, target: str) -> None:
@@ -75,9 +86,8 @@ def refresh_yields(spark: SparkSession, source: str, target: str) -> None:
     """Reload the yields and spreads, but let a series that fails keep its stored rows."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
-        inputs.seed(draft, YIELDS)
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == CURVE))
-        draft.replace(YIELDS, updates.refreshed_yields(histories, draft.read(YIELDS)))
+        draft.replace(YIELDS, updates.refreshed_yields(histories, inputs.stored(draft, YIELDS)))
         derive_spreads(draft)
 
 
@@ -85,9 +95,9 @@ def refresh_indicators(spark: SparkSession, source: str, target: str) -> None:
     """Reload the indicators, but let a series that fails keep its stored rows."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
-        inputs.seed(draft, INDICATORS)
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == INDICATOR))
-        draft.replace(INDICATORS, updates.refreshed_indicators(histories, draft.read(INDICATORS)))
+        stored = inputs.stored(draft, INDICATORS)
+        draft.replace(INDICATORS, updates.refreshed_indicators(histories, stored))
 
 
 def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
@@ -100,21 +110,22 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
         inputs.seed(draft, YIELDS)
         inputs.seed(draft, INDICATORS)
         missing = updates.missing_series(inputs.catalog, draft.read(YIELDS), draft.read(INDICATORS))
-        # Once Spark sees how few series are missing, it drops the other bodies without a shuffle.
-        histories = _assess(draft, inputs, materialize(missing, "missing-series"))
-        observed = payloads.loaded_observations(histories)
-        yields = draft.append(YIELDS, payloads.as_yields(observed))
-        indicators = draft.append(INDICATORS, payloads.as_indicators(observed))
+        histories = _assess(draft, inputs, missing)
+        observed = materialize(payloads.loaded_observations(histories), "added")
+        yields, indicators = payloads.as_yields(observed), payloads.as_indicators(observed)
+        draft.append(YIELDS, yields)
+        draft.append(INDICATORS, indicators)
         update_spreads(draft, yields)
     return yields, indicators
 
 
 def materialize_spreads(spark: SparkSession, source: str, target: str) -> int:
-    """Replace the spreads table by the spreads of the source's yields; return how many."""
+    """Replace ``spreads_10y_2y`` by the spreads of the source's yields; return how many."""
     warehouse = Warehouse(spark, target)
-    warehouse.create(SPREADS)
-    with warehouse.publish() as draft:
-        return draft.replace(SPREADS, spreads_table(Inputs(spark, source).yields)).count()
+    warehouse.create(NARROW_SPREADS)
+    spreads = spreads_table(Inputs(spark, source).yields)
+    narrowed = spreads.withColumn("spread_10y_2y", F.col("spread_10y_2y").try_cast(YIELD_TYPE))
+    return warehouse.replace(NARROW_SPREADS, narrowed).count()
 
 
 def load_observations(draft: Draft, inputs: Inputs) -> None:
@@ -131,12 +142,15 @@ def derive_spreads(draft: Draft) -> None:
 def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
     """Parse the histories of ``series`` once, and enter them in the load report.
 
-    They are kept as Parquet, which is far smaller than they would be in Spark's cache.
+    The report keeps its other entries only for series that are still configured.
     """
-    wanted = inputs.payloads.join(series, "series_id", "left_semi")
-    with default_settings(inputs.spark, _LARGE_ROWS):
-        histories = materialize(payloads.assess_histories(wanted, series), "histories")
-    report = draft.upsert(LOAD_REPORT, payloads.load_report(histories))
+    assessed = payloads.assess_histories(on_all_cores(inputs.payloads), series)
+    with inputs.reading_bodies():
+        histories = draft.stage(assessed.where(F.isnotnull("kind")))
+    report = payloads.load_report(histories)
+    draft.create(LOAD_REPORT)
+    others = draft.read(LOAD_REPORT).join(report, "series_id", "left_anti")
+    draft.replace(LOAD_REPORT, report.union(others.join(inputs.catalog, "series_id", "left_semi")))
     unloaded = report.where(F.col("status") != "loaded").groupBy("status").count()
     if counts := dict(sorted(unloaded.collect())):
         log.warning("Series that load nothing, listed in %s: %s", LOAD_REPORT.name, counts)

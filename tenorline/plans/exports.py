@@ -1,47 +1,74 @@
 """Jobs that hand the stored tables on, as Parquet archives and as JSON history documents."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.operators.history_documents import history_documents, history_sections
 from tenorline.operators.spreads import spreads_table, term_spreads
+from tenorline.plans.incremental import apply_feed
+from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
+from tenorline.sources.outputs import replacing
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
-from tenorline.sources.warehouse import Warehouse
+from tenorline.sources.warehouse import Warehouse, audit
 
 log = logging.getLogger(__name__)
 
-YIELDS_HISTORY = Table("yields_history", YIELDS.columns, YIELDS.key)
-SPREADS_HISTORY = Table("spreads_history", SPREADS.columns, SPREADS.key)
-ECONOMIC_HISTORY = Table("economic_history", INDICATORS.columns, INDICATORS.key)
+# Each export is one plain Parquet folder, ``<target>/<name>.parquet``.
+ARCHIVE = (
+    replace(YIELDS, name="yields_history"),
+    replace(SPREADS, name="spreads_history"),
+    replace(INDICATORS, name="economic_history"),
+)
 
 
-def export_archive(spark: SparkSession, source: str, target: str) -> dict[str, str]:
-    """Export the stored yields, their spreads and the indicators; return each one's folder."""
+def export_archive(spark: SparkSession, source: str, target: str) -> None:
+    """Replace the three Parquet exports by the stored yields, their spreads and the indicators."""
     inputs = Inputs(spark, source)
     yields = inputs.yields
-    archive = archive_of(yields, spreads_table(yields), inputs.indicators)
-    with Warehouse(spark, target).publish() as draft:
-        draft.replace_all(archive)
-    folders = {table.name: draft.folders(table)[0] for table in archive}
-    log.info("Exported %s", folders)
-    return folders
+    publish_archive(yields, spreads_table(yields), inputs.indicators, target)
 
 
-def archive_of(
-    yields: DataFrame, spreads: DataFrame, indicators: DataFrame
-) -> dict[Table, DataFrame]:
-    """The contents of the three exports. Each becomes one Parquet folder that any tool can read."""
-    return {YIELDS_HISTORY: yields, SPREADS_HISTORY: spreads, ECONOMIC_HISTORY: indicators}
+def update_archive(spark: SparkSession, source: str, target: str) -> str:
+    """Apply the feed to the tables, and replace the three Parquet exports by them.
+
+    Returns the location to which the earlier exports have been set aside, if there were any.
+    """
+    apply_feed(spark, source, target)
+    published = Warehouse(spark, target).current()
+    return publish_archive(*map(published.read, (YIELDS, SPREADS, INDICATORS)), target)
+
+
+def publish_archive(
+    yields: DataFrame, spreads: DataFrame, indicators: DataFrame, target: str
+) -> str:
+    """Write and audit all three exports, then put them in place; return where the old ones went."""
+    spark = yields.sparkSession
+    with replacing(spark, target) as (staging, superseded):
+
+        def export(table: Table, rows: DataFrame) -> None:
+            rows.write.parquet(f"{staging}/{table.name}.parquet")
+            audit(table, _read_export(spark, staging, table))
+
+        contents = zip(ARCHIVE, (yields, spreads, indicators))
+        side_by_side(spark, *(partial(export, table, rows) for table, rows in contents))
+    return superseded
+
+
+def read_archive(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The three exports by name."""
+    return {table.name: _read_export(spark, target, table) for table in ARCHIVE}
 
 
 def export_histories(
     spark: SparkSession, source: str, target: str, exported_at: datetime | None = None
 ) -> dict[str, int]:
-    """Write ``history/<economy_id>.json`` for each configured economy; count what they hold."""
+    """Replace ``history/`` by one JSON document per configured economy; count what they hold."""
     inputs = Inputs(spark, source)
     yields = inputs.yields
     sections = history_sections(
@@ -53,13 +80,18 @@ def export_histories(
 def write_histories(
     sections: DataFrame, target: str, exported_at: datetime | None = None
 ) -> dict[str, int]:
-    """Write one document per row of ``sections``; count the files and each section's entries."""
+    """Publish one document per row of ``sections``, and no other; count files and entries."""
     documents = history_documents(sections, exported_at or datetime.now(UTC))
-    counts = write_json_files(documents, "economy_id", "document", f"{target}/history").asDict()
-    log.info("Exported %s", counts)
-    return counts
+    with replacing(sections.sparkSession, target) as (staging, _):
+        counts = write_json_files(documents, "economy_id", "document", f"{staging}/history")
+    log.info("Exported %s", counts.asDict())
+    return counts.asDict()
 
 
 def read_histories(spark: SparkSession, target: str) -> DataFrame:
     """The ``economy_id`` and ``document`` of every exported history."""
     return read_json_files(spark, f"{target}/history", "economy_id", "document")
+
+
+def _read_export(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.columns).parquet(f"{location}/{table.name}.parquet")

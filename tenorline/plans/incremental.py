@@ -1,17 +1,21 @@
 """Jobs that bring the stored tables up to date from the observation feed.
 
-The tables start as the source's stored ones. Only new and changed rows are written.
+The tables start as the source's stored ones. Only the partitions that change are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenorline.conventions import LONG_LEG, SHORT_LEG
 from tenorline.operators import feed
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.spreads import spreads_table
-from tenorline.operators.updates import indicator_changes, newer_yields, spread_changes
+from tenorline.operators.updates import indicator_changes, newer_yields, yield_changes
+from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
-from tenorline.sources.warehouse import Draft, Warehouse
+from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
 
 RAW_OBSERVATIONS = Table(
     "raw_observations",
@@ -31,7 +35,10 @@ YIELD_VIOLATIONS = Table(
 def update_spreads(draft: Draft, changed_yields: DataFrame) -> None:
     """Let the draft's spreads follow the yields that have just changed; derive all if missing."""
     if draft.holds(SPREADS):
-        draft.upsert(SPREADS, spread_changes(draft.read(YIELDS), changed_yields))
+        # Both tables are partitioned alike, so a partition of spreads needs one of yields.
+        legs = changed_yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
+        touched = partitions_of(SPREADS, legs)
+        draft.rewrite(SPREADS, touched, spreads_table(draft.read(YIELDS, touched)))
     else:
         draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
 
@@ -41,7 +48,8 @@ def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)
-        added = draft.append(YIELDS, newer_yields(inputs.feed, inputs.catalog, draft.read(YIELDS)))
+        added = materialize(newer_yields(inputs.feed, inputs.catalog, draft.read(YIELDS)), "added")
+        draft.append(YIELDS, added)
         update_spreads(draft, added)
     return added
 
@@ -50,15 +58,25 @@ def merge_indicators(spark: SparkSession, source: str, target: str) -> None:
     """Apply the feed's new, revised and withdrawn values to the indicators table."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
-        inputs.seed(draft, INDICATORS)
-        draft.upsert(INDICATORS, indicator_changes(inputs.feed, inputs.catalog))
+        _merge_indicators(draft, inputs)
+
+
+def apply_feed(spark: SparkSession, source: str, target: str) -> None:
+    """Apply the feed's new, revised and withdrawn values to all three tables at once."""
+    inputs = Inputs(spark, source)
+    with Warehouse(spark, target).publish() as draft:
+        side_by_side(
+            spark,
+            lambda: _merge_yields(draft, inputs, yield_changes(inputs.feed, inputs.catalog)),
+            lambda: _merge_indicators(draft, inputs),
+        )
 
 
 def compact_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Publish and return ``raw_observations``: the feed with one row per series and date."""
     inputs = Inputs(spark, source)
-    with Warehouse(spark, target).publish() as draft:
-        return draft.replace(RAW_OBSERVATIONS, feed.compact(inputs.feed, inputs.catalog))
+    compacted = feed.compact(inputs.feed, inputs.catalog)
+    return Warehouse(spark, target).replace(RAW_OBSERVATIONS, compacted)
 
 
 def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
@@ -67,13 +85,22 @@ def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
     Either way ``yield_violations`` is published. A refusal raises and changes no other table.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with warehouse.publish() as draft:
-        findings = feed.yield_violations(inputs.feed, inputs.catalog)
-        violations = draft.replace(YIELD_VIOLATIONS, findings)
-    if not violations.isEmpty():
+    findings = feed.yield_violations(inputs.feed, inputs.catalog)
+    if not warehouse.replace(YIELD_VIOLATIONS, findings).isEmpty():
         raise ConstraintViolation(f"The feed was refused; see the table {YIELD_VIOLATIONS.name}")
 
     rows = feed.yield_candidates(inputs.feed).join(feed.curve_series(inputs.catalog), "series_id")
     with warehouse.publish() as draft:
-        inputs.seed(draft, YIELDS)
-        update_spreads(draft, draft.upsert(YIELDS, rows))
+        _merge_yields(draft, inputs, rows)
+
+
+def _merge_yields(draft: Draft, inputs: Inputs, changes: DataFrame) -> None:
+    inputs.seed(draft, YIELDS)
+    changes = draft.stage(changes)
+    draft.upsert(YIELDS, changes)
+    update_spreads(draft, changes)
+
+
+def _merge_indicators(draft: Draft, inputs: Inputs) -> None:
+    inputs.seed(draft, INDICATORS)
+    draft.upsert(INDICATORS, draft.stage(indicator_changes(inputs.feed, inputs.catalog)))

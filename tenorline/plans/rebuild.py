@@ -20,7 +20,7 @@ def rebuild(spark: SparkSession, source: str, target: str, run_id: str | None =
 
     A stage is recorded as finished in the same release that publishes its tables, so the next
     stage never sees half of them. Stages finished under the same ``run_id`` are skipped. By
-    default that identifies the catalog and the fetch, so that new input starts a new run.
+    default that is a digest of all input, so that any change to it starts a new run.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     run_id = run_id or _input_fingerprint(inputs)
@@ -50,7 +50,8 @@ def _export(tables: Release, inputs: Inputs, target: str) -> None:
 
 
 def _input_fingerprint(inputs: Inputs) -> str:
-    """A digest of what is configured and when each series was fetched. No body is read."""
-    fetches = inputs.payloads.select(F.xxhash64("series_id", "fetched_at").alias("digest"))
-    digests = fetches.union(inputs.catalog.select(F.xxhash64("*")))
-    return str(digests.agg(F.bit_xor("digest")).first()[0])
+    """A digest of the catalog, the tenors and every answer, its status and body included."""
+    digest = F.xxhash64(F.lit(repr(inputs.tenors)), "*").alias("digest")
+    digests = inputs.payloads.select(digest).union(inputs.catalog.select(digest))
+    with inputs.reading_bodies():
+        return str(digests.agg(F.bit_xor("digest")).first()[0])

@@ -6,12 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.operators.polls import newest_complete_answers, run_log
+from tenorline.operators import polls
+from tenorline.operators.evaluation import on_all_cores
+from tenorline.operators.joins import lookup
 from tenorline.operators.snapshot_documents import snapshot_documents
+from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
-from tenorline.sources.tables import Table
-from tenorline.sources.warehouse import Warehouse
+from tenorline.sources.tables import ECONOMY_RANGE, Table, utc_day
+from tenorline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +22,13 @@ SNAPSHOT_RUNS = Table(
     "snapshot_runs",
     "economy_id bigint, run_at timestamp, outcome string, bad_responses bigint,"
     " absent_series bigint, indicator_series bigint, populated_tenors bigint,"
-    " spread_10y_2y double",
+    " spread_10y_2y double, answered bigint",
     key=("economy_id", "run_at"),
+    partition_by=(ECONOMY_RANGE, utc_day("run_at")),
 )
 
+POLL_TALLIES = Table("poll_tallies", "run_at timestamp, tally decimal(38,0)", key=("run_at",))
+
 
 def publish_snapshots(
     spark: SparkSession,
@@ -31,21 +37,44 @@ def publish_snapshots(
     zero_is_missing: bool = True,
     since: datetime | None = None,
 ) -> None:
-    """Write ``snapshots/<economy_id>.json`` from each economy's newest complete run.
+    """Write a JSON document in ``snapshots/`` from each economy's newest complete run.
 
     Every run's outcome goes to the ``snapshot_runs`` table. A run with a bad or absent answer
     writes nothing, and neither does one older than what is published, so the previous document
-    stays. Give ``since`` to read only the runs from then on instead of the whole log.
+    stays. Only the runs that have gained a response since the last time are parsed, however old
+    they are; a change of configuration has all judged anew. ``since`` ignores all earlier runs.
     """
     inputs = Inputs(spark, source)
-    responses, catalog = inputs.responses, inputs.catalog
+    responses, catalog, tenors = inputs.responses, inputs.catalog, inputs.tenors
     if since:
         responses = responses.where(F.col("run_at") >= since)
+    settings = F.lit(repr((tenors, zero_is_missing)))
+    configuration = catalog.agg(F.bit_xor(F.xxhash64(settings, *catalog.columns))).first()[0]
+
     with Warehouse(spark, target).publish() as draft:
-        runs = draft.upsert(SNAPSHOT_RUNS, run_log(responses, catalog, zero_is_missing))
-        answers = newest_complete_answers(responses, catalog, draft.read(SNAPSHOT_RUNS))
-        write_snapshots(snapshot_documents(answers, inputs.tenors, zero_is_missing), target)
-    if aborted := runs.where(F.col("outcome") == "aborted").count():
+        draft.create(SNAPSHOT_RUNS, POLL_TALLIES)
+        earlier_tallies = draft.read(POLL_TALLIES)
+        draft.replace(POLL_TALLIES, polls.poll_tallies(responses))
+        if draft.progress.get("snapshot") == {"configuration": configuration}:
+            changed = draft.stage(draft.read(POLL_TALLIES).subtract(earlier_tallies))
+            responses = _unjudged(draft, responses, catalog, changed.select("run_at"))
+        else:
+            responses = on_all_cores(responses)
+        draft.progress["snapshot"] = {"configuration": configuration}
+
+        answers = draft.stage(polls.distinct_answers(responses, catalog))
+        runs = draft.stage(polls.judge_runs(answers, catalog, zero_is_missing))
+        oldest, aborted = runs.selectExpr(
+            "min(unix_micros(run_at))", "count_if(outcome = 'aborted')"
+        ).first()
+        others = _from(draft.read(SNAPSHOT_RUNS), oldest).join(runs, [*SNAPSHOT_RUNS.key], "anti")
+        newest = polls.newest_complete_answers(answers, runs.unionByName(others))
+        side_by_side(
+            spark,
+            lambda: draft.upsert(SNAPSHOT_RUNS, runs),
+            lambda: write_snapshots(snapshot_documents(newest, tenors, zero_is_missing), target),
+        )
+    if aborted:
         log.warning("%s runs were aborted; see the table %s", aborted, SNAPSHOT_RUNS.name)
 
 
@@ -58,3 +87,19 @@ def write_snapshots(documents: DataFrame, target: str) -> None:
 def read_snapshots(spark: SparkSession, target: str) -> DataFrame:
     """The ``economy_id`` and ``document`` of every published snapshot."""
     return read_json_files(spark, f"{target}/snapshots", "economy_id", "document")
+
+
+def _unjudged(
+    draft: Draft, responses: DataFrame, catalog: DataFrame, times: DataFrame
+) -> DataFrame:
+    """The responses of the runs that have gained one, all of which ran at one of ``times``."""
+    oldest = times.agg(F.min(F.unix_micros("run_at"))).first()[0]
+    recent = lookup(_from(responses, oldest), times, ["run_at"], salt_by="series_id")
+    judged = _from(draft.read(SNAPSHOT_RUNS), oldest)
+    wanted = draft.stage(polls.unjudged_requests(recent, catalog, judged))
+    return lookup(recent, wanted, ["series_id", "run_at"], salt_by="fetched_at")
+
+
+def _from(rows: DataFrame, micros: int | None) -> DataFrame:
+    """The rows from that ``run_at`` on, as a filter for the scan. From null on there are none."""
+    return rows.where(F.col("run_at") >= F.timestamp_micros(F.lit(micros).cast("bigint")))

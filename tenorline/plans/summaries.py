@@ -17,5 +17,4 @@ YIELD_SUMMARIES = Table(
 def summarize_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Publish and return ``yield_summaries``: at most 200 rows per maturity and year."""
     summaries = yearly_summaries(Inputs(spark, source).yields)
-    with Warehouse(spark, target).publish() as draft:
-        return draft.replace(YIELD_SUMMARIES, summaries)
+    return Warehouse(spark, target).replace(YIELD_SUMMARIES, summaries)

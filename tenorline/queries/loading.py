@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.conventions import YIELD_TYPE
 from tenorline.operators import coverage, payloads, updates
+from tenorline.operators.evaluation import on_all_cores
 from tenorline.plans import backfill, exports, fetch
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.scratch import scratch_folder
+from tenorline.sources.scratch import materialize, scratch_folder
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
 
@@ -15,7 +15,9 @@ from tenorline.sources.warehouse import Warehouse
 def ingest_status(spark: SparkSession, source: str) -> DataFrame:
     """Whether each series' history can be loaded, and if not, the first reason why."""
     inputs = Inputs(spark, source)
-    return payloads.load_report(payloads.assess_histories(inputs.payloads, inputs.catalog))
+    histories = payloads.assess_histories(on_all_cores(inputs.payloads), inputs.catalog)
+    with inputs.reading_bodies():
+        return materialize(payloads.load_report(histories), "statuses")
 
 
 INGEST_STATUS_SQL = f"""
@@ -43,12 +45,8 @@ def backfill_history(spark: SparkSession, source: str) -> DataFrame:
     """Run the whole backfill, and return control totals of its three Parquet exports."""
     target = scratch_folder(spark, "backfill")
     backfill.backfill(spark, source, target)
-    published = Warehouse(spark, target).current()
-    exported = {
-        YIELDS.name: published.read(exports.YIELDS_HISTORY),
-        SPREADS.name: published.read(exports.SPREADS_HISTORY),
-        INDICATORS.name: published.read(exports.ECONOMIC_HISTORY),
-    }
+    names = (YIELDS.name, SPREADS.name, INDICATORS.name)
+    exported = dict(zip(names, exports.read_archive(spark, target).values()))
     return coverage.table_totals(Inputs(spark, source).catalog, exported)
 
 
@@ -82,11 +80,10 @@ SELECT series_id, obs_date, economy_id, series_name, obs_value FROM loaded WHERE
 
 
 def materialize_spreads(spark: SparkSession, source: str) -> DataFrame:
-    """Derive the spreads table, and return it in the type of a yield; null where too wide."""
+    """Write the spreads as a table in the type of a yield, null where too wide, and return it."""
     target = scratch_folder(spark, "spreads")
     backfill.materialize_spreads(spark, source, target)
-    spreads = Warehouse(spark, target).read(SPREADS)
-    return spreads.withColumn("spread_10y_2y", spreads["spread_10y_2y"].try_cast(YIELD_TYPE))
+    return Warehouse(spark, target).read(backfill.NARROW_SPREADS)
 
 
 MATERIALIZE_SPREADS_SQL = f"""
@@ -146,10 +143,12 @@ FROM loaded ANTI JOIN stored_rows USING (economy_id, kind, series_name)
 
 
 def reload_differences(spark: SparkSession, source: str) -> DataFrame:
-    """The stored values that a full reload would add, remove or revise. Nothing is written."""
+    """The stored values that a full reload would add, remove or revise. No table changes."""
     inputs = Inputs(spark, source)
-    histories = payloads.assess_histories(inputs.payloads, inputs.catalog)
-    return updates.reload_differences(histories, inputs.yields, inputs.indicators)
+    histories = payloads.assess_histories(on_all_cores(inputs.payloads), inputs.catalog)
+    differences = updates.reload_differences(histories, inputs.yields, inputs.indicators)
+    with inputs.reading_bodies():
+        return materialize(differences, "differences")
 
 
 RELOAD_DIFFERENCES_SQL = f"""

@@ -6,9 +6,12 @@ from tenorline.operators.coverage import stack_tables
 from tenorline.operators.history_documents import exported_monthly_curves, history_entries
 from tenorline.operators.polls import run_log
 from tenorline.operators.snapshot_documents import snapshot_entries
+from tenorline.operators.updates import change_totals
 from tenorline.plans import exports, snapshot
 from tenorline.plans.rebuild import rebuild
 from tenorline.queries import shared_sql as sql
+from tenorline.queries.feed import MERGE_FEED_INTO_INDICATORS_SQL
+from tenorline.queries.streams import STREAM_HISTORY_UPSERT_SQL
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import scratch_folder
 
@@ -105,12 +108,9 @@ SELECT curves.*, spread::DOUBLE AS spread FROM curves LEFT JOIN spreads USING (e
 
 def export_parquet_archive(spark: SparkSession, source: str) -> DataFrame:
     """Export yields, spreads and indicators as Parquet, and return all rows as read back."""
-    folders = exports.export_archive(spark, source, scratch_folder(spark, "archive"))
-    read_back = {
-        table.name: spark.read.schema(table.columns).parquet(folders[table.name])
-        for table in (exports.YIELDS_HISTORY, exports.SPREADS_HISTORY, exports.ECONOMIC_HISTORY)
-    }
-    return stack_tables("export_name", read_back)
+    target = scratch_folder(spark, "archive")
+    exports.export_archive(spark, source, target)
+    return _exported_rows(spark, target)
 
 
 EXPORT_PARQUET_ARCHIVE_SQL = f"""
@@ -120,3 +120,33 @@ SELECT if(kind = 'curve', 'yields_history', 'economic_history') AS export_name,
 FROM stored_rows
 UNION ALL SELECT 'spreads_history', economy_id, obs_date, '10Y-2Y', spread FROM spreads
 """
+
+
+def update_and_republish_archive(spark: SparkSession, source: str) -> DataFrame:
+    """Export the tables, apply the feed and export them again; return what changed per economy."""
+    target = scratch_folder(spark, "archive")
+    exports.export_archive(spark, source, target)
+    first = exports.update_archive(spark, source, target)
+    return change_totals(_exported_rows(spark, first), _exported_rows(spark, target), "export_name")
+
+
+UPDATE_AND_REPUBLISH_ARCHIVE_SQL = f"""
+WITH second AS (
+    SELECT table_name || '_history' AS export_name, economy_id, obs_date, series_name, obs_value
+    FROM ({STREAM_HISTORY_UPSERT_SQL})
+    UNION ALL
+    SELECT 'economic_history', economy_id, obs_date, series_name, obs_value
+    FROM ({MERGE_FEED_INTO_INDICATORS_SQL}))
+SELECT export_name, economy_id, count(second.obs_value) AS row_count,
+       max(second.obs_date) AS last_date, sum(second.obs_value)::DECIMAL(20,2) AS value_sum,
+       count(*) FILTER (earlier.obs_value IS NULL) AS added_rows,
+       count(*) FILTER (earlier.obs_value <> second.obs_value) AS revised_rows,
+       count(*) FILTER (second.obs_value IS NULL) AS removed_rows
+FROM ({EXPORT_PARQUET_ARCHIVE_SQL}) AS earlier
+FULL JOIN second USING (export_name, economy_id, obs_date, series_name)
+GROUP BY export_name, economy_id
+"""
+
+
+def _exported_rows(spark: SparkSession, location: str) -> DataFrame:
+    return stack_tables("export_name", exports.read_archive(spark, location))

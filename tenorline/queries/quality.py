@@ -6,9 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.operators import coverage, quality, selection
+from tenorline.operators.poll_health import failed
 from tenorline.operators.spreads import spreads_table
+from tenorline.plans.lookups import look_up_series
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.scratch import scratch_folder
 
 
 def summary_report(spark: SparkSession, source: str) -> DataFrame:
@@ -60,6 +63,24 @@ FROM stored_rows JOIN series_catalog USING (economy_id, kind, series_name)
 """
 
 
+def select_series_by_id(spark: SparkSession, source: str) -> DataFrame:
+    """The stored histories of the series for which a poll has failed, looked up by their ids."""
+    ids = Inputs(spark, source).responses.where(failed())
+    return look_up_series(spark, source, scratch_folder(spark, "lookup"), ids)
+
+
+SELECT_SERIES_BY_ID_SQL = """
+SELECT * FROM (
+    SELECT series_id, 'indicator' AS kind, economy_id, series_name, obs_date, obs_value
+    FROM stored_indicators
+    UNION ALL
+    SELECT series_id, kind, economy_id, series_name, obs_date, yield_pct
+    FROM stored_yields JOIN series_catalog USING (economy_id)
+    WHERE kind = 'curve' AND maturity = series_name)
+WHERE series_id IN (SELECT series_id FROM poll_responses WHERE http_status IS DISTINCT FROM 200)
+"""
+
+
 def table_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Control totals of the stored tables per economy, to set against those of a backfill."""
     inputs = Inputs(spark, source)

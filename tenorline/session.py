@@ -1,8 +1,10 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +41,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent Spark jobs at the same time, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in started:
+        job.result()

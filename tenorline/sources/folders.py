@@ -65,6 +65,13 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(self.child(name))
 
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move an entry to another folder of the same file system, which must not hold one yet."""
+        destination.make()
+        taken = destination.exists(name)
+        if taken or not self._fs.rename(self._path(name), destination._path(name)):
+            raise OSError(f"Cannot move {self.child(name)} to {destination.uri}")
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -1,8 +1,11 @@
 """The input tables of a job, found by name at one location."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
+from tenorline.session import default_settings
 from tenorline.sources import tables
 from tenorline.sources.tables import Table
 from tenorline.sources.warehouse import Draft, Warehouse
@@ -37,14 +40,13 @@ class Inputs:
 
     def seed(self, draft: Draft, table: Table) -> None:
         """Let ``table`` start as this input's copy of it, unless the draft holds it already."""
-        if draft.holds(table):
-            return
-        location = self.plain_location(table)
-        if location:
-            draft.adopt(table, location)
-        else:
+        if not draft.holds(table):
             draft.replace(table, self.read(table))
 
+    def stored(self, draft: Draft, table: Table) -> DataFrame:
+        """The draft's ``table``, or this input's copy of it if the draft has none."""
+        return draft.read(table) if draft.holds(table) else self.read(table)
+
     @property
     def tenors(self) -> tuple[Tenor, ...]:
         """The configured maturities, shortest first; the standard ones if none are configured."""
@@ -62,8 +64,13 @@ class Inputs:
 
     @property
     def payloads(self) -> DataFrame:
+        """Compute whatever reads their bodies within ``reading_bodies``."""
         return self.read(tables.HISTORY_PAYLOADS)
 
+    def reading_bodies(self) -> AbstractContextManager[None]:
+        """Read few rows at a time. A history can be a megabyte, and Spark would take 4,096."""
+        return default_settings(self.spark, {"spark.sql.parquet.columnarReaderBatchSize": 32})
+
     @property
     def responses(self) -> DataFrame:
         return self.read(tables.POLL_RESPONSES)

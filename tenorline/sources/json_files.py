@@ -1,23 +1,31 @@
 """Folders with one JSON file per series or economy, as a static site or an archive needs them.
 
-Spark's writers choose their own file names, so here the tasks write the files themselves.
+Spark's writers choose their own file names, and its readers list every file on one machine. So
+here the tasks write, list and read the files themselves, which lie in up to 256 subfolders.
 """
 
+import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.sources.folders import Folder
 
+# What file systems forbid or hide, and the escape character itself.
+_UNSAFE = re.compile(r'[\x00-\x1f/\\:*?"<>|%]|\A[._]')
+_MAX_NAME_BYTES = 250
+_BYTES_PER_BATCH = 8 << 20
+
 
 def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Row:
-    """Write each row's ``text`` column to a file called after its ``name`` column.
+    """Write each row's ``text`` column to the ``file_path`` of its ``name`` column.
 
     A file is moved into place only once it is complete, so readers never see part of one and a
     task can be retried. Files whose names are not among ``rows`` stay as they are. Returns
@@ -32,9 +40,11 @@ def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Ro
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
         for batch in batches:
             for stem, content in zip(batch[name], batch[text]):
+                path = f"{root}/{file_path(stem.as_py())}"
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{file_name(stem.as_py())}")
+                file_system.create_dir(path.rpartition("/")[0])
+                file_system.move(draft, path)
             yield batch.drop_columns([text])
 
     files = rows.withColumn(name, F.col(name).cast("string"))
@@ -44,21 +54,47 @@ def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Ro
 
 
 def read_json_files(spark: SparkSession, location: str, name: str, text: str) -> DataFrame:
-    """One row per non-empty JSON file: its ``name`` without the suffix, and its whole ``text``."""
-    files = spark.read.load(location, format="binaryFile", pathGlobFilter="*json")
-    # Spark reports the name as part of a URI, which escapes it a second time.
-    decoded = _unescape(_unescape(F.col("_metadata.file_name")))
-    return files.select(
-        F.regexp_replace(decoded, r"\.json\z", "").alias(name),
-        F.col("content").cast("string").alias(text),
-    )
+    """One row per JSON file, empty ones too: the ``name`` that it has, and its whole ``text``.
+
+    Files that another tool has put directly in the folder are read as well.
+    """
+    folder = Folder(spark, location)
+    uri, tasks = folder.arrow_uri, spark.sparkContext.defaultParallelism
+    subfolders = ["", *(f"/{number:02x}" for number in range(256))]
+    shares = math.ceil(tasks / len(subfolders))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        held, size = [], 0
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            base = root + subfolders[number // shares]
+            selector = FileSelector(base, allow_not_found=base != root, recursive=base != root)
+            found = (entry.path for entry in file_system.get_file_info(selector) if entry.is_file)
+            paths = sorted(path for path in found if path.endswith(".json"))
+            for path in paths[number % shares :: shares]:
+                with file_system.open_input_file(path) as file:
+                    content = file.read()
+                stem = path.removeprefix(base).removesuffix(".json").replace("/", "")
+                held.append({name: unquote(stem), text: content})
+                if (size := size + len(path) + len(content)) >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    numbers = spark.range(0, len(subfolders) * shares, numPartitions=tasks)
+    files = numbers.mapInArrow(read, f"{name} string, {text} binary")
+    return files.withColumn(text, F.col(text).cast("string"))
 
-def file_name(stem: str) -> str:
-    """``<stem>.json``, escaped so that it stays in its folder and is not a hidden file."""
-    escaped = quote(f"{stem}.json", safe="")
-    return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", escaped)
 
+def file_path(stem: str) -> str:
+    """``<xx>/<stem>.json``, where ``xx`` is how the hexadecimal MD5 of the stem begins.
 
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    Characters that a file name cannot have are percent-escaped. A stem that is too long for one
+    name goes on in nested folders.
+    """
+    escaped = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", stem)
+    if len(escaped.encode()) > _MAX_NAME_BYTES:
+        step = _MAX_NAME_BYTES // 4
+        escaped = "/".join(escaped[start : start + step] for start in range(0, len(escaped), step))
+    return f"{hashlib.md5(stem.encode(), usedforsecurity=False).hexdigest()[:2]}/{escaped}.json"

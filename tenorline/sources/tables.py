@@ -7,16 +7,29 @@ from dataclasses import dataclass
 class Table:
     """A table's name, its columns as DDL, and its ``key``; a log has none.
 
-    Files are sorted by ``sort_by``, so that filters on its leading columns skip most pages.
-    Whatever is written to an ``audited`` table is read back and refused if it repeats a key or
-    holds a null, as Parquet enforces neither.
+    ``partition_by`` holds integer SQL expressions over the key. A change rewrites only the
+    partitions that it falls in. Files are sorted by ``sort_by``, so that filters on its leading
+    columns skip most pages. Whatever is written to an ``audited`` table is read back and refused
+    if it repeats a key or holds a null outside ``nullable``, as Parquet enforces neither.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     audited: bool = False
+    nullable: tuple[str, ...] = ()
+
+
+# Runs of 1,024 economies. They wrap around, so that no numbering makes more than 4,096 ranges.
+ECONOMY_RANGE = "pmod(economy_id DIV 1024, 4096)"
+YEAR = "year(obs_date)"
+
+
+def utc_day(instant: str) -> str:
+    """The partition expression for the day of a timestamp column."""
+    return f"unix_seconds({instant}) DIV 86400"
 
 
 TENORS = Table("tenors", "maturity string, tenor_rank int, tenor_months int", key=("maturity",))
@@ -36,6 +49,7 @@ HISTORY_PAYLOADS = Table(
 POLL_RESPONSES = Table(
     "poll_responses",
     "series_id string, run_at timestamp, fetched_at timestamp, http_status int, body string",
+    partition_by=(utc_day("run_at"),),
 )
 
 OBSERVATION_FEED = Table(
@@ -60,6 +74,7 @@ YIELDS = Table(
     "yields",
     "economy_id bigint, obs_date date, maturity string, yield_pct decimal(6,2)",
     key=("economy_id", "obs_date", "maturity"),
+    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("maturity", "economy_id", "obs_date"),
     audited=True,
 )
@@ -68,6 +83,7 @@ SPREADS = Table(
     "spreads",
     "economy_id bigint, obs_date date, spread_10y_2y decimal(7,2)",
     key=("economy_id", "obs_date"),
+    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("economy_id", "obs_date"),
     audited=True,
 )
@@ -77,6 +93,7 @@ INDICATORS = Table(
     "economy_id bigint, obs_date date, series_id string, series_name string,"
     " obs_value decimal(10,2)",
     key=("economy_id", "obs_date", "series_name"),
+    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("series_name", "economy_id", "obs_date"),
     audited=True,
 )

@@ -1,58 +1,38 @@
-"""Write, audit, publish: safe updates of Parquet tables.
+"""Write, audit, publish: safe updates of partitioned Parquet tables.
 
 Overwriting a Parquet folder leaves it half-written if the job stops, and Parquet enforces no
-keys. So every write goes to a new folder and is checked there. A small JSON file, the *release*,
-then names the folders that make up each table::
+keys. So a job writes the partitions that it changes to a new folder and checks them there. A small
+JSON file, the *release*, then names the folder of each partition::
 
-    yields/00000001-9f2c41d0/part-....parquet
-    spreads/00000001-5be0a7c3/part-....parquet
-    _releases/00000001.json
+    yields/00000001-9f2c41d0/part=0_2024/part-....parquet
+    yields/00000002-5be0a7c3/part=0_2025/part-....parquet
+    _releases/00000002.json
 
-Readers follow the highest release. They see all the tables of a job change at once, or none.
-Published files are never altered or removed. One job at a time may write to a location.
+Readers follow the highest release, and read plain Parquet. They see all the tables of a job change
+at once, or none. Published files are never altered or removed. One job at a time may write.
 """
 
-from __future__ import annotations
-
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorline.operators.constraints import require_keys_and_values
+from tenorline.session import side_by_side
 from tenorline.sources.folders import Folder
+from tenorline.sources.scratch import temporary_folder
 from tenorline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# A table's change folders are folded into one when there are this many.
-MAX_CHANGE_FOLDERS = 16
-
-_CHANGE_COLUMNS = "deleted boolean, change_no bigint"
-
-
-@dataclass
-class _Contents:
-    """Where a table's rows are: adopted files, its own folders, and changes laid over both."""
-
-    table: Table
-    adopted: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    change_no: int = 0
-
-    @classmethod
-    def from_listing(cls, listed: dict) -> _Contents:
-        declared = {k: tuple(v) if isinstance(v, list) else v for k, v in listed["table"].items()}
-        return cls(**listed | {"table": Table(**declared)})
+# The values of a table's ``partition_by``. A table without any has the one partition ``()``.
+Partition = tuple[int, ...]
 
 
 class Release:
@@ -64,152 +44,132 @@ class Release:
     def __init__(self, spark: SparkSession, root: Folder, number: int, listing: dict):
         self.spark = spark
         self.number = number
-        self.progress: dict = listing.get("progress", {})
+        self.progress: dict = listing["progress"]
         self._root = root
-        self._tables = {
-            listed["table"]["name"]: _Contents.from_listing(listed)
-            for listed in listing.get("tables", [])
-        }
+        self._tables: dict[str, dict] = listing["tables"]
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with its newest change per key applied."""
-        contents = self._contents(table)
-        rows = self._scan(table.columns, [self._root.child(name) for name in contents.folders])
-        for location in contents.adopted:
-            # Read on its own, as it may be laid out in partition folders.
-            rows = rows.unionByName(self._scan(table.columns, [location]))
-        if not contents.changes:
-            return rows
-        current = self._newest_changes(table).where(~F.col("deleted")).select(*rows.columns)
-        return current.unionByName(rows.join(self._changes(table), list(table.key), "left_anti"))
-
-    def folders(self, table: Table) -> list[str]:
-        """The Parquet folders written for the table: exactly one after a ``replace``."""
-        contents = self._contents(table)
-        return [self._root.child(name) for name in contents.folders + contents.changes]
-
-    def fragmented_tables(self) -> list[Table]:
-        """The tables that have been appended to or changed since they were last written whole."""
-        return [
-            contents.table
-            for contents in self._tables.values()
-            if contents.changes or len(contents.adopted + contents.folders) > 1
-        ]
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's rows, or only those in ``partitions``."""
+        return self._scan(table, self.folders(table, partitions))
+
+    def partitions(self, table: Table) -> list[Partition]:
+        labels = self._folder_by_label(table)
+        return [tuple(int(value) for value in label.split("_") if value) for label in labels]
+
+    def folders(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The Parquet folder of each of the table's partitions, or of those given that exist."""
+        folders = self._folder_by_label(table)
+        labels = folders if partitions is None else map(_label, partitions)
+        return [self._root.child(folders[label]) for label in labels if label in folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and unfinished jobs, for a retention policy to expire."""
-        return [
-            self._root.child(folder)
-            for name, contents in self._tables.items()
-            for folder in (f"{name}/{entry}" for entry in self._root.names(name))
-            if folder not in contents.folders + contents.changes
-        ]
-
-    def _contents(self, table: Table) -> _Contents:
+        unused = []
+        for name, listed in self._tables.items():
+            used = set(listed["folders"].values())
+            for write in (f"{name}/{entry}" for entry in self._root.names(name)):
+                parts = [f"{write}/{n}" for n in self._root.names(write) if n.startswith("part=")]
+                if used.isdisjoint([write, *parts]):
+                    unused.append(write)
+                else:
+                    unused += [part for part in parts if part not in used]
+        return [self._root.child(folder) for folder in unused]
+
+    def _folder_by_label(self, table: Table) -> dict[str, str]:
         if not self.holds(table):
             raise LookupError(f"No table {table.name} is published at {self._root.uri}")
-        contents = self._tables[table.name]
-        if contents.table.columns != table.columns:
-            raise TypeError(f"{table.name} has ({contents.table.columns}), not ({table.columns})")
-        return contents
-
-    def _changes(self, table: Table) -> DataFrame:
-        locations = [self._root.child(name) for name in self._contents(table).changes]
-        return self._scan(f"{table.columns}, {_CHANGE_COLUMNS}", locations)
-
-    def _newest_changes(self, table: Table) -> DataFrame:
-        changes = self._changes(table)
-        if len(self._contents(table).changes) == 1:
-            return changes
-        values = [name for name in changes.columns if name not in table.key]
-        return changes.groupBy(*table.key).agg(
-            *(F.max_by(name, "change_no").alias(name) for name in values)
-        )
-
-    def _scan(self, columns: str, locations: list[str]) -> DataFrame:
+        listed = self._tables[table.name]
+        if listed["layout"] != _layout(table):
+            raise TypeError(f"{table.name} has {listed['layout']}, not {_layout(table)}")
+        return listed["folders"]
+
+    def _scan(self, table: Table, locations: list[str]) -> DataFrame:
         if not locations:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
-        return self.spark.read.schema(columns).parquet(*locations)
+            no_rows = f"CAST(NULL AS array<struct<{table.columns}>>)"
+            return self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
+        return self.spark.read.schema(table.columns).parquet(*locations)
 
 
 class Draft(Release):
     """The next release. It reads its own writes; nobody else sees them until it is published."""
 
+    def __init__(self, spark: SparkSession, root: Folder, number: int, listing: dict, scratch: str):
+        super().__init__(spark, root, number, listing)
+        self._scratch = scratch
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for use until the draft is published or given up."""
+        location = f"{self._scratch}/{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
     def create(self, *tables: Table) -> None:
         """Add each of ``tables`` that is missing, typed and empty."""
         for table in tables:
-            self._tables.setdefault(table.name, _Contents(table))
+            self._tables.setdefault(table.name, {"layout": _layout(table), "folders": {}})
 
-    def adopt(self, table: Table, location: str) -> None:
-        """Start a table from existing Parquet files without copying them. They must not change."""
-        self._tables[table.name] = _Contents(table, [Folder(self.spark, location).uri])
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole contents, and return them as written."""
-        folder, written = self._write(table, rows, table.columns)
-        self._tables[table.name] = _Contents(table, folders=[folder])
-        return written
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole contents."""
+        self._tables[table.name] = {"layout": _layout(table), "folders": self._write(table, rows)}
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables side by side, so that one's last tasks leave no cores idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.replace), table, rows)
-                for table, rows in contents.items()
-            ]
-        for write in writes:
-            write.result()
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table does not hold, and return them as written."""
+        side_by_side(self.spark, *(partial(self.replace, *item) for item in contents.items()))
+
+    def rewrite(self, table: Table, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the contents of ``partitions``, and leave all others as they are."""
         self.create(table)
-        contents = self._contents(table)
-        if contents.changes:
-            # An earlier deletion of the same key must not hide the new row.
-            return self.upsert(table, rows).drop("deleted")
-        folder, written = self._write(table, rows, table.columns)
-        contents.folders.append(folder)
-        return written
+        if not partitions:
+            return
+        folders, labels = self._folder_by_label(table), set(map(_label, partitions))
+        written = self._write(table, rows)
+        if not written.keys() <= labels:
+            raise ValueError(f"Rows of {table.name} lie outside the partitions being rewritten")
+        for emptied in labels - written.keys():
+            folders.pop(emptied, None)
+        folders.update(written)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with new keys. They are read twice, so ``stage`` them if they are costly."""
+        self.create(table)
+        touched = partitions_of(table, rows)
+        stored = self.read(table, touched)
+        self.rewrite(table, touched, stored.union(rows.select(stored.columns)))
 
-    def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert or replace rows by key, or delete those whose ``deleted`` column is true.
 
-        Only the changes are written, however large the table is. They are returned as written.
+        Only the partitions that ``changes`` fall in are read and written. The changes themselves
+        are read several times, so ``stage`` them if they are costly.
         """
         self.create(table)
-        contents = self._contents(table)
-        columns = f"{table.columns}, {_CHANGE_COLUMNS}"
-        if len(contents.changes) >= MAX_CHANGE_FOLDERS:
-            folded, _ = self._write(table, self._newest_changes(table), columns)
-            contents.changes = [folded]
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        contents.change_no += 1
-        numbered = changes.withColumn("change_no", F.lit(contents.change_no))
-        folder, written = self._write(table, numbered, columns)
-        contents.changes.append(folder)
-        return written.drop("change_no")
-
-    def listing(self) -> dict:
-        """What the release file will say."""
-        tables = [asdict(contents) for contents in self._tables.values()]
-        return {"tables": tables, "progress": dict(self.progress)}
-
-    def _write(self, table: Table, rows: DataFrame, columns: str) -> tuple[str, DataFrame]:
-        schema = StructType.fromDDL(columns)
-        rows = rows.select(*schema.names).to(schema)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
+        touched = partitions_of(table, changes)
+        kept = self.read(table, touched).join(changes, list(table.key), "left_anti")
+        current = changes.where("NOT deleted") if "deleted" in changes.columns else changes
+        self.rewrite(table, touched, kept.union(current.select(kept.columns)))
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        """Write and audit ``rows`` in a new folder; return each partition's folder by label."""
+        schema = StructType.fromDDL(table.columns)
+        rows = rows.select(schema.names).to(schema)
         folder = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self._root.child(folder))
-        written = self._scan(columns, [self._root.child(folder)])
+        location = self._root.child(folder)
+        if table.partition_by:
+            labelled = rows.withColumn("part", F.concat_ws("_", *_partition_values(table)))
+            gathered = labelled.hint("rebalance", "part")
+            ordered = gathered.sortWithinPartitions("part", *table.sort_by)
+            ordered.write.partitionBy("part").parquet(location)
+            names = (name for name in self._root.names(folder) if name.startswith("part="))
+            written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        else:
+            ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+            ordered.write.parquet(location)
+            written = {"": folder}
         if table.audited:
-            row_count = require_keys_and_values(written, table.name, table.key)
-            log.info("Wrote %s rows to %s", f"{row_count:,}", table.name)
-        return folder, written
+            audit(table, self._scan(table, [self._root.child(name) for name in written.values()]))
+        return written
 
 
 class Warehouse:
@@ -219,6 +179,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, location)
         self._releases = Folder(spark, self.root.child("_releases"))
+        self._newest_known = 0
 
     def current(self) -> Release:
         """The newest release; an empty one if nothing has been published."""
@@ -232,25 +193,59 @@ class Warehouse:
         with self.publish() as draft:
             draft.create(*tables)
 
-    def compact(self) -> None:
-        """Rewrite each fragmented table as one folder, so that reading it merges nothing."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the table's whole contents, and return them as written."""
         with self.publish() as draft:
-            for table in draft.fragmented_tables():
-                draft.replace(table, draft.read(table))
+            draft.replace(table, rows)
+        return draft.read(table)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Collect writes in a draft, and publish them together unless the block raises."""
         number, listing = self._newest_listing()
-        draft = Draft(self.spark, self.root, number + 1, listing)
-        before = draft.listing()
-        yield draft
-        if draft.listing() != before:
-            text = json.dumps(draft.listing(), indent=1)
-            self._releases.create_text(f"{draft.number:08d}.json", text)
+        before = json.dumps(listing, indent=1)
+        with temporary_folder(self.spark, "draft") as scratch:
+            yield Draft(self.spark, self.root, number + 1, listing, scratch)
+        if (text := json.dumps(listing, indent=1)) != before:
+            self._releases.create_text(_release_name(number + 1), text)
 
     def _newest_listing(self) -> tuple[int, dict]:
-        name = self._releases.last_name("[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._releases.read_text(name))
+        """The releases are listed once. After that, only the next numbers are tried."""
+        if not self._releases.exists(_release_name(self._newest_known)):
+            name = self._releases.last_name("[0-9]*.json")
+            if name is None:
+                return 0, {"tables": {}, "progress": {}}
+            self._newest_known = int(name.removesuffix(".json"))
+        while self._releases.exists(_release_name(self._newest_known + 1)):
+            self._newest_known += 1
+        text = self._releases.read_text(_release_name(self._newest_known))
+        return self._newest_known, json.loads(text)
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
+    """The partitions of ``table`` that ``rows`` fall in, whether or not it has them yet."""
+    if not table.partition_by:
+        return {()}
+    return set(map(tuple, rows.select(_partition_values(table)).distinct().collect()))
+
+
+def audit(table: Table, written: DataFrame) -> None:
+    """Raise if ``written`` repeats one of the table's keys, or has a null that it must not have."""
+    row_count = require_keys_and_values(written.drop(*table.nullable), table.name, table.key)
+    log.info("Wrote %s rows to %s", f"{row_count:,}", table.name)
+
+
+def _partition_values(table: Table) -> list[Column]:
+    return [F.zeroifnull(F.expr(value)) for value in table.partition_by]
+
+
+def _label(partition: Partition) -> str:
+    return "_".join(map(str, partition))
+
+
+def _layout(table: Table) -> dict:
+    return {"columns": table.columns, "partition_by": list(table.partition_by)}
+
+
+def _release_name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -6,25 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.conventions import LAST_52_WEEKS, LONG_LEG, SHORT_LEG, YIELD_TYPE
 from tenorline.operators.feed import curve_series, storable_values, winning_values, with_fetch_order
-from tenorline.operators.inversions import state_changes
+from tenorline.operators.inversions import revised_state_changes
 from tenorline.operators.joins import lookup
-from tenorline.operators.ranges import horizon_ranges
-from tenorline.operators.updates import changes_between
+from tenorline.operators.ranges import horizon_ranges, last_rows
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.tables import Table
-from tenorline.sources.warehouse import Draft, Warehouse
+from tenorline.sources.tables import ECONOMY_RANGE, YEAR, Table
+from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
 from tenorline.streaming.runner import REFRESH_INTERVAL, publish_batches
 
 FEED_SPREADS = Table(
     "feed_spreads",
     "economy_id bigint, obs_date date, spread decimal(7,2)",
     key=("economy_id", "obs_date"),
+    partition_by=(ECONOMY_RANGE, YEAR),
 )
 
 INVERSION_ALERTS = Table(
     "inversion_alerts",
     "economy_id bigint, obs_date date, alert string, spread decimal(7,2)",
     key=("economy_id", "obs_date"),
+    partition_by=(ECONOMY_RANGE,),
 )
 
 STORED_RANGES = Table(
@@ -39,6 +40,7 @@ RANGE_BREAKS = Table(
     "economy_id bigint, maturity string, obs_date date, yield_pct decimal(6,2), side string,"
     " low decimal(6,2), high decimal(6,2)",
     key=("economy_id", "maturity", "obs_date"),
+    partition_by=(ECONOMY_RANGE, YEAR),
 )
 
 
@@ -48,7 +50,7 @@ def maintain_inversion_alerts(
     """Keep a table of the days on which an economy's curve inverted or recovered.
 
     A revised day can also create or void the alert of the day after it. So the alerts of each
-    economy in a batch are derived afresh from its spreads, and only the difference is written.
+    economy in a batch are derived afresh from its oldest change on. No earlier year is read.
     """
     legs = curve_series(inputs.catalog).where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
 
@@ -63,11 +65,19 @@ def maintain_inversion_alerts(
     )
 
     def correct(batch: DataFrame, draft: Draft) -> None:
-        changed = draft.upsert(FEED_SPREADS, batch.withColumn("deleted", F.isnull("spread")))
-        touched = changed.select("economy_id").distinct()
-        old = draft.read(INVERSION_ALERTS).join(touched, "economy_id", "left_semi")
-        new = state_changes(draft.read(FEED_SPREADS).join(touched, "economy_id", "left_semi"))
-        draft.upsert(INVERSION_ALERTS, changes_between(old, new, INVERSION_ALERTS.key))
+        changed = draft.stage(batch.withColumn("deleted", F.isnull("spread")))
+        draft.upsert(FEED_SPREADS, changed)
+        first_year = dict(sorted(partitions_of(FEED_SPREADS, changed), reverse=True))
+        later = [
+            (economies, year)
+            for economies, year in draft.partitions(FEED_SPREADS)
+            if economies in first_year and year >= first_year[economies]
+        ]
+        touched = [(economies,) for economies in first_year]
+        alerts = revised_state_changes(
+            draft.read(INVERSION_ALERTS, touched), draft.read(FEED_SPREADS, later), changed
+        )
+        draft.rewrite(INVERSION_ALERTS, touched, alerts)
 
     Warehouse(inputs.spark, target).create(INVERSION_ALERTS)
     return publish_batches(spreads, correct, "inversion_alerts", target, interval)
@@ -86,7 +96,8 @@ def maintain_range_breaks(
         if not draft.holds(STORED_RANGES):
             series = ["economy_id", "maturity"]
             stored = inputs.yields.withColumnRenamed("yield_pct", "obs_value")
-            ranges = horizon_ranges(stored, series, [LAST_52_WEEKS])
+            recent = last_rows(stored, series, LAST_52_WEEKS.days)
+            ranges = horizon_ranges(recent, series, [LAST_52_WEEKS])
             draft.replace(STORED_RANGES, ranges.join(curve_series(inputs.catalog), series))
 
     def side(value: str) -> Column:
@@ -105,6 +116,6 @@ def maintain_range_breaks(
     )
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(RANGE_BREAKS, batch)
+        draft.upsert(RANGE_BREAKS, draft.stage(batch))
 
     return publish_batches(changes, upsert, "range_breaks", target, interval)

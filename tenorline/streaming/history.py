@@ -1,12 +1,9 @@
 """The yields and spreads tables kept current from the observation feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.conventions import CURVE
-from tenorline.operators.feed import current_values
-from tenorline.operators.payloads import as_yields
+from tenorline.operators.updates import yield_changes
 from tenorline.plans.backfill import derive_spreads
 from tenorline.plans.incremental import update_spreads
 from tenorline.sources.inputs import Inputs
@@ -21,7 +18,7 @@ def maintain_history(
     """Apply new values, revisions and withdrawals to the stored yields, and to their spreads.
 
     The state remembers the winning row of each series and date, also if it is a withdrawal, so a
-    late older row cannot undo anything. A batch writes only the rows that it concerns.
+    late older row cannot undo anything. A batch reads and writes only the partitions it concerns.
     """
     with Warehouse(inputs.spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)
@@ -29,8 +26,8 @@ def maintain_history(
             derive_spreads(draft)
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        changed = draft.upsert(YIELDS, batch.withColumn("deleted", F.isnull("yield_pct")))
-        update_spreads(draft, changed)
+        changes = draft.stage(batch)
+        draft.upsert(YIELDS, changes)
+        update_spreads(draft, changes)
 
-    winners = as_yields(current_values(feed, inputs.catalog, CURVE))
-    return publish_batches(winners, upsert, "history", target, interval)
+    return publish_batches(yield_changes(feed, inputs.catalog), upsert, "history", target, interval)

@@ -1,14 +1,14 @@
 """Jobs on the stream of provider responses: the live spread, and the health of polling."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.operators.poll_health import failed, health_windows, outages
+from tenorline.operators.poll_health import disturbed_spans, failed, health_windows, outages
 from tenorline.operators.polls import run_spreads
-from tenorline.operators.updates import changes_between
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.tables import Table
-from tenorline.sources.warehouse import Draft, Warehouse
+from tenorline.sources.tables import ECONOMY_RANGE, Table, utc_day
+from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
 from tenorline.streaming.runner import REFRESH_INTERVAL, publish_batches
 
 LIVE_SPREADS = Table(
@@ -16,6 +16,7 @@ LIVE_SPREADS = Table(
     "economy_id bigint, run_at timestamp, long_yield double, short_yield double,"
     " spread_10y_2y double, same_date boolean",
     key=("economy_id", "run_at"),
+    partition_by=(ECONOMY_RANGE, utc_day("run_at")),
 )
 
 POLL_HEALTH = Table(
@@ -23,12 +24,14 @@ POLL_HEALTH = Table(
     "economy_id bigint, window_start timestamp, responses bigint, failures bigint,"
     " timeouts bigint, max_delay_us bigint",
     key=("economy_id", "window_start"),
+    partition_by=(ECONOMY_RANGE, utc_day("window_start")),
 )
 
 FAILED_REQUESTS = Table(
     "failed_requests",
     "economy_id bigint, series_id string, run_at timestamp, fetched_at timestamp",
-    key=("economy_id", "series_id", "run_at"),
+    key=("economy_id", "series_id", "run_at", "fetched_at"),
+    partition_by=(ECONOMY_RANGE, utc_day("fetched_at")),
 )
 
 OUTAGES = Table(
@@ -36,6 +39,7 @@ OUTAGES = Table(
     "economy_id bigint, first_failure_at timestamp, last_failure_at timestamp, failures bigint,"
     " failed_runs bigint",
     key=("economy_id", "first_failure_at"),
+    partition_by=(ECONOMY_RANGE,),
 )
 
 
@@ -45,7 +49,7 @@ def emit_live_spreads(
     """Append each run's spread in the batch that brings the second of its two answers."""
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        draft.append(LIVE_SPREADS, batch)
+        draft.append(LIVE_SPREADS, draft.stage(batch))
 
     Warehouse(inputs.spark, target).create(LIVE_SPREADS)
     spreads = run_spreads(responses, inputs.catalog)
@@ -58,7 +62,7 @@ def maintain_poll_health(
     """Keep a table of each economy's failures and delay in sliding one-hour windows."""
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(POLL_HEALTH, batch)
+        draft.upsert(POLL_HEALTH, draft.stage(batch))
 
     Warehouse(inputs.spark, target).create(POLL_HEALTH)
     windows = health_windows(responses, inputs.catalog)
@@ -71,17 +75,28 @@ def maintain_outages(
     """Keep a table of each economy's outages, including those that are still open.
 
     Spark's session windows need a watermark to emit, and a failure that is weeks late can still
-    join two outages. So failures are kept in a table, from which the outages of the economies in
-    a batch are derived afresh.
+    join two outages. So failures are kept in a table, from which the outages around those of a
+    batch are derived afresh. Only the days that these outages span are read.
     """
     catalog = inputs.catalog
 
     def regroup(batch: DataFrame, draft: Draft) -> None:
-        added = draft.upsert(FAILED_REQUESTS, batch.distinct().join(catalog, "series_id"))
-        touched = added.select("economy_id").distinct()
-        old = draft.read(OUTAGES).join(touched, "economy_id", "left_semi")
-        new = outages(draft.read(FAILED_REQUESTS).join(touched, "economy_id", "left_semi"))
-        draft.upsert(OUTAGES, changes_between(old, new, OUTAGES.key))
+        added = draft.stage(batch.distinct().join(catalog, "series_id"))
+        draft.upsert(FAILED_REQUESTS, added)
+        touched = partitions_of(OUTAGES, added)
+        known = draft.read(OUTAGES, touched)
+        spans = draft.stage(disturbed_spans(known, added))
+        each_day = F.expr(f"explode(sequence({utc_day('since')}, {utc_day('until')}))")
+        days = spans.select(F.expr(ECONOMY_RANGE), each_day).distinct().collect()
+        disturbed = (
+            draft.read(FAILED_REQUESTS, days)
+            .join(spans, "economy_id")
+            .where("fetched_at BETWEEN since AND until")
+        )
+        standing = known.join(spans, "economy_id", "left").where(
+            "since IS NULL OR first_failure_at NOT BETWEEN since AND until"
+        )
+        draft.rewrite(OUTAGES, touched, outages(disturbed).union(standing.select(known.columns)))
 
     Warehouse(inputs.spark, target).create(OUTAGES)
     failures = responses.where(failed()).select("series_id", "run_at", "fetched_at")

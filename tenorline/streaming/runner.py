@@ -33,8 +33,8 @@ def publish_batches(
     """Let ``apply`` write each batch of ``updates`` to a draft, and publish that as one release.
 
     The release also records the batch's number. If Spark repeats a batch because the job stopped
-    just after publishing it, the batch is recognized and changes nothing. ``apply`` must write the
-    batch exactly once, and use the written rows for any further step.
+    just after publishing it, the batch is recognized and changes nothing. Computing a batch
+    moves the stream's state on, so ``apply`` must ``stage`` it and use only the staged rows.
     """
     spark = updates.sparkSession
     warehouse = Warehouse(spark, target)

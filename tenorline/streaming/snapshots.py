@@ -3,48 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.operators.feed import newest_per_series
+from tenorline.operators.feed import newest_among, newest_per_series
 from tenorline.operators.latest import complete_catalog
 from tenorline.operators.snapshot_documents import snapshot_documents, snapshot_entries
 from tenorline.plans.snapshot import read_snapshots, write_snapshots
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.tables import Table
-from tenorline.sources.warehouse import Draft, Warehouse
+from tenorline.sources.tables import ECONOMY_RANGE, Table
+from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
 from tenorline.streaming.runner import REFRESH_INTERVAL, publish_batches
 
 NEWEST_OBSERVATIONS = Table(
     "newest_observations",
-    "series_id string, obs_date date, value_text string, last_updated timestamp",
-    key=("series_id",),
+    "economy_id bigint, series_id string, obs_date date, fetched_at timestamp, seq bigint,"
+    " value_text string, last_updated timestamp",
+    key=("economy_id", "series_id"),
+    partition_by=(ECONOMY_RANGE,),
 )
 
 
 def maintain_snapshots(
     feed: DataFrame, inputs: Inputs, target: str, interval: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """After each batch, rewrite ``snapshots/<economy_id>.json`` of the economies that it touched.
+    """After each batch, rewrite the documents in ``snapshots/`` of the economies that it touched.
 
-    The state is one row per series, however long the stream runs.
+    All that is remembered is a table with one row per series, however long the stream runs.
     """
     catalog, tenors = inputs.catalog, inputs.tenors
+    economies = catalog.select("series_id", "economy_id")
 
     def republish(batch: DataFrame, draft: Draft) -> None:
-        changed = draft.upsert(NEWEST_OBSERVATIONS, batch)
-        touched = catalog.join(changed, "series_id", "left_semi").select("economy_id")
+        seen = draft.stage(newest_per_series(batch).join(economies, "series_id"))
+        touched = partitions_of(NEWEST_OBSERVATIONS, seen)
+        newest = newest_among(seen.unionByName(draft.read(NEWEST_OBSERVATIONS, touched)))
+        draft.rewrite(NEWEST_OBSERVATIONS, touched, newest.join(economies, "series_id"))
         latest = complete_catalog(
-            catalog.join(touched, "economy_id", "left_semi"), draft.read(NEWEST_OBSERVATIONS)
+            catalog.join(seen, "economy_id", "left_semi"),
+            draft.read(NEWEST_OBSERVATIONS, touched).drop("economy_id"),
         )
         write_snapshots(snapshot_documents(latest, tenors), target)
 
     Warehouse(inputs.spark, target).create(NEWEST_OBSERVATIONS)
-    return publish_batches(newest_per_series(feed), republish, "snapshots", target, interval)
+    return publish_batches(feed, republish, "snapshots", target, interval)
 
 
 def read_current(catalog: DataFrame, target: str) -> DataFrame:
     """Every configured series as the published documents show it, with its observation's date."""
     spark = catalog.sparkSession
     series = ["economy_id", "series_name", "kind"]
-    newest = Warehouse(spark, target).read(NEWEST_OBSERVATIONS)
+    newest = Warehouse(spark, target).read(NEWEST_OBSERVATIONS).drop("economy_id")
     dates = complete_catalog(catalog, newest).select(*series, "obs_date")
     return dates.join(snapshot_entries(read_snapshots(spark, target)), series, "left").select(
         *series, "obs_date", "obs_value", "spread_10y_2y", "last_updated"

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.conventions import INDICATOR_NAMES, STANDARD_TENORS
+from tenorline.sources.json_files import file_path
 
 _TEXT, _ID, _INT, _DAY = pa.string(), pa.int64(), pa.int32(), pa.date32()
 _INSTANT = pa.timestamp("us", "UTC")
@@ -93,6 +94,11 @@ def write_inputs(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def document_file(target: str | Path, folder: str, name: object) -> Path:
+    """Where the JSON file of an economy or a series lies."""
+    return Path(target, folder, file_path(str(name)))
+
+
 def run_sql(source: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,16 +1,17 @@
 """Batch jobs under reruns, stops and bad input."""
 
 import json
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tenorline.cli import main
+from tenorline.operators import polls
 from tenorline.operators.constraints import ConstraintViolation
-from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot
+from tenorline.plans import backfill, exports, fetch, incremental, lookups, rebuild, snapshot
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
-from tests.support import body, minute, plain, run_ahead, series, write_inputs
+from tests.support import body, document_file, minute, plain, run_ahead, series, write_inputs
 
 MON, TUE, WED = "2025-11-24", "2025-11-25", "2025-11-26"
 
@@ -59,7 +60,6 @@ OUTCOMES = {
     backfill.backfill: dict(yields=[3, 1, 1.5], spreads=[2], indicators=[2.35]),
     backfill.backfill_yields: dict(yields=[3, 1, 1.5], spreads=[2]),
     backfill.backfill_indicators: dict(indicators=[2.35]),
-    backfill.materialize_spreads: dict(spreads=[]),
     backfill.refresh_yields: dict(yields=[3, 1, 2, 1.5], spreads=[2]),
     backfill.refresh_indicators: dict(indicators=[2.35, 5, 5]),
     backfill.backfill_missing: dict(
@@ -67,6 +67,7 @@ OUTCOMES = {
     ),
     incremental.append_yields: dict(yields=[4, 2, 4, 1.25, 5], spreads=[2.75]),
     incremental.merge_indicators: dict(indicators=[5.25]),
+    exports.update_archive: dict(yields=[4, 2, 9, 1.25, 5], spreads=[7.75], indicators=[5.25]),
     incremental.load_feed_strictly: dict(yields=[4, 2, 9, 1.25, 5], spreads=[7.75]),
 }
 
@@ -90,7 +91,7 @@ def test_a_rerun_leaves_the_same_tables(two_runs, job):
 
 
 def test_appended_yields_complete_spreads_in_an_existing_table(spark, small, target):
-    backfill.materialize_spreads(spark, small, target)
+    Warehouse(spark, target).create(SPREADS)
     incremental.append_yields(spark, small, target)
     assert contents(spark, target) == OUTCOMES[incremental.append_yields]
 
@@ -119,7 +120,7 @@ def test_missing_series_load_once_after_a_stop(spark, small, target, monkeypatch
 
 
 def test_rebuild_resumes_after_its_last_finished_stage(spark, small, target, tmp_path, monkeypatch):
-    document = Path(target, "history", "1.json")
+    document = document_file(target, "history", 1)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(rebuild, "derive_spreads", stop)
         rebuild.rebuild(spark, small, target)
@@ -128,9 +129,29 @@ def test_rebuild_resumes_after_its_last_finished_stage(spark, small, target, tmp
     assert json.loads(document.read_text())["spreads_all"] == [{"date": MON, "spread": 2.0}]
     assert rebuild.rebuild(spark, small, target) == []
 
-    refetched = TABLES | {"history_payloads": [("1-2Y", minute(9), 200, body((WED, "7")))]}
-    assert len(rebuild.rebuild(spark, write_inputs(tmp_path / "new", **refetched), target)) == 3
-    assert json.loads(document.read_text())["spreads_all"] == []
+    answers = [*TABLES["history_payloads"]]
+    answers[2] = ("1-10Y", minute(0), 200, body((MON, "7")))
+    corrected = write_inputs(tmp_path / "new", **TABLES | {"history_payloads": answers})
+    assert len(rebuild.rebuild(spark, corrected, target)) == 3
+    assert json.loads(document.read_text())["spreads_all"] == [{"date": MON, "spread": 6.0}]
+
+
+def test_a_spread_too_wide_for_a_yield_is_null_in_the_table(spark, target, tmp_path):
+    quotes = [(1, MON, "10Y", 9000), (1, MON, "2Y", -9000), (1, TUE, "10Y", 3), (1, TUE, "2Y", 1)]
+    source = write_inputs(tmp_path / "wide", stored_yields=quotes)
+    assert [backfill.materialize_spreads(spark, source, target) for _ in range(2)] == [2, 2]
+    published = Warehouse(spark, target).current()
+    stored = spark.read.parquet(*published.folders(backfill.NARROW_SPREADS))
+    assert stored.dtypes[-1] == ("spread_10y_2y", "decimal(6,2)")
+    assert plain(stored) == [(1, MON, None), (1, TUE, "2.00")]
+
+
+def test_a_reload_forgets_the_failures_of_removed_series(spark, small, target, tmp_path):
+    backfill.backfill_indicators(spark, small, target)
+    fewer = write_inputs(tmp_path / "fewer", **TABLES | {"series_catalog": series(1, "cpi_yoy")})
+    backfill.backfill_indicators(spark, fewer, target)
+    report = Warehouse(spark, target).read(backfill.LOAD_REPORT)
+    assert plain(report, "series_id", "status") == [("1-cpi_yoy", "loaded")]
 
 
 def test_a_refused_feed_changes_no_table(spark, small, target, tmp_path):
@@ -141,12 +162,76 @@ def test_a_refused_feed_changes_no_table(spark, small, target, tmp_path):
     assert contents(spark, target) == OUTCOMES[incremental.append_yields]
 
 
-def test_a_new_archive_replaces_the_last(spark, small, empty, target):
-    first = exports.export_archive(spark, small, target)
-    second = exports.export_archive(spark, empty, target)
-    assert spark.read.parquet(first["yields_history"]).count() == 3
-    assert spark.read.parquet(second["yields_history"]).count() == 0
-    assert Warehouse(spark, target).read(exports.YIELDS_HISTORY).isEmpty()
+def test_any_reader_finds_only_the_last_archive_at_its_fixed_paths(spark, small, empty, target):
+    def row_counts() -> list[int]:
+        return [len(pq.read_table(f"{target}/{table.name}.parquet")) for table in exports.ARCHIVE]
+
+    backfill.backfill(spark, small, target)
+    assert row_counts() == [3, 1, 1]
+    exports.export_archive(spark, small, target)
+    assert row_counts() == [3, 0, 2]
+    exports.export_archive(spark, empty, target)
+    assert row_counts() == [0, 0, 0]
+    assert spark.read.parquet(f"{target}/yields_history.parquet").dtypes[1::2] == [
+        ("obs_date", "date"),
+        ("yield_pct", "decimal(6,2)"),
+    ]
+
+
+def test_an_archive_with_a_repeated_key_replaces_nothing(spark, small, target, tmp_path):
+    exports.export_archive(spark, small, target)
+    broken = write_inputs(tmp_path / "bad", stored_indicators=TABLES["stored_indicators"] * 2)
+    with pytest.raises(ConstraintViolation):
+        exports.export_archive(spark, broken, target)
+    assert [rows.count() for rows in exports.read_archive(spark, target).values()] == [3, 0, 2]
+
+
+def test_an_economy_that_leaves_the_catalog_loses_its_history_document(spark, target, tmp_path):
+    for number, catalog in enumerate([series(1, "2Y") + series(2, "2Y"), series(2, "2Y")]):
+        source = write_inputs(tmp_path / str(number), series_catalog=catalog)
+        exports.export_histories(spark, source, target)
+    assert plain(exports.read_histories(spark, target), "economy_id") == [("2",)]
+    assert not document_file(target, "history", 1).exists()
+
+
+def test_ids_select_their_rows_and_the_others_are_reported(spark, small, target):
+    listed = ["1-10Y", "1-10Y", "1-fed_funds", "1-2Y", "1-10y", "5Y"]
+    ids = spark.createDataFrame([(name,) for name in listed], "series_id string")
+    found = lookups.look_up_series(spark, small, target, ids)
+    assert plain(found.where(found.obs_date == MON), "series_id", "kind", "obs_value") == [
+        ("1-10Y", "curve", "4.00"),
+        ("1-fed_funds", "indicator", "5.00"),
+    ]
+    unmatched = Warehouse(spark, target).read(lookups.UNMATCHED_IDS)
+    assert plain(unmatched) == [("1-10y",), ("1-2Y",), ("5Y",)]
+
+
+def test_a_second_snapshot_job_parses_only_runs_with_new_responses(spark, tmp_path, monkeypatch):
+    def answer(series_id: str, run: int) -> tuple:
+        return series_id, minute(run), minute(run), 200, body((MON, str(run + 1)))
+
+    def distinct_answers(responses, catalog, original=polls.distinct_answers):
+        parsed[:] = [(name, at[-5:-3]) for name, at in plain(responses, "series_id", "run_at")]
+        return original(responses, catalog)
+
+    def publish(target: str, catalog: list, log: list) -> list[tuple]:
+        folder = tmp_path / f"source-{len(catalog)}-{len(log)}"
+        source = write_inputs(folder, series_catalog=catalog, poll_responses=log)
+        snapshot.publish_snapshots(spark, source, str(tmp_path / target))
+        return plain(snapshot.read_snapshots(spark, str(tmp_path / target)))
+
+    parsed, catalog = [], series(1, "2Y", "10Y") + series(2, "2Y")
+    monkeypatch.setattr(polls, "distinct_answers", distinct_answers)
+    log = [answer(name, run) for name in ("1-2Y", "2-2Y") for run in (0, 15)]
+    publish("site", catalog, log)
+    log += [answer("1-10Y", 0), answer("2-2Y", 30), answer("2-2Y", 15)]
+    documents = publish("site", catalog, log)
+    assert parsed == [("1-10Y", "00"), ("1-2Y", "00"), ("2-2Y", "30")]
+    assert publish("site", catalog, log) == documents and parsed == []
+    assert publish("fresh", catalog, log) == documents and len(documents) == 2
+
+    without_long_leg = publish("site", series(1, "2Y") + series(2, "2Y"), log)
+    assert json.loads(without_long_leg[0][1])["yield_curve"] == {"2Y": 16}
 
 
 def test_failed_and_outdated_runs_leave_a_snapshot_untouched(spark, target, tmp_path):
@@ -160,7 +245,7 @@ def test_failed_and_outdated_runs_leave_a_snapshot_untouched(spark, target, tmp_
             ],
         )
         snapshot.publish_snapshots(spark, source, target)
-        files = sorted(Path(target, "snapshots").iterdir())
+        files = [document_file(target, "snapshots", economy) for economy in (1, 2)]
         return [json.loads(file.read_text())["yield_curve"]["2Y"] for file in files]
 
     assert publish(15, "1", "2") == [1, 2]
@@ -172,14 +257,23 @@ def test_failed_and_outdated_runs_leave_a_snapshot_untouched(spark, target, tmp_
 
 def test_malformed_files_are_listed_and_the_others_read(spark, small, target):
     fetch.land_payloads(spark, small, f"{target}/landed")
-    assert Path(target, "landed", "1-10Y.json").read_text() == body((MON, "3"))
+    assert document_file(target, "landed", "1-10Y").read_text() == body((MON, "3"))
     assert fetch.scan_landed(spark, f"{target}/landed", target).count() == 4
     assert plain(Warehouse(spark, target).read(fetch.MALFORMED_FILES)) == [("1-30Y", 18)]
 
 
+def test_an_empty_body_and_a_long_id_are_landed_and_listed(spark, target, tmp_path):
+    answers = [("blank", minute(0), 200, ""), ("利" * 30, minute(0), 200, body((MON, "1")))]
+    fetch.land_payloads(spark, write_inputs(tmp_path / "odd", history_payloads=answers), target)
+    assert plain(fetch.scan_landed(spark, target, target), "series_id") == [("利" * 30,)]
+    assert plain(Warehouse(spark, target).read(fetch.MALFORMED_FILES)) == [("blank", 0)]
+
+
 def test_the_backfill_command_prints_the_summary(spark, small, target, capsys):
     main(["backfill", "--source", small, "--target", target], spark)
-    assert "Fed Funds" in capsys.readouterr().out
+    totals, _, location = capsys.readouterr().out.partition("By economy: ")
+    assert f"yields|1|3|{MON}|{TUE}" in totals.replace(" ", "")
+    assert ("Fed Funds",) in plain(spark.read.parquet(location.strip()), "heading")
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -189,7 +283,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_commands_chain_through_one_location(spark, small, target, capsys):
     main(["append-yields", "--source", small, "--target", target], spark)
-    main(["compact", "--target", target], spark)
+    main(["unused", "--target", target], spark)
     main(["query", "spread_history", "--source", target], spark)
     assert "2025-11-25|2.75" in capsys.readouterr().out
     main(["query", "monthly_curves", "--source", target, "--target", target], spark)

@@ -1,15 +1,18 @@
 """The plans that matter at scale, and the paths that only large or skewed data would take."""
 
 import re
+from collections.abc import Callable
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.operators import events, feed, revisions
+from tenorline.operators import events, feed, payloads, polls, revisions, updates
 from tenorline.operators.hot_groups import split_hot_groups
 from tenorline.operators.joins import lookup
 from tenorline.queries.feed import OLDEST_ROWS_PER_SERIES_SQL, REVISION_HISTORY_SQL
+from tenorline.queries.quality import series_observations
 from tenorline.queries.registry import all_queries
 from tenorline.session import default_settings
 from tenorline.sources.inputs import Inputs
@@ -25,13 +28,15 @@ ANALYTIC = [name for name, query in QUERIES.items() if query.__module__.endswith
 def plan_of(spark, sample, capsys):
     """A query's physical plan as it is when no input is small enough to broadcast."""
 
-    def explain(name: str, mode: str = "simple") -> str:
+    def explain(query: str | Callable[[Inputs], DataFrame], mode: str = "simple") -> str:
         settings = {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 1000,
         }
         with default_settings(spark, settings):
-            QUERIES[name](spark, sample).explain(mode)
+            by_name = isinstance(query, str)
+            rows = QUERIES[query](spark, sample) if by_name else query(Inputs(spark, sample))
+            rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +68,7 @@ def test_analytic_queries_use_no_single_task_broadcast_or_row_wise_python(plan_o
         "rolling_52w_range",
         "indicator_range_table",
         "indicator_forecast",
+        "series_gaps",
         "smoothed_yield_volatility",
     ],
 )
@@ -81,9 +87,39 @@ def test_legs_and_time_range_are_filtered_in_the_scan(plan_of):
     assert "In(maturity, [10Y,2Y])" in scan and "GreaterThanOrEqual(obs_date,1990-01-01)" in scan
 
 
-@pytest.mark.parametrize("name", ["ingest_status", "reload_differences", "snapshot_run_log"])
-def test_bodies_are_parsed_in_one_place(plan_of, name):
-    assert sum("from_json" in step for step in plan_of(name, "formatted").splitlines()) == 1
+def test_names_and_dates_are_filtered_in_both_scans(plan_of, sample):
+    chosen = (["2Y", "cpi_yoy"], date(2001, 1, 1), date(2002, 1, 1))
+    plan = plan_of(lambda inputs: series_observations(inputs.spark, sample, *chosen))
+    scans = re.findall(r"FileScan.*stored_.*PushedFilters: (.*)", plan)
+    pushed = ("[2Y,cpi_yoy]", "OrEqual(obs_date,2001-01-01)", "OrEqual(obs_date,2002-01-01)")
+    assert len(scans) == 2 and all(part in scan for scan in scans for part in pushed)
+
+
+def assessed(inputs: Inputs) -> DataFrame:
+    return payloads.assess_histories(inputs.payloads, inputs.catalog)
+
+
+BODY_READERS = {
+    "statuses": lambda inputs: payloads.load_report(assessed(inputs)),
+    "differences": lambda i: updates.reload_differences(assessed(i), i.yields, i.indicators),
+    "runs": lambda inputs: polls.run_log(inputs.responses, inputs.catalog),
+    "spreads": lambda inputs: polls.run_spreads(inputs.responses, inputs.catalog),
+}
+
+
+@pytest.mark.parametrize("name", BODY_READERS)
+def test_bodies_are_parsed_in_one_place_and_never_shuffled(plan_of, name):
+    steps = plan_of(BODY_READERS[name], "formatted").split("\n\n")
+    assert sum("from_json" in step for step in steps) == 1
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert shuffles and not any("body#" in step for step in shuffles)
+
+
+@pytest.mark.parametrize("name", ["latest_per_series", "point_in_time_snapshots"])
+def test_the_feed_is_scanned_once_and_reduced_before_any_sort(plan_of, name):
+    [above_the_scan, _] = re.split(r"FileScan.*observation_feed", plan_of(name))
+    first_stage = above_the_scan.rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 
 @pytest.mark.parametrize("operator", [events.curves_on, events.curves_as_of, events.curve_shifts])

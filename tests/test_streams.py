@@ -4,6 +4,7 @@ Each ``deliver`` adds one file and runs the job anew until it is drained, so eve
 restart from the checkpoint.
 """
 
+import itertools
 import json
 import os
 from pathlib import Path
@@ -17,24 +18,25 @@ from tenorline.sources.folders import Folder
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.streams import replay
 from tenorline.sources.tables import OBSERVATION_FEED, SPREADS, YIELDS
-from tenorline.sources.warehouse import Warehouse
+from tenorline.sources.warehouse import Release, Warehouse
 from tenorline.streaming import alerts, polls, quarantine, snapshots
-from tests.support import arrow_table, body, minute, plain, series, write_inputs
+from tests.support import arrow_table, body, document_file, minute, plain, series, write_inputs
 
 MON, TUE, WED = "2025-11-24", "2025-11-25", "2025-11-26"
+STORED = ((1, MON, "2Y", 2), (1, MON, "10Y", 3), (1, "2025-01-02", "10Y", 4))
 
 
 class Job:
     """A streaming job with its own arrivals folder and target, run through the command line."""
 
-    def __init__(self, spark, folder: Path, name: str, log: str = "observation_feed"):
+    def __init__(self, spark, folder: Path, name: str, log="observation_feed", stored=STORED):
         self.spark, self.name, self.log = spark, name, log
         self.arrivals, self.target = folder / "arrivals", folder / "target"
         self.arrivals.mkdir()
         self.source = write_inputs(
             folder / "source",
             series_catalog=series(1, "2Y", "10Y", "cpi_yoy") + series(2, "2Y"),
-            stored_yields=[(1, MON, "2Y", 2), (1, MON, "10Y", 3), (1, "2025-01-02", "10Y", 4)],
+            stored_yields=stored,
         )
 
     def deliver(self, *rows: tuple, file_time: int | None = None) -> None:
@@ -53,9 +55,13 @@ class Job:
         return plain(Warehouse(self.spark, str(self.target)).read(table), *columns)
 
 
+def failure(at: int) -> tuple:
+    return "1-2Y", minute(at), minute(at), 500, None
+
+
 def test_snapshots_follow_the_newest_date_and_only_touched_ones_are_rewritten(spark, tmp_path):
     job = Job(spark, tmp_path, "snapshots")
-    first, second = (job.target / "snapshots" / f"{economy}.json" for economy in (1, 2))
+    first, second = (document_file(job.target, "snapshots", economy) for economy in (1, 2))
     job.deliver((1, "1-10Y", TUE, "4", minute(0)), (2, "2-2Y", TUE, "1", minute(0)))
     written_at = second.stat().st_mtime_ns
     job.deliver((3, "1-10Y", MON, "9", minute(5)), (4, "1-2Y", MON, "1.5", minute(1)))
@@ -79,7 +85,7 @@ def test_by_default_a_job_keeps_running_after_its_first_batch(spark, sample, tar
     finally:
         query.stop()
     assert 0 < first_batch.numInputRows < Inputs(spark, sample).feed.count() / 2
-    assert Path(target, "snapshots", "1.json").exists()
+    assert document_file(target, "snapshots", 1).exists()
 
 
 def test_an_older_row_never_undoes_a_withdrawal(spark, tmp_path):
@@ -92,6 +98,55 @@ def test_an_older_row_never_undoes_a_withdrawal(spark, tmp_path):
     assert job.table(SPREADS) == []
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """Every partition that is scanned, as ``(table, partition)``."""
+    seen = set()
+
+    def scan(release, table, locations, scan=Release._scan):
+        seen.update((table.name, location.rpartition("=")[2]) for location in locations)
+        return scan(release, table, locations)
+
+    monkeypatch.setattr(Release, "_scan", scan)
+    return seen
+
+
+def test_a_revision_reads_and_rewrites_only_its_own_partition(spark, tmp_path, folders_read):
+    stored = itertools.product((1, 5000), ("1999-05-03", MON), ("2Y", "10Y"), [2])
+    job = Job(spark, tmp_path, "history", stored=list(stored))
+    job.deliver((1, "1-10Y", TUE, "3", minute(0)))
+    files = set(job.target.rglob("*.parquet"))
+    folders_read.clear()
+    job.deliver((2, "1-10Y", "1999-05-03", "2.5", minute(1)))
+
+    written = set(job.target.rglob("*.parquet")) - files
+    assert folders_read == {("yields", "0_1999"), ("spreads", "0_1999")}
+    assert {(file.parts[-4], file.parts[-2].partition("=")[2]) for file in written} == folders_read
+    assert [row[2] for row in job.table(SPREADS)] == ["0.50", "0.00", "0.00", "0.00"]
+
+
+def test_alerts_go_on_from_earlier_years_without_reading_them(spark, tmp_path, folders_read):
+    def legs(seq: int, day: str, long: str) -> list[tuple]:
+        return [(seq, "1-2Y", day, "2", minute(seq)), (seq + 1, "1-10Y", day, long, minute(seq))]
+
+    job = Job(spark, tmp_path, "inversion-alerts")
+    job.deliver(*legs(0, "2023-05-02", "1"))
+    folders_read.clear()
+    job.deliver(*legs(2, MON, "1"), *legs(4, TUE, "3"))
+    assert ("feed_spreads", "0_2023") not in folders_read
+    shown = job.table(alerts.INVERSION_ALERTS, "obs_date", "alert")
+    assert shown == [("2023-05-02", "inverted"), (TUE, "recovered")]
+
+
+def test_an_outage_grows_across_midnight_and_older_days_stay_unread(spark, tmp_path, folders_read):
+    job = Job(spark, tmp_path, "outages", "poll_responses")
+    job.deliver(*map(failure, (-9000, -100, -20)))
+    folders_read.clear()
+    job.deliver(failure(60))
+    assert len({day for table, day in folders_read if table == "failed_requests"}) == 2
+    assert job.table(polls.OUTAGES, "failures") == [(1,), (3,)]
+
+
 def test_a_late_copy_lands_once_and_junk_keeps_its_text(spark, tmp_path):
     job = Job(spark, tmp_path, "quarantine")
     rows = [(1, "1-2Y", MON, "1", minute(0)), (2, "1-2Y", MON, "N/A", minute(0))]
@@ -157,9 +212,6 @@ def test_a_late_response_updates_its_windows(spark, tmp_path):
 
 
 def test_a_late_failure_joins_two_outages(spark, tmp_path):
-    def failure(at: int) -> tuple:
-        return "1-2Y", minute(at), minute(at), 500, None
-
     job = Job(spark, tmp_path, "outages", "poll_responses")
     job.deliver(failure(0), failure(180))
     assert job.table(polls.OUTAGES, "failures") == [(1,), (1,)]

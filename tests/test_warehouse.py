@@ -7,15 +7,15 @@ from pathlib import Path
 import pytest
 
 from tenorline.operators.constraints import ConstraintViolation, constraint_counts
-from tenorline.sources import warehouse as warehouse_module
 from tenorline.sources.json_files import read_json_files, write_json_files
-from tenorline.sources.scratch import scratch_folder
+from tenorline.sources.outputs import replacing, superseded_outputs
+from tenorline.sources.scratch import scratch_folder, temporary_folder
 from tenorline.sources.tables import YIELDS, Table
 from tenorline.sources.warehouse import Warehouse
 from tests.awkward_data import ODD_IDS
 from tests.support import frame, plain
 
-PRICES = Table("prices", "id int, price int", key=("id",), audited=True)
+PRICES = Table("prices", "id int, price int", key=("id",), partition_by=("id DIV 2",), audited=True)
 NOTES = Table("notes", "id int, price int")
 
 
@@ -78,8 +78,7 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert warehouse.current().holds(NOTES) and not warehouse.current().holds(YIELDS)
 
 
-def test_changes_folding_and_compaction_behave_like_a_dictionary(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 3)
+def test_upserts_and_appends_behave_like_a_dictionary(spark, warehouse):
     rng, expected = random.Random(1), {1: 10, 2: 20}
     for step in range(6):
         changes = {key: rng.choice([-1, step]) for key in rng.sample(range(5), 3)}
@@ -90,22 +89,38 @@ def test_changes_folding_and_compaction_behave_like_a_dictionary(spark, warehous
             draft.upsert(PRICES, prices(spark, *changes.items()))
             draft.append(PRICES, prices(spark, (absent, 99)))
         assert dict(plain(warehouse.read(PRICES))) == expected
-        assert len(warehouse.current().folders(PRICES)) <= 4
+        assert set(warehouse.current().partitions(PRICES)) == {(key // 2,) for key in expected}
 
-    in_use = warehouse.current().folders(PRICES)
-    warehouse.compact()
-    [folder] = warehouse.current().folders(PRICES)
-    assert dict(plain(spark.read.parquet(folder))) == expected
-    assert set(in_use) <= set(warehouse.current().unused_folders()) - {folder}
+    in_use, unused = warehouse.current().folders(PRICES), warehouse.current().unused_folders()
+    assert dict(plain(spark.read.parquet(*in_use))) == expected
+    assert unused and not any(folder.startswith(tuple(unused)) for folder in in_use)
 
 
-def test_a_table_can_start_from_partitioned_files(spark, warehouse, tmp_path):
-    existing = str(tmp_path / "existing")
-    prices(spark, (1, 10)).write.partitionBy("id").parquet(existing)
+def test_a_partition_that_loses_its_last_row_is_gone(spark, warehouse):
     with warehouse.publish() as draft:
-        draft.adopt(NOTES, existing)
-        draft.append(NOTES, prices(spark, (2, 20)))
-    assert plain(warehouse.read(NOTES)) == [(1, 10), (2, 20)]
+        draft.upsert(PRICES, prices(spark, (2, -1), (-7, 5)))
+    assert sorted(warehouse.current().partitions(PRICES)) == [(-3,), (0,)]
+
+
+def test_a_rewrite_cannot_reach_into_other_partitions(spark, warehouse):
+    with pytest.raises(ValueError), warehouse.publish() as draft:
+        draft.rewrite(PRICES, [(0,)], prices(spark, (3, 30)))
+
+
+def test_fixed_paths_change_only_if_the_whole_block_succeeds(spark, target):
+    def publish(price: int, fail: bool = False) -> None:
+        with replacing(spark, target) as (staging, _):
+            prices(spark, (1, price)).write.parquet(f"{staging}/out")
+            if fail:
+                raise InterruptedError
+
+    publish(10)
+    publish(20)
+    with pytest.raises(InterruptedError):
+        publish(30, fail=True)
+    [earlier] = superseded_outputs(spark, target)
+    assert [spark.read.parquet(f"{at}/out").first().price for at in (earlier, target)] == [10, 20]
+    assert {path.name for path in Path(target).iterdir()} == {"out", "_superseded"}
 
 
 def test_old_release_files_may_be_expired(warehouse, target):
@@ -116,11 +131,15 @@ def test_old_release_files_may_be_expired(warehouse, target):
 
 def test_json_files_keep_any_name_and_text_within_their_folder(spark, tmp_path):
     folder = tmp_path / "a folder"
-    files = [(name, f'{{\r\n"é": "{name}"}}\n') for name in [*ODD_IDS, "", "a b"]]
+    names = [*ODD_IDS, "", "a b", "利" * 30, "利/" * 200, "." * 300]
+    files = [(name, f'{{\r\n"é": "{name}"}}\n') for name in names] + [("blank", "")]
     rows = spark.createDataFrame(files, "name string, text string")
     assert write_json_files(rows, "name", "text", str(folder)).files == len(files)
     assert plain(read_json_files(spark, str(folder), "name", "text")) == sorted(files)
-    assert len(list(folder.iterdir())) == len(files) and list(tmp_path.iterdir()) == [folder]
+    assert list(tmp_path.iterdir()) == [folder] and list(folder.glob(f"??/{'利' * 30}.json"))
+
+    (folder / "by hand.json").write_text("{}")
+    assert ("by hand", "{}") in plain(read_json_files(spark, str(folder), "name", "text"))
 
 
 def test_scratch_folders_are_new_and_in_the_shared_checkpoint_folder(spark):
@@ -128,3 +147,9 @@ def test_scratch_folders_are_new_and_in_the_shared_checkpoint_folder(spark):
     first, second = (Path(scratch_folder(spark, "test").removeprefix("file:")) for _ in range(2))
     assert first != second and first.is_dir()
     assert first.parent == Path(shared.removeprefix("file:"))
+
+
+def test_a_temporary_folder_ends_with_its_block(spark):
+    with temporary_folder(spark, "test") as location:
+        spark.range(1).write.parquet(f"{location}/rows")
+    assert not Path(location.removeprefix("file:")).exists()

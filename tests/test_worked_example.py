@@ -1,7 +1,6 @@
 """One small economy from raw answers to documents, with results worked out by hand."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,7 @@ from tenorline.plans.snapshot import publish_snapshots
 from tenorline.queries import spreads
 from tenorline.sources.tables import SPREADS
 from tenorline.sources.warehouse import Warehouse
-from tests.support import body, minute, plain, series, write_inputs
+from tests.support import body, document_file, minute, plain, series, write_inputs
 
 # Made-up quotes. A dash means that the provider sent no row.
 QUOTES = """
@@ -83,7 +82,7 @@ def test_a_gap_continues_an_inversion_and_a_zero_spread_ends_it(spark, loaded):
 
 def test_history_document(spark, loaded, target):
     counts = export_histories(spark, loaded, target, exported_at=minute(1.5))
-    document = json.loads(Path(target, "history", "1.json").read_text())
+    document = json.loads(document_file(target, "history", 1).read_text())
     assert list(counts.values()) == [1, 4, 6, 2, 5]
     assert list(document) == ["exported_at", *list(counts)[1:]]
     assert document["exported_at"] == "2025-12-01T00:01:30.000000+00:00"
@@ -116,5 +115,5 @@ def test_snapshot_document(spark, answers, target, zero_is_missing, spread):
             "fed_funds": {"value": None, "date": None},
         },
     }
-    published = Path(target, "snapshots", "1.json").read_text()
+    published = document_file(target, "snapshots", 1).read_text()
     assert published == json.dumps(expected, separators=(",", ":"))
