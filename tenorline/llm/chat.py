@@ -50,7 +50,7 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
         return F.element_at("turns", count).startswith(_REPLY) | is_last
 
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example)
-    run_starts = F.sequence(F.lit(1), F.greatest(F.size("ends"), F.lit(1)), F.lit(_EXAMPLES_PER_RUN))
+    run_starts = F.expr(f"sequence(1, greatest(size(ends), 1), {_EXAMPLES_PER_RUN})")
     runs = (
         conversations.withColumn("ends", ends)
         .withColumn("run_start", F.explode(run_starts))

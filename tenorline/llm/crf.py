@@ -47,7 +47,8 @@ def fit(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty:
         steps = np.stack([np.zeros_like(left), right, left, left + right]) + parameters[-4:, None]
         steps = np.exp(steps - steps.max(axis=0))
         expected = np.append(
-            _sigmoid(forward + backward - scores) @ features, (steps / steps.sum(axis=0)).sum(axis=1)
+            _sigmoid(forward + backward - scores) @ features,
+            (steps / steps.sum(axis=0)).sum(axis=1),
         )
         value = log_partition - observed @ parameters + penalty * parameters @ parameters / 2
         return value, expected - observed + penalty * parameters

@@ -146,7 +146,8 @@ def _best_matches(notices: DataFrame, terms: DataFrame, min_similarity: float) -
 
 def _directory(path: Column) -> Column:
     """The names that lead to a file, after one for the root. A file without a path has none."""
-    names = F.filter(F.split(F.regexp_replace(path, r"[^/]*\z", ""), "/"), lambda n: ~n.isin("", "."))
+    parts = F.split(F.regexp_replace(path, r"[^/]*\z", ""), "/")
+    names = F.filter(parts, lambda part: ~part.isin("", "."))
     return F.coalesce(F.array_prepend(names, ""), F.array())
 
 

@@ -102,7 +102,7 @@ def sketch(sets: ShingleSets, similarity: Similarity) -> tuple[np.ndarray, np.nd
 def survivors(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, least_matches: dict[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare pairs of signatures a batch of hashes at a time, and drop each once it is hopeless."""
+    """Compare pairs of signatures a batch of hashes at a time, and drop the hopeless ones."""
     matches, compared = np.zeros(len(left), np.int64), 0
     for hashes, needed in least_matches.items():
         batch = np.ascontiguousarray(signatures[:, compared:hashes])

@@ -143,7 +143,7 @@ def _remaining_tiles(
     followers = work.table(
         members.where("members > 2 AND doc_id != leader")
         .join(components, "doc_id", "left")
-        .select("bucket", "doc_id", "seats", F.coalesce("component_id", "doc_id").alias("component"))
+        .selectExpr("bucket", "doc_id", "seats", "coalesce(component_id, doc_id) AS component")
     )
     divided = work.table(
         followers.groupBy("bucket", "component")

@@ -293,7 +293,10 @@ def _settle_edges(
         checked.join(stretches.select("string", "text"), "string")
         .mapInArrow(digest_windows, "string long, first long, window long, digest binary")
         .groupBy("digest")
-        .agg(F.count("*").alias("count"), *(F.min(c).alias(c) for c in ("string", "first", "window")))
+        .agg(
+            F.count("*").alias("count"),
+            *(F.min(name).alias(name) for name in ("string", "first", "window")),
+        )
         .where("count = 1")
         .repartition("string", "first")
         .groupBy("string", "first")
@@ -319,12 +322,13 @@ def _cut_spans(batches: ragged.Batches) -> ragged.Batches:
         bounds = (field.to_numpy() for field in batch["spans"].flatten().flatten())
         spans = ragged.merge_intervals(ragged.owners(ragged.list_offsets(batch["spans"])), *bounds)
         stays = ~ragged.covered(offsets, *spans)
+        kept_offsets = ragged.offsets_of(count_marks(stays, offsets))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "spans": _span_lists(len(batch), *spans),
-                "kept": ragged.to_binary(data[stays], ragged.offsets_of(count_marks(stays, offsets))),
+                "kept": ragged.to_binary(data[stays], kept_offsets),
             }
         )
 

@@ -50,7 +50,8 @@ def _screen(batches: ragged.Batches, least_matches: dict[int, int]) -> ragged.Ba
     for batch in batches:
         sizes = np.diff(ragged.list_offsets(batch["seats"]))
         for tiles in (batch[rows] for rows in ragged.portions(sizes**2 // 2, _PAIRS_AT_ONCE)):
-            seats, tile = tiles["seats"].flatten(), ragged.owners(ragged.list_offsets(tiles["seats"]))
+            seats = tiles["seats"].flatten()
+            tile = ragged.owners(ragged.list_offsets(tiles["seats"]))
             side, doc_id, component = (seats.field(i).to_numpy() for i in range(3))
             left, right = _pairs(tile, side)
             apart = component[left] != component[right]
