@@ -63,8 +63,8 @@ def search(
         )
 
     def tiles(rows: DataFrame, shard: Column, block: Column):
-        keyed = rows.select(shard.alias("shard"), block.alias("block"), "vec_id", "vector")
-        return keyed.groupBy("shard", "block")
+        keyed = rows.select(shard, block, "vec_id", "vector")
+        return keyed.toDF("shard", "block", "vec_id", "vector").groupBy("shard", "block")
 
     leaders = (
         tiles(queries, _each_of(shards), _one_of(blocks))
