@@ -48,9 +48,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         raise ValueError("min_bytes must be at least 8")
     with workspace(docs.sparkSession, "repeats") as work:
         texts = texts_by_id(docs)
-        stretches = _parse_stretches(work, texts, min_bytes)
-        strings = _name_phrases(work, stretches)
-        ranks = gather_ranks(rank_suffixes(work, strings, DEPTH), "ranks")
+        stretches = work.step(_parse_stretches, texts, min_bytes)
+        strings = work.step(_name_phrases, stretches)
+        ranks = work.step(lambda inner: gather_ranks(rank_suffixes(inner, strings, DEPTH), "ranks"))
         shared = _compare_neighbours(work, strings.join(stretches, "string").join(ranks, "string"))
         judged = work.table(
             stretches.drop("text", "extents")
@@ -103,7 +103,7 @@ def _parse_stretches(work: Workspace, texts: DataFrame, min_bytes: int) -> DataF
         "doc_id long, offset long, length long, text binary, starts array<long>, "
         "last_windows array<long>, extents array<long>, cores array<long>",
     )
-    return work.table(stretches.withColumn("string", F.monotonically_increasing_id()))
+    return stretches.withColumn("string", F.monotonically_increasing_id())
 
 
 def _phrase_window(min_bytes: int) -> int:
@@ -166,7 +166,7 @@ def _name_phrases(work: Workspace, stretches: DataFrame) -> DataFrame:
         split, "string long, position int, phrase binary"
     )
     names, _ = dense_ranks(work, phrases, ["phrase"], ["string", "position"])
-    return work.table(gather_ranks(names, "symbols"))
+    return gather_ranks(names, "symbols")
 
 
 def _compare_neighbours(work: Workspace, strings: DataFrame) -> DataFrame:

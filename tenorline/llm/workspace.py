@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage, which cut lineage and survive lost executors."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,11 @@ class Workspace:
         rows.write.option("parquet.block.size", 32 << 20).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
+    def step(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """The table that ``build`` makes in a workspace of its own, which is then cleared."""
+        with workspace(self.spark, self._purpose) as inner:
+            return self.table(build(inner, *arguments))
+
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the application ends."""
         return materialize(rows, self._purpose)
