@@ -77,7 +77,7 @@ def _merge(work: Workspace, strings: DataFrame) -> DataFrame:
     counted = with_totals_before(
         work,
         entries,
-        ["list", *"abc", *_SUFFIX],
+        ["a", "list", "b", "c", *_SUFFIX],
         [*_SUFFIX, "list", "own"],
         remaining_1=in_first & (kind == 0),
         remaining_2=~in_first & (kind == 0),

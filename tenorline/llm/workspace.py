@@ -17,6 +17,9 @@ _SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": 512,
 }
 
+# Most columns are hashes, ranks or texts, for which building a dictionary is wasted work.
+_WRITE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.enable.dictionary": False}
+
 
 class Workspace:
     """The tables that pass between the jobs of one operator."""
@@ -29,7 +32,7 @@ class Workspace:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use while the workspace is open."""
         location = next(self._locations)
-        rows.write.option("parquet.block.size", 32 << 20).parquet(location)
+        rows.write.options(**_WRITE_OPTIONS).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def step(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
@@ -47,3 +50,8 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """Open a workspace, whose tables are removed when the block ends."""
     with default_settings(spark, _SETTINGS), temporary_folder(spark, purpose) as folder:
         yield Workspace(spark, purpose, folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Given to ``repartition``, this keeps Spark from merging small tasks that have much to do."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
