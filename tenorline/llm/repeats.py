@@ -18,20 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tenorline.llm import ragged
 from tenorline.llm.corpus import texts_by_id
-from tenorline.llm.hashing import minimizers
-from tenorline.llm.ordering import dense_ranks, scan_ranges
-from tenorline.llm.skew import salted_join
+from tenorline.llm.match_edges import settle_edges
+from tenorline.llm.ordering import scan_ranges
+from tenorline.llm.phrases import DEPTH, choosing_bytes, name_phrases, parse_stretches
 from tenorline.llm.suffix_array import gather_ranks, rank_suffixes
 from tenorline.llm.words import count_marks
 from tenorline.llm.workspace import Workspace, workspace
 
-# Suffixes are sorted by this many phrases. A window has about seven, unless its text is periodic.
-DEPTH = 27
-
 _SPANS = "array<struct<start long, end long>>"
 
 
@@ -48,8 +44,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         raise ValueError("min_bytes must be at least 8")
     with workspace(docs.sparkSession, "repeats") as work:
         texts = texts_by_id(docs)
-        stretches = work.step(_parse_stretches, texts, min_bytes)
-        strings = work.step(_name_phrases, stretches)
+        stretches = work.step(parse_stretches, texts, min_bytes)
+        strings = work.step(name_phrases, stretches)
         ranks = work.step(lambda inner: gather_ranks(rank_suffixes(inner, strings, DEPTH), "ranks"))
         shared = _compare_neighbours(work, strings.join(stretches, "string").join(ranks, "string"))
         judged = work.table(
@@ -63,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         )
         spans = work.result(
             judged.select("string", F.inline("repeated"))
-            .unionByName(_settle_edges(work, judged, stretches, min_bytes))
+            .unionByName(settle_edges(work, judged, stretches, min_bytes))
             .join(stretches, "string")
             .selectExpr("doc_id", "struct(offset + start AS start, offset + end AS end) AS span")
             .groupBy("doc_id")
@@ -76,99 +72,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def _parse_stretches(work: Workspace, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The stretches of text that may hold a repeated window, each a ``string`` of phrases.
-
-    For each phrase there is its start, the start of the last window that chose it, its ``extent``
-    (how many phrases from it on make ``min_bytes``) and its ``core`` (a hash of bytes common to
-    all windows that chose it). A first phrase, which may be empty, precedes the chosen ones.
-    """
-
-    def sample(batches: ragged.Batches) -> ragged.Batches:
-        for batch in ragged.small_batches(batches):
-            found = minimizers(*ragged.from_binary(batch["text"]), min_bytes // 2, min_bytes)
-            columns = [batch["doc_id"].take(found.row), found.position, found.hash.view(np.int64)]
-            yield pa.record_batch(columns, names=["doc_id", "position", "gram"])
-
-    grams = work.table(texts.mapInArrow(sample, "doc_id long, position long, gram long"))
-    common = work.table(grams.groupBy("gram").count().where("count > 1"))
-    suspects = (
-        salted_join(grams, common, "gram", "doc_id", "count")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list("position").alias("positions"))
-    )
-    stretches = texts.join(suspects, "doc_id").mapInArrow(
-        partial(_cut_stretches, min_bytes=min_bytes),
-        "doc_id long, offset long, length long, text binary, starts array<long>, "
-        "last_windows array<long>, extents array<long>, cores array<long>",
-    )
-    return stretches.withColumn("string", F.monotonically_increasing_id())
-
-
-def _phrase_window(min_bytes: int) -> int:
-    return min_bytes // 3
-
-
-def _cut_stretches(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
-    phrase_window = _phrase_window(min_bytes)
-    for batch in ragged.small_batches(batches):
-        texts, text_offsets = ragged.from_binary(batch["text"])
-        positions, by_doc = ragged.from_lists(batch["positions"])
-        doc = ragged.owners(by_doc)
-        earliest = np.maximum(positions + min_bytes // 2 - min_bytes, 0)
-        latest = np.minimum(positions + min_bytes, np.diff(text_offsets)[doc])
-        doc, offset, end = ragged.merge_intervals(doc, earliest, latest)
-        data = texts[ragged.covered(text_offsets, doc, offset, end)]
-        offsets = ragged.offsets_of(end - offset)
-
-        chosen = minimizers(data, offsets, 1 + min_bytes // 32, phrase_window)
-        heads = np.searchsorted(chosen.row, np.arange(len(offsets)))
-        starts, by_string = np.insert(chosen.position, heads[:-1], 0), heads + np.arange(len(heads))
-        at = starts + offsets[ragged.owners(by_string)]
-        extents = np.minimum(np.searchsorted(at, at + min_bytes) - np.arange(len(at)), DEPTH)
-        view, core_bytes = memoryview(data), min_bytes - phrase_window
-        cores = [xxh3_64_intdigest(view[start : start + core_bytes]) for start in at.tolist()]
-        per_phrase = {
-            "starts": starts,
-            "last_windows": np.insert(chosen.last_window, heads[:-1], -1),
-            "extents": extents,
-            "cores": np.array(cores, np.uint64).view(np.int64),
-        }
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(doc),
-                "offset": offset,
-                "length": end - offset,
-                "text": ragged.to_binary(data, offsets),
-                **{name: ragged.to_lists(values, by_string) for name, values in per_phrase.items()},
-            }
-        )
-
-
-def _name_phrases(work: Workspace, stretches: DataFrame) -> DataFrame:
-    """Each string's ``symbols``: the ranks of its phrases among all distinct phrases."""
-
-    def split(batches: ragged.Batches) -> ragged.Batches:
-        for batch in batches:
-            data, offsets = ragged.from_binary(batch["text"])
-            starts, by_string = ragged.from_lists(batch["starts"])
-            row = ragged.owners(by_string)
-            yield pa.record_batch(
-                {
-                    "string": batch["string"].take(row),
-                    "position": (np.arange(len(row)) - by_string[row]).astype(np.int32),
-                    "phrase": ragged.to_binary(data, np.append(starts + offsets[row], len(data))),
-                }
-            )
-
-    phrases = stretches.select("string", "text", "starts").mapInArrow(
-        split, "string long, position int, phrase binary"
-    )
-    names, _ = dense_ranks(work, phrases, ["phrase"], ["string", "position"])
-    return gather_ranks(names, "symbols")
-
-
 def _compare_neighbours(work: Workspace, strings: DataFrame) -> DataFrame:
     """Per string, ``matches``: how many phrases its suffixes share with a neighbour in order."""
 
@@ -232,7 +135,7 @@ def _judge_windows(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
         repeated = ragged.merge_intervals(row[long], starts[long], reach[long])
 
         # A repeated window shares every phrase before the one that its own end chooses.
-        furthest = last_windows.take(unshared, mode="clip") + _phrase_window(min_bytes) - min_bytes
+        furthest = last_windows.take(unshared, mode="clip") + choosing_bytes(min_bytes) - min_bytes
         furthest = np.where(to_the_end | (shared == DEPTH), length, furthest)
         first = np.where(last_windows < 0, 0, np.roll(last_windows, 1) + 1)
         last = np.minimum.reduce([last_windows, furthest, length - min_bytes])
@@ -254,82 +157,6 @@ def _judge_windows(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
         )
 
 
-def _settle_edges(
-    work: Workspace, judged: DataFrame, stretches: DataFrame, min_bytes: int
-) -> DataFrame:
-    """``string, start, end`` of the repeated windows in open runs and in runs with their cores."""
-    runs = judged.select("string", F.inline("runs"))
-    contested = work.table(
-        runs.groupBy("core")
-        .agg(F.count("*").alias("count"), F.bool_or("open").alias("wanted"))
-        .where("wanted AND count > 1")
-    )
-    checked = work.table(
-        salted_join(runs, contested, "core", "string", "count")
-        .groupBy("string")
-        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    )
-    unique = _unique_windows(checked.join(stretches.select("string", "text"), "string"), min_bytes)
-    repeated = F.array_except(F.sequence("first", "last"), F.coalesce("unique", F.array()))
-    return (
-        checked.select("string", F.inline("runs"))
-        .join(unique, ["string", "first"], "left")
-        .select("string", F.explode(F.array(repeated)).alias("windows"))
-        .where(F.size("windows") > 0)
-        .select(
-            "string",
-            F.array_min("windows").alias("start"),
-            (F.array_max("windows") + min_bytes).alias("end"),
-        )
-    )
-
-
-def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
-    """``string, first`` of each run, and those of its windows that no other run has: ``unique``."""
-
-    def cut_runs(batches: ragged.Batches) -> ragged.Batches:
-        for batch in ragged.small_batches(batches):
-            data, offsets = ragged.from_binary(batch["text"])
-            row = ragged.owners(ragged.list_offsets(batch["runs"]))
-            first, last = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-            starts, lengths = offsets[row] + first, last - first + min_bytes
-            for part in ragged.portions(lengths, 1 << 20):
-                covered = data[ragged.ranges(starts[part], lengths[part])]
-                texts = ragged.to_binary(covered, ragged.offsets_of(lengths[part]))
-                columns = [texts, batch["string"].take(row[part]), first[part]]
-                yield pa.record_batch(columns, names=["text", "string", "first"])
-
-    def digest_windows(batches: ragged.Batches) -> ragged.Batches:
-        for batch in ragged.small_batches(batches):
-            data, offsets = ragged.from_binary(batch["text"])
-            text, counts = data.tobytes(), np.diff(offsets) - min_bytes + 1
-            starts = ragged.ranges(offsets[:-1], counts).tolist()
-            digests = b"".join([xxh3_128_digest(text[at : at + min_bytes]) for at in starts])
-            batch = batch.drop_columns("text")
-            for name, half in zip(("high", "low"), np.frombuffer(digests, "<i8").reshape(-1, 2).T):
-                batch = batch.append_column(name, ragged.to_lists(half, ragged.offsets_of(counts)))
-            yield batch
-
-    # Where a text or a window occurs only once, these say where.
-    place = [F.min(name).alias(name) for name in ("string", "first")]
-    return (
-        checked.mapInArrow(cut_runs, "text binary, string long, first long")
-        .groupBy("text")
-        .agg(F.count("*").alias("copies"), *place)
-        .mapInArrow(
-            digest_windows,
-            "copies long, string long, first long, high array<long>, low array<long>",
-        )
-        .select("*", F.posexplode("high"))
-        .groupBy("col", F.get("low", F.col("pos")))
-        .agg(F.sum("copies").alias("copies"), F.min("pos").alias("pos"), *place)
-        .where("copies = 1")
-        .repartition("string", "first")
-        .groupBy("string", "first")
-        .agg(F.collect_list(F.col("first") + F.col("pos")).alias("unique"))
-    )
-
-
 def _cut_spans(batches: ragged.Batches) -> ragged.Batches:
     for batch in ragged.small_batches(batches):
         data, offsets = ragged.from_binary(batch["text"])
