@@ -53,9 +53,24 @@ def lookup(
     table is measured: a small one is broadcast, and a large one is repeated for each salt while
     the log is spread over the salts by its ``salt_by`` column.
     """
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if _measured_bytes(dimension) <= max_broadcast_bytes:
         return log.join(F.broadcast(dimension), list(keys), how)
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = log.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def narrow_if_cheap(
+    rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Skip the rows that match none of ``keys``, if those are few enough to need no shuffle.
+
+    For large rows, which are cheaper to process in vain than to move.
+    """
+    if _measured_bytes(keys) > max_broadcast_bytes:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -13,6 +13,7 @@ from tenorline.conventions import CURVE, INDICATOR, YIELD_TYPE
 from tenorline.operators import payloads, updates
 from tenorline.operators.coverage import summary_report
 from tenorline.operators.evaluation import on_all_cores
+from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.spreads import spreads_table
 from tenorline.plans.exports import publish_archive
 from tenorline.plans.incremental import update_spreads
@@ -110,7 +111,7 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
         inputs.seed(draft, YIELDS)
         inputs.seed(draft, INDICATORS)
         missing = updates.missing_series(inputs.catalog, draft.read(YIELDS), draft.read(INDICATORS))
-        histories = _assess(draft, inputs, missing)
+        histories = _assess(draft, inputs, draft.stage(missing))
         observed = materialize(payloads.loaded_observations(histories), "added")
         yields, indicators = payloads.as_yields(observed), payloads.as_indicators(observed)
         draft.append(YIELDS, yields)
@@ -144,7 +145,8 @@ def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
 
     The report keeps its other entries only for series that are still configured.
     """
-    assessed = payloads.assess_histories(on_all_cores(inputs.payloads), series)
+    answers = narrow_if_cheap(on_all_cores(inputs.payloads), series.select("series_id"))
+    assessed = payloads.assess_histories(answers, series)
     with inputs.reading_bodies():
         histories = draft.stage(assessed.where(F.isnotnull("kind")))
     report = payloads.load_report(histories)

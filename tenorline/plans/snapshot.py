@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenorline.operators import polls
 from tenorline.operators.evaluation import on_all_cores
-from tenorline.operators.joins import lookup
+from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.snapshot_documents import snapshot_documents
 from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
@@ -92,12 +92,11 @@ def read_snapshots(spark: SparkSession, target: str) -> DataFrame:
 def _unjudged(
     draft: Draft, responses: DataFrame, catalog: DataFrame, times: DataFrame
 ) -> DataFrame:
-    """The responses of the runs that have gained one, all of which ran at one of ``times``."""
+    """Whole runs of responses, among them each that has gained one. Those ran at ``times``."""
     oldest = times.agg(F.min(F.unix_micros("run_at"))).first()[0]
-    recent = lookup(_from(responses, oldest), times, ["run_at"], salt_by="series_id")
+    recent = narrow_if_cheap(_from(responses, oldest), times)
     judged = _from(draft.read(SNAPSHOT_RUNS), oldest)
-    wanted = draft.stage(polls.unjudged_requests(recent, catalog, judged))
-    return lookup(recent, wanted, ["series_id", "run_at"], salt_by="fetched_at")
+    return narrow_if_cheap(recent, draft.stage(polls.unjudged_requests(recent, catalog, judged)))
 
 
 def _from(rows: DataFrame, micros: int | None) -> DataFrame:

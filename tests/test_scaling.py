@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorline.operators import events, feed, payloads, polls, revisions, updates
 from tenorline.operators.hot_groups import split_hot_groups
-from tenorline.operators.joins import lookup
+from tenorline.operators.joins import lookup, narrow_if_cheap
 from tenorline.queries.feed import OLDEST_ROWS_PER_SERIES_SQL, REVISION_HISTORY_SQL
 from tenorline.queries.quality import series_observations
 from tenorline.queries.registry import all_queries
@@ -171,3 +171,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, awkward, how):
     inputs = Inputs(spark, awkward)
     salted = lookup(inputs.feed, inputs.catalog, ["series_id"], "seq", how, max_broadcast_bytes=0)
     assert_same_rows(salted, inputs.feed.join(inputs.catalog, "series_id", how))
+
+
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    rows, keys = spark.range(9), spark.range(2)
+    assert [narrow_if_cheap(rows, keys, limit).count() for limit in (1000, 0)] == [2, 9]
