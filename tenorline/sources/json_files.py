@@ -9,6 +9,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -38,12 +39,13 @@ def write_json_files(rows: DataFrame, name: str, text: str, location: str) -> Ro
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        make_folder = cache(file_system.create_dir)
         for batch in batches:
             for stem, content in zip(batch[name], batch[text]):
                 path = f"{root}/{file_path(stem.as_py())}"
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                file_system.create_dir(path.rpartition("/")[0])
+                make_folder(path.rpartition("/")[0])
                 file_system.move(draft, path)
             yield batch.drop_columns([text])
 

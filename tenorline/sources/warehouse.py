@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorline.operators.constraints import require_keys_and_values
-from tenorline.session import side_by_side
+from tenorline.session import default_settings, side_by_side
 from tenorline.sources.folders import Folder
 from tenorline.sources.scratch import temporary_folder
 from tenorline.sources.tables import Table
@@ -34,6 +34,11 @@ log = logging.getLogger(__name__)
 # The values of a table's ``partition_by``. A table without any has the one partition ``()``.
 Partition = tuple[int, ...]
 
+# A file takes time however few rows it has, so small partitions are written on all cores too.
+_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Listing a few hundred folders is quicker than starting a job for it.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 256}
+
 
 class Release:
     """One consistent state of all the tables at a location.
@@ -90,7 +95,8 @@ class Release:
         if not locations:
             no_rows = f"CAST(NULL AS array<struct<{table.columns}>>)"
             return self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
-        return self.spark.read.schema(table.columns).parquet(*locations)
+        with default_settings(self.spark, _LISTING):
+            return self.spark.read.schema(table.columns).parquet(*locations)
 
 
 class Draft(Release):
@@ -160,7 +166,8 @@ class Draft(Release):
             labelled = rows.withColumn("part", F.concat_ws("_", *_partition_values(table)))
             gathered = labelled.hint("rebalance", "part")
             ordered = gathered.sortWithinPartitions("part", *table.sort_by)
-            ordered.write.partitionBy("part").parquet(location)
+            with default_settings(self.spark, _WRITING):
+                ordered.write.partitionBy("part").parquet(location)
             names = (name for name in self._root.names(folder) if name.startswith("part="))
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         else:
