@@ -10,8 +10,8 @@ from tenorline.llm.workspace import Workspace
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     """``doc_id, component_id`` for every linked id that is not the smallest of its component.
 
-    ``links`` has two columns of ids. Each round hangs ids under smaller ones, until only stars
-    are left. The number of links never grows, and that of rounds is logarithmic in practice.
+    ``links`` has two columns of ids. Each pass hangs ids under smaller ones, until only stars
+    are left. The number of links never grows, and that of passes is logarithmic in practice.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))

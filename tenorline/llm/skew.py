@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.llm.workspace import shuffle_partitions
+
 MIN_SLICE_ROWS = 64
 
 
@@ -25,7 +27,7 @@ def salted_join(
     """
     spark = rows.sparkSession
     sizes = groups.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
-    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = 2 * shuffle_partitions(spark)
     largest = (
         sizes.where(F.col("count") > MIN_SLICE_ROWS)
         .select(F.xxhash64(key), "count")

@@ -26,7 +26,7 @@ from tenorline.llm import ragged, simple8b, tokens
 from tenorline.llm.corpus import texts_by_id
 from tenorline.llm.ordering import with_totals_before
 from tenorline.llm.simple8b import BLOCK_IDS
-from tenorline.llm.workspace import workspace
+from tenorline.llm.workspace import shuffle_partitions, workspace
 from tenorline.sources.folders import Folder
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
@@ -112,7 +112,7 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
                     }
                 )
 
-    tasks = min(manifest.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(manifest.count(), shuffle_partitions(spark))
     return manifest.repartition(max(tasks, 1)).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary"
     )

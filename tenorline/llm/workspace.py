@@ -53,5 +53,4 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Given to ``repartition``, this keeps Spark from merging small tasks that have much to do."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
