@@ -10,6 +10,9 @@ from tenorline.llm import ragged
 from tenorline.llm.skew import salted_join
 from tenorline.llm.workspace import Workspace
 
+# The windows of a run are marked as bits of one number, this many at a time.
+_BITS = 62
+
 
 def settle_edges(
     work: Workspace, judged: DataFrame, stretches: DataFrame, min_bytes: int
@@ -27,22 +30,23 @@ def settle_edges(
         .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     )
     unique = _unique_windows(checked.join(stretches.select("string", "text"), "string"), min_bytes)
-    repeated = F.array_except(F.sequence("first", "last"), F.coalesce("unique", F.array()))
+    every = f"shiftleft(1L, int(least(last - base + 1, {_BITS}))) - 1"
     return (
         checked.select("string", F.inline("runs"))
-        .join(unique, ["string", "first"], "left")
-        .select("string", F.explode(F.array(repeated)).alias("windows"))
-        .where(F.size("windows") > 0)
-        .select(
+        .withColumn("base", F.explode(F.sequence("first", "last", F.lit(_BITS))))
+        .join(unique, ["string", "base"], "left")
+        .withColumn("repeated", F.expr(every) - F.zeroifnull("unique"))
+        .where("repeated > 0")
+        .selectExpr(
             "string",
-            F.array_min("windows").alias("start"),
-            (F.array_max("windows") + min_bytes).alias("end"),
+            "base + bit_count((repeated & -repeated) - 1) AS start",
+            f"base + length(bin(repeated)) - 1 + {min_bytes} AS end",
         )
     )
 
 
 def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
-    """``string, first`` of each run, and those of its windows that no other run has: ``unique``."""
+    """The windows of a ``string`` that occur only once, as bits of ``unique`` from ``base`` on."""
 
     def cut_runs(batches: ragged.Batches) -> ragged.Batches:
         for batch in ragged.small_batches(batches):
@@ -81,7 +85,11 @@ def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
         .groupBy("col", F.get("low", F.col("pos")))
         .agg(F.sum("copies").alias("copies"), F.min("pos").alias("pos"), *place)
         .where("copies = 1")
-        .repartition("string", "first")
-        .groupBy("string", "first")
-        .agg(F.collect_list(F.col("first") + F.col("pos")).alias("unique"))
+        .selectExpr(
+            "string",
+            f"first + pos - pos % {_BITS} AS base",
+            f"shiftleft(1L, pos % {_BITS}) AS bit",
+        )
+        .groupBy("string", "base")
+        .agg(F.bit_or("bit").alias("unique"))
     )

@@ -25,6 +25,7 @@ def parse_stretches(work: Workspace, texts: DataFrame, min_bytes: int) -> DataFr
     For each phrase there is its start, the start of the last window that chose it, its ``extent``
     (how many phrases from it on make ``min_bytes``) and its ``core`` (a hash of bytes common to
     all windows that chose it). A first phrase, which may be empty, precedes the chosen ones.
+    Long periodic text is kept only at its ends, and listed among the spans ``periodic``.
     """
 
     def sample(batches: ragged.Batches) -> ragged.Batches:
@@ -44,7 +45,8 @@ def parse_stretches(work: Workspace, texts: DataFrame, min_bytes: int) -> DataFr
     stretches = texts.join(suspects, "doc_id").mapInArrow(
         partial(_cut_stretches, min_bytes=min_bytes),
         "doc_id long, offset long, length long, text binary, starts array<long>, "
-        "last_windows array<long>, extents array<long>, cores array<long>",
+        "last_windows array<long>, extents array<long>, cores array<long>, "
+        "periodic array<struct<start long, end long>>",
     )
     return stretches.withColumn("string", F.monotonically_increasing_id())
 
@@ -59,12 +61,17 @@ def _cut_stretches(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
     for batch in ragged.small_batches(batches):
         texts, text_offsets = ragged.from_binary(batch["text"])
         positions, by_doc = ragged.from_lists(batch["positions"])
-        doc = ragged.owners(by_doc)
+        suspects = np.sort(positions + text_offsets[ragged.owners(by_doc)])
+        suspects, periodic = _thin_periodic(texts, text_offsets, suspects, min_bytes)
+        doc = ragged.owners_at(text_offsets, suspects)
+        positions = suspects - text_offsets[doc]
         earliest = np.maximum(positions + min_bytes // 2 - min_bytes, 0)
         latest = np.minimum(positions + min_bytes, np.diff(text_offsets)[doc])
         doc, offset, end = ragged.merge_intervals(doc, earliest, latest)
         data = texts[ragged.covered(text_offsets, doc, offset, end)]
-        offsets = ragged.offsets_of(end - offset)
+        offsets, origins = ragged.offsets_of(end - offset), text_offsets[doc] + offset
+        holder = ragged.owners_at(origins, periodic[0])
+        periodic = dict(zip(("start", "end"), periodic - origins[holder]))
 
         chosen = minimizers(data, offsets, 1 + min_bytes // 32, phrase_window)
         heads = np.searchsorted(chosen.row, np.arange(len(offsets)))
@@ -86,10 +93,32 @@ def _cut_stretches(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
                 "length": end - offset,
                 "text": ragged.to_binary(data, offsets),
                 **{name: ragged.to_lists(values, by_string) for name, values in per_phrase.items()},
+                "periodic": ragged.to_struct_lists(len(doc), holder, periodic),
             }
         )
 
 
+def _thin_periodic(
+    texts: np.ndarray, offsets: np.ndarray, suspects: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the suspects amid long periodic text; give the others, and that text's starts and ends.
+
+    Such text would have a phrase for every period, though it has no windows beyond those of its
+    first period and repeats all of them. Evenly spaced minimizers give it away.
+    """
+    gaps, doc = np.diff(suspects), ragged.owners_at(offsets, suspects)
+    gaps[(np.diff(doc) > 0) | (gaps > min_bytes // 2)] = 0
+    bounds = np.append(np.flatnonzero(ragged.changes(gaps)), len(gaps))
+    long = (gaps[bounds[:-1]] > 0) & (np.diff(suspects[bounds]) > 2 * min_bytes)
+    kept, spans = np.ones(len(suspects), bool), []
+    for first, last in zip(bounds[:-1][long], bounds[1:][long]):
+        start, end, period = suspects[first], suspects[last], gaps[first]
+        if np.array_equal(texts[start : end - period], texts[start + period : end]):
+            kept[first + 2 : last] = suspects[first + 2 : last] >= end - min_bytes
+            spans.append((start, end))
+    return suspects[kept], np.array(spans, np.int64).reshape(-1, 2).T
+
+
 def name_phrases(work: Workspace, stretches: DataFrame) -> DataFrame:
     """Each string's ``symbols``: the ranks of its phrases among all distinct phrases."""
 

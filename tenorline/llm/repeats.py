@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         ranks = work.step(lambda inner: gather_ranks(rank_suffixes(inner, strings, DEPTH), "ranks"))
         shared = _compare_neighbours(work, strings.join(stretches, "string").join(ranks, "string"))
         judged = work.table(
-            stretches.drop("text", "extents")
+            stretches.drop("text", "extents", "periodic")
             .join(shared, "string")
             .mapInArrow(
                 partial(_judge_windows, min_bytes=min_bytes),
@@ -59,6 +59,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         )
         spans = work.result(
             judged.select("string", F.inline("repeated"))
+            .unionByName(stretches.select("string", F.inline("periodic")))
             .unionByName(settle_edges(work, judged, stretches, min_bytes))
             .join(stretches, "string")
             .selectExpr("doc_id", "struct(offset + start AS start, offset + end AS end) AS span")

@@ -49,6 +49,7 @@ def test_passages_go_from_400_bytes_on_and_exactly_to_the_byte(spark):
     texts = [f"{prose(n, 90)}{n}{part}{n}{prose(-n, 9)}" for n, part in twice]
     split, again = prose("split", 100), prose("again", 80)
     texts += [split, split[:300], split[300:], f"{again}|{again}", shared[900][100:500]]
+    texts += ["ab" * 900 + "c" + "ab" * 900, "x" + "ba" * 200 + "x", "c" + "ab" * 200, "d" * 1100]
     texts += ["b" * 400, "c" * 401, "word " * 300, "é" + "ü" * 200, "ã" + "ü" * 200]
     texts = dict(enumerate([*ODD_TEXTS, *texts, prose("long", 30_000) + shared[900]]))
     found = remove_repeats(untidy_documents(spark, texts))
@@ -62,7 +63,8 @@ def test_tangled_overlaps_of_a_small_alphabet(spark):
 
     def patch() -> str:
         start = rng.randrange(len(source))
-        return rng.choice([source[start : start + rng.randint(10, 70)]] * 5 + ["a" * (start % 50)])
+        periodic = source[start : start + rng.randint(1, 7)] * rng.randrange(50)
+        return rng.choice([source[start : start + rng.randint(10, 70)]] * 4 + [periodic])
 
     texts = {n: "".join(patch() for _ in range(rng.randrange(6))) for n in range(150)}
     found = remove_repeats(documents(spark, texts), min_bytes=40)
