@@ -12,7 +12,7 @@ from tenorline.llm import ragged
 from tenorline.llm.hashing import minimizers
 from tenorline.llm.ordering import dense_ranks
 from tenorline.llm.skew import salted_join
-from tenorline.llm.suffix_array import gather_ranks
+from tenorline.llm.suffix_array import gather
 from tenorline.llm.workspace import Workspace
 
 # Suffixes are sorted by this many phrases. A window has about seven, unless its text is periodic.
@@ -139,4 +139,4 @@ def name_phrases(work: Workspace, stretches: DataFrame) -> DataFrame:
         split, "string long, position int, phrase binary"
     )
     names, _ = dense_ranks(work, phrases, ["phrase"], ["string", "position"])
-    return gather_ranks(names, "symbols")
+    return gather(names, F.col("rank"), "symbols")

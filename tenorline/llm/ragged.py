@@ -116,3 +116,16 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 20)
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), text_bytes):
             yield batch[rows]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
+    """Cut batches that are sorted by ``key`` anew, so that no key spans two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_start := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)

@@ -24,7 +24,7 @@ from tenorline.llm.corpus import texts_by_id
 from tenorline.llm.match_edges import settle_edges
 from tenorline.llm.ordering import scan_ranges
 from tenorline.llm.phrases import DEPTH, choosing_bytes, name_phrases, parse_stretches
-from tenorline.llm.suffix_array import gather_ranks, rank_suffixes
+from tenorline.llm.suffix_array import gather, rank_suffixes
 from tenorline.llm.words import count_marks
 from tenorline.llm.workspace import Workspace, workspace
 
@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         texts = texts_by_id(docs)
         stretches = work.step(parse_stretches, texts, min_bytes)
         strings = work.step(name_phrases, stretches)
-        ranks = work.step(lambda inner: gather_ranks(rank_suffixes(inner, strings, DEPTH), "ranks"))
+        ranks = work.step(rank_suffixes, strings, DEPTH)
         shared = _compare_neighbours(work, strings.join(stretches, "string").join(ranks, "string"))
         judged = work.table(
             stretches.drop("text", "extents", "periodic")
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def _compare_neighbours(work: Workspace, strings: DataFrame) -> DataFrame:
-    """Per string, ``matches``: how many phrases its suffixes share with a neighbour in order."""
+    """Per string, ``shared``: how many phrases each suffix shares with a neighbour in order."""
 
     def compare(batches: ragged.Batches):
         ends = []
@@ -96,8 +96,7 @@ def _compare_neighbours(work: Workspace, strings: DataFrame) -> DataFrame:
     if borders := [row for rows in ends for row in rows or ()]:
         across = pa.table(_adjacent_matches(pa.RecordBatch.from_pylist(borders)))
         matches = matches.select(across.column_names).union(work.spark.createDataFrame(across))
-    collected = F.collect_list(F.struct("position", "shared")).alias("matches")
-    return matches.repartition("string").groupBy("string").agg(collected)
+    return gather(matches, F.col("shared"), "shared", np.maximum)
 
 
 def _adjacent_matches(suffixes: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,9 +125,9 @@ def _judge_windows(batches: ragged.Batches, min_bytes: int) -> ragged.Batches:
         row = ragged.owners(by_string)
         length = batch["length"].to_numpy()[row]
 
-        matches, shared = batch["matches"].flatten(), np.zeros(len(starts), np.int64)
-        matched = by_string[ragged.owners(ragged.list_offsets(batch["matches"]))]
-        np.maximum.at(shared, matched + matches.field(0).to_numpy(), matches.field(1).to_numpy())
+        counts, by_count = ragged.from_lists(batch["shared"])
+        shared = np.zeros(len(starts), np.int64)
+        shared[ragged.ranges(by_string[:-1], np.diff(by_count))] = counts
         unshared = np.arange(len(starts)) + shared
         to_the_end = unshared == by_string[row + 1]
         reach = np.where(to_the_end, length, starts.take(unshared, mode="clip"))

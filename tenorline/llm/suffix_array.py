@@ -11,9 +11,12 @@ Every sort is over the whole table. No row holds more than one string.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.llm import ragged
 from tenorline.llm.ordering import dense_ranks, with_totals_before
 from tenorline.llm.workspace import Workspace
 
@@ -21,40 +24,55 @@ _SUFFIX = ("string", "position")
 
 
 def rank_suffixes(work: Workspace, strings: DataFrame, depth: int) -> DataFrame:
-    """``string, position, rank`` of every suffix of ``strings``, by its first ``depth`` symbols.
+    """Each ``string`` with the ``ranks`` of its suffixes, by their first ``depth`` symbols.
 
     ``strings`` has a non-negative id, ``string``, and an array of positive integers, ``symbols``.
     Ranks count from 1. Suffixes that agree that far get ranks from the range that they occupy
     together, in no particular order. With a depth beyond the longest string, all ranks differ.
     """
-    triples = _positions(strings).select(
-        *_SUFFIX, *(_ahead("symbols", steps).alias(name) for steps, name in enumerate("abc"))
-    )
+    triple = (_ahead(steps).alias(name) for steps, name in enumerate("abc"))
+    triples = _positions(strings).select(*_SUFFIX, *triple)
     if depth <= 3:
         ranked = with_totals_before(work, triples, [*"abc", *_SUFFIX], _SUFFIX, before=F.lit(1))
-        return ranked.select(*_SUFFIX, (F.col("before") + 1).alias("rank"))
+        return gather(ranked, F.col("before") + 1, "ranks")
 
-    sampled, all_differ = dense_ranks(work, triples.where("position % 3 > 0"), [*"abc"], _SUFFIX)
-    if not all_differ:
-        # Positions 1, 4, 7, ... make one string of names, and positions 2, 5, 8, ... another.
-        names = sampled.selectExpr(
-            "2 * string + position % 3 - 1 AS string", "int(position DIV 3) AS position", "rank"
-        )
-        reduced = work.table(gather_ranks(names, "symbols"))
-        sampled = rank_suffixes(work, reduced, math.ceil(depth / 3)).selectExpr(
-            "string DIV 2 AS string", "int(3 * position + string % 2 + 1) AS position", "rank"
-        )
-    return _merge(work, strings.join(gather_ranks(sampled, "sample_ranks"), "string", "left"))
+    names, all_differ = dense_ranks(work, triples.where("position % 3 > 0"), [*"abc"], _SUFFIX)
+    # Positions 1, 4, 7, ... make one string of names, and positions 2, 5, 8, ... another.
+    names = names.selectExpr(
+        "2 * string + position % 3 - 1 AS string", "position DIV 3 AS position", "rank"
+    )
+    reduced = work.table(gather(names, F.col("rank"), "symbols"))
+    ranked = reduced if all_differ else work.step(rank_suffixes, reduced, math.ceil(depth / 3))
+    for kind in (1, 2):
+        half = ranked.toDF("half", "ranks").where(F.col("half") % 2 == kind - 1)
+        half = half.selectExpr("half DIV 2 AS string", f"ranks AS ranks_{kind}")
+        strings = strings.join(half, "string", "left")
+    return _merge(work, strings)
+
+
+def gather(rows: DataFrame, value: Column, name: str, combine: np.ufunc = np.add) -> DataFrame:
+    """A row per ``string`` with the array ``name``: the values at each ``position``, combined.
+
+    A position without any has 0, and the array ends with the last position that has one.
+    """
 
+    def fill(batches: ragged.Batches) -> ragged.Batches:
+        for batch in ragged.whole_groups(batches, "string"):
+            string, position, values = (column.to_numpy() for column in batch.columns)
+            firsts = np.flatnonzero(ragged.changes(string))
+            offsets = ragged.offsets_of(np.maximum.reduceat(position, firsts) + 1)
+            filled = np.zeros(offsets[-1], np.int64)
+            row = ragged.owners(np.append(firsts, len(batch)))
+            combine.at(filled, offsets[row] + position, values)
+            lists = ragged.to_lists(filled, offsets)
+            yield pa.record_batch({"string": string[firsts], name: lists})
 
-def gather_ranks(ranked: DataFrame, name: str) -> DataFrame:
-    """A row per ``string``, with its ranks in order of position as the array ``name``."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))
-    return ranked.repartition("string").groupBy("string").agg(in_order["rank"].alias(name))
+    by_string = rows.select(*_SUFFIX, value).repartition("string").sortWithinPartitions("string")
+    return by_string.mapInArrow(fill, f"string long, {name} array<long>")
 
 
 def _merge(work: Workspace, strings: DataFrame) -> DataFrame:
-    """Rank all suffixes, given the ``sample_ranks``.
+    """Rank all suffixes, given ``ranks_1`` and ``ranks_2`` of the sampled ones among themselves.
 
     A remaining suffix compares with those at 1 mod 3 by a symbol and a rank, and with those at
     2 mod 3 by two symbols and a rank. So it is sorted into two lists, one with each kind. Counting
@@ -68,8 +86,8 @@ def _merge(work: Workspace, strings: DataFrame) -> DataFrame:
         .select(
             *_SUFFIX,
             "list",
-            _ahead("symbols", 0).alias("a"),
-            F.when(in_first, 0).otherwise(_ahead("symbols", 1)).alias("b"),
+            _ahead(0).alias("a"),
+            F.when(in_first, 0).otherwise(_ahead(1)).alias("b"),
             _sample_rank(F.col("position") + F.col("list")).alias("c"),
             F.when(kind == 0, 0).otherwise(_sample_rank(F.col("position"))).alias("own"),
         )
@@ -90,19 +108,19 @@ def _merge(work: Workspace, strings: DataFrame) -> DataFrame:
         .when(in_first, 1 + F.col("remaining_1") + F.col("sampled_1"))
         .otherwise(F.col("sampled_2"))
     )
-    parts = counted.select(*_SUFFIX, part.alias("part")).repartition("string")
-    return parts.groupBy(*_SUFFIX).agg(F.sum("part").alias("rank"))
+    return gather(counted, part, "ranks")
 
 
 def _positions(strings: DataFrame) -> DataFrame:
     return strings.select("*", F.posexplode("symbols").alias("position", "symbol"))
 
 
-def _ahead(array: str, steps: int) -> Column:
+def _ahead(steps: int) -> Column:
     """Beyond the end of its string stands 0, which sorts first."""
-    return F.zeroifnull(F.get(array, F.col("position") + steps))
+    return F.zeroifnull(F.get("symbols", F.col("position") + steps))
 
 
 def _sample_rank(position: Column) -> Column:
-    index = position - (position / 3).cast("int") - 1
-    return F.zeroifnull(F.get("sample_ranks", index))
+    index = (position / 3).cast("int")
+    rank = F.when(position % 3 == 1, F.get("ranks_1", index)).otherwise(F.get("ranks_2", index))
+    return F.zeroifnull(rank)

@@ -38,7 +38,8 @@ def test_suffixes_are_ranked_as_by_sorting_them(spark):
     strings = [rng.choices([1, 2], k=length) for length in range(26)] + [[1] * 26, [1, 2] * 9] * 2
     rows = spark.createDataFrame(enumerate(strings), "string long, symbols array<long>")
     with workspace(spark, "test") as work:
-        found = rank_suffixes(work, rows, depth=27).select("rank", "string", "position").collect()
+        ranked = rank_suffixes(work, rows, depth=27).collect()
+    found = [(rank, row.string, at) for row in ranked for at, rank in enumerate(row.ranks)]
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s)))
     assert sorted(found) == [(rank, *suffix[1:]) for rank, suffix in enumerate(suffixes, 1)]
 
