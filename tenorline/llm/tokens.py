@@ -9,17 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tenorline.llm import ragged, words
 
 MAX_REMEMBERED_BYTES = 64 << 20
 BATCH_BYTES = 5 << 20
 
-# A Unicode noncharacter, which keeps apart the words that are tokenized in one call.
-_SEPARATOR = "\uffff"
+# A rare word of one token, which keeps apart the words that are tokenized in one call.
+_SEPARATOR = " ~"
 _CALL_BYTES = 2048
-_PROBE = "It's  a\n\n test,\tof 12 345 words. \r\nCafé. \n (Twice) "
+_PROBE = "It's  a\n\n test,\tof 12 345 words. \r\nCafé. \n (Twice)\n"
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,25 +57,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-
-        self._separating = Tokenizer(self._tokenizer.model)
-        self._separating.normalizer = self._tokenizer.normalizer
-        self._separating.pre_tokenizer = self._tokenizer.pre_tokenizer
-        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-
         self._id_type = np.min_scalar_type(self.vocabulary_size)
         self._max_remembered_bytes = max_remembered_bytes
         self._forget()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = self._encode_by_word(pa.array([_PROBE]))[0].tolist()
-        self._by_word = all(token.special for token in added) and probe == self._plain(_PROBE)
+        self._by_word = (
+            all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+            and len(self._plain(_SEPARATOR)) == 1
+            and self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._plain(_PROBE)
+        )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all ``texts``, each followed by ``end_id``, and their offsets."""
         if self._by_word:
             ids, offsets = self._encode_by_word(texts)
         else:
-            ids, counts = self._each_alone(_strings(texts))
+            ids, counts = self._each_alone(texts)
             offsets = ragged.offsets_of(counts)
         return np.insert(ids.astype("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -100,32 +96,33 @@ class Encoder:
         entries = np.full(len(distinct), -1)
         entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        if len(new):
-            fresh = distinct.take(new)
-            strings = _strings(fresh)
-            calls = ragged.portions(pc.binary_length(fresh).to_numpy(), _CALL_BYTES)
-            ids, counts = zip(*(self._together(strings[call]) for call in calls))
-            self._words = pa.concat_arrays([self._words, fresh])
-            ends = len(self._ids) + np.cumsum(np.concatenate(counts))
-            self._offsets = np.concatenate([self._offsets, ends])
-            self._ids = np.concatenate([self._ids, *ids])
+        # Only a word with a cut on either side keeps its ids when it is put between others.
+        inner = _has_both_cuts(*ragged.from_binary(distinct.take(new)))
+        edge_words, inner_words = distinct.take(new[~inner]), distinct.take(new[inner])
+        calls = ragged.portions(pc.binary_length(inner_words).to_numpy(), _CALL_BYTES)
+        ids, counts = zip(
+            self._each_alone(edge_words), *(self._together(inner_words[call]) for call in calls)
+        )
+        entries[np.append(new[~inner], new[inner])] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, edge_words, inner_words])
+        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(np.concatenate(counts)))
+        self._ids = np.concatenate([self._ids, *ids])
         return entries
 
-    def _together(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _together(self, inner_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """What ``_each_alone`` gives, from one call of the tokenizer."""
-        joined = _SEPARATOR.join(["", *strings, ""])
-        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
+        joined = _SEPARATOR.encode().join([b"", *inner_words.to_numpy(zero_copy_only=False), b""])
+        ids = np.array(self._plain(joined.decode(errors="replace")), self._id_type)
         is_separator = ids == ids[0]
         separators = np.flatnonzero(is_separator)
-        if len(separators) != len(strings) + 1:
-            return self._each_alone(strings)
+        if len(separators) != len(inner_words) + 1:
+            return self._each_alone(inner_words)
         return ids[~is_separator], np.diff(separators) - 1
 
-    def _each_alone(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all strings, and how many each has."""
-        lists = [self._plain(string) for string in strings]
+    def _each_alone(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encoded = texts.cast(pa.binary()).to_pylist()
+        lists = [self._plain(text.decode(errors="replace")) for text in encoded]
         return np.fromiter(chain(*lists), self._id_type), np.fromiter(map(len, lists), np.int64)
 
     def _plain(self, string: str) -> list[int]:
@@ -139,17 +136,22 @@ class Encoder:
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and each place where ASCII white space follows a visible character."""
-    space = words.is_space(data)
-    # Outside ASCII, white space has two bytes led by C2, or three led by E1, E2 or E3.
-    maybe_space = space.copy()
-    maybe_space[1:] |= data[:-1] == 0xC2
-    maybe_space[2:] |= words.is_between(data[:-2], "\xe1", "\xe3")
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~maybe_space[:-1]
+    cut[1:-1] = words.is_space(data[1:]) & _ends_visible(data)[:-1]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
 
-def _strings(binary: pa.Array) -> list[str]:
-    values = binary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return [value.decode(errors="replace") for value in values]
+def _has_both_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return words.is_space(data[offsets[:-1]]) & _ends_visible(data)[offsets[1:] - 1]
+
+
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """Whether a character that ends at each byte is surely no white space.
+
+    Outside ASCII, white space has two bytes led by C2, or three led by E1, E2 or E3.
+    """
+    visible = ~words.is_space(data)
+    visible[1:] &= data[:-1] != 0xC2
+    visible[2:] &= ~words.is_between(data[:-2], "\xe1", "\xe3")
+    return visible
