@@ -4,8 +4,8 @@ Documents that agree in a band of their signatures share a bucket. Pairs from a
 by the posterior of their similarity, and the survivors are verified on their full shingle sets.
 Two passes keep a large group of near copies from costing the square of its size:
 
-1. Every document is compared with the leader of each of its buckets.
-2. Where a bucket still spans several components, the pairs between them are compared.
+1. Every document is compared with the leader, the smallest id, of each of its buckets.
+2. Where a leader's followers still span several components, the pairs between those are compared.
 
 So no bucket is capped, and a pair is skipped only if its documents are connected already.
 """
@@ -55,17 +55,18 @@ def find_near_copies(
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        members = _shared_buckets(work, sketches.join(originals, "doc_id", "left_semi"))
+        followers = work.step(_followers, sketches.join(originals, "doc_id", "left_semi"))
+        involved = followers.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         candidates = work.table(
             sketches.select("doc_id", "signature", "buckets")
-            .join(members.select("doc_id").distinct(), "doc_id")
+            .join(involved.distinct(), "doc_id")
             .join(texts, "doc_id")
         )
 
-        links = verified_links(_leader_tiles(members, block_seats), candidates, similarity)
-        components = connected_components(work, links)
-        seats = _remaining_tiles(work, members, components, block_seats)
-        links = verified_links(seats, candidates, similarity)
+        seats = _leader_tiles(followers, block_seats)
+        components = connected_components(work, verified_links(work, seats, candidates, similarity))
+        seats = _remaining_tiles(work, followers, components, block_seats)
+        links = verified_links(work, seats, candidates, similarity)
         components = connected_components(work, components.union(links))
 
         placed = originals.join(components, "doc_id", "left").select(
@@ -104,9 +105,13 @@ def _sketch_texts(batches: ragged.Batches, similarity: Similarity) -> ragged.Bat
         )
 
 
-def _shared_buckets(work: Workspace, sketches: DataFrame) -> DataFrame:
-    """A row for each document in each bucket that has more than one, with the bucket's totals."""
-    entries = sketches.select("doc_id", "seats", F.explode("buckets").alias("bucket"))
+def _followers(work: Workspace, sketches: DataFrame) -> DataFrame:
+    """A row for each ``doc_id`` and each other document that is ``leader`` of one of its buckets.
+
+    Near copies meet in most bands, so there are far fewer of these rows than of places in buckets.
+    ``bands`` lists where the leader has other followers too.
+    """
+    entries = sketches.select("doc_id", "seats", F.posexplode("buckets").alias("band", "bucket"))
     buckets = work.table(
         entries.groupBy("bucket")
         .agg(
@@ -116,44 +121,48 @@ def _shared_buckets(work: Workspace, sketches: DataFrame) -> DataFrame:
         )
         .where("members > 1")
     )
-    return work.table(salted_join(entries, buckets, "bucket", "doc_id", "members"))
+    return (
+        salted_join(entries, buckets, "bucket", "doc_id", "members")
+        .where("doc_id != leader")
+        .groupBy("leader", "doc_id", "seats")
+        .agg(
+            F.max("bucket_seats").alias("bucket_seats"),
+            F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands"),
+        )
+    )
 
 
-def _leader_tiles(members: DataFrame, block_seats: int) -> DataFrame:
-    """Tiles that seat a leader opposite one block of the documents that follow it."""
-    followers = (
-        members.where("doc_id != leader")
-        .groupBy("leader", "doc_id")
-        .agg(F.ceil(F.max("bucket_seats") / block_seats).alias("blocks"))
+def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
+    """Tiles that seat a leader opposite one block of its followers."""
+    return (
+        followers.withColumn("blocks", F.ceil(F.col("bucket_seats") / block_seats))
+        .select(
+            F.concat_ws(":", "leader", "blocks", _block("blocks")).alias("tile"),
+            F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id"),
+        )
+        .distinct()
+        .withColumns({"bands": F.lit(None).cast("array<int>"), "component": F.col("doc_id")})
     )
-    seats = followers.select(
-        F.concat_ws(":", "leader", "blocks", _block("blocks")).alias("tile"),
-        F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id"),
-    ).distinct()
-    return seats.withColumns({"bucket": F.lit(None).cast("long"), "component": F.col("doc_id")})
 
 
 def _remaining_tiles(
-    work: Workspace, members: DataFrame, components: DataFrame, block_seats: int
+    work: Workspace, followers: DataFrame, components: DataFrame, block_seats: int
 ) -> DataFrame:
-    """A tile for each two blocks of a bucket, except two within its largest component.
-
-    Leaders are left out, as they have met everyone.
-    """
+    """A tile for each two blocks of a leader's followers, except within their largest component."""
     followers = work.table(
-        members.where("members > 2 AND doc_id != leader")
+        followers.where(F.size("bands") > 0)
         .join(components, "doc_id", "left")
-        .selectExpr("bucket", "doc_id", "seats", "coalesce(component_id, doc_id) AS component")
+        .withColumn("component", F.coalesce("component_id", "doc_id"))
     )
     divided = work.table(
-        followers.groupBy("bucket", "component")
+        followers.groupBy("leader", "component")
         .agg(F.sum("seats").alias("seats"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.max_by("component", "seats").alias("largest"),
             F.ceil(F.max("seats") / block_seats).alias("inner_blocks"),
             F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("outer_blocks"),
-            F.sum("seats").alias("bucket_seats"),
+            F.sum("seats").alias("all_seats"),
         )
         .where("outer_blocks > 0")
     )
@@ -161,12 +170,12 @@ def _remaining_tiles(
     inner, outer_blocks = F.col("component") == F.col("largest"), F.col("outer_blocks")
     block = F.when(inner, outer_blocks + _block("inner_blocks")).otherwise(_block("outer_blocks"))
     met = outer_blocks + F.when(inner, 0).otherwise(F.col("inner_blocks"))
-    meetings = salted_join(followers, divided, "bucket", "doc_id", "bucket_seats").select(
+    meetings = salted_join(followers, divided, "leader", "doc_id", "all_seats").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
     )
     return meetings.selectExpr(
-        "concat_ws(':', bucket, least(block, other), greatest(block, other)) AS tile",
-        "bucket",
+        "concat_ws(':', leader, least(block, other), greatest(block, other)) AS tile",
+        "bands",
         "doc_id",
         "if(block = other, doc_id, block) AS side",
         "component",

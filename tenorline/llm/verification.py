@@ -15,28 +15,33 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import minhash, ragged
 from tenorline.llm.minhash import Similarity
+from tenorline.llm.workspace import Workspace
 
 _PAIRS_AT_ONCE = 1 << 18
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
 
-def verified_links(seats: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def verified_links(
+    work: Workspace, seats: DataFrame, documents: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Links ``a, b`` that connect the same documents as all similar pairs of the tiles do.
 
-    ``seats`` has ``tile, bucket, doc_id, side, component``. Where ``bucket`` is set, a pair is
-    left to the first bucket that it shares. ``documents`` has ``doc_id, signature, buckets, text``.
+    ``seats`` has ``tile, doc_id, side, component, bands``. Unless ``bands`` is null, a pair counts
+    only if the first band in which it agrees is among them, so that it is verified just once.
+    ``documents`` has ``doc_id, signature, buckets, text``.
     """
-    seat = F.struct("side", "doc_id", "component", "signature", "buckets")
+    seat = F.struct("side", "doc_id", "component", "signature", "buckets", "bands")
     screened = (
         seats.join(documents.drop("text"), "doc_id")
-        .groupBy("tile", "bucket")
+        .groupBy("tile")
         .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
         .mapInArrow(
             partial(_screen, least_matches=similarity.least_matches()),
             "tile string, doc_id long, component long, partners array<long>",
         )
     )
-    return (
+    # A retried task may span its tiles with other links, so they are written before any shuffle.
+    return work.table(
         screened.join(documents.select("doc_id", "text"), "doc_id")
         .repartition("tile")
         .groupBy("tile")
@@ -57,9 +62,8 @@ def _screen(batches: ragged.Batches, least_matches: dict[int, int]) -> ragged.Ba
             apart = component[left] != component[right]
             signatures = ragged.from_binary(seats.field("signature"))[0].reshape(len(seats), -1)
             left, right = minhash.survivors(signatures, left[apart], right[apart], least_matches)
-            if not tiles["bucket"].null_count:
-                buckets = ragged.from_lists(seats.field("buckets"))[0].reshape(len(seats), -1)
-                here = _first_shared(buckets, left, right) == tiles["bucket"].to_numpy()[tile[left]]
+            if not seats.field("bands").null_count:
+                here = _first_agree_here(seats, left, right)
                 left, right = left[here], right[here]
 
             needed = ragged.sorted_distinct(np.append(left, right))
@@ -86,12 +90,17 @@ def _pairs(tile: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(tile)), counts), ragged.ranges(side_end, counts)
 
 
-def _first_shared(buckets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    first = np.zeros(len(left), np.int64)
-    for band in np.ascontiguousarray(buckets.T[::-1]):
-        keys = band[left]
-        np.copyto(first, keys, where=keys == band[right])
-    return first
+def _first_agree_here(seats: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    buckets = ragged.from_lists(seats.field("buckets"))[0].reshape(len(seats), -1).T.copy()
+    bands, by_seat = ragged.from_lists(seats.field("bands"))
+    listed = np.zeros(buckets.shape, bool)
+    listed[bands, ragged.owners(by_seat)] = True
+    here, undecided = np.zeros(len(left), bool), np.arange(len(left))
+    for keys, is_listed in zip(buckets, listed):
+        agree = keys[left[undecided]] == keys[right[undecided]]
+        here[undecided[agree]] = is_listed[left[undecided[agree]]]
+        undecided = undecided[~agree]
+    return here
 
 
 def _confirm(batches: ragged.Batches, similarity: Similarity) -> ragged.Batches:
