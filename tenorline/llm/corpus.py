@@ -44,9 +44,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as often as ``ids`` lists its ``doc_id``."""
+    """Each document, with all its columns, as often as ``ids`` lists its ``doc_id``.
+
+    The ids grow with the corpus, so they are joined in the same way at every size.
+    """
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(ids.select("doc_id"), "doc_id").select("row.*")
+    return rows.join(ids.select("doc_id").hint("merge"), "doc_id").select("row.*")
 
 
 def _matching(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:

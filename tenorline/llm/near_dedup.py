@@ -60,7 +60,7 @@ def find_near_copies(
         candidates = work.table(
             sketches.select("doc_id", "signature", "buckets")
             .join(involved.distinct(), "doc_id")
-            .join(texts, "doc_id")
+            .join(texts.hint("merge"), "doc_id")
         )
 
         seats = _leader_tiles(followers, block_seats)
