@@ -1,32 +1,28 @@
 """The licence of every file in a tree, from its own notices or the nearest licence file above it.
 
-Notices and templates are sparse TF-IDF vectors of words and word pairs, compared by cosine through
-a join on their terms. The templates are the collection that gives the terms their weights, so a
-file's result does not depend on what else is scanned. Everything runs in built-in functions.
+Files are compared with the broadcast templates where they are read, as ``license_matching``
+describes. Only paths and findings are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.llm.corpus import one_row_per_id
+from tenorline.llm import ragged
+from tenorline.llm.corpus import one_row_per_id, text_bytes
+from tenorline.llm.license_matching import CUES, Templates, match_file
 from tenorline.llm.license_templates import TEMPLATES
 from tenorline.llm.skew import salted_join
-from tenorline.llm.workspace import Workspace, workspace
+from tenorline.llm.workspace import workspace
 
 UNRECOGNISED = "NOASSERTION"
 
 # The templates' terms are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
 
-# A reservation of rights often opens a notice that goes on to grant them.
-_YIELDS_TO_OTHERS = "LicenseRef-All-Rights-Reserved"
-
-_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
-_COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\R?){2,}+"
 
 
 def scan_licenses(
@@ -36,9 +32,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, path, license, similarity, basis, decided_by`` for each ``doc_id, path, text``.
 
-    Every line and every block of comment lines that speaks of licensing is a header, wherever it
-    stands in its file. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also compared
-    whole. The most similar template wins, then the first identifier; ``basis`` is then ``own``.
+    Every line, block of comment lines and run of adjacent lines that speaks of licensing is a
+    header, wherever it stands in its file. Runs need no comment markers, and grow up to the word
+    count of the longest template. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also
+    compared whole. The most similar template wins, then the first identifier; ``basis`` is then
+    ``own``.
 
     Other files are ``inherited`` from the licence file ``decided_by`` in the nearest directory at
     or above them; of several there, the one with the best match. A licence file that matches
@@ -50,7 +48,7 @@ def scan_licenses(
         files = one_row_per_id(files.select("doc_id", "path", "text")).withColumn(
             "is_license_file", F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
         )
-        matches = _best_matches(_notices(files), _template_terms(work, templates), min_similarity)
+        matches = _best_matches(files, templates, min_similarity)
         unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
         own = work.table(
             files.drop("text")
@@ -77,70 +75,41 @@ def scan_licenses(
         )
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """``doc_id, notice, text`` for each piece of a file that may state a licence."""
-
-    def has_cue(text: Column) -> Column:
-        lower = F.lower(text)
-        return F.greatest(*(lower.contains(cue) for cue in _CUES))
-
-    pieces = F.concat(F.split("text", "\n"), F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0))
-    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    notices = F.array_union(F.filter(pieces, has_cue), whole)
-    relevant = files.where(F.col("is_license_file") | has_cue(F.col("text")))
-    return relevant.select("doc_id", F.posexplode(notices).alias("notice", "text"))
-
-
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Each ``term`` of each text, a word or two adjacent ones, with its damped frequency ``tf``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\p{N}+"), 0)
-    placed = texts.select(*keys, words.alias("words")).select("*", F.posexplode("words"))
-    pair = F.concat("col", F.lit(" "), F.get("words", F.col("pos") + 1))
-    terms = placed.select(*keys, F.explode(F.array("col", pair)).alias("term")).dropna()
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
-
-
-def _template_terms(work: Workspace, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``term`` with its ``idf``, and its ``uses``: its weight in each unit-length template."""
+def _best_matches(
+    files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+) -> DataFrame:
+    """``doc_id, license, similarity`` of the files that state a licence themselves."""
     wordings = [
-        {"license": name, "template": number, "text": text}
+        (name, text)
         for name, texts in templates.items()
-        for number, text in enumerate([f"SPDX-License-Identifier: {name}", *texts])
+        for text in (f"SPDX-License-Identifier: {name}", *texts)
     ]
-    if not 0 < sum(len(wording["text"]) for wording in wordings) <= MAX_TEMPLATE_CHARACTERS:
+    if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
-    rows = work.spark.createDataFrame(pa.Table.from_pylist(wordings)).coalesce(1)
-    holders = F.count("*").over(Window.partitionBy("term"))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
-    return work.table(
-        _term_frequencies(rows, "license", "template")
-        .withColumn("idf", 1 + F.log(len(wordings) / holders))
-        .withColumn("weight", weight / norm)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "template", "weight")).alias("uses"))
-    )
-
-
-def _best_matches(notices: DataFrame, terms: DataFrame, min_similarity: float) -> DataFrame:
-    """``doc_id, license, similarity``. A term in no template gets the least weight, 1."""
-    weighted = (
-        _term_frequencies(notices, "doc_id", "notice")
-        .repartition("doc_id")
-        .join(F.broadcast(terms), "term", "left")
-        .withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    )
-    norm = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("doc_id", "notice")))
-    preference = F.struct(F.col("license") == _YIELDS_TO_OTHERS, -F.col("similarity"), "license")
+    shared = files.sparkSession.sparkContext.broadcast(Templates(wordings))
+
+    def match(batches: ragged.Batches) -> ragged.Batches:
+        for batch in ragged.small_batches(batches):
+            texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
+            found = [
+                match_file(text, is_license_file, shared.value, min_similarity) or (None, None)
+                for text, is_license_file in zip(texts, batch["is_license_file"].to_pylist())
+            ]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "license": pa.array([name for name, _ in found], pa.string()),
+                    "similarity": pa.array([similarity for _, similarity in found], pa.float64()),
+                }
+            ).drop_null()
+
+    # A line may break within a cue, so only its last word is looked for here.
+    may_have_cue = F.greatest(*(F.lower("text").contains(cue.split()[-1]) for cue in CUES))
+    id_type = files.schema["doc_id"].dataType.simpleString()
     return (
-        weighted.withColumn("own", F.col("own") / norm)
-        .select("doc_id", "notice", "own", F.inline("uses"))
-        .groupBy("doc_id", "notice", "license", "template")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("doc_id")
-        .agg(F.min_by(F.struct("license", "similarity"), preference).alias("best"))
-        .select("doc_id", "best.*")
+        files.where(F.col("is_license_file") | may_have_cue)
+        .select("doc_id", "is_license_file", text_bytes())
+        .mapInArrow(match, f"doc_id {id_type}, license string, similarity double")
     )
 
 

@@ -1,6 +1,7 @@
 """Licence scans of a tree whose files and authors are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -8,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from tenorline.llm.license_matching import Templates, match_file
 from tenorline.llm.license_templates import TEMPLATES
 from tenorline.llm.licenses import scan_licenses
 from tests.llm.support import by_id, prose, table
@@ -54,6 +56,41 @@ def test_own_notices_come_first_and_then_the_nearest_license_file(spark):
     assert [by_id(found, "basis")[n] for n in (0, 1, 12)] == [("own",), ("inherited",), ("none",)]
 
 
+def test_wrapped_headers_are_found_without_line_prefixes(spark):
+    frames = ("{}\n", '"""\n{}\n"""\n', "/*\n{} */\n", "<!-- {}\n-->\n")
+    headers = [
+        (name, frame.format(OWNER + textwrap.fill(TEMPLATES[name][-1], width)).replace("\n", end))
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "Unlicense")
+        for frame in frames
+        for width, end in ((20, "\n"), (64, "\r\n"), (79, "\n"))
+    ]
+    headers.append(("Unlicense", textwrap.fill(TEMPLATES["Unlicense"][-1], 64) + "\n"))
+    rows = [
+        (number, f"{number}.txt", f"{prose(number, 300)}\n{header}{prose(-number, 300)}")
+        for number, (_, header) in enumerate(headers)
+    ]
+    found = by_id(scan_licenses(files(spark, rows)), "license", "similarity")
+    assert found == {number: (name, 1.0) for number, (name, _) in enumerate(headers)}
+
+
+def test_the_best_run_is_that_of_comparing_every_run_by_itself():
+    rng, vocabulary = random.Random(0), "licence share this and alike freely it other".split()
+    headers = Templates([("A", "share this licence and share alike"), ("B", "licence it freely")])
+    for _ in range(200):
+        lines = [rng.choices(vocabulary, k=rng.choice([0, 1, 2, 3, 8])) for _ in range(8)]
+        runs = [
+            sum(lines[first : last + 1], [])
+            for last in range(len(lines))
+            for first in range(last + 1)
+            if sum(map(len, lines[first:last])) < 6
+        ]
+        pieces = [run[:6] for run in runs if "licence" in run]
+        pieces += [line for line in lines if "licence" in line]
+        cosines = [headers.compare(" ".join(piece)) for piece in pieces]
+        text = "\n".join(map(" ".join, lines))
+        assert match_file(text, False, headers, 0.1) == headers.best(cosines, 0.1)
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     notice, wording = "Share this licence, share it freely", "share this licence and share alike"
 
