@@ -78,12 +78,20 @@ class Templates:
         )
 
 
-def match_file(
-    text: str, is_license_file: bool, headers: Templates, min_similarity: float
+def match_headers(text: str, headers: Templates, min_similarity: float) -> Match | None:
+    """The licence that a file's best header states, if any, with its similarity."""
+    return headers.best(_header_cosines(text, headers), min_similarity)
+
+
+def match_license_file(
+    text: str, headers: Templates, wholes: Templates, min_similarity: float
 ) -> Match | None:
-    """The licence that a file states itself, if any, with its similarity."""
-    whole = [headers.compare(text)] if is_license_file else []
-    return headers.best(itertools.chain(whole, _header_cosines(text, headers)), min_similarity)
+    """A match of the whole text comes before any header, as licences name others in passing."""
+    whole = wholes.best([wholes.compare(text)], min_similarity)
+    if whole and whole[0] != _YIELDS_TO_OTHERS:
+        return whole
+    cosines = itertools.chain([headers.compare(text)], _header_cosines(text, headers))
+    return headers.best(cosines, min_similarity) or whole
 
 
 def _header_cosines(text: str, headers: Templates) -> Iterator[np.ndarray]:

@@ -1,9 +1,13 @@
 """The wordings that licence scans look for, by SPDX identifier.
 
-These are the usual one-line notices, the headers that the licences recommend, and the texts of the
-short licences. To recognise the whole text of a long licence, pass it as one more template.
+``TEMPLATES`` has the usual one-line notices, the headers that the licences recommend, and the texts
+of the short licences. ``FULL_TEXTS`` has the long licences, as licence files hold them. The
+Creative Commons legal codes are not among these, and are recognised by their titles.
 """
 
+import re
+from importlib import resources
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -61,6 +65,89 @@ _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Publi
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_AFFERO_OPENING = """GNU AFFERO GENERAL PUBLIC LICENSE
+Version 3, 19 November 2007
+
+"""
+
+_AFFERO_PURPOSE = """software and other kinds of works, specifically designed to ensure cooperation
+with the community in the case of network server software.
+
+The licenses for most software and other practical works are designed to take away your freedom to
+share and change the works. By contrast, our General Public Licenses are intended to guarantee your
+freedom to share and change all versions of a program--to make sure it remains free software for all
+its users.
+
+"""
+
+_AFFERO_REASONS = """Developers that use our General Public Licenses protect your rights with two
+steps: (1) assert copyright on the software, and (2) offer you this License which gives you legal
+permission to copy, distribute and/or modify the software.
+
+A secondary benefit of defending all users' freedom is that improvements made in alternate versions
+of the program, if they receive widespread use, become available for other developers to
+incorporate. Many developers of free software are heartened and encouraged by the resulting
+cooperation. However, in the case of software used on network servers, this result may fail to come
+about. The GNU General Public License permits making a modified version and letting the public
+access it on a server without ever releasing its source code to the public.
+
+The GNU Affero General Public License is designed specifically to ensure that, in such cases, the
+modified source code becomes available to the community. It requires the operator of a network
+server to provide the source code of the modified version running there to the users of that server.
+Therefore, public use of a modified version, on a publicly accessible server, gives the public
+access to the source code of the modified version.
+
+An older license, called the Affero General Public License and published by Affero, was designed to
+accomplish similar goals. This is a different license, not a version of the Affero GPL, but Affero
+has released a new version of the Affero GPL which permits relicensing under this license.
+
+"""
+
+_AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+
+Notwithstanding any other provision of this License, you have permission to link or combine any
+covered work with a work licensed under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work. The terms of this License will continue to apply to
+the part which is the covered work, but the work with which it is combined will remain governed by
+version 3 of the GNU General Public License.
+
+"""
+
+_AFFERO_ADVICE = """If your software can interact with users remotely through a computer network,
+you should also make sure that it provides a way for users to get its source. For example, if your
+program is a web application, its interface could display a "Source" link that leads users to an
+archive of the code. There are many ways you could offer source, and different solutions will be
+better for different programs; see section 13 for the specific requirements.
+
+"""
+
+
+def _full_text(name: str) -> str:
+    return (resources.files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
+def _affero(general: str) -> str:
+    """The AGPL, as the GPL with the passages that differ. It is for matching, not a legal copy."""
+    text = general.partition("The GNU General Public License does not permit")[0]
+    text = re.sub(r"GNU\s+General", "GNU Affero General", text)
+    for start, end, passage in (
+        ("GNU GENERAL", "Copyright (C) 2007", _AFFERO_OPENING),
+        ("software and other kinds", "When we speak", _AFFERO_PURPOSE),
+        ("To protect your rights", "The precise terms", _AFFERO_REASONS),
+        ("13. Use with", "14. Revised", _AFFERO_SECTION),
+        ("If the program does terminal", "You should also get", _AFFERO_ADVICE),
+    ):
+        text = text[: text.index(start)] + passage + text[text.index(end) :]
+    return text
+
 
 def _gnu(kind: str, version: str) -> tuple[str, ...]:
     notice = f"Licensed under the GNU {kind} Public License, version {version}."
@@ -70,6 +157,7 @@ def _gnu(kind: str, version: str) -> tuple[str, ...]:
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {code} 4.0.",
+        f"Creative Commons {name} 4.0 International Public License",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
     )
 
@@ -95,3 +183,14 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
+
+FULL_TEXTS: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": (_full_text("Apache-2.0"),),
+    "MPL-2.0": (_full_text("MPL-2.0"),),
+    "GPL-2.0": (_full_text("GPL-2.0"),),
+    "GPL-3.0": (_full_text("GPL-3.0"),),
+    "LGPL-2.1": (_full_text("LGPL-2.1"),),
+    # This one adds permissions to the GPL, and often comes in one file with it.
+    "LGPL-3.0": (_full_text("LGPL-3.0"), _full_text("LGPL-3.0") + _full_text("GPL-3.0")),
+    "AGPL-3.0": (_affero(_full_text("GPL-3.0")),),
+}

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import ragged
 from tenorline.llm.corpus import one_row_per_id, text_bytes
-from tenorline.llm.license_matching import CUES, Templates, match_file
-from tenorline.llm.license_templates import TEMPLATES
+from tenorline.llm.license_matching import CUES, Match, Templates, match_headers, match_license_file
+from tenorline.llm.license_templates import FULL_TEXTS, TEMPLATES
 from tenorline.llm.skew import salted_join
 from tenorline.llm.workspace import workspace
 
@@ -29,14 +29,18 @@ def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = 0.6,
+    full_texts: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """``doc_id, path, license, similarity, basis, decided_by`` for each ``doc_id, path, text``.
 
     Every line, block of comment lines and run of adjacent lines that speaks of licensing is a
     header, wherever it stands in its file. Runs need no comment markers, and grow up to the word
-    count of the longest template. A licence file, such as ``LICENSE`` or ``COPYING.md``, is also
-    compared whole. The most similar template wins, then the first identifier; ``basis`` is then
-    ``own``.
+    count of the longest template. The most similar template wins, then the first identifier;
+    ``basis`` is then ``own``.
+
+    A licence file, such as ``LICENSE`` or ``COPYING.md``, is first compared whole, with
+    ``full_texts`` too: by default, the ``FULL_TEXTS`` of the licences in ``templates``. Such a
+    match outranks the file's headers.
 
     Other files are ``inherited`` from the licence file ``decided_by`` in the nearest directory at
     or above them; of several there, the one with the best match. A licence file that matches
@@ -44,11 +48,13 @@ def scan_licenses(
     ``none``. Paths are separated by ``/``; a file without one inherits nothing. A null text has no
     header. Ids are made a key as in ``corpus.one_row_per_id``.
     """
+    if full_texts is None:
+        full_texts = {name: FULL_TEXTS.get(name, ()) for name in templates}
     with workspace(files.sparkSession, "licenses") as work:
         files = one_row_per_id(files.select("doc_id", "path", "text")).withColumn(
             "is_license_file", F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
         )
-        matches = _best_matches(files, templates, min_similarity)
+        matches = _best_matches(files, templates, full_texts, min_similarity)
         unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
         own = work.table(
             files.drop("text")
@@ -76,25 +82,33 @@ def scan_licenses(
 
 
 def _best_matches(
-    files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]],
+    full_texts: Mapping[str, Sequence[str]],
+    min_similarity: float,
 ) -> DataFrame:
     """``doc_id, license, similarity`` of the files that state a licence themselves."""
-    wordings = [
+    short = [
         (name, text)
         for name, texts in templates.items()
         for text in (f"SPDX-License-Identifier: {name}", *texts)
     ]
-    if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARACTERS:
+    wordings = short + [(name, text) for name, texts in full_texts.items() for text in texts]
+    if not short or sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
-    shared = files.sparkSession.sparkContext.broadcast(Templates(wordings))
+    # Headers have weights of their own, as the full texts would make everyday words weigh much.
+    shared = files.sparkSession.sparkContext.broadcast((Templates(short), Templates(wordings)))
+
+    def match_file(text: bytes, is_license_file: bool) -> Match | None:
+        (headers, wholes), decoded = shared.value, text.decode(errors="replace")
+        if is_license_file:
+            return match_license_file(decoded, headers, wholes, min_similarity)
+        return match_headers(decoded, headers, min_similarity)
 
     def match(batches: ragged.Batches) -> ragged.Batches:
         for batch in ragged.small_batches(batches):
-            texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
-            found = [
-                match_file(text, is_license_file, shared.value, min_similarity) or (None, None)
-                for text, is_license_file in zip(texts, batch["is_license_file"].to_pylist())
-            ]
+            rows = zip(batch["text"].to_pylist(), batch["is_license_file"].to_pylist())
+            found = [match_file(*row) or (None, None) for row in rows]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -9,8 +9,8 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from tenorline.llm.license_matching import Templates, match_file
-from tenorline.llm.license_templates import TEMPLATES
+from tenorline.llm.license_matching import Templates, match_headers
+from tenorline.llm.license_templates import FULL_TEXTS, TEMPLATES
 from tenorline.llm.licenses import scan_licenses
 from tests.llm.support import by_id, prose, table
 
@@ -73,6 +73,31 @@ def test_wrapped_headers_are_found_without_line_prefixes(spark):
     assert found == {number: (name, 1.0) for number, (name, _) in enumerate(headers)}
 
 
+def test_real_license_files_are_judged_whole_and_inherited(spark):
+    texts = [
+        (name, variant)
+        for name, (text, *_) in FULL_TEXTS.items()
+        for terms in [text.partition("END OF TERMS AND CONDITIONS")[0]]
+        for variant in (
+            text,
+            terms,
+            OWNER + textwrap.fill(terms, 60),
+            f"{text}\nThe bundled parser:\nReleased under the MIT License.",
+        )
+    ]
+    texts.append(("LGPL-3.0", FULL_TEXTS["GPL-3.0"][0] + FULL_TEXTS["LGPL-3.0"][0]))
+    rows = [(2 * n, f"{n}/COPYING", text) for n, (_, text) in enumerate(texts)]
+    rows += [(2 * n + 1, f"{n}/src/main.c", "int x;") for n in range(len(texts))]
+    found = by_id(scan_licenses(files(spark, rows)), "license", "decided_by")
+    assert found == {n: (texts[n // 2][0], f"{n // 2}/COPYING") for n in range(len(rows))}
+
+
+def test_a_creative_commons_file_is_known_by_its_title(spark):
+    title = "Creative Commons Attribution-NonCommercial 4.0 International Public\nLicense"
+    rows = files(spark, [(1, "LICENSE", f"{prose(1, 400)}\n{title}\n{prose(2, 2000)}")])
+    assert by_id(scan_licenses(rows), "license", "similarity") == {1: ("CC-BY-NC-4.0", 1.0)}
+
+
 def test_the_best_run_is_that_of_comparing_every_run_by_itself():
     rng, vocabulary = random.Random(0), "licence share this and alike freely it other".split()
     headers = Templates([("A", "share this licence and share alike"), ("B", "licence it freely")])
@@ -88,7 +113,7 @@ def test_the_best_run_is_that_of_comparing_every_run_by_itself():
         pieces += [line for line in lines if "licence" in line]
         cosines = [headers.compare(" ".join(piece)) for piece in pieces]
         text = "\n".join(map(" ".join, lines))
-        assert match_file(text, False, headers, 0.1) == headers.best(cosines, 0.1)
+        assert match_headers(text, headers, 0.1) == headers.best(cosines, 0.1)
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
