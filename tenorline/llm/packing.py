@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm import ragged, tokens
@@ -98,6 +98,20 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     return pieces.join(places, "piece_id").drop("piece_id")
 
 
+def ids_checksum() -> Column:
+    """The CRC-32 of the ``ids`` that a piece of ``length`` tokens holds, in their 32-bit form."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        pieces = (
+            np.frombuffer(piece, f"<u{len(piece) // length}")
+            for piece, length in zip(ids.to_pylist(), lengths.to_pylist())
+        )
+        return pa.array([zlib.crc32(piece.astype("<u4")) for piece in pieces], pa.int64())
+
+    return checksum("ids", "length")
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """One row per sequence: ``sequence_id, n_tokens, ids``, and its pieces' ``doc_ids, offsets``.
 

@@ -60,8 +60,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_table(spark, source, "documents")
-    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packing.place_pieces(pieces.drop("ids")).select(
+    placed = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return placed.withColumn("ids_crc32", packing.ids_checksum()).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

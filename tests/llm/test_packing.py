@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tenorline.llm import packing, queries
 from tenorline.llm.best_fit import best_fit_decreasing
@@ -91,3 +92,12 @@ def test_the_query_accounts_for_every_token(spark, sample):
         for start in range(0, len(ids), 2048)
         for part in [ids[start : start + 2048]]
     ]
+
+
+@pytest.mark.parametrize("seven", ["0700", "07000000"])
+def test_the_query_takes_its_checksums_from_the_placed_ids(spark, sample, monkeypatch, seven):
+    # The damage is made up for the test: placing turns every id into a 7, of 16 or 32 bits.
+    place, sevens = packing.place_pieces, F.expr(f"unhex(repeat('{seven}', int(length)))")
+    monkeypatch.setattr(packing, "place_pieces", lambda *a: place(*a).withColumn("ids", sevens))
+    pieces = queries.packed_pieces(spark, sample).collect()
+    assert pieces and all(p.ids_crc32 == zlib.crc32(np.full(p.length, 7, "<u4")) for p in pieces)
