@@ -9,7 +9,7 @@ The parameters are learned twice, by expectation maximization: for all economies
 for each economy, with the pooled evidence as a prior that weighs as much as an average history.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -88,25 +88,36 @@ def spread_phases(spreads: DataFrame, learn_from: Column | None = None) -> DataF
 
 
 def _pooled_evidence(histories: DataFrame) -> np.ndarray:
-    """The evidence of an average history. Random blocks of economies each fit one shared model."""
+    """The evidence of an average history, under one model that is fitted to all of them."""
+    evidence, parameters = _total_evidence(histories, None), np.zeros(len(PARAMETERS))
+    while True:
+        previous, parameters = parameters, _estimate(evidence + _TRACE)
+        if _settled(previous, parameters):
+            return evidence / max(histories.count(), 1) + _TRACE
+        evidence = _total_evidence(histories, parameters)
+
 
-    def fit_block(block: pd.DataFrame) -> pd.DataFrame:
-        evidence = _fit_shared(_timeline(block["numbers"], block["shortfall"])).ravel()
-        return pd.DataFrame({"entry": range(len(evidence)), "value": evidence})
+def _total_evidence(histories: DataFrame, parameters: np.ndarray | None) -> np.ndarray:
+    """The evidence of all histories under the same parameters, summed in one pass."""
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _ECONOMIES_PER_BLOCK):
+                block = batch[start : start + _ECONOMIES_PER_BLOCK]
+                timeline = _timeline(block["numbers"], block["shortfall"])
+                evidence = _shared_evidence(timeline, parameters).ravel()
+                yield pd.DataFrame({"entry": range(len(evidence)), "value": evidence})
 
-    economies = max(histories.count(), 1)
-    block = F.pmod(F.xxhash64("economy_id"), F.lit(math.ceil(economies / _ECONOMIES_PER_BLOCK)))
     totals = (
-        histories.select(block.alias("block"), "numbers", "months.shortfall")
-        .groupBy("block")
-        .applyInPandas(fit_block, "entry long, value double")
+        histories.select("numbers", "months.shortfall")
+        .mapInPandas(weigh, "entry long, value double")
         .groupBy("entry")
         .sum("value")
     )
     evidence = np.zeros(_TRACE.size)
     for entry, total in totals.collect():
         evidence[entry] = total
-    return evidence.reshape(_TRACE.shape) / economies + _TRACE
+    return evidence.reshape(_TRACE.shape)
 
 
 def _timeline(numbers: pd.Series, shortfalls: pd.Series) -> np.ndarray:
@@ -117,17 +128,14 @@ def _timeline(numbers: pd.Series, shortfalls: pd.Series) -> np.ndarray:
     return timeline
 
 
-def _fit_shared(timeline: np.ndarray) -> np.ndarray:
-    """The total evidence under one model for all columns. Inverted months start as stressed."""
-    stress = np.where(timeline > 0, 0.9, 0.01)
-    entries, exits = (1 - stress[:-1]) * stress[1:], stress[:-1] * (1 - stress[1:])
-    parameters = np.zeros(len(PARAMETERS))
-    while True:
-        evidence = _evidence(timeline, stress, entries, exits).sum(axis=2)
-        previous, parameters = parameters, _estimate(evidence + _TRACE)
-        if _settled(previous, parameters):
-            return evidence
+def _shared_evidence(timeline: np.ndarray, parameters: np.ndarray | None) -> np.ndarray:
+    """The total evidence of all columns. Without parameters, inverted months start as stressed."""
+    if parameters is None:
+        stress = np.where(timeline > 0, 0.9, 0.01)
+        entries, exits = (1 - stress[:-1]) * stress[1:], stress[:-1] * (1 - stress[1:])
+    else:
         stress, entries, exits = _infer(timeline, parameters)
+    return _evidence(timeline, stress, entries, exits).sum(axis=2)
 
 
 def _fit_each(timeline: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

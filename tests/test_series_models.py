@@ -231,6 +231,17 @@ def test_phases_of_held_out_economies_beat_the_sign_of_the_spread(spark):
     assert found.inversion[found.inverted_days == 0].isna().all()
 
 
+def test_the_prior_of_many_economies_does_not_depend_on_their_ids(spark):
+    rng = np.random.default_rng(4)
+    histories = [hidden_chain(rng, 40)[1] for _ in range(300)]
+
+    def fitted(first_id: int) -> pd.DataFrame:
+        found = spread_phases(monthly_spreads(spark, dict(enumerate(histories, first_id))))
+        return to_pandas(found, "economy_id", "month_start").select_dtypes("float")
+
+    assert_allclose(fitted(0), fitted(1000), rtol=1e-8, atol=1e-12)
+
+
 def phases_and_recessions(spark, source: str, learn_from=None) -> pd.DataFrame:
     inputs = Inputs(spark, source)
     history = term_spreads(inputs.yields)
