@@ -18,19 +18,25 @@ from tenorline.llm.corpus import one_row_per_id
 
 _STEPS = 8
 _QUERIES_AT_ONCE = 128
+_LONG = np.iinfo(np.int64)
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Left out are vectors that are null, hold a null or non-finite component, or are so long that a
-    score might not fit 64 bits. Ids are made a key as in ``corpus.one_row_per_id``.
+    Left out are vectors that are null or hold a null or non-finite component. A component that
+    does not fit 64 bits is an error. Ids are made a key as in ``corpus.one_row_per_id``.
     """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(_too_large("A component of %s", "vec_id"))
+
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return rows.where(squared_norm < 2.0**63).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return rows.where(finite).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector")
     )
 
 
@@ -46,6 +52,7 @@ def search(
     Both inputs are as ``quantize`` returns them. Ties go to the smaller ``vec_id``, and the
     components that a shorter vector lacks count as 0. With ``skip_own``, a query does not find the
     candidate with its own id. A task holds about ``block_rows`` rows of either side at a time.
+    Scores are exact at any size; one that is to be returned and does not fit 64 bits is an error.
     """
     shards = max(1, math.ceil(candidates.count() / block_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
@@ -54,11 +61,14 @@ def search(
         offered = offered.sort_by("vec_id")
         vectors = _matrix(pa.concat_tables([asked, offered])["vector"].combine_chunks())
         found, scores, _ = best_in_lists(vectors[: len(asked)], vectors[len(asked) :], k + skip_own)
+        scores = scores.ravel()
+        clipped = np.clip(scores, _LONG.min, _LONG.max)
         return pa.table(
             {
                 "query_id": np.repeat(asked["vec_id"].to_numpy(), found.shape[1]),
                 "vec_id": offered["vec_id"].to_numpy()[found.ravel()],
-                "score": scores.ravel(),
+                "score": clipped.astype(np.int64),
+                "excess": np.sign(scores - clipped).astype(np.int8),
             }
         )
 
@@ -69,13 +79,15 @@ def search(
     leaders = (
         tiles(queries, _each_of(shards), _one_of(blocks))
         .cogroup(tiles(candidates, _one_of(shards), _each_of(blocks)))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        .applyInArrow(search_tile, "query_id long, vec_id long, score long, excess byte")
     )
     if skip_own:
         leaders = leaders.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = leaders.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
+    ranked = leaders.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    overflow = _too_large("The score of %s and %s", "query_id", "vec_id")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(overflow)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def best_in_lists(
@@ -83,18 +95,20 @@ def best_in_lists(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each query: its best rows of ``vectors``, their scores, and the depth where it stopped.
 
-    The rows come in no particular order. Ties go to the earlier row.
+    The rows come in no particular order. Ties go to the earlier row. Scores that might not fit 64
+    bits come as Python integers.
     """
     count, k = len(vectors), min(k, len(vectors))
     # Floats multiply fastest, and are exact while no bound can pass 2^53.
-    reach = np.abs(queries).astype(float) @ np.abs(vectors).max(axis=0, initial=0)
+    reach = np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0, initial=0)
     number = float if (reach.max(initial=0) + 1) * count < 2.0**52 else object
+    queries, vectors = queries.astype(number), vectors.astype(number)
 
     # A negative component of a query reads the list of negated values, so no weight is negative.
-    weights = np.maximum(np.hstack([queries, -queries]), 0).astype(number)
+    weights = np.maximum(np.hstack([queries, -queries]), 0)
     signed = np.hstack([vectors, -vectors]).T
     list_rows = np.argsort(-signed, axis=1)
-    list_values = np.take_along_axis(signed, list_rows, axis=1).astype(number)
+    list_values = np.take_along_axis(signed, list_rows, axis=1)
 
     values, seen = np.zeros(signed.shape, number), np.zeros(signed.shape, bool)
 
@@ -117,7 +131,7 @@ def best_in_lists(
 
     read(slice(depth, count))
     scores = (values.T[best] * weights[:, None, :]).sum(axis=2)
-    return best, scores.astype(np.int64), stopped_at
+    return best, scores.astype(np.int64) if number is float else scores, stopped_at
 
 
 def _leaders(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +155,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
+def _too_large(subject: str, *ids: str) -> Column:
+    return F.raise_error(F.format_string(f"{subject} does not fit 64 bits", *ids))
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tenorline.llm import queries, top_k
 from tests.llm.support import run_sql, table
@@ -36,7 +38,7 @@ def test_blocks_and_odd_vectors_do_not_change_the_result(spark):
     usable = {n: list(rng.normal(0, 0.01, 3)) for n in range(-20, 40)}
     usable |= dict.fromkeys(range(40, 70), [0.02, 0.02, -0.02])
     usable |= {70: [], 71: [0.03], 72: [1e6] * 3}
-    unusable = [None, [None, 1.0], [float("nan")], [float("-inf")], [1e30]]
+    unusable = [None, [None, 1.0], [float("nan")], [float("-inf")], [float("inf")]]
     rows = [*usable.items(), (0, usable[0]), (None, [1.0]), *enumerate(unusable, 100)]
     vectors = vectors_of(spark, rows)
 
@@ -51,6 +53,31 @@ def test_blocks_and_odd_vectors_do_not_change_the_result(spark):
     ]
 
 
+def test_long_vectors_are_queries_and_candidates(spark):
+    # The scores of 3 and 4 with themselves and each other pass 64 bits, but are not returned.
+    vectors = vectors_of(spark, [(1, [1.0]), (2, [-1.0]), (3, [2.0**40]), (4, [-(2.0**40)])])
+    for block_rows in (1, 2048):
+        found = top_k.search(vectors, vectors, 1, block_rows=block_rows).collect()
+        assert sorted(found) == [(q, 1, n, 2**56) for q, n in ((1, 3), (2, 4), (3, 1), (4, 2))]
+
+
+def test_the_least_long_is_a_component_and_a_score(spark):
+    vectors = vectors_of(spark, [(1, [1 / 256]), (2, [-(2.0**55)]), (3, [0.0])])
+    found = top_k.search(vectors.where("vec_id = 1"), vectors, 2).collect()
+    assert sorted(found) == [(1, 1, 3, 0), (1, 2, 2, -(2**63))]
+
+
+@pytest.mark.parametrize(
+    ("value", "part"),
+    [(1e30, "component"), (1e308, "component"), (2.0**55, "component")]
+    + [(1e12, "score"), (-1e12, "score")],
+)
+def test_what_does_not_fit_64_bits_is_an_error(spark, value, part):
+    with pytest.raises(PySparkException, match=f"{part} of .* does not fit 64 bits"):
+        vectors = vectors_of(spark, [(1, [1e12]), (2, [value])])
+        top_k.search(vectors, vectors, 1).collect()
+
+
 def test_few_candidates_and_none(spark):
     two, none = vectors_of(spark, [(1, [1.0]), (2, [-1.0])]), vectors_of(spark, [])
     assert sorted(top_k.search(two, two, 5).collect()) == [(1, 1, 2, -65536), (2, 1, 1, -65536)]
