@@ -13,7 +13,7 @@ from tenorline.plans.incremental import apply_feed
 from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
-from tenorline.sources.outputs import replacing
+from tenorline.sources.outputs import current_locations, replacing
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
 from tenorline.sources.warehouse import Warehouse, audit
 
@@ -53,7 +53,7 @@ def publish_archive(
 
         def export(table: Table, rows: DataFrame) -> None:
             rows.write.parquet(f"{staging}/{table.name}.parquet")
-            audit(table, _read_export(spark, staging, table))
+            audit(table, _read_export(spark, f"{staging}/{table.name}.parquet", table))
 
         contents = zip(ARCHIVE, (yields, spreads, indicators))
         side_by_side(spark, *(partial(export, table, rows) for table, rows in contents))
@@ -61,8 +61,9 @@ def publish_archive(
 
 
 def read_archive(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The three exports by name."""
-    return {table.name: _read_export(spark, target, table) for table in ARCHIVE}
+    """The three exports by name, all from one run."""
+    locations = current_locations(spark, target, *(f"{table.name}.parquet" for table in ARCHIVE))
+    return {table.name: _read_export(spark, at, table) for table, at in zip(ARCHIVE, locations)}
 
 
 def export_histories(
@@ -90,8 +91,9 @@ def write_histories(
 
 def read_histories(spark: SparkSession, target: str) -> DataFrame:
     """The ``economy_id`` and ``document`` of every exported history."""
-    return read_json_files(spark, f"{target}/history", "economy_id", "document")
+    [location] = current_locations(spark, target, "history")
+    return read_json_files(spark, location, "economy_id", "document")
 
 
 def _read_export(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.columns).parquet(f"{location}/{table.name}.parquet")
+    return spark.read.schema(table.columns).parquet(location)

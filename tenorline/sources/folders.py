@@ -13,6 +13,7 @@ class Folder:
     """A location on a Hadoop-compatible file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +28,9 @@ class Folder:
         """The URI of ``name`` within this folder."""
         return f"{self.uri}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self._spark, self.child(name))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
@@ -67,9 +71,9 @@ class Folder:
 
     def move(self, name: str, destination: "Folder") -> None:
         """Move an entry to another folder of the same file system, which must not hold one yet."""
-        destination.make()
-        taken = destination.exists(name)
-        if taken or not self._fs.rename(self._path(name), destination._path(name)):
+        moved = destination._path(name)
+        self._fs.mkdirs(moved.getParent())
+        if self._fs.exists(moved) or not self._fs.rename(self._path(name), moved):
             raise OSError(f"Cannot move {self.child(name)} to {destination.uri}")
 
     def make_temporary(self, prefix: str) -> str:
@@ -91,3 +95,23 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(self.child(name))
+
+
+class NewFolder(Folder):
+    """A uniquely named subfolder that this run makes, and so may remove."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, parent.child(self.name))
+        self.make()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise

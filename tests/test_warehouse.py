@@ -120,7 +120,7 @@ def test_fixed_paths_change_only_if_the_whole_block_succeeds(spark, target):
         publish(30, fail=True)
     [earlier] = superseded_outputs(spark, target)
     assert [spark.read.parquet(f"{at}/out").first().price for at in (earlier, target)] == [10, 20]
-    assert {path.name for path in Path(target).iterdir()} == {"out", "_superseded"}
+    assert {path.name for path in Path(target).iterdir()} == {"out", "_superseded", "_switches"}
 
 
 def test_old_release_files_may_be_expired(warehouse, target):
