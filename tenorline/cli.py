@@ -4,23 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from tenorline.conventions import HISTORY_START
+from tenorline.conventions import HISTORY_START, POLL_INTERVAL
 from tenorline.operators.coverage import summary_totals
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot, summaries
 from tenorline.plans.lookups import SELECTED_OBSERVATIONS, look_up_series
 from tenorline.queries.registry import all_queries
 from tenorline.session import build_session
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.outputs import superseded_outputs
-from tenorline.sources.provider import Provider
+from tenorline.sources.outputs import finish_switch, superseded_outputs, undo_switch
+from tenorline.sources.provider import HISTORY, NEWEST, Answerer, Provider, Question
 from tenorline.sources.streams import read_stream
 from tenorline.sources.tables import OBSERVATION_FEED, POLL_RESPONSES, Table
 from tenorline.sources.warehouse import Warehouse
-from tenorline.streaming import alerts, history, polls, quarantine, snapshots
+from tenorline.streaming import alerts, history, polling, polls, quarantine, snapshots
 from tenorline.streaming.runner import DRAIN, REFRESH_INTERVAL
 
 # The jobs that need nothing but a source and a target.
@@ -91,9 +91,14 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("fetch", _fetch, "source", "target")
     sub.add_argument("what", choices=["histories", "latest"])
-    sub.add_argument("--endpoint", required=True, help="URL of the provider's observations")
     sub.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
-    sub.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
+    _add_provider_options(sub)
+
+    sub = command("poll", _poll, "source", "target", about=polling.poll_provider)
+    sub.add_argument("--first-poll-at", type=datetime.fromisoformat, help="by default, now")
+    sub.add_argument("--minutes", type=float, default=POLL_INTERVAL / timedelta(minutes=1))
+    sub.add_argument("--drain", action="store_true", help="make the polls that are due, then stop")
+    _add_provider_options(sub)
 
     sub = command("snapshot", _snapshot, "source", "target", about=snapshot.publish_snapshots)
     sub.add_argument("--since", type=datetime.fromisoformat, help="such as 2025-12-19T00:00Z")
@@ -118,11 +123,27 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--target", help="publish the whole result there, as a table of that name")
     sub.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
 
+    sub = command("recover", _recover, "target")
+    sub.add_argument("--undo", action="store_true", help="go back to the export before the last")
+
     commands.add_parser("queries", help="List the queries.")
     command("unused", _unused, "target")
     return parser
 
 
+def _add_provider_options(parser: argparse.ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--endpoint", help="URL of the provider's observations")
+    either.add_argument("--recorded", metavar="SOURCE", help="play back its provider_recordings")
+    parser.add_argument("--requests-per-second", type=float, default=Provider.requests_per_second)
+
+
+def _provider(spark: SparkSession, options: argparse.Namespace, question: Question) -> Answerer:
+    if options.recorded:
+        return fetch.recorded_provider(spark, options.recorded, question)
+    return Provider(options.endpoint, requests_per_second=options.requests_per_second)
+
+
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
     fetch.configure_united_states(spark, options.target)
 
@@ -151,11 +172,22 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the provider for every configured series, and land the answers."""
-    provider = Provider(options.endpoint, requests_per_second=options.requests_per_second)
     if options.what == "histories":
+        provider = _provider(spark, options, HISTORY._replace(observation_start=options.start))
         fetch.fetch_histories(spark, options.source, options.target, provider, options.start)
     else:
-        fetch.fetch_latest(spark, options.source, options.target, provider)
+        fetch.fetch_latest(spark, options.source, options.target, _provider(spark, options, NEWEST))
+
+
+def _poll(spark: SparkSession, options: argparse.Namespace) -> None:
+    polling.poll_provider(
+        Inputs(spark, options.source).catalog,
+        _provider(spark, options, NEWEST),
+        options.first_poll_at or datetime.now(UTC),
+        options.target,
+        timedelta(minutes=options.minutes),
+        options.drain,
+    ).awaitTermination()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,6 +210,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Finish the renames of an export that was stopped, or undo those of the last one."""
+    placed = (undo_switch if options.undo else finish_switch)(spark, options.target)
+    print("Put in place:", ", ".join(placed) or "nothing")
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that nothing published refers to any more. None is deleted."""
     unused = Warehouse(spark, options.target).current().unused_folders()

@@ -1,6 +1,6 @@
 """Names, dates and types that every part of the library agrees on."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 
@@ -74,6 +74,12 @@ HORIZONS = (
 # The first date that a backfill keeps.
 HISTORY_START = date(1960, 1, 1)
 
+# How often the provider is asked for the newest observations.
+POLL_INTERVAL = timedelta(minutes=15)
+
+# The most rows that the provider returns for one series.
+PROVIDER_ROW_LIMIT = 100_000
+
 # What the provider sends in place of a value that is missing or withdrawn.
 MISSING = "."
 

@@ -12,20 +12,20 @@ _STRICT_JSON = {
 }
 
 
-def observations(body: Column) -> Column:
+def observations(body: Column, null_is_empty: bool = False) -> Column:
     """The ``(date, value)`` texts of a body, in order.
 
     The result is empty if the body has no ``observations`` field. It is null if the body is not
-    exactly one JSON object, or if that field is no array. An element that is no object has two
-    null texts; only a body with such an element needs the slower, element-wise reading.
+    exactly one JSON object, or if that field is no array; ``null_is_empty`` excuses a JSON null.
+    An element that is no object has two null texts; only a body with such an element needs the
+    slower, element-wise reading.
     """
-    one_by_one = F.transform(
-        _observation_array(body, "string"), lambda text: F.from_json(text, ELEMENT_SCHEMA)
-    )
-    return F.coalesce(_observation_array(body, ELEMENT_SCHEMA), one_by_one)
+    texts = _observation_array(body, "string", null_is_empty)
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, ELEMENT_SCHEMA))
+    return F.coalesce(_observation_array(body, ELEMENT_SCHEMA, null_is_empty), one_by_one)
 
 
-def _observation_array(body: Column, element_schema: str) -> Column:
+def _observation_array(body: Column, element_schema: str, null_is_empty: bool) -> Column:
     # from_json stops after the first value, so it would accept trailing junk. Inside an envelope,
     # junk either breaks the parse or keeps it from reaching the closing field. That holds the
     # body's hash, which a body that closes the envelope itself cannot supply.
@@ -35,13 +35,14 @@ def _observation_array(body: Column, element_schema: str) -> Column:
         f"bodies array<struct<observations: array<{element_schema}>>>,"
         " seal bigint, corrupt string"
     )
-    field_is_absent = ~F.array_contains(F.json_object_keys(body), "observations")
+    fields = F.json_object_keys(body)
+    may_be_null = fields.isNotNull() if null_is_empty else ~F.array_contains(fields, "observations")
 
     def unwrap(parsed: Column) -> Column:
         sealed = (parsed["seal"] == seal) & parsed["corrupt"].isNull()
         whole = sealed & (F.size(parsed["bodies"]) == 1)
         listed = F.get(parsed["bodies"], 0)["observations"]
-        return F.when(whole, F.coalesce(listed, F.when(field_is_absent, F.array())))
+        return F.when(whole, F.coalesce(listed, F.when(may_be_null, F.array())))
 
     # The one-element array binds the parse to a lambda variable, so that it runs once.
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), unwrap)[0]

@@ -9,16 +9,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.conventions import CURVE, MISSING, STORED_TYPES, YIELD_TYPE
+from tenorline.conventions import CURVE, MISSING, PROVIDER_ROW_LIMIT, STORED_TYPES, YIELD_TYPE
 from tenorline.functions.dates import utc_date
 from tenorline.functions.documents import record
 from tenorline.functions.numbers import is_number, parse_decimal
 from tenorline.operators.evaluation import with_fenced_columns
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
 
-# The most rows that the provider returns for one series.
-PROVIDER_ROW_LIMIT = 100_000
-
 
 def is_valid() -> Column:
     """Whether a feed row has a date, and a number or the missing marker."""

@@ -129,6 +129,20 @@ def as_indicators(observed: DataFrame) -> DataFrame:
     )
 
 
+def answer_receipts(answers: DataFrame) -> DataFrame:
+    """Replace each answer's body by how its request ended, and the body's size and digest."""
+    status = F.col("http_status")
+    outcome = (
+        F.when(status.isNull(), "no_answer")
+        .when(status == 200, "answered")
+        .when(status.between(400, 499), "refused")
+        .otherwise("failed")
+    )
+    size, digest = F.octet_length("body").cast("bigint"), F.sha2("body", 256)
+    receipts = answers.withColumns({"outcome": outcome, "body_bytes": size, "body_sha256": digest})
+    return receipts.drop("body")
+
+
 def raw_observations(bodies: DataFrame) -> DataFrame:
     """Every element of every well-formed ``body`` as written, missing values included."""
     elements = bodies.select("series_id", F.posexplode(observations(F.col("body"))))

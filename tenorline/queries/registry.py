@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorline.queries import (
     curves,
     feed,
+    fetching,
     indicators,
     loading,
     models,
@@ -20,7 +21,8 @@ from tenorline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (publishing, loading, feed, quality, curves, spreads, yields, indicators, models, streams)
+_JOBS = (fetching, loading, publishing, streams)
+_TOPICS = (*_JOBS, feed, quality, curves, spreads, yields, indicators, models)
 
 
 def all_queries() -> dict[str, Query]:

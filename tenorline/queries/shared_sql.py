@@ -80,6 +80,32 @@ LEFT JOIN (
 ) USING (economy_id, table_name) GROUP BY economy_id, table_name"""
 
 
+def turns_of(question: str) -> str:
+    return f"""turns AS (
+    SELECT r.*, row_number() OVER (PARTITION BY r.series_id ORDER BY recording_id) AS turn
+    FROM provider_recordings r JOIN series_catalog c
+      ON r.series_id = c.series_id AND r.units IS NOT DISTINCT FROM nullif(c.units, '')
+    WHERE {question})"""
+
+
+def receipts_of(question: str) -> str:
+    return f"""
+WITH {turns_of(question)},
+responses AS (
+    SELECT series_id, turn, if(wait_ms >= 30000, NULL, http_status) AS status,
+           if(wait_ms >= 30000, NULL, body) AS text,
+           coalesce(status NOT IN (429, 500, 502, 503, 504), false) AS is_final
+    FROM turns WHERE turn <= 3),
+answers AS (
+    SELECT * FROM responses WINDOW request AS (PARTITION BY series_id)
+    QUALIFY turn = coalesce(min(turn) FILTER (is_final) OVER request, max(turn) OVER request))
+SELECT series_id, coalesce(turn, 0)::INT AS attempts, status AS http_status,
+       CASE WHEN status IS NULL THEN 'no_answer' WHEN status = 200 THEN 'answered'
+            WHEN status BETWEEN 400 AND 499 THEN 'refused' ELSE 'failed' END AS outcome,
+       strlen(text) AS body_bytes, sha256(text) AS body_sha256
+FROM series_catalog LEFT JOIN answers USING (series_id)"""
+
+
 SPREADS = spreads_of("stored_yields")
 MONTHLY_POINTS = monthly_points_of("stored_yields")
 

@@ -67,6 +67,10 @@ class Inputs:
         """Compute whatever reads their bodies within ``reading_bodies``."""
         return self.read(tables.HISTORY_PAYLOADS)
 
+    @property
+    def recordings(self) -> DataFrame:
+        return self.read(tables.PROVIDER_RECORDINGS)
+
     def reading_bodies(self) -> AbstractContextManager[None]:
         """Read few rows at a time. A history can be a megabyte, and Spark would take 4,096."""
         return default_settings(self.spark, {"spark.sql.parquet.columnarReaderBatchSize": 32})

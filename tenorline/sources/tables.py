@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 
 @dataclass(frozen=True)
 class Table:
@@ -21,6 +24,11 @@ class Table:
     audited: bool = False
     nullable: tuple[str, ...] = ()
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Only this table's columns of ``rows``, in its order and types."""
+        schema = StructType.fromDDL(self.columns)
+        return rows.select(schema.names).to(schema)
+
 
 # Runs of 1,024 economies. They wrap around, so that no numbering makes more than 4,096 ranges.
 ECONOMY_RANGE = "pmod(economy_id DIV 1024, 4096)"
@@ -40,9 +48,17 @@ SERIES_CATALOG = Table(
     key=("series_id",),
 )
 
+PROVIDER_RECORDINGS = Table(
+    "provider_recordings",
+    "recording_id bigint, series_id string, observation_start date, units string,"
+    " sort_order string, row_limit int, wait_ms int, http_status int, body string",
+    key=("recording_id",),
+)
+
+# Answers that another tool has landed need not have the number of ``attempts``.
 HISTORY_PAYLOADS = Table(
     "history_payloads",
-    "series_id string, fetched_at timestamp, http_status int, body string",
+    "series_id string, fetched_at timestamp, attempts int, http_status int, body string",
     key=("series_id",),
 )
 

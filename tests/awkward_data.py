@@ -6,6 +6,7 @@ import random
 from datetime import date, timedelta
 
 from tenorline.conventions import INDICATOR_NAMES, STANDARD_TENORS
+from tenorline.sources.provider import HISTORY, NEWEST
 from tests.support import body, minute, series
 
 MATURITIES = [tenor.maturity for tenor in STANDARD_TENORS]
@@ -77,7 +78,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     for text, kind in itertools.product(ODD_BODIES[2:] + ODD_BODIES[:2] + BROKEN_BODIES, "ci"):
         series_id = next(ids)
         name = ("curve", "10Y") if kind == "c" else ("indicator", "cpi_yoy")
-        catalog.append((series_id, 100 + len(catalog), *name, None))
+        catalog.append((series_id, 100 + len(catalog), *name, "" if kind == "c" else "pc1"))
         payloads.append((series_id, minute(0), 200, text))
     single_runs = [(id_, minute(0), minute(1), 200, text) for id_, _, _, text in payloads[-90:]]
 
@@ -91,6 +92,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "price_levels": _price_levels(rng),
         "economy_events": _events(rng),
         "recessions": _recessions(rng),
+        "provider_recordings": _recordings(rng, catalog),
     }
 
 
@@ -201,3 +203,25 @@ def _recessions(rng: random.Random) -> list[tuple]:
         start = rng.choice(_days()[35:100])
         rows.append((economy, start, start + timedelta(rng.choice([0, 5, 400]))))
     return rows + rows[2:5]
+
+
+def _recordings(rng: random.Random, catalog: list[tuple]) -> list[tuple]:
+    near_misses = [HISTORY._replace(row_limit=10), NEWEST._replace(sort_order="asc")]
+    near_misses += [q._replace(observation_start=date(2020, 1, 1)) for q in (HISTORY, NEWEST)]
+    texts = [body(("2025-11-28", value), ("junk", "x")) for value in [*NUMBERS, "."]]
+    texts = itertools.cycle(texts + BROKEN_BODIES + ODD_BODIES)
+    rows = [
+        (
+            rng.choice([series_id] * 20 + [series_id.lower(), "stray"]),
+            rng.choice([units or None] * 10 + [None, "", "pc1"]),
+            *question,
+            rng.choice([80] * 8 + [None, 29_999, 30_000]),
+            rng.choice([200] * 8 + [None, None, 204, 400, 404, 429, 500, 503]),
+            next(texts),
+        )
+        for series_id, *_, units in catalog
+        for question in (HISTORY, NEWEST, rng.choice(near_misses))
+        for _ in range(rng.randrange(7))
+    ]
+    numbers = rng.sample(range(-500, 5000), len(rows))
+    return [(number, *row) for number, row in zip(numbers, rows)]

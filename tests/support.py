@@ -26,6 +26,17 @@ SCHEMAS = {
     "series_catalog": dict(
         series_id=_TEXT, economy_id=_ID, kind=_TEXT, series_name=_TEXT, units=_TEXT
     ),
+    "provider_recordings": dict(
+        recording_id=_ID,
+        series_id=_TEXT,
+        units=_TEXT,
+        observation_start=_DAY,
+        sort_order=_TEXT,
+        row_limit=_INT,
+        wait_ms=_INT,
+        http_status=_INT,
+        body=_TEXT,
+    ),
     "history_payloads": dict(series_id=_TEXT, fetched_at=_INSTANT, http_status=_INT, body=_TEXT),
     "poll_responses": dict(
         series_id=_TEXT, run_at=_INSTANT, fetched_at=_INSTANT, http_status=_INT, body=_TEXT

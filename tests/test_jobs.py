@@ -256,7 +256,7 @@ def test_failed_and_outdated_runs_leave_a_snapshot_untouched(spark, target, tmp_
 
 
 def test_malformed_files_are_listed_and_the_others_read(spark, small, target):
-    fetch.land_payloads(spark, small, f"{target}/landed")
+    fetch.land_payloads(spark, small, target)
     assert document_file(target, "landed", "1-10Y").read_text() == body((MON, "3"))
     assert fetch.scan_landed(spark, f"{target}/landed", target).count() == 4
     assert plain(Warehouse(spark, target).read(fetch.MALFORMED_FILES)) == [("1-30Y", 18)]
@@ -265,10 +265,18 @@ def test_malformed_files_are_listed_and_the_others_read(spark, small, target):
 def test_an_empty_body_and_a_long_id_are_landed_and_listed(spark, target, tmp_path):
     answers = [("blank", minute(0), 200, ""), ("利" * 30, minute(0), 200, body((MON, "1")))]
     fetch.land_payloads(spark, write_inputs(tmp_path / "odd", history_payloads=answers), target)
-    assert plain(fetch.scan_landed(spark, target, target), "series_id") == [("利" * 30,)]
+    scanned = fetch.scan_landed(spark, f"{target}/landed", target)
+    assert plain(scanned, "series_id") == [("利" * 30,)]
     assert plain(Warehouse(spark, target).read(fetch.MALFORMED_FILES)) == [("blank", 0)]
 
 
+def test_landing_again_drops_the_file_of_a_series_that_now_fails(spark, small, target, tmp_path):
+    fetch.land_payloads(spark, small, target)
+    answers = [("1-2Y", minute(9), 500, None), ("1-10Y", minute(9), 200, body((MON, "3")))]
+    fetch.land_payloads(spark, write_inputs(tmp_path / "later", history_payloads=answers), target)
+    assert plain(fetch.scan_landed(spark, f"{target}/landed", target), "series_id") == [("1-10Y",)]
+
+
 def test_the_backfill_command_prints_the_summary(spark, small, target, capsys):
     main(["backfill", "--source", small, "--target", target], spark)
     totals, _, location = capsys.readouterr().out.partition("By economy: ")
