@@ -12,6 +12,7 @@ from tenorline.conventions import HISTORY_START, POLL_INTERVAL
 from tenorline.operators.coverage import summary_totals
 from tenorline.plans import backfill, exports, fetch, incremental, rebuild, snapshot, summaries
 from tenorline.plans.lookups import SELECTED_OBSERVATIONS, look_up_series
+from tenorline.plans.named_tables import name_tables, publish_tables, reorganize_tables
 from tenorline.queries.registry import all_queries
 from tenorline.session import build_session
 from tenorline.sources.inputs import Inputs
@@ -30,6 +31,7 @@ JOBS = {
     "backfill-missing": backfill.backfill_missing,
     "refresh-yields": backfill.refresh_yields,
     "refresh-indicators": backfill.refresh_indicators,
+    "publish-tables": publish_tables,
     "derive-spreads": backfill.materialize_spreads,
     "export-archive": exports.export_archive,
     "update-archive": exports.update_archive,
@@ -123,6 +125,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--target", help="publish the whole result there, as a table of that name")
     sub.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")
 
+    sub = command("name-tables", _name_tables, "target", about=name_tables)
+    sub.add_argument("--database", help="by default, the one used before, or the current one")
+
+    sub = command("sql", _sql, "source")
+    sub.add_argument("statement", help="filter on obs_year to open only those years")
+    sub.add_argument("--rows", type=int, default=40, help="how many rows to print")
+
+    command("reorganize", _reorganize, "target", about=reorganize_tables)
+
     sub = command("recover", _recover, "target")
     sub.add_argument("--undo", action="store_true", help="go back to the export before the last")
 
@@ -210,6 +221,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _name_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    print("Named in the database", name_tables(spark, options.target, options.database))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query on the named yields, spreads and indicators, and print its start."""
+    if "names" not in Warehouse(spark, options.source).current().progress:
+        raise SystemExit(f"Run name-tables or publish-tables with --target {options.source} first.")
+    spark.catalog.setCurrentDatabase(name_tables(spark, options.source))
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
+def _reorganize(spark: SparkSession, options: argparse.Namespace) -> None:
+    reorganize_tables(spark, options.target)
+
+
 def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish the renames of an export that was stopped, or undo those of the last one."""
     placed = (undo_switch if options.undo else finish_switch)(spark, options.target)

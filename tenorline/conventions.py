@@ -83,6 +83,9 @@ PROVIDER_ROW_LIMIT = 100_000
 # What the provider sends in place of a value that is missing or withdrawn.
 MISSING = "."
 
+# The comment on ``economy_id`` where Spark knows that a table is stored in buckets of economies.
+BUCKET_KEY = "Rows are stored in buckets by this column"
+
 # Rates are stored in percent with two decimals. A difference of two yields needs one more digit.
 YIELD_TYPE = "decimal(6,2)"
 SPREAD_TYPE = "decimal(7,2)"

@@ -1,10 +1,10 @@
 """Primary key and NOT NULL checks, which Parquet tables lack."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.aggregates import distinct_days
@@ -15,13 +15,16 @@ class ConstraintViolation(ValueError):
     """Rows were refused because they break a table's rules."""
 
 
+def has_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with ``row_count``, ``repeated_keys`` and ``rows_with_nulls``.
 
     Where the key includes ``obs_date``, days are counted in blocks, so a daily series shuffles a
     few rows a year and not all of them.
     """
-    has_null = reduce(or_, map(F.isnull, rows.columns))
     if "obs_date" in key:
         groups = [day_block(name) if name == "obs_date" else name for name in key]
         distinct_keys = distinct_days()
@@ -30,7 +33,7 @@ def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     counts = {
         "row_count": F.count("*"),
         "repeated_keys": F.count("*") - distinct_keys,
-        "rows_with_nulls": F.count_if(has_null),
+        "rows_with_nulls": F.count_if(has_null(rows.columns)),
     }
     per_group = rows.groupBy(*groups).agg(*(count.alias(name) for name, count in counts.items()))
     return per_group.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
@@ -39,9 +42,14 @@ def constraint_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def require_keys_and_values(rows: DataFrame, name: str, key: Sequence[str]) -> int:
     """Return the number of rows, or raise if a key repeats or a value is null."""
     counts = constraint_counts(rows, key).first()
-    if counts.repeated_keys or counts.rows_with_nulls:
+    require_no_violations(counts.asDict(), name, key)
+    return counts.row_count
+
+
+def require_no_violations(counts: Mapping[str, int], name: str, key: Sequence[str]) -> None:
+    """Raise if ``counts`` has any ``repeated_keys`` or ``rows_with_nulls``."""
+    if counts["repeated_keys"] or counts["rows_with_nulls"]:
         raise ConstraintViolation(
-            f"{name}: {counts.repeated_keys} repeated keys ({', '.join(key)})"
-            f" and {counts.rows_with_nulls} rows with nulls"
+            f"{name}: {counts['repeated_keys']} repeated keys ({', '.join(key)})"
+            f" and {counts['rows_with_nulls']} rows with nulls"
         )
-    return counts.row_count

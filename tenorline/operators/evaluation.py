@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.conventions import BUCKET_KEY
 from tenorline.functions.documents import record
 
 
@@ -27,6 +28,12 @@ def with_fenced_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
+def by_economy(rows: DataFrame) -> DataFrame:
+    """Bring each economy's rows together, unless they are read from buckets of economies."""
+    in_buckets = rows.schema["economy_id"].metadata.get("comment") == BUCKET_KEY
+    return rows if in_buckets else rows.repartition("economy_id")
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to occupy the cluster.
 

@@ -9,6 +9,7 @@ from tenorline.conventions import LONG_LEG, SHORT_LEG
 from tenorline.functions.aggregates import ordered_records
 from tenorline.functions.arrays import map_arrays
 from tenorline.operators.curves import curves_quoting, yield_column
+from tenorline.operators.evaluation import by_economy
 
 
 def moves(yields: DataFrame, max_gap_days: int) -> DataFrame:
@@ -50,7 +51,7 @@ def monthly_curve_moves(yields: DataFrame) -> DataFrame:
     long, short = F.col("long_change"), F.col("short_change")
     direction = F.when(long + short < 0, "bull").when(long + short > 0, "bear")
     shape = F.when(long > short, "steepening").when(long < short, "flattening")
-    legs = yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG)).repartition("economy_id")
+    legs = by_economy(yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG)))
     return (
         curves_quoting(legs, (SHORT_LEG, LONG_LEG))
         .groupBy("economy_id", F.trunc("obs_date", "month").alias("month_start"))

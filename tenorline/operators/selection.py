@@ -11,11 +11,18 @@ from tenorline.operators.coverage import stack_tables, stored_observations
 
 
 def within(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The rows whose ``obs_date`` is from ``start`` to ``end``, inclusive; either may be open."""
+    """The rows whose ``obs_date`` is from ``start`` to ``end``, inclusive; either may be open.
+
+    A named table is also filtered on ``obs_year``, which is what lets Spark prune its partitions.
+    """
     if start:
         rows = rows.where(F.col("obs_date") >= start)
     if end:
         rows = rows.where(F.col("obs_date") <= end)
+    if start and "obs_year" in rows.columns:
+        rows = rows.where(F.col("obs_year") >= start.year)
+    if end and "obs_year" in rows.columns:
+        rows = rows.where(F.col("obs_year") <= end.year)
     return rows
 
 

@@ -11,17 +11,18 @@ from tenorline.conventions import LONG_LEG, SHORT_LEG
 from tenorline.functions.aggregates import curve_spread, ordered_records
 from tenorline.functions.arrays import map_arrays
 from tenorline.functions.numbers import basis_points
+from tenorline.operators.evaluation import by_economy
 
 
 def term_spreads(yields: DataFrame, long: str = LONG_LEG, short: str = SHORT_LEG) -> DataFrame:
     """The ``spread``, long minus short, on each date on which an economy quotes both legs.
 
     One scan stands in for a self-join. The legs are two series, so they are shuffled by economy
-    alone, and the windows and aggregates that follow need no further shuffle.
+    alone, and the windows and aggregates that follow need no further shuffle. A named table lies
+    in buckets of economies, and needs none at all.
     """
     return (
-        yields.where(F.col("maturity").isin(long, short))
-        .repartition("economy_id")
+        by_economy(yields.where(F.col("maturity").isin(long, short)))
         .groupBy("economy_id", "obs_date")
         .agg(curve_spread(long, short).alias("spread"))
         .where(F.isnotnull("spread"))

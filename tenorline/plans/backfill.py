@@ -15,10 +15,12 @@ from tenorline.operators.coverage import summary_report
 from tenorline.operators.evaluation import on_all_cores
 from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.spreads import spreads_table
-from tenorline.plans.exports import publish_archive
-from tenorline.plans.incremental import update_spreads
+from tenorline.plans.exports import archive_release
+from tenorline.plans.incremental import derive_spreads, update_spreads
 from tenorline.session import side_by_side
+from tenorline.sources.changes import append
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.layout import Layout
 from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
 from tenorline.sources.warehouse import Draft, Warehouse
@@ -44,21 +46,25 @@ NARROW_SPREADS = replace(
     name="spreads_10y_2y",
     columns=f"economy_id bigint, obs_date date, spread_10y_2y {YIELD_TYPE}",
     partition_by=(),
+    layout=None,
     nullable=("spread_10y_2y",),
 )
 
 
 def backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Reload all three tables, export them as Parquet, and publish and return their summary."""
+    """Reload all three tables, export them as Parquet, and publish and return their summary.
+
+    Keys and nulls are checked once, as the tables are written. The exports must have as many rows.
+    """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     warehouse.create(YIELDS, SPREADS, INDICATORS)
     with warehouse.publish() as draft:
         load_observations(draft, inputs)
         derive_spreads(draft)
-    yields, spreads, indicators = map(draft.read, (YIELDS, SPREADS, INDICATORS))
+    yields, indicators = draft.read(YIELDS), draft.read(INDICATORS)
     side_by_side(
         spark,
-        lambda: publish_archive(yields, spreads, indicators, target),
+        lambda: archive_release(draft, target),
         lambda: warehouse.replace(SUMMARY, summary_report(inputs.catalog, yields, indicators)),
     )
     return warehouse.read(SUMMARY)
@@ -70,7 +76,8 @@ def backfill_yields(spark: SparkSession, source: str, target: str) -> None:
     warehouse.create(YIELDS, SPREADS)
     with warehouse.publish() as draft:
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == CURVE))
-        draft.replace(YIELDS, payloads.as_yields(payloads.loaded_observations(histories)))
+        yields = payloads.as_yields(payloads.loaded_observations(histories))
+        draft.replace(YIELDS, yields, _layout_for(histories))
         derive_spreads(draft)
 
 
@@ -80,7 +87,8 @@ def backfill_indicators(spark: SparkSession, source: str, target: str) -> None:
     warehouse.create(INDICATORS)
     with warehouse.publish() as draft:
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == INDICATOR))
-        draft.replace(INDICATORS, payloads.as_indicators(payloads.loaded_observations(histories)))
+        indicators = payloads.as_indicators(payloads.loaded_observations(histories))
+        draft.replace(INDICATORS, indicators, _layout_for(histories))
 
 
 def refresh_yields(spark: SparkSession, source: str, target: str) -> None:
@@ -114,8 +122,8 @@ def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[Dat
         histories = _assess(draft, inputs, draft.stage(missing))
         observed = materialize(payloads.loaded_observations(histories), "added")
         yields, indicators = payloads.as_yields(observed), payloads.as_indicators(observed)
-        draft.append(YIELDS, yields)
-        draft.append(INDICATORS, indicators)
+        append(draft, YIELDS, yields)
+        append(draft, INDICATORS, indicators)
         update_spreads(draft, yields)
     return yields, indicators
 
@@ -131,13 +139,15 @@ def materialize_spreads(spark: SparkSession, source: str, target: str) -> int:
 
 def load_observations(draft: Draft, inputs: Inputs) -> None:
     """Replace the draft's yields and indicators by what the fetched histories hold."""
-    rows = payloads.loaded_observations(_assess(draft, inputs, inputs.catalog))
-    draft.replace_all({YIELDS: payloads.as_yields(rows), INDICATORS: payloads.as_indicators(rows)})
+    histories = _assess(draft, inputs, inputs.catalog)
+    rows = payloads.loaded_observations(histories)
+    contents = {YIELDS: payloads.as_yields(rows), INDICATORS: payloads.as_indicators(rows)}
+    draft.replace_all(contents, _layout_for(histories))
 
 
-def derive_spreads(draft: Draft) -> None:
-    """Replace the draft's spreads by those of its yields."""
-    draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
+def _layout_for(histories: DataFrame) -> Layout:
+    """Fitted to one row per series, so that the points need not be read for it."""
+    return Layout.fitting(histories.select("economy_id", F.col("last_date").alias("obs_date")))
 
 
 def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
@@ -146,9 +156,9 @@ def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
     The report keeps its other entries only for series that are still configured.
     """
     answers = narrow_if_cheap(on_all_cores(inputs.payloads), series.select("series_id"))
-    assessed = payloads.assess_histories(answers, series)
+    assessed = payloads.assess_histories(answers, series).where(F.isnotnull("kind"))
     with inputs.reading_bodies():
-        histories = draft.stage(assessed.where(F.isnotnull("kind")))
+        histories = draft.stage(assessed.withColumn("last_date", F.array_max("points.obs_date")))
     report = payloads.load_report(histories)
     draft.create(LOAD_REPORT)
     others = draft.read(LOAD_REPORT).join(report, "series_id", "left_anti")

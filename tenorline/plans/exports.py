@@ -1,12 +1,14 @@
 """Jobs that hand the stored tables on, as Parquet archives and as JSON history documents."""
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorline.operators.constraints import ConstraintViolation, require_keys_and_values
 from tenorline.operators.history_documents import history_documents, history_sections
 from tenorline.operators.spreads import spreads_table, term_spreads
 from tenorline.plans.incremental import apply_feed
@@ -14,8 +16,9 @@ from tenorline.session import side_by_side
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
 from tenorline.sources.outputs import current_locations, replacing
-from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
-from tenorline.sources.warehouse import Warehouse, audit
+from tenorline.sources.tables import CORE_TABLES, INDICATORS, SPREADS, YIELDS, Table
+from tenorline.sources.warehouse import Release, Warehouse
+from tenorline.sources.writing import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +31,21 @@ ARCHIVE = (
 
 
 def export_archive(spark: SparkSession, source: str, target: str) -> None:
-    """Replace the three Parquet exports by the stored yields, their spreads and the indicators."""
-    inputs = Inputs(spark, source)
+    """Replace the three Parquet exports by the stored yields, their spreads and the indicators.
+
+    Keys and nulls are checked while the exports are written, unless the source has done that.
+    """
+    inputs, published = Inputs(spark, source), Warehouse(spark, source).current()
+
+    def sound_rows(table: Table) -> int:
+        if published.holds(table):
+            return published.row_count(table)
+        return require_keys_and_values(inputs.read(table), table.name, table.key)
+
+    # Spreads are grouped by their key, so they are sound if the yields are.
     yields = inputs.yields
-    publish_archive(yields, spreads_table(yields), inputs.indicators, target)
+    contents = {YIELDS: yields, SPREADS: spreads_table(yields), INDICATORS: inputs.indicators}
+    _publish_archive(contents, sound_rows, (YIELDS, INDICATORS), target)
 
 
 def update_archive(spark: SparkSession, source: str, target: str) -> str:
@@ -40,23 +54,40 @@ def update_archive(spark: SparkSession, source: str, target: str) -> str:
     Returns the location to which the earlier exports have been set aside, if there were any.
     """
     apply_feed(spark, source, target)
-    published = Warehouse(spark, target).current()
-    return publish_archive(*map(published.read, (YIELDS, SPREADS, INDICATORS)), target)
+    return archive_release(Warehouse(spark, target).current(), target)
 
 
-def publish_archive(
-    yields: DataFrame, spreads: DataFrame, indicators: DataFrame, target: str
+def archive_release(release: Release, target: str) -> str:
+    """Replace the exports by a release's tables; return where the old ones went.
+
+    The tables were checked as they were written, so the exports are only reconciled by count.
+    """
+    contents = {table: release.read(table) for table in CORE_TABLES}
+    return _publish_archive(contents, release.row_count, CORE_TABLES, target)
+
+
+def _publish_archive(
+    contents: Mapping[Table, DataFrame],
+    sound_rows: Callable[[Table], int],
+    reconciled: Sequence[Table],
+    target: str,
 ) -> str:
-    """Write and audit all three exports, then put them in place; return where the old ones went."""
-    spark = yields.sparkSession
+    """Put the exports in place if those ``reconciled`` have as many rows as ``sound_rows`` says."""
+    spark, written, expected = contents[YIELDS].sparkSession, {}, {}
     with replacing(spark, target) as (staging, superseded):
 
-        def export(table: Table, rows: DataFrame) -> None:
-            rows.write.parquet(f"{staging}/{table.name}.parquet")
-            audit(table, _read_export(spark, f"{staging}/{table.name}.parquet", table))
+        def write(table: Table, export: Table) -> None:
+            written[table] = write_counted(contents[table], f"{staging}/{export.name}.parquet")
+            log.info("Wrote %s rows to %s", f"{written[table]:,}", export.name)
+
+        def check(table: Table) -> None:
+            expected[table] = sound_rows(table)
 
-        contents = zip(ARCHIVE, (yields, spreads, indicators))
-        side_by_side(spark, *(partial(export, table, rows) for table, rows in contents))
+        writes = (partial(write, table, export) for table, export in zip(CORE_TABLES, ARCHIVE))
+        side_by_side(spark, *writes, *(partial(check, table) for table in reconciled))
+        for table, rows in expected.items():
+            if written[table] != rows:
+                raise ConstraintViolation(f"{table.name}: exported {written[table]} of {rows} rows")
     return superseded
 
 

@@ -12,6 +12,7 @@ from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.spreads import spreads_table
 from tenorline.operators.updates import indicator_changes, newer_yields, yield_changes
 from tenorline.session import side_by_side
+from tenorline.sources.changes import append, rearrange, upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
@@ -32,15 +33,23 @@ YIELD_VIOLATIONS = Table(
 )
 
 
+def derive_spreads(draft: Draft) -> None:
+    """Replace the draft's spreads by those of its yields, and lay both tables out alike."""
+    draft.replace(SPREADS, spreads_table(draft.read(YIELDS)), draft.stored(YIELDS).layout)
+
+
 def update_spreads(draft: Draft, changed_yields: DataFrame) -> None:
     """Let the draft's spreads follow the yields that have just changed; derive all if missing."""
-    if draft.holds(SPREADS):
-        # Both tables are partitioned alike, so a partition of spreads needs one of yields.
-        legs = changed_yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
-        touched = partitions_of(SPREADS, legs)
-        draft.rewrite(SPREADS, touched, spreads_table(draft.read(YIELDS, touched)))
-    else:
-        draft.replace(SPREADS, spreads_table(draft.read(YIELDS)))
+    draft.create(SPREADS)
+    never_derived = draft.stored(SPREADS) == SPREADS
+    if never_derived:
+        derive_spreads(draft)
+        return
+    # Both tables are partitioned alike, so a partition of spreads needs one of yields.
+    rearrange(draft, SPREADS, draft.stored(YIELDS).layout)
+    legs = changed_yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
+    touched = partitions_of(draft.stored(SPREADS), legs)
+    draft.rewrite(SPREADS, touched, spreads_table(draft.read(YIELDS, touched)))
 
 
 def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -49,7 +58,7 @@ def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
     with Warehouse(spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)
         added = materialize(newer_yields(inputs.feed, inputs.catalog, draft.read(YIELDS)), "added")
-        draft.append(YIELDS, added)
+        append(draft, YIELDS, added)
         update_spreads(draft, added)
     return added
 
@@ -96,11 +105,9 @@ def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
 
 def _merge_yields(draft: Draft, inputs: Inputs, changes: DataFrame) -> None:
     inputs.seed(draft, YIELDS)
-    changes = draft.stage(changes)
-    draft.upsert(YIELDS, changes)
-    update_spreads(draft, changes)
+    update_spreads(draft, upsert(draft, YIELDS, draft.stage(changes)))
 
 
 def _merge_indicators(draft: Draft, inputs: Inputs) -> None:
     inputs.seed(draft, INDICATORS)
-    draft.upsert(INDICATORS, draft.stage(indicator_changes(inputs.feed, inputs.catalog)))
+    upsert(draft, INDICATORS, draft.stage(indicator_changes(inputs.feed, inputs.catalog)))

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.operators.history_documents import history_sections
-from tenorline.plans.backfill import derive_spreads, load_observations
+from tenorline.plans.backfill import load_observations
 from tenorline.plans.exports import write_histories
+from tenorline.plans.incremental import derive_spreads
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Release, Warehouse

@@ -11,6 +11,7 @@ from tenorline.operators.evaluation import on_all_cores
 from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.snapshot_documents import snapshot_documents
 from tenorline.session import side_by_side
+from tenorline.sources.changes import upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.json_files import read_json_files, write_json_files
 from tenorline.sources.tables import ECONOMY_RANGE, Table, utc_day
@@ -71,7 +72,7 @@ def publish_snapshots(
         newest = polls.newest_complete_answers(answers, runs.unionByName(others))
         side_by_side(
             spark,
-            lambda: draft.upsert(SNAPSHOT_RUNS, runs),
+            lambda: upsert(draft, SNAPSHOT_RUNS, runs),
             lambda: write_snapshots(snapshot_documents(newest, tenors, zero_is_missing), target),
         )
     if aborted:

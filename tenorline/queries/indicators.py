@@ -9,6 +9,7 @@ from tenorline.operators.ranges import horizon_ranges
 from tenorline.operators.spreads import term_spreads
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.tables import INDICATORS, YIELDS
 
 
 def indicator_history(spark: SparkSession, source: str) -> DataFrame:
@@ -124,7 +125,8 @@ def trend_panel(
 ) -> DataFrame:
     """Policy rate, inflation, unemployment and spread side by side, by month, in one range."""
     inputs = Inputs(spark, source)
-    return indicators.trend_panel(inputs.indicators, term_spreads(inputs.yields), start, end)
+    spreads = term_spreads(inputs.read(YIELDS, start, end))
+    return indicators.trend_panel(inputs.read(INDICATORS, start, end), spreads)
 
 
 TREND_PANEL_SQL = f"""

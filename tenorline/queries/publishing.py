@@ -1,4 +1,6 @@
-"""What the library hands on: snapshots, history documents and Parquet archives."""
+"""What the library hands on: snapshots, history documents, Parquet archives and named tables."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +9,9 @@ from tenorline.operators.history_documents import exported_monthly_curves, histo
 from tenorline.operators.polls import run_log
 from tenorline.operators.snapshot_documents import snapshot_entries
 from tenorline.operators.updates import change_totals
+from tenorline.operators.yearly_report import yearly_report
 from tenorline.plans import exports, snapshot
+from tenorline.plans.named_tables import publish_tables
 from tenorline.plans.rebuild import rebuild
 from tenorline.queries import shared_sql as sql
 from tenorline.queries.feed import MERGE_FEED_INTO_INDICATORS_SQL
@@ -148,5 +152,31 @@ GROUP BY export_name, economy_id
 """
 
 
+def sql_over_named_tables(
+    spark: SparkSession, source: str, start: date = date(2007, 12, 1), end: date = date(2025, 6, 30)
+) -> DataFrame:
+    """Publish yields, spreads and indicators under those names, and report on them by year."""
+    publish_tables(spark, source, scratch_folder(spark, "tables"))
+    return yearly_report(*map(spark.table, ("yields", "spreads", "indicators")), start, end)
+
+
+SQL_OVER_NAMED_TABLES_SQL = f"""
+WITH {sql.SPREADS}, {sql.STORED},
+dated AS (
+    FROM stored_rows UNION ALL BY NAME
+    SELECT economy_id, 'spread' AS kind, obs_date, TRY_CAST(spread AS DECIMAL(6,2)) AS spread
+    FROM spreads)
+SELECT economy_id, year(obs_date)::INT AS obs_year,
+       count(*) FILTER (kind = 'curve') AS yield_rows,
+       count(*) FILTER (kind = 'spread') AS spread_rows,
+       count(*) FILTER (kind = 'indicator') AS indicator_rows,
+       count(DISTINCT obs_date) FILTER (kind = 'curve') AS trading_days,
+       count(*) FILTER (spread < 0) AS inverted_days, min(spread) AS lowest_spread,
+       max(obs_value) FILTER (kind = 'indicator' AND series_name = 'unemployment')
+           AS peak_unemployment
+FROM dated WHERE obs_date BETWEEN DATE '2007-12-01' AND DATE '2025-06-30' GROUP BY ALL
+"""
+
+
 def _exported_rows(spark: SparkSession, location: str) -> DataFrame:
     return stack_tables("export_name", exports.read_archive(spark, location))

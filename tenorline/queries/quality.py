@@ -12,6 +12,7 @@ from tenorline.plans.lookups import look_up_series
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import scratch_folder
+from tenorline.sources.tables import INDICATORS, YIELDS
 
 
 def summary_report(spark: SparkSession, source: str) -> DataFrame:
@@ -52,8 +53,8 @@ def series_observations(
 ) -> DataFrame:
     """Stored yields and indicators as one long table, labelled with the provider's series ids."""
     inputs = Inputs(spark, source)
-    rows = selection.select_series(inputs.catalog, inputs.yields, inputs.indicators, names)
-    return selection.within(rows, start, end)
+    yields, indicators = (inputs.read(table, start, end) for table in (YIELDS, INDICATORS))
+    return selection.select_series(inputs.catalog, yields, indicators, names)
 
 
 SERIES_OBSERVATIONS_SQL = f"""

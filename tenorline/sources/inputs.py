@@ -1,12 +1,15 @@
 """The input tables of a job, found by name at one location."""
 
 from contextlib import AbstractContextManager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.conventions import STANDARD_TENORS, Tenor
+from tenorline.operators.selection import within
 from tenorline.session import default_settings
-from tenorline.sources import tables
+from tenorline.sources import names, tables
+from tenorline.sources.layout import in_years
 from tenorline.sources.tables import Table
 from tenorline.sources.warehouse import Draft, Warehouse
 
@@ -29,10 +32,22 @@ class Inputs:
         self._root = warehouse.root
         self._published = warehouse.current()
 
-    def read(self, table: Table) -> DataFrame:
-        if self._published.holds(table):
-            return self._published.read(table)
-        return self.spark.read.schema(table.columns).parquet(self.plain_location(table))
+    def read(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The table's rows, or those with an ``obs_date`` from ``start`` to ``end``.
+
+        Of a published core table, only the years in that range are opened. If it has been named, it
+        is read through the catalog, which tells Spark its buckets.
+        """
+        published = self._published
+        if not published.holds(table):
+            rows = self.spark.read.schema(table.columns).parquet(self.plain_location(table))
+        elif entry := names.follow(published, table):
+            return within(self.spark.table(entry), start, end).drop("obs_year", "part")
+        elif table.layout:
+            rows = published.read(table, in_years(published.partitions(table), start, end))
+        else:
+            rows = published.read(table)
+        return within(rows, start, end)
 
     def plain_location(self, table: Table) -> str | None:
         """The Parquet file or folder that holds the table, unless a warehouse publishes it."""

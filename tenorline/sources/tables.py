@@ -1,10 +1,13 @@
 """Declared schemas and keys of the core tables. Nothing is ever inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenorline.sources.layout import Layout
+
 
 @dataclass(frozen=True)
 class Table:
@@ -12,8 +15,9 @@ class Table:
 
     ``partition_by`` holds integer SQL expressions over the key. A change rewrites only the
     partitions that it falls in. Files are sorted by ``sort_by``, so that filters on its leading
-    columns skip most pages. Whatever is written to an ``audited`` table is read back and refused
-    if it repeats a key or holds a null outside ``nullable``, as Parquet enforces neither.
+    columns skip most pages. Whatever is written to an ``audited`` table is refused if it repeats a
+    key or holds a null outside ``nullable``, as Parquet enforces neither. A table with a ``layout``
+    is partitioned by that, and gets a new one that fits its rows whenever it is loaded in full.
     """
 
     name: str
@@ -23,6 +27,13 @@ class Table:
     sort_by: tuple[str, ...] = ()
     audited: bool = False
     nullable: tuple[str, ...] = ()
+    layout: Layout | None = None
+
+    def laid_out(self, layout: Layout) -> "Table":
+        return replace(self, layout=layout, partition_by=layout.partition_by)
+
+    def partition_values(self) -> list[Column]:
+        return [F.zeroifnull(F.expr(value)) for value in self.partition_by]
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Only this table's columns of ``rows``, in its order and types."""
@@ -90,26 +101,25 @@ YIELDS = Table(
     "yields",
     "economy_id bigint, obs_date date, maturity string, yield_pct decimal(6,2)",
     key=("economy_id", "obs_date", "maturity"),
-    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("maturity", "economy_id", "obs_date"),
     audited=True,
-)
+).laid_out(Layout())
 
 SPREADS = Table(
     "spreads",
     "economy_id bigint, obs_date date, spread_10y_2y decimal(7,2)",
     key=("economy_id", "obs_date"),
-    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("economy_id", "obs_date"),
     audited=True,
-)
+).laid_out(Layout())
 
 INDICATORS = Table(
     "indicators",
     "economy_id bigint, obs_date date, series_id string, series_name string,"
     " obs_value decimal(10,2)",
     key=("economy_id", "obs_date", "series_name"),
-    partition_by=(ECONOMY_RANGE, YEAR),
     sort_by=("series_name", "economy_id", "obs_date"),
     audited=True,
-)
+).laid_out(Layout())
+
+CORE_TABLES = (YIELDS, SPREADS, INDICATORS)

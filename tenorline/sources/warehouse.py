@@ -1,11 +1,10 @@
 """Write, audit, publish: safe updates of partitioned Parquet tables.
 
-Overwriting a Parquet folder leaves it half-written if the job stops, and Parquet enforces no
-keys. So a job writes the partitions that it changes to a new folder and checks them there. A small
-JSON file, the *release*, then names the folder of each partition::
+Overwriting a Parquet folder leaves it half-written if the job stops. So a job writes the partitions
+that it changes to a new folder. A JSON file, the *release*, then names each partition's folder::
 
-    yields/00000001-9f2c41d0/part=0_2024/part-....parquet
-    yields/00000002-5be0a7c3/part=0_2025/part-....parquet
+    yields/00000001-9f2c41d0/part=0_2024_0/part-....parquet
+    yields/00000002-5be0a7c3/part=0_2025_48/part-....parquet
     _releases/00000002.json
 
 Readers follow the highest release, and read plain Parquet. They see all the tables of a job change
@@ -17,25 +16,21 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.operators.constraints import require_keys_and_values
 from tenorline.session import default_settings, side_by_side
+from tenorline.sources import names
 from tenorline.sources.folders import Folder
+from tenorline.sources.layout import Layout, Partition, label
 from tenorline.sources.scratch import temporary_folder
-from tenorline.sources.tables import Table
+from tenorline.sources.tables import CORE_TABLES, Table
+from tenorline.sources.writing import write_table
 
 log = logging.getLogger(__name__)
 
-# The values of a table's ``partition_by``. A table without any has the one partition ``()``.
-Partition = tuple[int, ...]
-
-# A file takes time however few rows it has, so small partitions are written on all cores too.
-_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # Listing a few hundred folders is quicker than starting a job for it.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 256}
 
@@ -47,49 +42,59 @@ class Release:
     """
 
     def __init__(self, spark: SparkSession, root: Folder, number: int, listing: dict):
-        self.spark = spark
-        self.number = number
+        self.spark, self.root, self.number = spark, root, number
         self.progress: dict = listing["progress"]
-        self._root = root
         self._tables: dict[str, dict] = listing["tables"]
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def stored(self, table: Table) -> Table:
+        """The table with the layout that it has here."""
+        layout = self._tables.get(table.name, {}).get("layout")
+        return table.laid_out(Layout(**layout)) if layout else table
+
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those in ``partitions``."""
         return self._scan(table, self.folders(table, partitions))
 
-    def partitions(self, table: Table) -> list[Partition]:
-        labels = self._folder_by_label(table)
-        return [tuple(int(value) for value in label.split("_") if value) for label in labels]
+    def row_count(self, table: Table) -> int:
+        """As counted while the table was loaded, or from its files' footers after an update."""
+        return self._listed(table).get("rows") or self.read(table).count()
+
+    def partitions(self, table: Table, written_after: int = 0) -> list[Partition]:
+        return [
+            tuple(int(value) for value in name.split("_") if value)
+            for name, folder in self._listed(table)["folders"].items()
+            if folder > f"{table.name}/{written_after + 1:08d}"
+        ]
 
     def folders(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
         """The Parquet folder of each of the table's partitions, or of those given that exist."""
-        folders = self._folder_by_label(table)
-        labels = folders if partitions is None else map(_label, partitions)
-        return [self._root.child(folders[label]) for label in labels if label in folders]
+        folders = self._listed(table)["folders"]
+        labels = folders if partitions is None else map(label, partitions)
+        return [self.root.child(folders[name]) for name in labels if name in folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and unfinished jobs, for a retention policy to expire."""
         unused = []
         for name, listed in self._tables.items():
             used = set(listed["folders"].values())
-            for write in (f"{name}/{entry}" for entry in self._root.names(name)):
-                parts = [f"{write}/{n}" for n in self._root.names(write) if n.startswith("part=")]
+            for write in (f"{name}/{entry}" for entry in self.root.names(name)):
+                parts = [f"{write}/{n}" for n in self.root.names(write) if n.startswith("part=")]
                 if used.isdisjoint([write, *parts]):
                     unused.append(write)
                 else:
                     unused += [part for part in parts if part not in used]
-        return [self._root.child(folder) for folder in unused]
+        return [self.root.child(folder) for folder in unused]
 
-    def _folder_by_label(self, table: Table) -> dict[str, str]:
+    def _listed(self, table: Table) -> dict:
         if not self.holds(table):
-            raise LookupError(f"No table {table.name} is published at {self._root.uri}")
-        listed = self._tables[table.name]
-        if listed["layout"] != _layout(table):
-            raise TypeError(f"{table.name} has {listed['layout']}, not {_layout(table)}")
-        return listed["folders"]
+            raise LookupError(f"No table {table.name} is published at {self.root.uri}")
+        listed, declared = self._tables[table.name], _definition(self.stored(table))
+        if any(listed[field] != value for field, value in declared.items()):
+            raise TypeError(f"{table.name} at {self.root.uri} is not defined as {declared}")
+        return listed
 
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
         if not locations:
@@ -115,68 +120,43 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Add each of ``tables`` that is missing, typed and empty."""
         for table in tables:
-            self._tables.setdefault(table.name, {"layout": _layout(table), "folders": {}})
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole contents."""
-        self._tables[table.name] = {"layout": _layout(table), "folders": self._write(table, rows)}
-
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        side_by_side(self.spark, *(partial(self.replace, *item) for item in contents.items()))
-
-    def rewrite(self, table: Table, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the contents of ``partitions``, and leave all others as they are."""
+            self._tables.setdefault(table.name, _definition(table) | {"folders": {}})
+
+    def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make ``rows`` the table's whole contents, in the ``layout`` given or one that fits."""
+        table = table.laid_out(layout or Layout.fitting(rows)) if table.layout else table
+        self._tables[table.name] = _definition(table) | self._write(table, rows)
+
+    def replace_all(self, contents: Mapping[Table, DataFrame], layout: Layout | None = None):
+        side_by_side(self.spark, *(partial(self.replace, *new, layout) for new in contents.items()))
+
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        layout: Layout | None = None,
+    ) -> None:
+        """Put ``rows`` in place of ``partitions``. All others stay, also under a new ``layout``."""
         self.create(table)
-        if not partitions:
+        if not (partitions or layout):
             return
-        folders, labels = self._folder_by_label(table), set(map(_label, partitions))
-        written = self._write(table, rows)
-        if not written.keys() <= labels:
+        folders, replaced = self._listed(table)["folders"], set(map(label, partitions))
+        kept = {name: folder for name, folder in folders.items() if name not in replaced}
+        table = table.laid_out(layout) if layout else self.stored(table)
+        written = self._write(table, rows)["folders"]
+        if written.keys() & kept.keys():
             raise ValueError(f"Rows of {table.name} lie outside the partitions being rewritten")
-        for emptied in labels - written.keys():
-            folders.pop(emptied, None)
-        folders.update(written)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with new keys. They are read twice, so ``stage`` them if they are costly."""
-        self.create(table)
-        touched = partitions_of(table, rows)
-        stored = self.read(table, touched)
-        self.rewrite(table, touched, stored.union(rows.select(stored.columns)))
+        self._tables[table.name] = _definition(table) | {"folders": kept | written}
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Insert or replace rows by key, or delete those whose ``deleted`` column is true.
-
-        Only the partitions that ``changes`` fall in are read and written. The changes themselves
-        are read several times, so ``stage`` them if they are costly.
-        """
-        self.create(table)
-        touched = partitions_of(table, changes)
-        kept = self.read(table, touched).join(changes, list(table.key), "left_anti")
-        current = changes.where("NOT deleted") if "deleted" in changes.columns else changes
-        self.rewrite(table, touched, kept.union(current.select(kept.columns)))
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write and audit ``rows`` in a new folder; return each partition's folder by label."""
-        schema = StructType.fromDDL(table.columns)
-        rows = rows.select(schema.names).to(schema)
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        """Write ``rows`` to a new folder; return their number and each partition's folder."""
         folder = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        location = self._root.child(folder)
-        if table.partition_by:
-            labelled = rows.withColumn("part", F.concat_ws("_", *_partition_values(table)))
-            gathered = labelled.hint("rebalance", "part")
-            ordered = gathered.sortWithinPartitions("part", *table.sort_by)
-            with default_settings(self.spark, _WRITING):
-                ordered.write.partitionBy("part").parquet(location)
-            names = (name for name in self._root.names(folder) if name.startswith("part="))
-            written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-        else:
-            ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-            ordered.write.parquet(location)
-            written = {"": folder}
-        if table.audited:
-            audit(table, self._scan(table, [self._root.child(name) for name in written.values()]))
-        return written
+        row_count = write_table(table, rows, self.root.child(folder))
+        log.info("Wrote %s rows to %s", f"{row_count:,}", table.name)
+        parts = (name for name in self.root.names(folder) if name.startswith("part="))
+        folders = {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
+        return {"rows": row_count, "folders": folders if table.partition_by else {"": folder}}
 
 
 class Warehouse:
@@ -212,9 +192,11 @@ class Warehouse:
         number, listing = self._newest_listing()
         before = json.dumps(listing, indent=1)
         with temporary_folder(self.spark, "draft") as scratch:
-            yield Draft(self.spark, self.root, number + 1, listing, scratch)
+            yield (draft := Draft(self.spark, self.root, number + 1, listing, scratch))
         if (text := json.dumps(listing, indent=1)) != before:
             self._releases.create_text(_release_name(number + 1), text)
+            for table in CORE_TABLES:
+                names.follow(draft, table)
 
     def _newest_listing(self) -> tuple[int, dict]:
         """The releases are listed once. After that, only the next numbers are tried."""
@@ -233,25 +215,12 @@ def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
     """The partitions of ``table`` that ``rows`` fall in, whether or not it has them yet."""
     if not table.partition_by:
         return {()}
-    return set(map(tuple, rows.select(_partition_values(table)).distinct().collect()))
-
-
-def audit(table: Table, written: DataFrame) -> None:
-    """Raise if ``written`` repeats one of the table's keys, or has a null that it must not have."""
-    row_count = require_keys_and_values(written.drop(*table.nullable), table.name, table.key)
-    log.info("Wrote %s rows to %s", f"{row_count:,}", table.name)
-
-
-def _partition_values(table: Table) -> list[Column]:
-    return [F.zeroifnull(F.expr(value)) for value in table.partition_by]
-
-
-def _label(partition: Partition) -> str:
-    return "_".join(map(str, partition))
+    return set(map(tuple, rows.select(table.partition_values()).distinct().collect()))
 
 
-def _layout(table: Table) -> dict:
-    return {"columns": table.columns, "partition_by": list(table.partition_by)}
+def _definition(table: Table) -> dict:
+    layout = table.layout and asdict(table.layout)
+    return {"columns": table.columns, "partition_by": list(table.partition_by), "layout": layout}
 
 
 def _release_name(number: int) -> str:

@@ -1,11 +1,79 @@
-"""Writing Parquet, with rows counted and checked on their way to the files."""
+"""Writing Parquet, with rows counted and checked on their way to the files.
 
-from pyspark.sql import DataFrame, Observation
+Parquet enforces no keys. A table's rows are gathered and sorted for its files anyway, which puts
+equal keys next to each other. So they are found there and then, and nothing is read back.
+"""
+
+import uuid
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenorline.operators.constraints import has_null, require_no_violations
+from tenorline.session import default_settings
+from tenorline.sources.tables import Table
+
+_SETTINGS = {
+    # A file takes time however few rows it has, so small partitions are written on all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # The catalog entry through which buckets are written is dropped at once.
+    "spark.sql.hive.gatherFastStats": "false",
+}
+
 
 def write_counted(rows: DataFrame, location: str) -> int:
     """Write ``rows`` as one plain Parquet folder, and return how many there were."""
     seen = Observation()
     rows.observe(seen, F.count("*").alias("row_count")).write.parquet(location)
     return seen.get["row_count"]
+
+
+def write_table(table: Table, rows: DataFrame, location: str) -> int:
+    """Write ``rows`` to a new folder, each partition as ``part=<label>``; return how many.
+
+    If an audited table's rows repeat a key or hold a null, this raises once they are written.
+    """
+    spark, rows = rows.sparkSession, table.typed(rows)
+    required = [name for name in rows.columns if name not in table.nullable]
+    counts = {"row_count": F.count("*")}
+    order: list[Column | str] = [*table.sort_by]
+    if table.layout:
+        order.insert(0, F.expr(table.partition_by[0]))
+    if table.partition_by:
+        rows = rows.withColumn("part", F.concat_ws("_", *table.partition_values()))
+        order.insert(0, "part")
+
+    if table.audited:
+        order += [name for name in table.key if name not in table.sort_by]
+        neighbours = Window.partitionBy(order[0]).orderBy(*order[1:] or order)
+        same_key = (F.lag(name).over(neighbours) == F.col(name) for name in table.key)
+        rows = rows.withColumn("repeated", reduce(and_, same_key))
+        counts["repeated_keys"] = F.count_if("repeated")
+        counts["rows_with_nulls"] = F.count_if(has_null(required))
+    elif order:
+        gathered = rows.hint("rebalance", "part") if table.partition_by else rows
+        rows = gathered.sortWithinPartitions(*order)
+
+    seen = Observation()
+    counted = rows.observe(seen, *(count.alias(name) for name, count in counts.items()))
+    with default_settings(spark, _SETTINGS):
+        _save(spark, counted.drop("repeated").write.format("parquet"), table, location)
+    if table.audited:
+        require_no_violations(seen.get, table.name, table.key)
+    return seen.get["row_count"]
+
+
+def _save(spark: SparkSession, writer: DataFrameWriter, table: Table, location: str) -> None:
+    if table.partition_by:
+        writer = writer.partitionBy("part")
+    if not table.layout:
+        writer.save(location)
+        return
+    # Spark names files after their buckets only for a catalog table. An external one keeps its
+    # files when it is dropped.
+    entry = f"tenorline_write_{uuid.uuid4().hex}"
+    writer = writer.bucketBy(table.layout.buckets, "economy_id").sortBy(*table.sort_by)
+    writer.saveAsTable(entry, path=location)
+    spark.sql(f"DROP TABLE {entry}")

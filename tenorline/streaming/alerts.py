@@ -9,6 +9,7 @@ from tenorline.operators.feed import curve_series, storable_values, winning_valu
 from tenorline.operators.inversions import revised_state_changes
 from tenorline.operators.joins import lookup
 from tenorline.operators.ranges import horizon_ranges, last_rows
+from tenorline.sources.changes import upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import ECONOMY_RANGE, YEAR, Table
 from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
@@ -66,7 +67,7 @@ def maintain_inversion_alerts(
 
     def correct(batch: DataFrame, draft: Draft) -> None:
         changed = draft.stage(batch.withColumn("deleted", F.isnull("spread")))
-        draft.upsert(FEED_SPREADS, changed)
+        upsert(draft, FEED_SPREADS, changed)
         first_year = dict(sorted(partitions_of(FEED_SPREADS, changed), reverse=True))
         later = [
             (economies, year)
@@ -115,7 +116,7 @@ def maintain_range_breaks(
         .withColumn("deleted", F.isnull("side"))
     )
 
-    def upsert(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(RANGE_BREAKS, draft.stage(batch))
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        upsert(draft, RANGE_BREAKS, draft.stage(batch))
 
-    return publish_batches(changes, upsert, "range_breaks", target, interval)
+    return publish_batches(changes, apply, "range_breaks", target, interval)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.updates import yield_changes
-from tenorline.plans.backfill import derive_spreads
-from tenorline.plans.incremental import update_spreads
+from tenorline.plans.incremental import derive_spreads, update_spreads
+from tenorline.sources.changes import upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import SPREADS, YIELDS
 from tenorline.sources.warehouse import Draft, Warehouse
@@ -18,16 +18,15 @@ def maintain_history(
     """Apply new values, revisions and withdrawals to the stored yields, and to their spreads.
 
     The state remembers the winning row of each series and date, also if it is a withdrawal, so a
-    late older row cannot undo anything. A batch reads and writes only the partitions it concerns.
+    late older row cannot undo anything. A value that is polled again unchanged writes nothing. A new
+    one rewrites a week of its bucket of economies, and an old revision a year of it.
     """
     with Warehouse(inputs.spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)
         if not draft.holds(SPREADS):
             derive_spreads(draft)
 
-    def upsert(batch: DataFrame, draft: Draft) -> None:
-        changes = draft.stage(batch)
-        draft.upsert(YIELDS, changes)
-        update_spreads(draft, changes)
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        update_spreads(draft, upsert(draft, YIELDS, draft.stage(batch)))
 
-    return publish_batches(yield_changes(feed, inputs.catalog), upsert, "history", target, interval)
+    return publish_batches(yield_changes(feed, inputs.catalog), apply, "history", target, interval)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.poll_health import disturbed_spans, failed, health_windows, outages
 from tenorline.operators.polls import run_spreads
+from tenorline.sources.changes import append, upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.tables import ECONOMY_RANGE, Table, utc_day
 from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
@@ -48,12 +49,12 @@ def emit_live_spreads(
 ) -> StreamingQuery:
     """Append each run's spread in the batch that brings the second of its two answers."""
 
-    def append(batch: DataFrame, draft: Draft) -> None:
-        draft.append(LIVE_SPREADS, draft.stage(batch))
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        append(draft, LIVE_SPREADS, draft.stage(batch))
 
     Warehouse(inputs.spark, target).create(LIVE_SPREADS)
     spreads = run_spreads(responses, inputs.catalog)
-    return publish_batches(spreads, append, "live_spreads", target, interval)
+    return publish_batches(spreads, apply, "live_spreads", target, interval)
 
 
 def maintain_poll_health(
@@ -61,12 +62,12 @@ def maintain_poll_health(
 ) -> StreamingQuery:
     """Keep a table of each economy's failures and delay in sliding one-hour windows."""
 
-    def upsert(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(POLL_HEALTH, draft.stage(batch))
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        upsert(draft, POLL_HEALTH, draft.stage(batch))
 
     Warehouse(inputs.spark, target).create(POLL_HEALTH)
     windows = health_windows(responses, inputs.catalog)
-    return publish_batches(windows, upsert, "poll_health", target, interval)
+    return publish_batches(windows, apply, "poll_health", target, interval)
 
 
 def maintain_outages(
@@ -82,7 +83,7 @@ def maintain_outages(
 
     def regroup(batch: DataFrame, draft: Draft) -> None:
         added = draft.stage(batch.distinct().join(catalog, "series_id"))
-        draft.upsert(FAILED_REQUESTS, added)
+        upsert(draft, FAILED_REQUESTS, added)
         touched = partitions_of(OUTAGES, added)
         known = draft.read(OUTAGES, touched)
         spans = draft.stage(disturbed_spans(known, added))

@@ -1,6 +1,7 @@
 """Batch jobs under reruns, stops and bad input."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from tenorline.operators import polls
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.plans import backfill, exports, fetch, incremental, lookups, rebuild, snapshot
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
-from tenorline.sources.warehouse import Warehouse
+from tenorline.sources.warehouse import Release, Warehouse
 from tests.support import body, document_file, minute, plain, run_ahead, series, write_inputs
 
 MON, TUE, WED = "2025-11-24", "2025-11-25", "2025-11-26"
@@ -186,6 +187,24 @@ def test_an_archive_with_a_repeated_key_replaces_nothing(spark, small, target, t
     assert [rows.count() for rows in exports.read_archive(spark, target).values()] == [3, 0, 2]
 
 
+def test_checked_tables_are_exported_without_a_second_audit(spark, small, target, monkeypatch):
+    monkeypatch.setattr(exports, "require_keys_and_values", stop)
+    backfill.backfill(spark, small, target)
+    exports.export_archive(spark, target, f"{target}/copy")
+    monkeypatch.setattr(Release, "read", stop)
+    published = Warehouse(spark, target).current()
+    assert list(map(published.row_count, (YIELDS, SPREADS, INDICATORS))) == [3, 1, 1]
+
+
+def test_an_export_that_lacks_rows_of_its_table_replaces_nothing(spark, small, target, tmp_path):
+    backfill.backfill(spark, small, target)
+    [lost] = Path(target, "yields").rglob("*.parquet")
+    lost.rename(tmp_path / "lost")
+    with pytest.raises(ConstraintViolation, match="yields: exported 0 of 3 rows"):
+        exports.archive_release(Warehouse(spark, target).current(), target)
+    assert [rows.count() for rows in exports.read_archive(spark, target).values()] == [3, 1, 1]
+
+
 def test_an_economy_that_leaves_the_catalog_loses_its_history_document(spark, target, tmp_path):
     for number, catalog in enumerate([series(1, "2Y") + series(2, "2Y"), series(2, "2Y")]):
         source = write_inputs(tmp_path / str(number), series_catalog=catalog)

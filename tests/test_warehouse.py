@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tenorline.operators.constraints import ConstraintViolation, constraint_counts
+from tenorline.sources.changes import append, upsert
 from tenorline.sources.json_files import read_json_files, write_json_files
 from tenorline.sources.outputs import replacing, superseded_outputs
 from tenorline.sources.scratch import scratch_folder, temporary_folder
@@ -86,8 +87,8 @@ def test_upserts_and_appends_behave_like_a_dictionary(spark, warehouse):
         absent = min(set(range(9)) - set(expected))
         expected[absent] = 99
         with warehouse.publish() as draft:
-            draft.upsert(PRICES, prices(spark, *changes.items()))
-            draft.append(PRICES, prices(spark, (absent, 99)))
+            upsert(draft, PRICES, prices(spark, *changes.items()))
+            append(draft, PRICES, prices(spark, (absent, 99)))
         assert dict(plain(warehouse.read(PRICES))) == expected
         assert set(warehouse.current().partitions(PRICES)) == {(key // 2,) for key in expected}
 
@@ -98,7 +99,7 @@ def test_upserts_and_appends_behave_like_a_dictionary(spark, warehouse):
 
 def test_a_partition_that_loses_its_last_row_is_gone(spark, warehouse):
     with warehouse.publish() as draft:
-        draft.upsert(PRICES, prices(spark, (2, -1), (-7, 5)))
+        upsert(draft, PRICES, prices(spark, (2, -1), (-7, 5)))
     assert sorted(warehouse.current().partitions(PRICES)) == [(-3,), (0,)]
 
 
