@@ -15,6 +15,15 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
+def seeded_draws(seed: int, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers from the SHA-256 of ``<seed>:<doc_id>``; null without id.
+
+    They depend on nothing else, so a retried task or a rerun draws the same.
+    """
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return [F.conv(digest.substr(8 * place + 1, 8), 16, 10).cast("long") for place in range(count)]
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` as bytes, with ``one_row_per_id``."""
     return one_row_per_id(docs.select("doc_id", "text")).select(

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import (
     crf,
+    decontamination,
     exact_dedup,
+    infilling,
     mixing,
     near_dedup,
     packing,
     quality,
     repeats,
+    resampling,
     token_files,
     top_k,
 )
@@ -129,5 +132,133 @@ FROM scored QUALIFY rank <= 5
 """
 
 
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document lie in a 10-word window of the benchmark, and whose."""
+    docs, items = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.find_contamination(docs, items, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+_DRAWS_SQL = "[('0x' || sha256('7:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)]"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+item_windows AS (
+    SELECT item_id, n, unnest([array_to_string(words[i : i + n - 1], ' ')
+                               FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    FROM items WHERE n > 0),
+text_windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
+           unnest([array_to_string(words[i : i + n - 1], ' ')
+                   FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM item_windows)) AS n FROM texts)),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
+    FROM text_windows JOIN item_windows USING (phrase))
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
+def importance_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs, target = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    sample = resampling.resample(docs, target, percent=25, min_words=20, seed=7)
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+IMPORTANCE_SAMPLE_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, {_WORDS_SQL} AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)),
+features AS (
+    SELECT doc_id, unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+           AS feature
+    FROM texts),
+-- CRC-32, a bit at a time: 3988292384 is its polynomial, and 4294967295 has all 32 bits set.
+buckets AS (
+    SELECT feature, xor(4294967295, list_reduce(
+        list_prepend(4294967295, [get_bit(bits, (i - i % 8 + 7 - i % 8)::INT)::BIGINT
+                                  FOR i IN range(bit_length(bits))]),
+        lambda crc, next: xor(crc >> 1, xor(crc & 1, next) * 3988292384))) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature, encode(feature)::BIT AS bits FROM features)),
+counts AS (
+    SELECT bucket, count(doc_id) AS s, count(*) - s AS t
+    FROM features JOIN buckets USING (feature) GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)::DOUBLE
+                                   / ((s + 1) * (sum(t) OVER () + 10000)::DOUBLE))) AS gain
+    FROM counts),
+weights AS (
+    SELECT doc_id, count(*) AS n_features, floor(sum(gain) / count(*)) AS weight
+    FROM features JOIN buckets USING (feature) JOIN gains USING (bucket) GROUP BY doc_id),
+scores AS (
+    SELECT doc_id, coalesce(n_features, 0) AS n_features, coalesce(weight, 0)::BIGINT AS mean,
+           mean + floor(-1000 * ln(-ln((({_DRAWS_SQL})[1] + 0.5::DOUBLE) / 4294967296)))::BIGINT
+               AS score,
+           len(words) >= 20 AS eligible
+    FROM texts LEFT JOIN weights USING (doc_id) WHERE doc_id IS NOT NULL)
+SELECT doc_id, n_features, mean AS weight, score,
+       if(eligible AND place <= 25 * count(*) FILTER (eligible) OVER () // 100, place, NULL) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place
+      FROM scores)
+"""
+
+
+def infilling_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Each document cut at two line borders and rearranged, with digests of it and its inverse."""
+    docs = read_table(spark, source, "documents")
+    return infilling.fill_in_middle(docs, "line", percent=100, spm_percent=50, seed=7).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, {_DRAWS_SQL} AS h,
+           regexp_extract_all(coalesce(text, ''), '[^\n]*\n|[^\n]+') AS units, len(units) AS n
+    FROM documents),
+cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM texts),
+parts AS (
+    SELECT *, coalesce(array_to_string(units[1 : a], ''), '') AS p,
+           coalesce(array_to_string(units[a + 1 : b], ''), '') AS m,
+           coalesce(array_to_string(units[b + 1 : n], ''), '') AS s
+    FROM cuts)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(p)) AS prefix_chars,
+       if(form = 'plain', NULL, length(m)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || p || '<S>' || s || '<M>' || m
+                        WHEN 'spm' THEN '<S>' || s || '<P>' || p || '<M>' || m
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -1,4 +1,7 @@
-"""Words of a batch of texts: maximal runs of bytes other than ASCII white space."""
+"""Words of a batch of texts: maximal runs of bytes other than ASCII white space.
+
+Where punctuation should separate words too, texts are folded first.
+"""
 
 from typing import NamedTuple
 
@@ -7,6 +10,10 @@ import pyarrow as pa
 
 from tenorline.llm import ragged
 
+_FOLDED = bytes(
+    byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in bytes(range(256)).lower()
+)
+
 
 class Words(NamedTuple):
     """Each word as its index in the batch's ``vocabulary``; ``offsets`` cut them into texts."""
@@ -52,6 +59,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     )
 
 
+def join_folded(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All texts in one string with a separator after each, and their offsets in it.
+
+    A to Z are put in lower case. ASCII other than letters and digits becomes spaces, which is what
+    the separator is too, so no word spans two texts.
+    """
+    data, offsets = ragged.from_binary(texts)
+    joined = np.insert(data, offsets[1:], ord(" ")).tobytes().translate(_FOLDED)
+    return joined, offsets + np.arange(len(offsets))
+
+
 def number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two 31-bit codes, from 0 in order of first appearance."""
     return pa.array(left << 32 | right).dictionary_encode().indices.to_numpy().astype(np.int64)

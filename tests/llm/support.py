@@ -1,6 +1,8 @@
 """Small corpora for the tests. All text in them is made up."""
 
+import hashlib
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "é\U0001f600\xa0\u2003 Ünï", "a\0b", "
 
 # Names that the operators use for columns of their own.
 CLASHING = "count key size score row kept recipe start length position rank _salt given".split()
+CLASHING += "words n_words prints spans item_ids buckets weight ahead form cuts prefix".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -22,6 +25,16 @@ def prose(seed: object, words: int) -> str:
     return " ".join("".join(rng.choices("aeiourstnlm", k=rng.randint(2, 8))) for _ in range(words))
 
 
+def folded_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def draws(doc_id: int, seed: int = 7) -> list[int]:
+    digest = hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()
+    return [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+
+
 def table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
     """``rows`` over several partitions, beside extra columns with clashing names."""
     records = [dict(zip(columns, row, strict=True)) for row in rows]
@@ -50,9 +63,10 @@ def sample_texts(source: str) -> dict[int, str]:
     return dict(zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()))
 
 
-def run_sql(source: str, name: str, statement: str) -> pa.Table:
+def run_sql(source: str, names: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        for name in names.split():
+            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
