@@ -18,8 +18,8 @@ def maintain_history(
     """Apply new values, revisions and withdrawals to the stored yields, and to their spreads.
 
     The state remembers the winning row of each series and date, also if it is a withdrawal, so a
-    late older row cannot undo anything. A value that is polled again unchanged writes nothing. A new
-    one rewrites a week of its bucket of economies, and an old revision a year of it.
+    late older row cannot undo anything. A value that is polled again unchanged writes nothing. A
+    new one rewrites a week of its bucket of economies, and an old revision a year of it.
     """
     with Warehouse(inputs.spark, target).publish() as draft:
         inputs.seed(draft, YIELDS)

@@ -92,7 +92,8 @@ def test_a_new_day_rewrites_no_more_than_its_week(store):
 
 
 def test_each_old_revision_rewrites_no_more_than_a_year_of_its_bucket(store):
-    revisions = [(0, "2019-12-31", "2Y", 2), (3, "2021-06-01", "2Y", None), (5, "2024-01-01", "2Y", 7)]
+    revisions = [(0, "2019-12-31", "2Y", 2), (3, "2021-06-01", "2Y", None)]
+    revisions += [(5, "2024-01-01", "10Y", 7)]
     yields, spreads = store.update(*revisions)
     assert 0 < spreads < yields <= len(revisions) * 366 * DAY_OF_A_BUCKET
     store.assert_consistent()

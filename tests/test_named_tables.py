@@ -116,7 +116,7 @@ def test_names_follow_a_stream(spark, small, target, database, values):
     assert values("yields") == UPDATED_YIELDS
 
 
-def test_a_refused_load_leaves_what_the_names_give(spark, small, target, database, values, tmp_path):
+def test_a_refused_load_changes_no_named_table(spark, small, target, database, values, tmp_path):
     publish_tables(spark, small, target, database)
     broken = write_inputs(tmp_path / "bad", stored_indicators=TABLES["stored_indicators"] * 2)
     with pytest.raises(ConstraintViolation):
