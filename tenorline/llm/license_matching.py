@@ -2,16 +2,20 @@
 
 Texts are TF-IDF vectors of words and word pairs, compared by cosine. The templates are the
 collection that gives the terms their weights, so a file's result does not depend on what else is
-scanned. A term in no template gets the least weight, 1.
+scanned. A term in no template gets the least weight, 1. Notices differ in little but the name of
+their licence, so a template that holds its name matches only texts that hold it too.
 """
 
 import itertools
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 
 from tenorline.llm import ragged
+from tenorline.llm.license_declarations import declarations, tagged_licenses
+
+UNRECOGNISED = "NOASSERTION"
 
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
 
@@ -22,13 +26,27 @@ _CUE = re.compile("|".join(CUES).replace(" ", r"\W+"))
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 _COMMENT = re.compile(r"[ \t]*(?:#|//|/?\*|--|;|%)")
 
-Match = tuple[str, float]
+# A long line with a cue is cut after its sentences, and about so many characters from each cue, so
+# that runs can start and end there.
+_LONG_LINE = 200
+_STEPS = (-60, -30, 0, 30, 60)
+_SENTENCE_END = re.compile(r"[.;!?]\s")
+
+# Versions of a long licence differ little, so a whole text has to be at least this similar.
+_MIN_WHOLE_SIMILARITY = 0.9
+
+Match = tuple[str, float | None]
 
 
 class Templates:
-    """The unit-length vectors of ``wordings``, each a licence's identifier and a text."""
+    """The unit-length vectors of ``wordings``, each a licence's identifier and a text.
 
-    def __init__(self, wordings: Sequence[tuple[str, str]]):
+    A licence is named by the words of its identifier, or by those of its entry in ``long_names``.
+    """
+
+    def __init__(
+        self, wordings: Sequence[tuple[str, str]], long_names: Mapping[str, str] | None = None
+    ):
         self.licenses = [name for name, _ in wordings]
         words = [_words(text) for _, text in wordings]
         self.most_words = max(map(len, words))
@@ -39,6 +57,20 @@ class Templates:
         weights = _damped(counts) * self._idf
         self._weights = np.ascontiguousarray(weights.T / np.linalg.norm(weights, axis=1))
 
+        self._names: set[frozenset[str]] = set()
+        self._needed = np.zeros_like(self._weights)
+        for number, (identifier, text) in enumerate(zip(self.licenses, words)):
+            spellings = (identifier, (long_names or {}).get(identifier, identifier))
+            names = [frozenset(_words(spelling.removesuffix(".0"))) for spelling in spellings]
+            self._names.update(names)
+            held = max((name for name in names if name.issubset(text)), key=len, default=())
+            self._needed[[self._known[word] for word in held], number] = 1
+        self._name_lengths = self._needed.sum(axis=0)
+
+    def are_named_in(self, text: str) -> bool:
+        """Whether ``text`` has all the words of any licence's name."""
+        return any(map(set(_words(text)).issuperset, self._names))
+
     def ids(self, words: list[str]) -> np.ndarray:
         """A number for each of the words' terms. Those in no template get the highest ones."""
         known, new = self._known, {}
@@ -58,7 +90,9 @@ class Templates:
         vectors[:, : len(known)] *= self._idf[known]
         # No weight is under 1, so only a text without words has a smaller norm.
         norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-        return (vectors[:, : len(known)] @ self._weights[known] / norms).max(axis=0)
+        shared = vectors[:, : len(known)]
+        named = np.sign(shared) @ self._needed[known] == self._name_lengths
+        return (shared @ self._weights[known] * named / norms).max(axis=0)
 
     def compare(self, text: str) -> np.ndarray:
         """Each template's cosine with all of ``text``."""
@@ -78,30 +112,48 @@ class Templates:
         )
 
 
-def match_headers(text: str, headers: Templates, min_similarity: float) -> Match | None:
-    """The licence that a file's best header states, if any, with its similarity."""
-    return headers.best(_header_cosines(text, headers), min_similarity)
+def match_headers(
+    text: str, headers: Templates, min_similarity: float, also_whole: bool = False
+) -> Match | None:
+    """The licence that a file's best header states, if any, with its similarity.
+
+    It is ``UNRECOGNISED`` if the file declares a licence that no template names, or declares or
+    denies one and no header grants any.
+    """
+    text = text.lower()
+    tagged, declared = tagged_licenses(text), set(declarations(text))
+    granted = [sentence for sentence, denied in declared if not denied]
+    all_known = tagged.issubset(map(str.lower, headers.licenses))
+    if not (all_known and all(map(headers.are_named_in, granted))):
+        return UNRECOGNISED, None
+    for sentence in sorted(sentence for sentence, denied in declared if denied):
+        text = text.replace(sentence, "")
+    pieces = map(headers.compare, [*granted, text] if also_whole else granted)
+    best = headers.best(itertools.chain(pieces, _header_cosines(text, headers)), min_similarity)
+    if (tagged or declared) and not best:
+        return UNRECOGNISED, None
+    return best
 
 
 def match_license_file(
     text: str, headers: Templates, wholes: Templates, min_similarity: float
 ) -> Match | None:
-    """A match of the whole text comes before any header, as licences name others in passing."""
-    whole = wholes.best([wholes.compare(text)], min_similarity)
-    if whole and whole[0] != _YIELDS_TO_OTHERS:
-        return whole
-    cosines = itertools.chain([headers.compare(text)], _header_cosines(text, headers))
-    return headers.best(cosines, min_similarity) or whole
+    """A long text's whole match comes before any header, as licences name others in passing."""
+    if len(_words(text)) > 2 * headers.most_words:
+        if whole := wholes.best([wholes.compare(text)], max(min_similarity, _MIN_WHOLE_SIMILARITY)):
+            return whole
+    return match_headers(text, headers, min_similarity, also_whole=True)
 
 
 def _header_cosines(text: str, headers: Templates) -> Iterator[np.ndarray]:
     """The cosines of every comment block, line and run of lines that holds a cue."""
-    lines = text.lower().splitlines(keepends=True)
+    lines = text.splitlines(keepends=True)
     for is_comment, group in itertools.groupby(lines, lambda line: bool(_COMMENT.match(line))):
         if is_comment and _CUE.search(block := "".join(group)):
             yield headers.compare(block)
 
-    cues = [cue.start() for cue in _CUE.finditer("".join(lines))]
+    lines = [piece for line in lines for piece in _cut_if_long(line)]
+    cues = [cue.start() for cue in _CUE.finditer(text)]
     cued = np.unique(ragged.owners_at(ragged.offsets_of([len(line) for line in lines]), cues))
     words = [_words(line) for line in lines]
     yield from (headers.compare(lines[n]) for n in cued if len(words[n]) > headers.most_words)
@@ -118,6 +170,14 @@ def _header_cosines(text: str, headers: Templates) -> Iterator[np.ndarray]:
         yield headers.cosines(ids[2 * start :], 2 * (ends - start) - 1)
 
 
+def _cut_if_long(line: str) -> list[str]:
+    if len(line) <= _LONG_LINE or not (cues := list(_CUE.finditer(line))):
+        return [line]
+    cuts = {line.rfind(" ", 0, max(cue.start() + step, 0)) + 1 for cue in cues for step in _STEPS}
+    cuts.update([0, len(line)], (end.end() for end in _SENTENCE_END.finditer(line)))
+    return [line[start:end] for start, end in itertools.pairwise(sorted(cuts))]
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 

@@ -23,6 +23,17 @@ NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FO
 DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
@@ -162,8 +173,33 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     )
 
 
+# The conditions of the Creative Commons licences, abbreviated and spelled out.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# The words that identify a licence where notices do not call it by its identifier.
+LONG_NAMES = {
+    "MPL-2.0": "Mozilla 2",
+    "EPL-2.0": "Eclipse 2",
+    "GPL-2.0": "General Public 2",
+    "GPL-3.0": "General Public 3",
+    "LGPL-2.1": "Lesser General Public 2.1",
+    "LGPL-3.0": "Lesser General Public 3",
+    "AGPL-3.0": "Affero General Public 3",
+    "BUSL-1.1": "Business Source 1.1",
+    "SSPL-1.0": "Server Side Public",
+    **{f"CC-{code}-4.0": f"Creative Commons {name} 4" for code, name in _CONDITIONS.items()},
+}
+
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": ("Licensed under the MIT License.", "Released under the MIT License.", _MIT),
+    "ISC": ("Licensed under the ISC License.", _ISC),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD.format(third_clause="")),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
@@ -171,15 +207,17 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE),
     "MPL-2.0": ("Mozilla Public License Version 2.0", _MOZILLA),
+    "EPL-2.0": ("Made available under the terms of the Eclipse Public License 2.0.",),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "AGPL-3.0": _gnu("Affero General", "3"),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "BUSL-1.1": ("Licensed under the Business Source License 1.1.",),
+    "Elastic-2.0": ("Licensed under the Elastic License 2.0.",),
+    "SSPL-1.0": ("Licensed under the Server Side Public License, version 1.",),
+    **{f"CC-{code}-4.0": _creative_commons(code, name) for code, name in _CONDITIONS.items()},
+    "CC0-1.0": ("Licensed under CC0 1.0.", "CC0 1.0 Universal Public Domain Dedication"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }

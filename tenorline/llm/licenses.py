@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import ragged
 from tenorline.llm.corpus import one_row_per_id, text_bytes
-from tenorline.llm.license_matching import CUES, Match, Templates, match_headers, match_license_file
-from tenorline.llm.license_templates import FULL_TEXTS, TEMPLATES
+from tenorline.llm.license_matching import (
+    CUES,
+    UNRECOGNISED,
+    Match,
+    Templates,
+    match_headers,
+    match_license_file,
+)
+from tenorline.llm.license_templates import FULL_TEXTS, LONG_NAMES, TEMPLATES
 from tenorline.llm.skew import salted_join
 from tenorline.llm.workspace import workspace
 
-UNRECOGNISED = "NOASSERTION"
-
 # The templates' terms are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
 
@@ -36,17 +41,19 @@ def scan_licenses(
     Every line, block of comment lines and run of adjacent lines that speaks of licensing is a
     header, wherever it stands in its file. Runs need no comment markers, and grow up to the word
     count of the longest template. The most similar template wins, then the first identifier;
-    ``basis`` is then ``own``.
+    ``basis`` is then ``own``. A file that declares a licence without a template, or only denies
+    one, gets ``NOASSERTION`` and inherits nothing.
 
     A licence file, such as ``LICENSE`` or ``COPYING.md``, is first compared whole, with
-    ``full_texts`` too: by default, the ``FULL_TEXTS`` of the licences in ``templates``. Such a
-    match outranks the file's headers.
+    ``full_texts`` too: by default, the ``FULL_TEXTS`` of the licences in ``templates``. In a long
+    file, such a match outranks the headers.
 
     Other files are ``inherited`` from the licence file ``decided_by`` in the nearest directory at
     or above them; of several there, the one with the best match. A licence file that matches
     nothing gives ``NOASSERTION`` rather than let a higher one through. Otherwise the basis is
-    ``none``. Paths are separated by ``/``; a file without one inherits nothing. A null text has no
-    header. Ids are made a key as in ``corpus.one_row_per_id``.
+    ``none``. Paths are separated by ``/``; a file without one inherits nothing. A null or empty
+    text has no header, and one of any length is searched whole. Ids are made a key as in
+    ``corpus.one_row_per_id``. No files give no rows. Other columns are ignored.
     """
     if full_texts is None:
         full_texts = {name: FULL_TEXTS.get(name, ()) for name in templates}
@@ -97,7 +104,8 @@ def _best_matches(
     if not short or sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     # Headers have weights of their own, as the full texts would make everyday words weigh much.
-    shared = files.sparkSession.sparkContext.broadcast((Templates(short), Templates(wordings)))
+    both = Templates(short, LONG_NAMES), Templates(wordings, LONG_NAMES)
+    shared = files.sparkSession.sparkContext.broadcast(both)
 
     def match_file(text: bytes, is_license_file: bool) -> Match | None:
         (headers, wholes), decoded = shared.value, text.decode(errors="replace")
@@ -109,13 +117,14 @@ def _best_matches(
         for batch in ragged.small_batches(batches):
             rows = zip(batch["text"].to_pylist(), batch["is_license_file"].to_pylist())
             found = [match_file(*row) or (None, None) for row in rows]
+            licenses = pa.array([name for name, _ in found], pa.string())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "license": pa.array([name for name, _ in found], pa.string()),
+                    "license": licenses,
                     "similarity": pa.array([similarity for _, similarity in found], pa.float64()),
                 }
-            ).drop_null()
+            ).filter(licenses.is_valid())
 
     # A line may break within a cue, so only its last word is looked for here.
     may_have_cue = F.greatest(*(F.lower("text").contains(cue.split()[-1]) for cue in CUES))

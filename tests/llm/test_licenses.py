@@ -44,6 +44,33 @@ TREE = [
 ]
 
 
+# Notices in other words than the templates', and their licences below an MIT licence file.
+NOTICES = {
+    "SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+    "SPDX-License-Identifier: CC0-1.0": "CC0-1.0",
+    "<!-- SPDX-License-Identifier: GPL-3.0-or-later -->": "GPL-3.0",
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note)": "GPL-2.0",
+    "SPDX-License-Identifier: PolyForm-Noncommercial-1.0.0": "NOASSERTION",
+    "SPDX-License-Identifier: MIT AND GPL-3.0": "NOASSERTION",
+    "SPDX-License-Identifier: Acme-1.0\nParts are released under the MIT License.": "NOASSERTION",
+    "Licensed under the Elastic License, Version 2.0.": "Elastic-2.0",
+    "Licensed under the Acme License, Version 2.0.": "NOASSERTION",
+    "Licensed under the Acme License, Version 2.0.\nIt runs on Apache servers.": "NOASSERTION",
+    "Licensed under the Apache License, Version 1.1.": "NOASSERTION",
+    "Licensed under the GNU General Public License, version 1.": "NOASSERTION",
+    "This file is not licensed under the MIT License.": "NOASSERTION",
+    "# It may no longer be\n# distributed under the MIT License.": "NOASSERTION",
+    "Licensed under a private licence, not the MIT License.": "NOASSERTION",
+    "This isn't released under the MIT License. It is licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    "The photos are licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+    "The maps are licensed under CC BY-NC-SA 4.0, like the tables.": "CC-BY-NC-SA-4.0",
+    "Licensed under CC BY-NC 3.0.": "NOASSERTION",
+    "This library is distributed under the terms of the MIT license.": "MIT",
+    "Licensed under the terms found in the LICENSE file.": "MIT",
+    "The film was released under another title, without permission.": "MIT",
+}
+
+
 def files(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), path=pa.string(), text=pa.string())
 
@@ -56,6 +83,27 @@ def test_own_notices_come_first_and_then_the_nearest_license_file(spark):
     assert [by_id(found, "basis")[n] for n in (0, 1, 12)] == [("own",), ("inherited",), ("none",)]
 
 
+def test_no_rights_are_granted_that_a_file_does_not_give(spark):
+    rows = [(2 * n, f"a/{n}.txt", notice) for n, notice in enumerate(NOTICES)]
+    rows += [(-1, "a/LICENSE", TEMPLATES["MIT"][-1])]
+    own = [n for n, name in enumerate(NOTICES.values()) if name != "MIT"]
+    rows += [(2 * n + 1, f"a/{n}/LICENSE", list(NOTICES)[n]) for n in own]
+    found = by_id(scan_licenses(files(spark, rows)), "license")
+    assert {notice: found[2 * n][0] for n, notice in enumerate(NOTICES)} == NOTICES
+    assert [found[2 * n + 1] for n in own] == [found[2 * n] for n in own]
+
+
+def test_a_notice_in_the_middle_of_a_long_line_is_found(spark):
+    notices = [(name, TEMPLATES[name][-1]) for name in TEMPLATES]
+    notices += [("GPL-3.0", "we have released it under the GNU General Public License, version 3.")]
+    rows = [
+        (number, "x", " ".join([prose(number, 1000), *notice.split(), prose(-number, 1000)]))
+        for number, (_, notice) in enumerate(notices)
+    ]
+    found = by_id(scan_licenses(files(spark, rows)), "license")
+    assert found == {number: (name,) for number, (name, _) in enumerate(notices)}
+
+
 def test_wrapped_headers_are_found_without_line_prefixes(spark):
     frames = ("{}\n", '"""\n{}\n"""\n', "/*\n{} */\n", "<!-- {}\n-->\n")
     headers = [
