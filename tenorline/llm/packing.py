@@ -20,22 +20,34 @@ from tenorline.llm.workspace import workspace
 WINDOW = 2048
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW) -> DataFrame:
+def pack(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = WINDOW,
+    special_as_text: bool = False,
+) -> DataFrame:
     """The pieces of ``cut_pieces``, with the places that ``place_pieces`` gives them."""
-    return place_pieces(cut_pieces(docs, tokenizer_path, end_id, window), window)
+    return place_pieces(cut_pieces(docs, tokenizer_path, end_id, window, special_as_text), window)
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = WINDOW,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize each row, append ``end_id``, and cut the ids into full windows and a remainder.
 
     Returns ``doc_id, start, length, doc_tokens, ids, ids_crc32``. ``ids`` holds little-endian
     unsigned integers of 16 bits if the vocabulary allows, else of 32; the checksum is always
     that of the 32-bit form. A null or empty text is its end id alone. Every row is packed, also
-    one that repeats another or has no ``doc_id``, since a mix repeats documents on purpose.
+    one that repeats another or has no ``doc_id``, since a mix repeats documents on purpose. A text
+    of any length is packed whole, no rows give no pieces, and other columns are ignored. For
+    ``special_as_text``, see ``tokens.Encoder``.
     """
-    encoder = tokens.shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = tokens.shared_encoder(docs.sparkSession, tokenizer_path, special_as_text)
 
     def cut(batches: ragged.Batches) -> ragged.Batches:
         for batch in ragged.small_batches(batches, tokens.BATCH_BYTES):

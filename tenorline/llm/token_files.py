@@ -45,11 +45,19 @@ class Shard(NamedTuple):
 
 
 def write_token_files(
-    docs: DataFrame, location: str, tokenizer_path: str, end_id: int, shard_ids: int = SHARD_IDS
+    docs: DataFrame,
+    location: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_ids: int = SHARD_IDS,
+    special_as_text: bool = False,
 ) -> None:
     """Tokenize the documents, append ``end_id`` to each, and write them in ``doc_id`` order.
 
-    A null or empty text is its end id alone. Ids are made a key as in ``corpus.one_row_per_id``.
+    A null or empty text is its end id alone, and one of any length is written whole. Ids are made a
+    key as in ``corpus.one_row_per_id``. No documents give an empty data set, and other columns are
+    ignored. For ``special_as_text``, see ``tokens.Encoder``.
+
     A shard holds whole documents, and is closed once it has ``shard_ids`` ids. It is moved into
     place when complete, under a name that a retried task uses again. ``location`` must not hold
     a data set yet, and executors must be able to reach it through pyarrow.
@@ -60,7 +68,7 @@ def write_token_files(
         raise FileExistsError(folder.child("manifest"))
     shards = Folder(spark, folder.child("shards"))
     shards.make()
-    uri, encoder = shards.arrow_uri, tokens.shared_encoder(spark, tokenizer_path)
+    uri, encoder = shards.arrow_uri, tokens.shared_encoder(spark, tokenizer_path, special_as_text)
 
     def write(batches: ragged.Batches) -> ragged.Batches:
         file_system, root = FileSystem.from_uri(uri)

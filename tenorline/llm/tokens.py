@@ -27,7 +27,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "Encoder"]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, special_as_text: bool = False
+) -> Callable[[], "Encoder"]:
     """A function that gives a task its worker's ``Encoder``. Executors need not see the file.
 
     A worker keeps a broadcast value from one task to the next, and with it the words it knows.
@@ -37,7 +39,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "En
     def encoder() -> Encoder:
         state = shared.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(state["json"])
+            state["encoder"] = Encoder(state["json"], special_as_text)
         return state["encoder"]
 
     return encoder
@@ -46,24 +48,33 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "En
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, several times faster.
 
-    No special tokens are added, and their strings in a text are ordinary text. Texts are cut
-    where white space follows a visible character, as GPT-2 style and word-based tokenizers cut
-    them too. A tokenizer for which that changes the ids of a probe text is given whole texts.
+    No special tokens are added. The string of one in a text gives its id, as in the library,
+    unless ``special_as_text`` keeps texts from supplying such tokens.
+
+    Texts are cut where white space follows a visible character, as GPT-2 style and word-based
+    tokenizers cut them too. One for which that changes the ids of a probe is given whole texts.
     """
 
-    def __init__(self, definition: str, max_remembered_bytes: int = MAX_REMEMBERED_BYTES):
+    def __init__(
+        self,
+        definition: str,
+        special_as_text: bool = False,
+        max_remembered_bytes: int = MAX_REMEMBERED_BYTES,
+    ):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._id_type = np.min_scalar_type(self.vocabulary_size)
         self._max_remembered_bytes = max_remembered_bytes
         self._forget()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = "".join(f"a {token.content}  b{token.content}c " for token in added) + _PROBE
         self._by_word = (
-            all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+            all(token.special for token in added)
             and len(self._plain(_SEPARATOR)) == 1
-            and self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._plain(_PROBE)
+            and self._encode_by_word(pa.array([probe]))[0].tolist() == self._plain(probe)
         )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -73,7 +73,6 @@ def run_sql(source: str, names: str, statement: str) -> pa.Table:
 def plain_ids(name: str, texts: dict, end_id: int = 1) -> dict[int, list[int]]:
     """Each text's ids, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {
         key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         for key, text in texts.items()

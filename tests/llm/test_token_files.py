@@ -18,18 +18,38 @@ from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, sample_tex
 
 TOKENIZER = "word_bpe_49k.json"
 SPACES = " \n\t\r\x1c\x85\xa0\u2003\u2028\u3000"
-FRAGMENTS = [*SPACES, *"\u0301\uffff'.~1éΣ利", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *"\u0301\uffff'.~1éΣ利", "'s", "the"]
+FRAGMENTS += ["<|startoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>"]
+
+
+@pytest.fixture(scope="module", params=[False, True], ids=["special ids", "special as text"])
+def special_as_text(request):
+    return request.param
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", TOKENIZER, "with a prefix space"])
-def both_encoders(request):
+def both_encoders(request, special_as_text):
     if request.param.endswith(".json"):
         tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
     else:
         tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
         tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, Encoder(tokenizer.to_str(), max_remembered_bytes=2000)
+    if special_as_text:
+        tokenizer.encode_special_tokens = True
+    return tokenizer, Encoder(tokenizer.to_str(), special_as_text, max_remembered_bytes=2000)
+
+
+@pytest.mark.parametrize(
+    "name, text, expected",
+    [
+        ("byte_bpe_50k.json", "a <|endoftext|> b", [64, 220, 50256, 275, 1]),
+        (TOKENIZER, "a <|startoftext|> b<|endoftext|>", [320, 49406, 321, 49407, 1]),
+    ],
+)
+def test_special_strings_give_their_ids_and_words_are_still_remembered(name, text, expected):
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str())
+    assert encoder.encode(pa.array([text]), end_id=1)[0].tolist() == expected
+    assert encoder._by_word
 
 
 @settings(max_examples=300, deadline=None)
