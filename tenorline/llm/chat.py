@@ -35,7 +35,8 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
 
     Turns go by ``turn``, nulls last, then by role and text. A repeated row is one more turn. A
     null role or text counts as empty, and rows without a ``conv_id`` are left out. A conversation
-    has to fit in one row, as its last example does.
+    has to fit in one row, as its last example does. No turns give no examples, and other columns
+    are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))

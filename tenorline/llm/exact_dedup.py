@@ -31,7 +31,8 @@ def find_copies(
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every document. A group keeps
     the one with the most code points, then the smallest id. The digest is that of the text
     without white space, and plays no part in the grouping. Null, empty and blank texts form one
-    group. Ids are made a key as in ``corpus.one_row_per_id``.
+    group. A text of any length is compared whole. Ids are made a key as in
+    ``corpus.one_row_per_id``. No documents give no rows, and other columns are ignored.
 
     The result depends neither on ``chunk_bytes``, the usual size of a chunk, nor on how often
     ``fingerprint`` gives different chunks the same value.

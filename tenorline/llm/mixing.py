@@ -39,7 +39,9 @@ def plan_mix(
     ``quality`` names a column of document weights; one that is null or not positive puts its
     document last. By default a document weighs its share of letters among visible bytes. Documents
     are taken whole, so a source misses its target by half a document at most. The draw depends on
-    ``seed`` and ``doc_id`` alone. Ids are made a key as in ``corpus.one_row_per_id``.
+    ``seed`` and ``doc_id`` alone, and tied keys go by id. A text of any length is counted whole.
+    Ids are made a key as in ``corpus.one_row_per_id``. No documents give no rows, and other columns
+    are ignored.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken``.
     """

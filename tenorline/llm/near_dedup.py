@@ -38,7 +38,8 @@ def find_near_copies(
     Words are runs without ASCII white space, with A to Z in lower case. ``component_id`` is the
     smallest id that links lead to, and that document is kept. A null, empty or blank text has no
     shingles and no links. Ids are made a key as in ``corpus.one_row_per_id``. Buckets are cut into
-    blocks of about ``block_seats`` documents, which does not affect the result.
+    blocks of about ``block_seats`` documents, which does not affect the result. A text of any
+    length is compared whole. No documents give no rows, and other columns are ignored.
     """
     with workspace(docs.sparkSession, "near-copies") as work:
         texts = texts_by_id(docs)

@@ -67,7 +67,8 @@ def score_documents(docs: DataFrame, model: crf.Chain) -> DataFrame:
     """``doc_id, score``, and in ``line_scores`` each line's probability of being good.
 
     Every row is scored by itself, also one that repeats another or has no id. A null text counts
-    as empty, and an empty text is one empty line. Nothing is shuffled.
+    as empty, and an empty text is one empty line. A text of any length is scored whole. No rows
+    give no scores, and other columns are ignored. Nothing is shuffled.
     """
     return docs.select("doc_id", _judge(model)(text_bytes()).alias("v")).select("doc_id", "v.*")
 

@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` bytes that also starts somewhere else.
 
     Texts are taken as UTF-8, null as empty. The other place may be in the same document and may
-    overlap; no occurrence is spared. Ids are made a key as in ``corpus.one_row_per_id``.
+    overlap; no occurrence is spared. A text of any length is searched whole. Ids are made a key as
+    in ``corpus.one_row_per_id``. No documents give no rows, and other columns are ignored.
 
     Returns ``doc_id, n_bytes``, the maximal removed runs as ``spans`` of ``start, end`` (from 0,
     end excluded), and the ``kept`` bytes, which may have been cut inside a character.

@@ -53,6 +53,7 @@ def search(
     components that a shorter vector lacks count as 0. With ``skip_own``, a query does not find the
     candidate with its own id. A task holds about ``block_rows`` rows of either side at a time.
     Scores are exact at any size; one that is to be returned and does not fit 64 bits is an error.
+    Without queries or candidates there are no rows. Other columns are ignored.
     """
     shards = max(1, math.ceil(candidates.count() / block_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))

@@ -1,5 +1,7 @@
 """Source targets worked out by hand, and the properties of the draw."""
 
+import math
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -51,6 +53,26 @@ def test_better_documents_are_likelier_and_the_draw_ignores_the_layout(spark):
     assert taken(docs.repartition(5)) == drawn != taken(docs, seed=1)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_documents_taken_are_those_of_walking_each_source_by_key(spark):
+    rng = random.Random(4)
+    rows = [(n, rng.choice(["a", "b", None]), "x " * rng.randrange(30)) for n in range(300)]
+    # Four in five have no weight, so their keys tie.
+    docs = corpus(spark, rows).withColumn("score", F.expr("if(doc_id % 5 = 1, doc_id, 0)"))
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(9), "doc_id")).collect())
+    plan = mixing.plan_mix(docs, (5, 2, 1), share=1.1, quality="score", seed=9).collect()
+
+    def key(row) -> tuple[float, int]:
+        uniform = ((hashes[row.doc_id] % 2**64 >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / row.doc_id if row.doc_id % 5 == 1 else math.inf, row.doc_id
+
+    walked = Counter()
+    for row in sorted(plan, key=key):
+        epochs, budget = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (walked[row.source] + row.size / 2 < budget)
+        walked[row.source] += row.size
+
+
 def test_the_mix_repeats_whole_rows_and_omits_sources_without_weight(spark):
     docs = corpus(spark, [(1, "a", "x " * 100_000), (2, "b", "x " * 100_000)])
     mixed = mixing.apply_mix(docs, mixing.plan_mix(docs, {"a": 1}))

@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tenorline.llm.corpus import read_table
-from tests.llm.support import plain_ids, sample_texts
+from tests.llm.support import plain_ids, sample_texts, table
 
 
 def planted_texts(clean: str) -> dict[int, str | None]:
@@ -60,6 +61,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_sample, tmp_p
     )
 
 
+@pytest.mark.parametrize(
+    "stage, rows_by_id",
+    [
+        ("quality", {3: 2, None: 1}),
+        ("exact_dedup", {1: 1, 3: 1}),
+        ("near_dedup", {1: 1, 2: 1, 3: 1}),
+        ("mixing", {1: 1, 2: 1, 3: 1}),
+        ("packing", {1: 1, 2: 1, 3: 2, None: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, sample, stage, rows_by_id):
+    texts, labels = sample_texts(sample), read_table(spark, sample, "labels")
+    clean = max((texts[row.doc_id] for row in labels.where("quality = 1").collect()), key=len)
+    rows = [(1, None, None), (2, None, ""), *[(3, None, clean)] * 2, (None, "web", clean)]
+    docs = table(spark, rows, doc_id=pa.int64(), source=pa.string(), text=pa.string())
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, sample)
+    if stage == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == rows_by_id
+
+
 def test_no_documents(spark, sample, tmp_path):
     source = source_with(tmp_path, sample, lambda documents: documents[:0])
     assert corpus_pipeline.run(spark, source).collect() == []
