@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder with the input tables. All but the last return documents, with the columns they came with.
+
+Every stage reads whole texts of any length, looks at no columns but ``doc_id``, ``text`` and
+``source``, whatever the others are called, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +17,47 @@ from tenorline.llm.workspace import workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model, learned from the labelled input documents, scores under 0.7."""
+    """Drop what the quality model, learned from the labelled input documents, scores under 0.7.
+
+    A null text is scored as an empty one. Each row is judged by itself, so repeated rows stay or go
+    together, and a row without an id may stay.
+    """
     return quality.drop_poor(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id.
+
+    Null, empty and blank texts are copies of each other. Rows without an id go, and rows that share
+    one count as the row with the greatest text.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% of their 5-word shingles, keep the one with the smallest id."""
+    """Of texts linked by 80% of their 5-word shingles, keep the one with the smallest id.
+
+    Null, empty and blank texts are linked with nothing, so they stay. Rows without an id go, and
+    rows that share one count as the row with the greatest text.
+    """
     return near_dedup.drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A document taken twice has two rows."""
+    """Thin out or repeat each source to its target. A document taken twice has two rows.
+
+    A null source is a source of its own. Null and empty texts have no words, so taking them costs
+    nothing. Rows without an id go, and rows that share one count as the row with the greatest text.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, (5, 2, 1), share=1.5, max_epochs=2))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row, with its token ids and its place in a sequence of 2,048 tokens."""
+    """Each piece of each row, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece, its end id. Repeated rows and rows without an id are packed
+    like any other.
+    """
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), queries.END_ID)
 
 
