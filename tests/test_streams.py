@@ -120,8 +120,9 @@ def test_a_revision_reads_and_rewrites_only_its_own_partition(spark, tmp_path, f
     job.deliver((2, "1-10Y", "1999-05-03", "2.5", minute(1)))
 
     written = set(job.target.rglob("*.parquet")) - files
-    assert folders_read == {("yields", "0_1999_0"), ("spreads", "0_1999_0")}
-    assert {(file.parts[-4], file.parts[-2].partition("=")[2]) for file in written} == folders_read
+    assert folders_read == {("yields", "0_1999_0")}
+    folders_written = {(file.parts[-4], file.parts[-2]) for file in written}
+    assert folders_written == {("yields", "part=0_1999_0"), ("spreads", "part=0_1999_0")}
     assert [row[2] for row in job.table(SPREADS)] == ["0.50", "0.00", "0.00", "0.00"]
 
 
