@@ -1,8 +1,9 @@
 """Token ids for batches of texts, with each distinct word tokenized only once per worker."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,11 @@ _SEPARATOR = " ~"
 _CALL_BYTES = 2048
 _PROBE = "It's  a\n\n test,\tof 12 345 words. \r\nCafé. \n (Twice)\n"
 
+# The letters of plain words: Basic Latin to Latin Extended-A, and Cyrillic.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -45,14 +51,52 @@ def shared_encoder(
     return encoder
 
 
+class _PlainWords:
+    """A short cut for the words that are a space and letters, as most are.
+
+    Normalizing and splitting cost a tokenizer more than its model does, yet they only respell such
+    a word letter by letter. So each letter's spelling is asked for once, and the model called with
+    the result.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def pieces(text: str) -> list[str]:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            if tokenizer.pre_tokenizer is None:
+                return [text]
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        opening = "".join(pieces(" a"))
+        between = {letter: pieces(f" a{letter}a") for letter in _LETTERS}
+        whole = {letter: found[0] for letter, found in between.items() if len(found) == 1}
+        spelled = {letter: word[len(opening) : -1] for letter, word in whole.items()}
+        self._model = tokenizer.model
+        self._spelling = str.maketrans(spelled | {" ": opening[:-1]})
+        self._pattern = rf"\A [a{''.join(spelled)}]+\z"
+        self.probe = "".join(f" {letter} {letter}{letter}a{letter}" for letter in spelled)
+
+    def are_among(self, candidates: pa.Array) -> np.ndarray:
+        matches = pc.match_substring_regex(candidates.view(pa.string()), self._pattern)
+        return matches.to_numpy(zero_copy_only=False)
+
+    def encode(self, plain: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these plain words, and how many each has."""
+        strings = plain.view(pa.string()).to_numpy(zero_copy_only=False)
+        lists = [self._model.tokenize(word.translate(self._spelling)) for word in strings]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(lists)), id_type)
+        return ids, np.fromiter(map(len, lists), np.int64)
+
+
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, several times faster.
 
     No special tokens are added. The string of one in a text gives its id, as in the library,
     unless ``special_as_text`` keeps texts from supplying such tokens.
 
-    Texts are cut where white space follows a visible character, as GPT-2 style and word-based
-    tokenizers cut them too. One for which that changes the ids of a probe is given whole texts.
+    Texts are cut where white space follows a visible character, and before the punctuation that
+    ends a word, as GPT-2 style and word-based tokenizers cut them too. A tokenizer for which that,
+    or the short cut for plain words, changes the ids of a probe text is given whole texts.
     """
 
     def __init__(
@@ -70,7 +114,9 @@ class Encoder:
         self._max_remembered_bytes = max_remembered_bytes
         self._forget()
         added = self._tokenizer.get_added_tokens_decoder().values()
+        self._plain_words = _PlainWords(self._tokenizer)
         probe = "".join(f"a {token.content}  b{token.content}c " for token in added) + _PROBE
+        probe += self._plain_words.probe
         self._by_word = (
             all(token.special for token in added)
             and len(self._plain(_SEPARATOR)) == 1
@@ -107,15 +153,18 @@ class Encoder:
         entries = np.full(len(distinct), -1)
         entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
+        plain = self._plain_words.are_among(distinct.take(new))
         # Only a word with a cut on either side keeps its ids when it is put between others.
-        inner = _has_both_cuts(*ragged.from_binary(distinct.take(new)))
-        edge_words, inner_words = distinct.take(new[~inner]), distinct.take(new[inner])
-        calls = ragged.portions(pc.binary_length(inner_words).to_numpy(), _CALL_BYTES)
+        inner = _has_both_cuts(*ragged.from_binary(distinct.take(new))) & ~plain
+        groups = new[plain], new[inner], new[~(plain | inner)]
+        plain_words, inner_words, edge_words = map(distinct.take, groups)
         ids, counts = zip(
-            self._each_alone(edge_words), *(self._together(inner_words[call]) for call in calls)
+            *(self._plain_words.encode(call, self._id_type) for call in _in_calls(plain_words)),
+            *map(self._together, _in_calls(inner_words)),
+            self._each_alone(edge_words),
         )
-        entries[np.append(new[~inner], new[inner])] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, edge_words, inner_words])
+        entries[np.concatenate(groups)] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, plain_words, inner_words, edge_words])
         self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(np.concatenate(counts)))
         self._ids = np.concatenate([self._ids, *ids])
         return entries
@@ -145,11 +194,23 @@ class Encoder:
         self._offsets = np.zeros(1, np.int64)
 
 
+def _in_calls(new_words: pa.Array) -> Iterator[pa.Array]:
+    sizes = pc.binary_length(new_words).to_numpy()
+    return (new_words[call] for call in ragged.portions(sizes, _CALL_BYTES))
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each place where ASCII white space follows a visible character."""
+    """The ends of the texts, and each place where ASCII white space follows a visible character.
+
+    A punctuation mark between an ASCII letter and such a cut is cut off too, so that a word is
+    tokenized once and not again with every mark.
+    """
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = words.is_space(data[1:]) & _ends_visible(data)[:-1]
     cut[offsets] = True
+    last_bytes = np.flatnonzero(cut[2:]) + 1
+    marks = last_bytes[_ENDS_CLAUSE[data[last_bytes]]]
+    cut[marks[words.is_between(data[marks - 1] | 0x20, "a", "z")]] = True
     return np.flatnonzero(cut)
 
 

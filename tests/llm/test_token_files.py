@@ -20,6 +20,7 @@ TOKENIZER = "word_bpe_49k.json"
 SPACES = " \n\t\r\x1c\x85\xa0\u2003\u2028\u3000"
 FRAGMENTS = [*SPACES, *"\u0301\uffff'.~1éΣ利", "'s", "the"]
 FRAGMENTS += ["<|startoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>"]
+FRAGMENTS += [" a", " Ab", *",?!ßİıŉſЙйÅ", "e. "]
 
 
 @pytest.fixture(scope="module", params=[False, True], ids=["special ids", "special as text"])
