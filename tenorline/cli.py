@@ -15,8 +15,8 @@ from tenorline.plans.lookups import SELECTED_OBSERVATIONS, look_up_series
 from tenorline.plans.named_tables import name_tables, publish_tables, reorganize_tables
 from tenorline.queries.registry import all_queries
 from tenorline.session import build_session
+from tenorline.sources import outputs
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.outputs import finish_switch, superseded_outputs, undo_switch
 from tenorline.sources.provider import HISTORY, NEWEST, Answerer, Provider, Question
 from tenorline.sources.streams import read_stream
 from tenorline.sources.tables import OBSERVATION_FEED, POLL_RESPONSES, Table
@@ -239,11 +239,12 @@ def _reorganize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish the renames of an export that was stopped, or undo those of the last one."""
-    placed = (undo_switch if options.undo else finish_switch)(spark, options.target)
-    print("Put in place:", ", ".join(placed) or "nothing")
+    recover = outputs.undo_switch if options.undo else outputs.finish_switch
+    print("Put in place:", ", ".join(recover(spark, options.target)) or "nothing")
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that nothing published refers to any more. None is deleted."""
     unused = Warehouse(spark, options.target).current().unused_folders()
-    print(*unused, *superseded_outputs(spark, options.target), sep="\n")
+    unused += outputs.superseded_outputs(spark, options.target)
+    print(*unused, *outputs.abandoned_staging(spark, options.target), sep="\n")

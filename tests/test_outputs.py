@@ -65,8 +65,10 @@ def test_two_runs_are_never_seen_side_by_side(spark, stopped):
 
 
 def test_a_stopped_export_can_be_finished(spark, stopped):
+    assert outputs.abandoned_staging(spark, stopped) == []
     assert outputs.finish_switch(spark, stopped)
     assert outputs.finish_switch(spark, stopped) == []
+    assert len(outputs.abandoned_staging(spark, stopped)) == 1
     [earlier] = outputs.superseded_outputs(spark, stopped)
     assert (runs_at(stopped), runs_at(earlier)) == (["new"] * 3, ["old"] * 3)
 
