@@ -31,7 +31,7 @@ FROM statuses LEFT JOIN loaded USING (series_id) GROUP BY series_id, status
 def scan_landed_payloads(spark: SparkSession, source: str) -> DataFrame:
     """Land each successful answer as a file, then read the files as raw observations."""
     target = scratch_folder(spark, "landing")
-    fetch.land_payloads(spark, source, f"{target}/landed")
+    fetch.land_payloads(spark, source, target)
     return fetch.scan_landed(spark, f"{target}/landed", target)
 
 
