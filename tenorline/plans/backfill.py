@@ -59,8 +59,7 @@ def backfill(spark: SparkSession, source: str, target: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     warehouse.create(YIELDS, SPREADS, INDICATORS)
     with warehouse.publish() as draft:
-        load_observations(draft, inputs)
-        derive_spreads(draft)
+        load_observations(draft, inputs, with_spreads=True)
     yields, indicators = draft.read(YIELDS), draft.read(INDICATORS)
     side_by_side(
         spark,
@@ -137,11 +136,13 @@ def materialize_spreads(spark: SparkSession, source: str, target: str) -> int:
     return warehouse.replace(NARROW_SPREADS, narrowed).count()
 
 
-def load_observations(draft: Draft, inputs: Inputs) -> None:
+def load_observations(draft: Draft, inputs: Inputs, with_spreads: bool = False) -> None:
     """Replace the draft's yields and indicators by what the fetched histories hold."""
     histories = _assess(draft, inputs, inputs.catalog)
     rows = payloads.loaded_observations(histories)
     contents = {YIELDS: payloads.as_yields(rows), INDICATORS: payloads.as_indicators(rows)}
+    if with_spreads:
+        contents[SPREADS] = spreads_table(contents[YIELDS])
     draft.replace_all(contents, _layout_for(histories))
 
 

@@ -12,8 +12,16 @@ from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.spreads import spreads_table
 from tenorline.operators.updates import indicator_changes, newer_yields, yield_changes
 from tenorline.session import side_by_side
-from tenorline.sources.changes import append, rearrange, upsert
+from tenorline.sources.changes import (
+    append,
+    fold_overdue_weeks,
+    real_changes,
+    rearrange,
+    rows_after,
+    upsert,
+)
 from tenorline.sources.inputs import Inputs
+from tenorline.sources.layout import Layout
 from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS, Table
 from tenorline.sources.warehouse import Draft, Warehouse, partitions_of
@@ -38,20 +46,46 @@ def derive_spreads(draft: Draft) -> None:
     draft.replace(SPREADS, spreads_table(draft.read(YIELDS)), draft.stored(YIELDS).layout)
 
 
+def seed_curves(draft: Draft, inputs: Inputs) -> None:
+    """Let yields and spreads start from the source's yields, unless the draft has them."""
+    if not draft.holds(YIELDS):
+        yields = inputs.yields
+        draft.replace_all({YIELDS: yields, SPREADS: spreads_table(yields)}, Layout.fitting(yields))
+    elif not _laid_out_alike(draft):
+        derive_spreads(draft)
+
+
 def update_spreads(draft: Draft, changed_yields: DataFrame) -> None:
     """Let the draft's spreads follow the yields that have just changed; derive all if missing."""
-    draft.create(SPREADS)
     never_derived = draft.stored(SPREADS) == SPREADS
     if never_derived:
         derive_spreads(draft)
         return
-    # Both tables are partitioned alike, so a partition of spreads needs one of yields.
     rearrange(draft, SPREADS, draft.stored(YIELDS).layout)
-    legs = changed_yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
-    touched = partitions_of(draft.stored(SPREADS), legs)
+    touched = partitions_of(draft.stored(SPREADS), _legs(changed_yields))
     draft.rewrite(SPREADS, touched, spreads_table(draft.read(YIELDS, touched)))
 
 
+def upsert_curves(draft: Draft, changes: DataFrame) -> None:
+    """Apply staged changes to the yields, and at the same time to the spreads that they affect."""
+    if not (draft.partitions(YIELDS) and _laid_out_alike(draft)):
+        upsert(draft, YIELDS, changes)
+        derive_spreads(draft)
+        return
+    changes = real_changes(draft, YIELDS, changes)
+
+    def rewrite_yields() -> None:
+        draft.rewrite(YIELDS, *rows_after(draft, YIELDS, changes))
+
+    def rewrite_spreads() -> None:
+        touched, yields = rows_after(draft, YIELDS, _legs(changes))
+        draft.rewrite(SPREADS, touched, spreads_table(yields))
+
+    side_by_side(draft.spark, rewrite_yields, rewrite_spreads)
+    fold_overdue_weeks(draft, YIELDS)
+    rearrange(draft, SPREADS, draft.stored(YIELDS).layout)
+
+
 def append_yields(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Append and return the yields newer than each series' last, with the spreads they complete."""
     inputs = Inputs(spark, source)
@@ -100,12 +134,21 @@ def load_feed_strictly(spark: SparkSession, source: str, target: str) -> None:
 
     rows = feed.yield_candidates(inputs.feed).join(feed.curve_series(inputs.catalog), "series_id")
     with warehouse.publish() as draft:
-        _merge_yields(draft, inputs, rows)
+        _merge_yields(draft, inputs, rows.withColumn("deleted", F.lit(False)))
+
+
+def _laid_out_alike(draft: Draft) -> bool:
+    """Whether each partition of spreads follows from the same partition of yields."""
+    return draft.holds(SPREADS) and draft.stored(SPREADS).layout == draft.stored(YIELDS).layout
+
+
+def _legs(yields: DataFrame) -> DataFrame:
+    return yields.where(F.col("maturity").isin(LONG_LEG, SHORT_LEG))
 
 
 def _merge_yields(draft: Draft, inputs: Inputs, changes: DataFrame) -> None:
-    inputs.seed(draft, YIELDS)
-    update_spreads(draft, upsert(draft, YIELDS, draft.stage(changes)))
+    seed_curves(draft, inputs)
+    upsert_curves(draft, draft.stage(changes))
 
 
 def _merge_indicators(draft: Draft, inputs: Inputs) -> None:

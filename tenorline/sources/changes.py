@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.sources.layout import Layout
+from tenorline.sources.layout import Layout, Partition
 from tenorline.sources.tables import Table
 from tenorline.sources.warehouse import Draft, partitions_of
 
@@ -23,52 +23,57 @@ def append(draft: Draft, table: Table, rows: DataFrame) -> None:
     touched = partitions_of(draft.stored(table), rows)
     stored = draft.read(table, touched)
     draft.rewrite(table, touched, stored.union(rows.select(stored.columns)))
-    _fold_overdue_weeks(draft, table)
+    fold_overdue_weeks(draft, table)
 
 
-def upsert(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
+def upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
     """Insert or replace rows by key, or delete those whose ``deleted`` column is true.
 
-    Changes that leave their key as it is are dropped first, so they write nothing. The others are
-    returned. ``changes`` are read several times, so ``stage`` them if they are costly.
+    Changes that leave their key as it is write nothing. ``changes`` are read several times, so
+    ``stage`` them if they are costly.
     """
     if "deleted" not in changes.columns:
         changes = changes.withColumn("deleted", F.lit(False))
     draft.create(table)
     if not draft.partitions(table):
         draft.replace(table, changes.where("NOT deleted"))
-        return changes
-    table = draft.stored(table)
-    touched = partitions_of(table, changes)
-    if draft.folders(table, touched):
-        changes = draft.stage(_real_changes(table, draft.read(table, touched), changes))
-        touched = partitions_of(table, changes)
-    kept = draft.read(table, touched).join(changes, list(table.key), "left_anti")
-    draft.rewrite(table, touched, kept.union(changes.where("NOT deleted").select(kept.columns)))
-    _fold_overdue_weeks(draft, table)
-    return changes
-
-
-def rearrange(draft: Draft, table: Table, layout: Layout) -> None:
-    """Give the table another layout, moving only the rows whose partition that may change."""
-    current = draft.stored(table).layout
-    if layout != current:
-        moved = [part for part in draft.partitions(table) if current.differs_at(part, layout)]
-        draft.rewrite(table, moved, draft.read(table, moved), layout)
+        return
+    draft.rewrite(table, *rows_after(draft, table, real_changes(draft, table, changes)))
+    fold_overdue_weeks(draft, table)
 
 
-def _real_changes(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def real_changes(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
     """Those that differ from the stored row, add a missing one, or delete one that is there.
 
     The stored rows are narrowed by key first, which needs no shuffle of them if changes are few.
     """
-    key = list(table.key)
+    touched, key = partitions_of(draft.stored(table), changes), list(table.key)
+    if not draft.folders(table, touched):
+        return changes.where("NOT deleted")
+    stored = draft.read(table, touched)
     matching = stored.join(changes, key, "left_semi").select(*key, F.struct("*").alias("stored"))
     alike = (F.col(name).eqNullSafe(F.col("stored")[name]) for name in stored.columns)
     matters = F.when(F.col("deleted"), F.isnotnull("stored")).otherwise(~reduce(and_, alike))
-    return changes.join(matching, key, "left").where(matters).select(*stored.columns, "deleted")
+    compared = changes.join(matching, key, "left")
+    return draft.stage(compared.where(matters).select(*stored.columns, "deleted"))
+
+
+def rows_after(draft: Draft, table: Table, changes: DataFrame) -> tuple[set[Partition], DataFrame]:
+    """The partitions that ``changes`` fall in, and all their rows once the changes are made."""
+    touched = partitions_of(draft.stored(table), changes)
+    kept = draft.read(table, touched).join(changes, list(table.key), "left_anti")
+    return touched, kept.union(changes.where("NOT deleted").select(kept.columns))
+
+
+def rearrange(draft: Draft, table: Table, layout: Layout) -> None:
+    """Give the table another layout, moving only the rows whose partition that may change."""
+    current = draft.stored(table).layout
+    if layout != current:
+        moved = [part for part in draft.partitions(table) if current.differs_at(part, layout)]
+        draft.rewrite(table, moved, draft.read(table, moved), layout)
 
 
-def _fold_overdue_weeks(draft: Draft, table: Table) -> None:
+def fold_overdue_weeks(draft: Draft, table: Table) -> None:
+    """Keep the number of partitions from growing with every week."""
     if layout := draft.stored(table).layout:
         rearrange(draft, table, layout.aged(draft.partitions(table)))

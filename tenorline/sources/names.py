@@ -67,20 +67,25 @@ def follow(release: "Release", table: Table, take_over: bool = False) -> str | N
     return store
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _create_store(release: "Release", table: Table, store: str) -> None:
     key = "economy_id bigint"
-    columns = table.columns.replace(key, f"{key} COMMENT {_text(BUCKET_KEY)}")
+    columns = table.columns.replace(key, f"{key} COMMENT {sql_text(BUCKET_KEY)}")
     release.spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {store} ({columns}, obs_year int, part string) USING parquet
         PARTITIONED BY (obs_year, part)
         CLUSTERED BY (economy_id) INTO {table.layout.buckets} BUCKETS
-        LOCATION {_text(release.root.child(table.name))} TBLPROPERTIES ('{_RELEASE}' = '0')""")
+        LOCATION {sql_text(release.root.child(table.name))} TBLPROPERTIES ('{_RELEASE}' = '0')""")
 
 
 def _show(spark: SparkSession, table: Table, store: str, view: str) -> None:
     columns = [_SHOWN_AS.get(name, name) for name in StructType.fromDDL(table.columns).names]
     spark.sql(f"""
-        CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_STORE}' = {_text(store)})
+        CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_STORE}' = {sql_text(store)})
         AS SELECT {", ".join(columns)}, obs_year FROM {store}""")
 
 
@@ -95,7 +100,7 @@ def _point_partitions(release: "Release", table: Table, store: str, shown: int)
         tuple(map(int, name.rpartition("=")[2].split("_")))
         for (name,) in spark.sql(f"SHOW PARTITIONS {store}").collect()
     }
-    folders = dict(zip(release.partitions(table), map(_text, release.folders(table))))
+    folders = dict(zip(release.partitions(table), map(sql_text, release.folders(table))))
     if added := folders.keys() - listed:
         specs = " ".join(f"{spec(partition)} LOCATION {folders[partition]}" for partition in added)
         spark.sql(f"ALTER TABLE {store} ADD IF NOT EXISTS {specs}")
@@ -112,7 +117,3 @@ def _property(spark: SparkSession, entry: str, key: str) -> str | None:
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

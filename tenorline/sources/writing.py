@@ -8,19 +8,16 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tenorline.operators.constraints import has_null, require_no_violations
 from tenorline.session import default_settings
+from tenorline.sources.names import sql_text
 from tenorline.sources.tables import Table
 
-_SETTINGS = {
-    # A file takes time however few rows it has, so small partitions are written on all cores too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # The catalog entry through which buckets are written is dropped at once.
-    "spark.sql.hive.gatherFastStats": "false",
-}
+# A file takes time however few rows it has, so small partitions are written on all cores too.
+_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def write_counted(rows: DataFrame, location: str) -> int:
@@ -59,21 +56,24 @@ def write_table(table: Table, rows: DataFrame, location: str) -> int:
     seen = Observation()
     counted = rows.observe(seen, *(count.alias(name) for name, count in counts.items()))
     with default_settings(spark, _SETTINGS):
-        _save(spark, counted.drop("repeated").write.format("parquet"), table, location)
+        _save(counted.drop("repeated"), table, location)
     if table.audited:
         require_no_violations(seen.get, table.name, table.key)
     return seen.get["row_count"]
 
 
-def _save(spark: SparkSession, writer: DataFrameWriter, table: Table, location: str) -> None:
-    if table.partition_by:
-        writer = writer.partitionBy("part")
+def _save(rows: DataFrame, table: Table, location: str) -> None:
     if not table.layout:
-        writer.save(location)
+        (rows.write.partitionBy("part") if table.partition_by else rows.write).parquet(location)
         return
     # Spark names files after their buckets only for a catalog table. An external one keeps its
     # files when it is dropped.
-    entry = f"tenorline_write_{uuid.uuid4().hex}"
-    writer = writer.bucketBy(table.layout.buckets, "economy_id").sortBy(*table.sort_by)
-    writer.saveAsTable(entry, path=location)
-    spark.sql(f"DROP TABLE {entry}")
+    spark, entry = rows.sparkSession, f"tenorline_write_{uuid.uuid4().hex}"
+    spark.sql(f"""
+        CREATE TABLE {entry} ({table.columns}, part string) USING parquet PARTITIONED BY (part)
+        CLUSTERED BY (economy_id) SORTED BY ({", ".join(table.sort_by)})
+        INTO {table.layout.buckets} BUCKETS LOCATION {sql_text(location)}""")
+    try:
+        rows.write.insertInto(entry)
+    finally:
+        spark.sql(f"DROP TABLE {entry}")

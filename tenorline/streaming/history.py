@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.updates import yield_changes
-from tenorline.plans.incremental import derive_spreads, update_spreads
-from tenorline.sources.changes import upsert
+from tenorline.plans.incremental import seed_curves, upsert_curves
 from tenorline.sources.inputs import Inputs
-from tenorline.sources.tables import SPREADS, YIELDS
 from tenorline.sources.warehouse import Draft, Warehouse
 from tenorline.streaming.runner import REFRESH_INTERVAL, publish_batches
 
@@ -22,11 +20,9 @@ def maintain_history(
     new one rewrites a week of its bucket of economies, and an old revision a year of it.
     """
     with Warehouse(inputs.spark, target).publish() as draft:
-        inputs.seed(draft, YIELDS)
-        if not draft.holds(SPREADS):
-            derive_spreads(draft)
+        seed_curves(draft, inputs)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        update_spreads(draft, upsert(draft, YIELDS, draft.stage(batch)))
+        upsert_curves(draft, draft.stage(batch))
 
     return publish_batches(yield_changes(feed, inputs.catalog), apply, "history", target, interval)

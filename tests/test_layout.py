@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.spreads import spreads_table
-from tenorline.plans.incremental import derive_spreads, update_spreads
+from tenorline.plans.incremental import derive_spreads, upsert_curves
 from tenorline.plans.named_tables import reorganize_tables
 from tenorline.sources import layout
-from tenorline.sources.changes import upsert
 from tenorline.sources.layout import Layout
 from tenorline.sources.tables import SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
@@ -56,8 +55,7 @@ class Store:
         changes = frame(self.warehouse.spark, "stored_yields", rows)
         before = set(self.folder.rglob("*.parquet"))
         with self.warehouse.publish() as draft:
-            made = upsert(draft, YIELDS, changes.withColumn("deleted", F.isnull("yield_pct")))
-            update_spreads(draft, made)
+            upsert_curves(draft, changes.withColumn("deleted", F.isnull("yield_pct")))
         files = (set(self.folder.glob(f"{t.name}/**/*.parquet")) for t in (YIELDS, SPREADS))
         return tuple(sum(pq.read_metadata(f).num_rows for f in found - before) for found in files)
 
