@@ -38,6 +38,19 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
     has to fit in one row, as its last example does. No turns give no examples, and other columns
     are ignored.
     """
+    short, long = expand_short_and_long(turns, keep_unanswered)
+    return short.union(long)
+
+
+def expand_short_and_long(
+    turns: DataFrame, keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of ``expand_replies``: those of short conversations, and those of long ones.
+
+    A short one is expanded in the task that gathered its turns, so grouping its examples by
+    ``conv_id`` again takes no shuffle. A long one is dealt out in runs, each with the turns that
+    its examples hold.
+    """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
     conversations = (
@@ -51,18 +64,31 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
         return F.element_at("turns", count).startswith(_REPLY) | is_last
 
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example)
+    # Exploding the runs before the two kinds part keeps Spark from working out ``ends`` anew for
+    # each filter.
     run_starts = F.expr(f"sequence(1, greatest(size(ends), 1), {_EXAMPLES_PER_RUN})")
+    run = F.transform(
+        run_starts, lambda start: F.struct(start.alias("run_start"), F.size("ends").alias("n"))
+    )
     runs = (
         conversations.withColumn("ends", ends)
-        .withColumn("run_start", F.explode(run_starts))
+        .select("*", F.inline_outer(run).alias("run_start", "n_examples"))
+        .withColumn("ends", F.slice("ends", F.col("run_start"), _EXAMPLES_PER_RUN))
+    )
+    is_long = F.col("n_examples") > _EXAMPLES_PER_RUN
+    dealt = (
+        runs.where(is_long)
+        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
         .repartition("conv_id", "run_start")
     )
-    examples = runs.select(
-        "*", F.posexplode(F.slice("ends", F.col("run_start"), _EXAMPLES_PER_RUN)).alias("i", "end")
-    ).select(
+    return _examples(runs.where(~is_long)), _examples(dealt)
+
+
+def _examples(runs: DataFrame) -> DataFrame:
+    examples = runs.select("*", F.posexplode("ends").alias("i", "end")).select(
         "conv_id",
         (F.col("run_start") + F.col("i")).alias("example"),
-        F.size("ends").alias("n_examples"),
+        "n_examples",
         F.concat(F.lit(_START), F.array_join(F.slice("turns", 1, F.col("end")), "")).alias("text"),
         F.element_at("turns", F.col("end")).alias("last_turn"),
     )

@@ -69,3 +69,13 @@ def test_formatting_runs_no_python(spark, sample, capsys):
     chat.audit(chat.expand_replies(spark.read.parquet(f"{sample}/conversations.parquet"))).explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition"))
+
+
+def test_only_long_conversations_are_shuffled_a_second_time(spark, capsys):
+    rows = [(n, turn, "assistant", f"reply {turn}") for n in (1, 16, 17, 40) for turn in range(n)]
+    short, long = map(chat.audit, chat.expand_short_and_long(turns(spark, rows)))
+    short.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    for audited, lengths in ((short, [1, 16]), (long, [17, 40])):
+        found = audited.select("conv_id", "n_turns", "trainable_examples").collect()
+        assert sorted(found) == [(n, n, n) for n in lengths]
