@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.aggregates import ordered_records
 from tenorline.functions.dates import month_number
+from tenorline.models.fixed_point import fixed_point
 from tenorline.sources.scratch import materialize
 
 PARAMETERS = (
@@ -28,6 +29,7 @@ PARAMETERS = (
     "enter_stress_chance",
     "leave_stress_chance",
 )
+_IS_CHANCE = np.array([name.endswith("chance") for name in PARAMETERS])
 
 # A fit has converged when a step changes no parameter by more than this share.
 TOLERANCE = 1e-3
@@ -88,13 +90,29 @@ def spread_phases(spreads: DataFrame, learn_from: Column | None = None) -> DataF
 
 
 def _pooled_evidence(histories: DataFrame) -> np.ndarray:
-    """The evidence of an average history, under one model that is fitted to all of them."""
-    evidence, parameters = _total_evidence(histories, None), np.zeros(len(PARAMETERS))
-    while True:
-        previous, parameters = parameters, _estimate(evidence + _TRACE)
-        if _settled(previous, parameters):
-            return evidence / max(histories.count(), 1) + _TRACE
-        evidence = _total_evidence(histories, parameters)
+    """The evidence of an average history, under one model that is fitted to all of them.
+
+    Each step of the fit is a pass over the histories, so the iteration is accelerated.
+    """
+    evidence = _total_evidence(histories, None)
+
+    def step(point: np.ndarray) -> np.ndarray:
+        nonlocal evidence
+        evidence = _total_evidence(histories, _bounded(point))
+        return _unbounded(_estimate(evidence + _TRACE))
+
+    start = _unbounded(_estimate(evidence + _TRACE))
+    fixed_point(step, start, lambda before, after: _settled(_bounded(before), _bounded(after)))
+    return evidence / max(histories.count(), 1) + _TRACE
+
+
+def _unbounded(parameters: np.ndarray) -> np.ndarray:
+    """Chances as log odds, and sizes as logarithms."""
+    return np.log(parameters / (1 - parameters * _IS_CHANCE))
+
+
+def _bounded(point: np.ndarray) -> np.ndarray:
+    return np.exp(point) / (1 + np.exp(point) * _IS_CHANCE)
 
 
 def _total_evidence(histories: DataFrame, parameters: np.ndarray | None) -> np.ndarray:
