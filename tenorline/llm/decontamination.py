@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import ragged
 from tenorline.llm.corpus import keep_documents, text_bytes, texts_by_id
+from tenorline.llm.sieve import MAX_SIEVE_BITS, broadcast_sieve
 from tenorline.llm.skew import salted_join
 from tenorline.llm.winnowing import Fingerprints, WordBatch
 from tenorline.llm.workspace import workspace
@@ -24,7 +25,6 @@ from tenorline.llm.workspace import workspace
 # A bitmap of the benchmark's fingerprints lets tasks drop most of their own before the join. It is
 # all that is broadcast, 32 MB at most. A larger benchmark only lets more through.
 SIEVE_BITS_PER_FINGERPRINT = 1024
-MAX_SIEVE_BITS = 1 << 28
 
 # A fingerprint, its windows' length in words, the first one's place in its text, and their words.
 _PRINT = "struct<fingerprint: long, length: long, start: long, context: binary>"
@@ -109,15 +109,13 @@ def _winnow_documents(
     Documents are winnowed once for each length that the benchmark's windows have.
     """
     counts = dict(item_prints.groupBy("length").count().collect())
-    size = max(1, min(SIEVE_BITS_PER_FINGERPRINT * sum(counts.values()), max_sieve_bits))
-    shared_sieve = docs.sparkSession.sparkContext.broadcast(_sieve(item_prints, size))
+    size = min(SIEVE_BITS_PER_FINGERPRINT * sum(counts.values()), max_sieve_bits)
+    sieve = broadcast_sieve(item_prints, "fingerprint", size)
 
     def candidates(texts: WordBatch) -> Iterator[tuple[int, Fingerprints]]:
-        sieve = shared_sieve.value
         for length in counts or [1]:
             prints = texts.winnow(length, gram)
-            bit = prints.hash.view(np.int64) % size
-            yield length, prints.where((sieve[bit >> 6] >> (bit & 63) & 1) == 1)
+            yield length, prints.where(sieve.value.lets_through(prints.hash))
 
     def winnow(batches: ragged.Batches) -> ragged.Batches:
         for batch in ragged.small_batches(batches):
@@ -129,16 +127,6 @@ def _winnow_documents(
     return texts_by_id(docs).mapInArrow(winnow, schema)
 
 
-def _sieve(item_prints: DataFrame, size: int) -> np.ndarray:
-    """``size`` bits, with that of each fingerprint set. At most a row per 64 is collected."""
-    bits = item_prints.select(F.pmod("fingerprint", F.lit(size)).alias("bit"))
-    block = F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
-    places, blocks = bits.groupBy(F.expr("int(bit DIV 64)")).agg(block).toArrow().columns
-    sieve = np.zeros(size // 64 + 1, np.int64)
-    sieve[places.to_numpy()] = blocks.to_numpy()
-    return sieve
-
-
 def _lists(texts: WordBatch, by_length: dict[int, Fingerprints]) -> pa.Array:
     """The fingerprints of each text, as ``_PRINT`` records."""
     hashes, starts, windows = map(np.concatenate, zip(*by_length.values()))
