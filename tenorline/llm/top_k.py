@@ -1,23 +1,28 @@
-"""Exact top-k search by inner product, with Fagin, Lotem and Naor's no-random-access algorithm.
+"""Exact top-k search by inner product, by no-random-access aggregation over sorted lists.
 
-The candidates are cut into shards and the queries into blocks. A task sorts a shard into one list
-per dimension and direction and reads those lists from the top, keeping a lower and an upper bound
-on every score. A query stops once no outsider can overtake its leaders. Spark merges the shards'
-leaders. How early queries stop depends on the data: dense random vectors read most of the lists.
+Each candidate is shuffled once, to a task that cuts its share into shards and sorts each shard
+once. The queries are never shuffled: they are stored, and every task streams them past its shards
+in blocks. A query carries its leaders from shard to shard, so a later shard is read only until
+none of its rows can beat them. Spark merges the tasks' leaders.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.llm import ragged
 from tenorline.llm.corpus import one_row_per_id
+from tenorline.llm.sorted_lists import SortedLists
+from tenorline.sources.folders import Folder
+from tenorline.sources.scratch import scratch_folder
 
-_STEPS = 8
-_QUERIES_AT_ONCE = 128
+# A task holds about this many components of candidates, which take 64 MB.
+_COMPONENTS_PER_TASK = 1 << 23
 _LONG = np.iinfo(np.int64)
 
 
@@ -51,36 +56,26 @@ def search(
 
     Both inputs are as ``quantize`` returns them. Ties go to the smaller ``vec_id``, and the
     components that a shorter vector lacks count as 0. With ``skip_own``, a query does not find the
-    candidate with its own id. A task holds about ``block_rows`` rows of either side at a time.
+    candidate with its own id. Shards and blocks have ``block_rows`` rows, which changes no result.
     Scores are exact at any size; one that is to be returned and does not fit 64 bits is an error.
     Without queries or candidates there are no rows. Other columns are ignored.
     """
-    shards = max(1, math.ceil(candidates.count() / block_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("vec_id")
-        vectors = _matrix(pa.concat_tables([asked, offered])["vector"].combine_chunks())
-        found, scores, _ = best_in_lists(vectors[: len(asked)], vectors[len(asked) :], k + skip_own)
-        scores = scores.ravel()
-        clipped = np.clip(scores, _LONG.min, _LONG.max)
-        return pa.table(
-            {
-                "query_id": np.repeat(asked["vec_id"].to_numpy(), found.shape[1]),
-                "vec_id": offered["vec_id"].to_numpy()[found.ravel()],
-                "score": clipped.astype(np.int64),
-                "excess": np.sign(scores - clipped).astype(np.int8),
-            }
-        )
-
-    def tiles(rows: DataFrame, shard: Column, block: Column):
-        keyed = rows.select(shard, block, "vec_id", "vector")
-        return keyed.toDF("shard", "block", "vec_id", "vector").groupBy("shard", "block")
+    spark = candidates.sparkSession
+    stored = Folder(spark, f"{scratch_folder(spark, 'top-k')}/queries")
+    queries.select("vec_id", "vector").write.option("parquet.block.size", 8 << 20).parquet(
+        stored.uri
+    )
 
+    count, components = candidates.agg(F.count("*"), F.sum(F.size("vector") + 1)).first()
+    busy_cores = min(math.ceil(count / block_rows), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil((components or 1) / _COMPONENTS_PER_TASK), busy_cores)
     leaders = (
-        tiles(queries, _each_of(shards), _one_of(blocks))
-        .cogroup(tiles(candidates, _one_of(shards), _each_of(blocks)))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long, excess byte")
+        candidates.select("vec_id", "vector")
+        .repartition(tasks, "vec_id")
+        .mapInArrow(
+            partial(_search_share, queries=stored.arrow_uri, k=k + skip_own, rows=block_rows),
+            "query_id long, vec_id long, score long, excess byte",
+        )
     )
     if skip_own:
         leaders = leaders.where("query_id != vec_id")
@@ -91,78 +86,56 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
-def best_in_lists(
-    queries: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query: its best rows of ``vectors``, their scores, and the depth where it stopped.
+def _search_share(batches: ragged.Batches, queries: str, k: int, rows: int) -> ragged.Batches:
+    """The ``k`` best of one task's candidates for each query in the Parquet folder ``queries``."""
+    if not (share := [batch for batch in batches if len(batch)]):
+        return
+    share = pa.concat_batches(share).sort_by("vec_id")
+    ids = share["vec_id"].to_numpy()
+    width = np.diff(ragged.list_offsets(share["vector"])).max(initial=1)
+    shards = {
+        start: SortedLists(_matrix(share["vector"][start : start + rows], width))
+        for start in range(0, len(ids), rows)
+    }
+    del share
+
+    stored = ds.dataset(queries, format="parquet")
+    blocks = stored.to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1)
+    for block in filter(len, blocks):
+        found, scores = _best_of_shards(_matrix(block["vector"], width), shards, k)
+        clipped = np.clip(scores.ravel(), _LONG.min, _LONG.max)
+        yield pa.record_batch(
+            {
+                "query_id": np.repeat(block["vec_id"].to_numpy(), found.shape[1]),
+                "vec_id": ids[found.ravel()],
+                "score": clipped.astype(np.int64),
+                "excess": np.sign(scores.ravel() - clipped).astype(np.int8),
+            }
+        )
+
 
-    The rows come in no particular order. Ties go to the earlier row. Scores that might not fit 64
-    bits come as Python integers.
-    """
-    count, k = len(vectors), min(k, len(vectors))
-    # Floats multiply fastest, and are exact while no bound can pass 2^53.
-    reach = np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0, initial=0)
-    number = float if (reach.max(initial=0) + 1) * count < 2.0**52 else object
-    queries, vectors = queries.astype(number), vectors.astype(number)
-
-    # A negative component of a query reads the list of negated values, so no weight is negative.
-    weights = np.maximum(np.hstack([queries, -queries]), 0)
-    signed = np.hstack([vectors, -vectors]).T
-    list_rows = np.argsort(-signed, axis=1)
-    list_values = np.take_along_axis(signed, list_rows, axis=1)
-
-    values, seen = np.zeros(signed.shape, number), np.zeros(signed.shape, bool)
-
-    def read(entries: slice) -> None:
-        np.put_along_axis(values, list_rows[:, entries], list_values[:, entries], axis=1)
-        np.put_along_axis(seen, list_rows[:, entries], True, axis=1)
-
-    best = np.zeros((len(queries), k), np.int64)
-    stopped_at = np.zeros(len(queries), np.int64)
-    depth, step = 0, math.ceil(count / _STEPS)
-    while k and len(running := np.flatnonzero(stopped_at == 0)):
-        read(slice(depth, depth + step))
-        depth = min(depth + step, count)
-        # An unread value lies between the list's minimum and the value read last.
-        at_least = np.where(seen, values, list_values[:, [-1]]) * count
-        at_most = np.where(seen, values, list_values[:, [depth - 1]]) * count
-        for group in np.array_split(running, math.ceil(len(running) / _QUERIES_AT_ONCE)):
-            best[group], safe = _leaders(weights[group] @ at_least, weights[group] @ at_most, k)
-            stopped_at[group[safe]] = depth
-
-    read(slice(depth, count))
-    scores = (values.T[best] * weights[:, None, :]).sum(axis=2)
-    return best, scores.astype(np.int64) if number is float else scores, stopped_at
-
-
-def _leaders(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best rows by lower bound, and whether no other row can overtake one of them.
-
-    The bounds come multiplied by the number of rows, which leaves room to break ties by row.
-    """
-    row = np.arange(lower.shape[1]).astype(lower.dtype)
-    lower -= row
-    upper -= row
-    leaders = np.argpartition(lower, -k, axis=1)[:, -k:]
-    weakest = np.take_along_axis(lower, leaders, axis=1).min(axis=1, keepdims=True)
-    return leaders, np.count_nonzero(upper >= weakest, axis=1) == k
+def _best_of_shards(
+    queries: np.ndarray, shards: dict[int, SortedLists], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best rows and their scores. ``shards`` are keyed by their first row."""
+    rows = scores = np.zeros((len(queries), 0), np.int64)
+    for start, lists in shards.items():
+        to_beat = scores[:, -1] if 0 < k == scores.shape[1] else None
+        found, found_scores, _ = lists.best(queries, k, to_beat)
+        rows, scores = np.hstack([rows, start + found]), np.hstack([scores, found_scores])
+        leading = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        rows, scores = (np.take_along_axis(each, leading, axis=1) for each in (rows, scores))
+    return rows, scores
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The first ``width`` components of each vector, with zeros for those that it lacks."""
     values, offsets = ragged.from_lists(vectors)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    return matrix[:, :width]
 
 
 def _too_large(subject: str, *ids: str) -> Column:
     return F.raise_error(F.format_string(f"{subject} does not fit 64 bits", *ids))
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

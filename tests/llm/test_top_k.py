@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tenorline.llm import queries, top_k
+from tenorline.llm.sorted_lists import SortedLists
 from tests.llm.support import run_sql, table
 from tests.support import assert_same_rows
 
@@ -22,17 +23,44 @@ def vectors_of(spark, rows):
 def test_the_leaders_are_the_best_rows_with_ties_to_the_earlier(count, dimensions, limit, k):
     rng = np.random.default_rng(count)
     asked, vectors = (rng.integers(-limit, limit + 1, (rows, dimensions)) for rows in (4, count))
-    found, scores, _ = top_k.best_in_lists(asked, vectors, k)
+    found, scores, _ = SortedLists(vectors).best(asked, k)
     for query, rows, row_scores in zip(asked, found, scores):
         assert sorted(zip(-row_scores, rows)) == sorted(zip(-vectors @ query, range(count)))[:k]
 
 
 def test_a_query_stops_early_when_its_leaders_top_every_list():
     vectors = np.arange(800)[:, None] * [1, -1]
-    _, _, depths = top_k.best_in_lists(np.array([[2, -3], [1, 1]]), vectors, 5)
+    _, _, depths = SortedLists(vectors).best(np.array([[2, -3], [1, 1]]), 5)
     assert list(depths) == [100, 800]
 
 
+@settings(deadline=None)
+@given(st.integers(1, 90), st.sampled_from([1, 200, 10**9]), st.integers(1, 7))
+def test_every_leader_above_the_score_to_beat_is_found(count, limit, k):
+    rng = np.random.default_rng(count)
+    asked, vectors = (rng.integers(-limit, limit + 1, (rows, 4)) for rows in (70, count))
+    to_beat = (asked * vectors[rng.integers(count, size=70)]).sum(axis=1) - rng.integers(2, size=70)
+    found, scores, _ = SortedLists(vectors).best(asked, k, to_beat)
+    for query, bar, rows, row_scores in zip(asked, to_beat, found, scores):
+        leaders = sorted(zip(-vectors @ query, range(count)))[:k]
+        assert {pair for pair in leaders if -pair[0] > bar} <= set(zip(-row_scores, rows))
+        assert list(row_scores) == list(vectors[rows] @ query) and len(set(rows)) == len(rows)
+
+
+def test_leaders_of_earlier_shards_let_most_queries_stop_early_on_dense_vectors():
+    rng = np.random.default_rng(0)
+    asked, earlier, later = (rng.normal(0, 30, (n, 64)).astype(int) for n in (200, 8000, 2000))
+    to_beat = SortedLists(earlier).best(asked, 5)[1].min(axis=1)
+    assert SortedLists(later).best(asked, 5, to_beat)[2].mean() < 0.85 * len(later)
+
+
+def test_candidates_are_shuffled_once_and_queries_never(spark, capsys):
+    vectors = vectors_of(spark, [(n, [n / 9]) for n in range(40)])
+    top_k.search(vectors, vectors, 3, block_rows=4).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "Generate" not in plan
+
+
 def test_blocks_and_odd_vectors_do_not_change_the_result(spark):
     rng = np.random.default_rng(0)
     usable = {n: list(rng.normal(0, 0.01, 3)) for n in range(-20, 40)}
