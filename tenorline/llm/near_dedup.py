@@ -6,8 +6,9 @@ Two passes keep a large group of near copies from costing the square of its size
 
 1. Every document is compared with the leader, the smallest id, of each of its buckets.
 2. Where a leader's followers still span several components, the pairs between those are compared.
+   If they are many, as when they share boilerplate, a lossless prefix filter thins them out first.
 
-So no bucket is capped, and a pair is skipped only if its documents are connected already.
+So no bucket is capped, and a pair is skipped only if it is connected already or cannot be similar.
 """
 
 import hashlib
@@ -15,20 +16,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm import minhash, ragged
 from tenorline.llm.components import connected_components
 from tenorline.llm.corpus import keep_documents, texts_by_id
 from tenorline.llm.minhash import Similarity
+from tenorline.llm.sieve import broadcast_sieve
 from tenorline.llm.skew import salted_join
+from tenorline.llm.tiling import leader_tiles, remaining_tiles
 from tenorline.llm.verification import verified_links
 from tenorline.llm.workspace import Workspace, workspace
 
 # A longer text counts as several documents when buckets are cut into blocks.
 _BYTES_PER_SEAT = 16 << 10
 
+_SIEVE_BITS_PER_BUCKET = 16
+
 
 def find_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_seats: int = 128
@@ -56,7 +61,7 @@ def find_near_copies(
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        followers = work.step(_followers, sketches.join(originals, "doc_id", "left_semi"))
+        followers = work.step(_followers, sketches, originals)
         involved = followers.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         candidates = work.table(
             sketches.select("doc_id", "signature", "buckets")
@@ -64,9 +69,9 @@ def find_near_copies(
             .join(texts.hint("merge"), "doc_id")
         )
 
-        seats = _leader_tiles(followers, block_seats)
+        seats = leader_tiles(work, followers, block_seats)
         components = connected_components(work, verified_links(work, seats, candidates, similarity))
-        seats = _remaining_tiles(work, followers, components, block_seats)
+        seats = remaining_tiles(work, followers, components, candidates, similarity, block_seats)
         links = verified_links(work, seats, candidates, similarity)
         components = connected_components(work, components.union(links))
 
@@ -106,82 +111,39 @@ def _sketch_texts(batches: ragged.Batches, similarity: Similarity) -> ragged.Bat
         )
 
 
-def _followers(work: Workspace, sketches: DataFrame) -> DataFrame:
-    """A row for each ``doc_id`` and each other document that is ``leader`` of one of its buckets.
+def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """A row for each of the ``originals`` and each other one that leads one of its buckets.
 
     Near copies meet in most bands, so there are far fewer of these rows than of places in buckets.
     ``bands`` lists where the leader has other followers too.
     """
-    entries = sketches.select("doc_id", "seats", F.posexplode("buckets").alias("band", "bucket"))
     buckets = work.table(
-        entries.groupBy("bucket")
-        .agg(
-            F.min("doc_id").alias("leader"),
-            F.count("*").alias("members"),
-            F.sum("seats").alias("bucket_seats"),
-        )
+        sketches.join(originals, "doc_id", "left_semi")
+        .select("doc_id", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where("members > 1")
     )
+    # Most documents are alone in their buckets, and those places need not be shuffled again.
+    sieve = broadcast_sieve(buckets, "bucket", _SIEVE_BITS_PER_BUCKET * buckets.count())
+
+    def shared_places(batches: ragged.Batches) -> ragged.Batches:
+        for batch in batches:
+            keys, offsets = ragged.from_lists(batch["buckets"])
+            at = np.flatnonzero(sieve.value.lets_through(keys))
+            row = ragged.owners_at(offsets, at)
+            holders = {name: batch[name].take(row) for name in ("doc_id", "seats")}
+            band = (at - offsets[row]).astype(np.int32)
+            yield pa.record_batch(holders | {"band": band, "bucket": keys[at]})
+
+    entries = (
+        sketches.select("doc_id", "seats", "buckets")
+        .mapInArrow(shared_places, "doc_id long, seats long, band int, bucket long")
+        .join(originals, "doc_id", "left_semi")
+    )
     return (
         salted_join(entries, buckets, "bucket", "doc_id", "members")
         .where("doc_id != leader")
         .groupBy("leader", "doc_id", "seats")
-        .agg(
-            F.max("bucket_seats").alias("bucket_seats"),
-            F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands"),
-        )
-    )
-
-
-def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
-    """Tiles that seat a leader opposite one block of its followers."""
-    return (
-        followers.withColumn("blocks", F.ceil(F.col("bucket_seats") / block_seats))
-        .select(
-            F.concat_ws(":", "leader", "blocks", _block("blocks")).alias("tile"),
-            F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id"),
-        )
-        .distinct()
-        .withColumns({"bands": F.lit(None).cast("array<int>"), "component": F.col("doc_id")})
+        .agg(F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands"))
     )
-
-
-def _remaining_tiles(
-    work: Workspace, followers: DataFrame, components: DataFrame, block_seats: int
-) -> DataFrame:
-    """A tile for each two blocks of a leader's followers, except within their largest component."""
-    followers = work.table(
-        followers.where(F.size("bands") > 0)
-        .join(components, "doc_id", "left")
-        .withColumn("component", F.coalesce("component_id", "doc_id"))
-    )
-    divided = work.table(
-        followers.groupBy("leader", "component")
-        .agg(F.sum("seats").alias("seats"))
-        .groupBy("leader")
-        .agg(
-            F.max_by("component", "seats").alias("largest"),
-            F.ceil(F.max("seats") / block_seats).alias("inner_blocks"),
-            F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("outer_blocks"),
-            F.sum("seats").alias("all_seats"),
-        )
-        .where("outer_blocks > 0")
-    )
-    # Blocks outside the largest component come first, and only they meet every block.
-    inner, outer_blocks = F.col("component") == F.col("largest"), F.col("outer_blocks")
-    block = F.when(inner, outer_blocks + _block("inner_blocks")).otherwise(_block("outer_blocks"))
-    met = outer_blocks + F.when(inner, 0).otherwise(F.col("inner_blocks"))
-    meetings = salted_join(followers, divided, "leader", "doc_id", "all_seats").select(
-        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
-    )
-    return meetings.selectExpr(
-        "concat_ws(':', leader, least(block, other), greatest(block, other)) AS tile",
-        "bands",
-        "doc_id",
-        "if(block = other, doc_id, block) AS side",
-        "component",
-    )
-
-
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)

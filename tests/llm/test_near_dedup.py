@@ -7,9 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tenorline.llm import minhash, near_dedup, queries
+from tenorline.llm import minhash, near_dedup, prefix_filter, queries, tiling
 from tenorline.llm.minhash import Similarity
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, untidy_documents
+from tenorline.llm.workspace import workspace
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    sample_texts,
+    table,
+    untidy_documents,
+)
 
 COLUMNS = ("n_shingles", "component_id", "kept")
 
@@ -58,6 +67,53 @@ def test_pairs_are_found_whose_buckets_all_have_an_unlike_leader(spark):
     assert by_id(found, *COLUMNS) == expected and 20 < sum(not row[2] for row in expected.values())
 
 
+def second_pass(spark, texts: dict, monkeypatch) -> tuple[dict, int]:
+    """The result, and the number of rows in the tiles of the second pass."""
+    rows = []
+
+    def counted(*arguments):
+        rows.append((tiles := tiling.remaining_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "remaining_tiles", counted)
+    found = near_dedup.find_near_copies(documents(spark, texts), Similarity(2))
+    return by_id(found, *COLUMNS), rows[0]
+
+
+def test_shared_boilerplate_seats_only_the_documents_that_have_a_near_copy(spark, monkeypatch):
+    # Any two have a similarity of 0.74, but every twentieth has the own words of the one before.
+    boilerplate, twins = prose("boilerplate", 170), range(19, 4000, 20)
+    texts = {n: f"{boilerplate} {prose(n - (n in twins), 29)} end{n}" for n in range(4000)}
+    found, rows = second_pass(spark, texts, monkeypatch)
+    assert {n: row[1] for n, row in found.items()} == {n: n - (n in twins) for n in texts}
+    assert rows < len(texts)
+
+
+def test_thinning_a_crowd_loses_no_similar_pair(spark):
+    rng = random.Random(3)
+    common, rare = [f"c{n}" for n in range(14)], [f"r{n}" for n in range(40)]
+    sets = {
+        n: {*rng.sample(common, rng.randint(11, 14)), *rng.sample(rare, rng.randrange(6))}
+        for n in range(200)
+    }
+    sets |= {n: {*common, *(f"own{n}-{word}" for word in range(9))} for n in range(200, 210)}
+    budgets = [0, 20, 10**6]
+    rows = [(n, n // 2, 1, rng.choice(budgets), " ".join(sets[n]).encode()) for n in sets]
+    numbers = dict.fromkeys(("doc_id", "component", "seats", "budget"), pa.int64())
+    with workspace(spark, "test") as work:
+        crowd = table(spark, rows, **numbers, text=pa.binary())
+        thinned = prefix_filter.thin_crowd(work, crowd, Similarity(shingle_words=1))
+        listed = {tuple(sorted(row[:2])) for row in thinned.pairs.collect()}
+        passive = dict(thinned.stay.collect())
+    similar = {
+        (a, b)
+        for a, b in itertools.combinations(sets, 2)
+        if a // 2 != b // 2 and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    assert similar & listed and similar - listed and len(passive) < len(sets)
+    assert all(passive[a] + passive[b] < 2 for a, b in similar - listed)
+
+
 def test_pruning_keeps_its_promise_at_the_threshold_and_drops_distant_pairs():
     similarity, pairs = Similarity(shingle_words=1, miss_probability=0.01), 1000
 
