@@ -15,6 +15,7 @@ import hashlib
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tenorline.llm.workspace import Workspace, workspace
 # A longer text counts as several documents when buckets are cut into blocks.
 _BYTES_PER_SEAT = 16 << 10
 
-_SIEVE_BITS_PER_BUCKET = 16
+_SIEVE_BITS_PER_KEY = 16
 
 
 def find_near_copies(
@@ -117,15 +118,15 @@ def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> Da
     Near copies meet in most bands, so there are far fewer of these rows than of places in buckets.
     ``bands`` lists where the leader has other followers too.
     """
+    sketches = _of_originals(work, sketches, originals)
     buckets = work.table(
-        sketches.join(originals, "doc_id", "left_semi")
-        .select("doc_id", F.explode("buckets").alias("bucket"))
+        sketches.select("doc_id", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where("members > 1")
     )
     # Most documents are alone in their buckets, and those places need not be shuffled again.
-    sieve = broadcast_sieve(buckets, "bucket", _SIEVE_BITS_PER_BUCKET * buckets.count())
+    sieve = broadcast_sieve(buckets, "bucket", _SIEVE_BITS_PER_KEY * buckets.count())
 
     def shared_places(batches: ragged.Batches) -> ragged.Batches:
         for batch in batches:
@@ -136,14 +137,26 @@ def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> Da
             band = (at - offsets[row]).astype(np.int32)
             yield pa.record_batch(holders | {"band": band, "bucket": keys[at]})
 
-    entries = (
-        sketches.select("doc_id", "seats", "buckets")
-        .mapInArrow(shared_places, "doc_id long, seats long, band int, bucket long")
-        .join(originals, "doc_id", "left_semi")
-    )
+    entries = sketches.mapInArrow(shared_places, "doc_id long, seats long, band int, bucket long")
     return (
         salted_join(entries, buckets, "bucket", "doc_id", "members")
         .where("doc_id != leader")
         .groupBy("leader", "doc_id", "seats")
         .agg(F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands"))
     )
+
+
+def _of_originals(work: Workspace, sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Their ``doc_id, seats, buckets``. Only texts that may have a copy need a join to tell."""
+    digest, columns = F.xxhash64("digest"), ["doc_id", "seats", "buckets"]
+    copied = originals.where("copies > 1").select(digest.alias("hash"))
+    sieve = broadcast_sieve(copied, "hash", _SIEVE_BITS_PER_KEY * copied.count())
+
+    @F.pandas_udf("boolean")
+    def may_be_copied(hashes: pd.Series) -> pd.Series:
+        return pd.Series(sieve.value.lets_through(hashes.to_numpy()))
+
+    sketches = sketches.where("n_shingles > 0")
+    doubtful = work.table(sketches.where(may_be_copied(digest)).select(columns))
+    single = sketches.where(~may_be_copied(digest)).select(columns)
+    return single.union(doubtful.join(originals, "doc_id", "left_semi"))
