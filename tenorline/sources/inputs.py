@@ -9,7 +9,6 @@ from tenorline.conventions import STANDARD_TENORS, Tenor
 from tenorline.operators.selection import within
 from tenorline.session import default_settings
 from tenorline.sources import names, tables
-from tenorline.sources.layout import in_years
 from tenorline.sources.tables import Table
 from tenorline.sources.warehouse import Draft, Warehouse
 
@@ -41,13 +40,10 @@ class Inputs:
         published = self._published
         if not published.holds(table):
             rows = self.spark.read.schema(table.columns).parquet(self.plain_location(table))
-        elif entry := names.follow(published, table):
+            return within(rows, start, end)
+        if entry := names.follow(published, table):
             return within(self.spark.table(entry), start, end).drop("obs_year", "part")
-        elif table.layout:
-            rows = published.read(table, in_years(published.partitions(table), start, end))
-        else:
-            rows = published.read(table)
-        return within(rows, start, end)
+        return published.between(table, start, end)
 
     def plain_location(self, table: Table) -> str | None:
         """The Parquet file or folder that holds the table, unless a warehouse publishes it."""

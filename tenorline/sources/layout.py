@@ -53,6 +53,21 @@ class Layout:
             f"if(obs_date < DATE '{self.weekly_from}', 0, (dayofyear(obs_date) + 6) DIV 7)",
         )
 
+    def between(
+        self, partitions: Iterable[Partition], start: date | None, end: date | None
+    ) -> list[Partition]:
+        """Those of ``partitions`` that can hold a day from ``start`` to ``end``."""
+
+        def year_and_week(day: date) -> tuple[int, int]:
+            return day.year, _week_of(day) if day.isoformat() >= self.weekly_from else 0
+
+        first, last = start and year_and_week(start), end and year_and_week(end)
+        return [
+            partition
+            for partition in partitions
+            if (not first or partition[1:] >= first) and (not last or partition[1:] <= last)
+        ]
+
     def aged(self, partitions: Iterable[Partition]) -> "Layout":
         """This layout, or one with fewer weeks if those among ``partitions`` are overdue."""
         today = _today()
@@ -77,20 +92,13 @@ def label(partition: Partition) -> str:
     return "_".join(map(str, partition))
 
 
-def in_years(
-    partitions: Iterable[Partition], start: date | None, end: date | None
-) -> list[Partition]:
-    """Those of a layout's ``partitions`` whose year has a day from ``start`` to ``end``."""
-    return [
-        (bucket, year, week)
-        for bucket, year, week in partitions
-        if (not start or year >= start.year) and (not end or year <= end.year)
-    ]
-
-
 def _first_recent_day(newest: date) -> str:
     day = newest - RECENT
-    return _week_start(day.year, (day.timetuple().tm_yday + 6) // 7).isoformat()
+    return _week_start(day.year, _week_of(day)).isoformat()
+
+
+def _week_of(day: date) -> int:
+    return (day.timetuple().tm_yday + 6) // 7
 
 
 def _week_start(year: int, week: int) -> date:

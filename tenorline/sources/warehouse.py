@@ -17,10 +17,12 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorline.operators.selection import within
 from tenorline.session import default_settings, side_by_side
 from tenorline.sources import names
 from tenorline.sources.folders import Folder
@@ -58,6 +60,12 @@ class Release:
         """The table's rows, or only those in ``partitions``."""
         return self._scan(table, self.folders(table, partitions))
 
+    def between(self, table: Table, start: date | None, end: date | None = None) -> DataFrame:
+        """The rows dated ``start`` to ``end``. A layout's other years and weeks stay closed."""
+        layout = self.stored(table).layout
+        partitions = layout and layout.between(self.partitions(table), start, end)
+        return within(self.read(table, partitions), start, end)
+
     def row_count(self, table: Table) -> int:
         """As counted while the table was loaded, or from its files' footers after an update."""
         return self._listed(table).get("rows") or self.read(table).count()
@@ -172,8 +180,8 @@ class Warehouse:
         """The newest release; an empty one if nothing has been published."""
         return Release(self.spark, self.root, *self._newest_listing())
 
-    def read(self, table: Table) -> DataFrame:
-        return self.current().read(table)
+    def read(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+        return self.current().between(table, start, end)
 
     def create(self, *tables: Table) -> None:
         """Publish each of ``tables`` that is missing, typed and empty."""

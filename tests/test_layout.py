@@ -135,3 +135,23 @@ def test_a_date_in_the_future_does_not_make_the_present_old(spark):
     rows = frame(spark, "stored_yields", [(1, day, "2Y", 1) for day in (LAST_DAY, date.max)])
     assert Layout.fitting(rows) == Layout(1, "2025-08-27")
     assert Layout(1, "2025-08-27").aged([(0, 2025, 40), (0, 20_000, 1)]) == Layout(1, "2025-08-27")
+
+
+def test_a_time_range_opens_only_the_years_and_weeks_that_hold_it(spark, target):
+    warehouse = Warehouse(spark, target)
+    everything = warehouse.replace(YIELDS, daily_yields(spark, 1, date(2023, 12, 1)))
+    files = dict(everything.select("obs_date", F.input_file_name()).collect())
+    weekly_from = date.fromisoformat(warehouse.current().stored(YIELDS).layout.weekly_from)
+    eve = weekly_from - timedelta(days=1)
+    for start, end in [
+        (LAST_DAY, None),
+        (weekly_from, None),
+        (eve, weekly_from),
+        (None, eve),
+        (date(2023, 12, 31), date(2024, 1, 1)),
+        (date(2026, 1, 1), None),
+    ]:
+        days = [day for day in files if (start or date.min) <= day <= (end or date.max)]
+        rows = warehouse.read(YIELDS, start, end)
+        assert rows.count() == 2 * len(days)
+        assert set(rows.inputFiles()) == {files[day] for day in days}
