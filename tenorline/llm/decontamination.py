@@ -83,6 +83,56 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame, max_share: float = 0
     return keep_documents(docs, findings.where(F.col("n_hit") <= max_share * F.col("n_words")))
 
 
+def clean_pieces(docs: DataFrame, findings: DataFrame, min_words: int = 50) -> DataFrame:
+    """What can be saved of contaminated documents: the ``text`` before, between and after spans.
+
+    Each piece of at least ``min_words`` is a row, with its ``doc_id``, the ``start`` of its words
+    and ``n_words``. Pieces are not put together again, as that could form a new window. Documents
+    without a hit give no rows. Ids, texts and other columns are taken as in ``find_contamination``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least one")
+
+    def cut(batches: ragged.Batches) -> ragged.Batches:
+        for batch in ragged.small_batches(batches):
+            texts, spans = WordBatch(batch["text"]), batch["spans"]
+            base = texts.offsets[ragged.owners(ragged.list_offsets(spans))]
+            hit_starts, hit_ends = (base + field.to_numpy() for field in spans.flatten().flatten())
+            starts = np.sort(np.append(texts.offsets[:-1], hit_ends))
+            ends = np.sort(np.append(hit_starts, texts.offsets[1:]))
+            starts, ends = np.array([starts, ends])[:, ends - starts >= min_words]
+            row = ragged.owners_at(texts.offsets, starts)
+            first, sizes = texts.locate(starts, ends)
+            data = ragged.from_binary(batch["text"])[0][ragged.ranges(first, sizes)]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "start": starts - texts.offsets[row],
+                    "n_words": ends - starts,
+                    "text": ragged.to_binary(data, ragged.offsets_of(sizes)),
+                }
+            )
+
+    hit = texts_by_id(docs).join(findings.where("n_hit > 0").select("doc_id", "spans"), "doc_id")
+    pieces = hit.mapInArrow(cut, "doc_id long, start long, n_words long, text binary")
+    return pieces.withColumn("text", F.col("text").cast("string"))
+
+
+def item_exposure(benchmark: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each ``item_id`` with the ``n_docs`` that hold a window of it, and their ``first_doc_id``.
+
+    Items with none are safe to evaluate on. Rows without an id are left out, and rows that share
+    one are one item.
+    """
+    exposed = (
+        findings.select("doc_id", F.explode("item_ids").alias("item_id"))
+        .groupBy("item_id")
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
+    )
+    items = benchmark.select("item_id").dropna().distinct()
+    return items.join(exposed, "item_id", "left").fillna({"n_docs": 0})
+
+
 def _winnow_items(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """A row per item and fingerprint."""
     items = benchmark.select("item_id", text_bytes())

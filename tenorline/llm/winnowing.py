@@ -38,12 +38,12 @@ class WordBatch:
     """
 
     def __init__(self, texts: pa.Array):
-        joined, text_offsets = words.join_folded(texts)
+        joined, self._text_offsets = words.join_folded(texts)
         self._data = np.frombuffer(joined + b" " * _OCTET, np.uint8)
         edges = np.flatnonzero(np.diff(self._data != _SPACE, prepend=False))
         self._starts, self._ends = edges[::2], edges[1::2]
         self._hashes = self._hash_words()
-        self.offsets = np.searchsorted(self._starts, text_offsets)
+        self.offsets = np.searchsorted(self._starts, self._text_offsets)
 
     def winnow(self, window: int, gram: int) -> Fingerprints:
         """The fingerprints of all windows of that many words that lie within one text."""
@@ -69,6 +69,13 @@ class WordBatch:
         letters = self._data[ragged.ranges(self._starts[chosen], sizes)]
         return ragged.to_binary(letters, ragged.offsets_of(sizes)[ragged.offsets_of(lengths)])
 
+    def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first byte and the size of each run of words, with the gaps on either side of it."""
+        row = ragged.owners_at(self.offsets, starts)
+        first = np.maximum(np.append(0, self._ends)[starts], self._text_offsets[row])
+        next_word = np.append(self._starts, len(self._data))[ends]
+        return first - row, np.minimum(next_word, self._text_offsets[row + 1] - 1) - first
+
     def _hash_words(self) -> np.ndarray:
         """By length and the eight bytes at either end. A collision only costs a comparison."""
         octets = np.ndarray(len(self._data) - _OCTET + 1, "<u8", self._data, strides=(1,))

@@ -1,14 +1,21 @@
 """Benchmark passages are found wherever they stand. All items and documents are made up."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tenorline.llm import queries, ragged
-from tenorline.llm.decontamination import drop_contaminated, find_contamination
+from tenorline.llm.decontamination import (
+    clean_pieces,
+    drop_contaminated,
+    find_contamination,
+    item_exposure,
+)
 from tenorline.llm.winnowing import MAX_RUN_WINDOWS, WordBatch
 from tests.llm.support import (
     ODD_TEXTS,
@@ -146,6 +153,43 @@ def test_documents_are_dropped_by_their_share_of_hit_words(spark):
     assert sorted(by_id(drop_contaminated(docs, found, max_share=0.5))) == [1, 2, 3]
 
 
+@pytest.fixture(scope="module")
+def odd_findings(spark):
+    return find_contamination(documents(spark, TEXTS), items(spark, ITEMS))
+
+
+@pytest.mark.parametrize("min_words", [1, 50, 10**6])
+def test_the_text_between_spans_is_saved_as_written(spark, odd_findings, min_words):
+    expected = []
+    for doc_id, (n_words, _, spans, _) in brute_force(TEXTS, ITEMS).items():
+        text = TEXTS[doc_id] or ""
+        words = list(re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text))
+        after, before = [0, *(w.end() for w in words)], [*(w.start() for w in words), len(text)]
+        bounds = [0, *sum(spans, ()), n_words] if spans else []
+        for start, end in zip(bounds[::2], bounds[1::2]):
+            if end - start >= min_words:
+                expected.append((doc_id, start, end - start, text[after[start] : before[end]]))
+    pieces = clean_pieces(untidy_documents(spark, TEXTS), odd_findings, min_words)
+    assert sorted(map(tuple, pieces.collect())) == expected
+    assert bool(expected) == (min_words <= 50)
+    rechecked = brute_force({place: piece[3] for place, piece in enumerate(expected)}, ITEMS)
+    assert not any(n_hit for _, n_hit, _, _ in rechecked.values())
+
+
+def test_every_item_is_reported_with_the_documents_that_hold_it(spark, odd_findings):
+    found, expected = brute_force(TEXTS, ITEMS), []
+    for item_id in sorted({item_id for item_id, _ in ITEMS} - {None}):
+        holders = [doc_id for doc_id, (*_, item_ids) in found.items() if item_id in item_ids]
+        expected.append((item_id, len(holders), min(holders, default=None)))
+    exposure = item_exposure(items(spark, ITEMS), odd_findings)
+    assert sorted(map(tuple, exposure.collect())) == expected
+    assert item_exposure(items(spark, []), odd_findings).isEmpty()
+
+
+def test_no_documents_leave_no_pieces(spark, odd_findings):
+    assert clean_pieces(documents(spark, {}), odd_findings).isEmpty()
+
+
 def test_the_query_matches_its_statement(spark, larger_sample):
     expected = run_sql(larger_sample, "documents benchmark", queries.BENCHMARK_OVERLAP_SQL)
     assert 0 < sum(expected["contaminated"].to_pylist()) < len(expected) / 4
