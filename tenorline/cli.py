@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init, "target", about=fetch.configure_united_states)
 
     sub = command("fetch", _fetch, "source", "target")
-    sub.add_argument("what", choices=["histories", "latest"])
+    sub.add_argument("what", choices=["histories", "failed", "latest"])
     sub.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
     _add_provider_options(sub)
 
@@ -107,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--keep-zeros", action="store_true", help="count a yield of zero as a quote")
 
     command("backfill", _backfill, "source", "target", about=backfill.backfill)
+    sub = command("refresh-recent", _refresh, "source", "target", about=backfill.refresh_recent)
+    sub.add_argument("--start", type=date.fromisoformat, help="by default, that of the fetch")
     for name, job in JOBS.items():
         command(name, _job, "source", "target", about=job)
 
@@ -171,6 +173,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print("By economy:", *Warehouse(spark, options.target).current().folders(backfill.SUMMARY))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    differences = backfill.refresh_recent(spark, options.source, options.target, options.start)
+    differences.groupBy("difference").count().orderBy("difference").show()
+
+
 def _select(spark: SparkSession, options: argparse.Namespace) -> None:
     ids = spark.read.text(options.ids).toDF("series_id")
     look_up_series(spark, options.source, options.target, ids)
@@ -182,10 +189,14 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ask the provider for every configured series, and land the answers."""
+    """Ask the provider for every series, or again for failed histories, and land the answers."""
     if options.what == "histories":
         provider = _provider(spark, options, HISTORY._replace(observation_start=options.start))
         fetch.fetch_histories(spark, options.source, options.target, provider, options.start)
+    elif options.what == "failed":
+        start = Inputs(spark, options.source).history_start
+        provider = _provider(spark, options, HISTORY._replace(observation_start=start))
+        fetch.resume_histories(spark, options.source, options.target, provider)
     else:
         fetch.fetch_latest(spark, options.source, options.target, _provider(spark, options, NEWEST))
 

@@ -80,6 +80,9 @@ POLL_INTERVAL = timedelta(minutes=15)
 # The most rows that the provider returns for one series.
 PROVIDER_ROW_LIMIT = 100_000
 
+# Too many requests, and server faults. After these, as after no answer, asking again may help.
+TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
+
 # What the provider sends in place of a value that is missing or withdrawn.
 MISSING = "."
 

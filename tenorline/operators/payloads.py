@@ -11,6 +11,7 @@ from tenorline.conventions import (
     INDICATOR,
     INDICATOR_TYPE,
     MISSING,
+    TRANSIENT_STATUSES,
     YIELD_TYPE,
 )
 from tenorline.functions.bodies import observations
@@ -129,6 +130,18 @@ def as_indicators(observed: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_series(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog rows for which asking again may help.
+
+    They have no answer, one that failed in passing, or one whose body was cut off or garbled. A
+    refusal is final, and so is a well-formed body, whatever its values.
+    """
+    status = F.col("http_status")
+    whole = observations(F.col("body")).isNotNull()
+    settled = F.when(status == 200, whole).otherwise(~status.isin(*TRANSIENT_STATUSES))
+    return catalog.join(payloads.where(settled).select("series_id"), "series_id", "left_anti")
+
+
 def answer_receipts(answers: DataFrame) -> DataFrame:
     """Replace each answer's body by how its request ended, and the body's size and digest."""
     status = F.col("http_status")

@@ -75,6 +75,15 @@ def reload_differences(histories: DataFrame, yields: DataFrame, indicators: Data
     )
 
 
+def reload_changes(differences: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The upserts of yields and of indicators that carry out ``reload_differences``."""
+    observed = differences.withColumnRenamed("new_value", "obs_value").join(catalog, "series_id")
+    return (
+        as_yields(observed).withColumn("deleted", F.isnull("yield_pct")),
+        as_indicators(observed).withColumn("deleted", F.isnull("obs_value")),
+    )
+
+
 def newer_yields(feed: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
     """The feed's current yields that are dated after the last stored one of their series."""
     last = stored.groupBy("economy_id", "maturity").agg(F.max("obs_date").alias("last_date"))

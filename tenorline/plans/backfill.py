@@ -5,20 +5,21 @@ A series that fails never stops a job. Every series' status goes to the ``load_r
 
 import logging
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.conventions import CURVE, INDICATOR, YIELD_TYPE
+from tenorline.conventions import CURVE, HISTORY_START, INDICATOR, YIELD_TYPE
 from tenorline.operators import payloads, updates
 from tenorline.operators.coverage import summary_report
 from tenorline.operators.evaluation import on_all_cores
 from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.spreads import spreads_table
 from tenorline.plans.exports import archive_release
-from tenorline.plans.incremental import derive_spreads, update_spreads
+from tenorline.plans.incremental import derive_spreads, seed_curves, update_spreads, upsert_curves
 from tenorline.session import side_by_side
-from tenorline.sources.changes import append
+from tenorline.sources.changes import append, upsert
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.layout import Layout
 from tenorline.sources.scratch import materialize
@@ -94,8 +95,9 @@ def refresh_yields(spark: SparkSession, source: str, target: str) -> None:
     """Reload the yields and spreads, but let a series that fails keep its stored rows."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
+        stored = _covered_by_histories(inputs.stored(draft, YIELDS), inputs)
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == CURVE))
-        draft.replace(YIELDS, updates.refreshed_yields(histories, inputs.stored(draft, YIELDS)))
+        draft.replace(YIELDS, updates.refreshed_yields(histories, stored))
         derive_spreads(draft)
 
 
@@ -103,11 +105,39 @@ def refresh_indicators(spark: SparkSession, source: str, target: str) -> None:
     """Reload the indicators, but let a series that fails keep its stored rows."""
     inputs = Inputs(spark, source)
     with Warehouse(spark, target).publish() as draft:
+        stored = _covered_by_histories(inputs.stored(draft, INDICATORS), inputs)
         histories = _assess(draft, inputs, inputs.catalog.where(F.col("kind") == INDICATOR))
-        stored = inputs.stored(draft, INDICATORS)
         draft.replace(INDICATORS, updates.refreshed_indicators(histories, stored))
 
 
+def refresh_recent(
+    spark: SparkSession, source: str, target: str, start: date | None = None
+) -> DataFrame:
+    """Reload only the recent days of all three tables, as after an outage; return the differences.
+
+    From ``start`` on, by default the date from which they were fetched, sound histories add, revise
+    and remove values. Earlier days stay as they are, and so do series that fail or are not
+    configured. Only partitions from ``start`` on are compared, and only changed ones are written.
+    """
+    inputs = Inputs(spark, source)
+    start = start or inputs.history_start
+    if start < inputs.history_start:
+        raise ValueError(f"The histories were fetched from {inputs.history_start}, not {start}")
+    with Warehouse(spark, target).publish() as draft:
+        seed_curves(draft, inputs)
+        inputs.seed(draft, INDICATORS)
+        histories = _assess(draft, inputs, inputs.catalog, start)
+        stored = (draft.between(table, start) for table in (YIELDS, INDICATORS))
+        differences = materialize(updates.reload_differences(histories, *stored), "differences")
+        yields, indicators = updates.reload_changes(differences, inputs.catalog)
+        side_by_side(
+            spark,
+            lambda: upsert_curves(draft, draft.stage(yields)),
+            lambda: upsert(draft, INDICATORS, draft.stage(indicators)),
+        )
+    return differences
+
+
 def backfill_missing(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
     """Load only the series that have no stored rows; return the yields and indicators added.
 
@@ -151,13 +181,23 @@ def _layout_for(histories: DataFrame) -> Layout:
     return Layout.fitting(histories.select("economy_id", F.col("last_date").alias("obs_date")))
 
 
-def _assess(draft: Draft, inputs: Inputs, series: DataFrame) -> DataFrame:
+def _covered_by_histories(stored: DataFrame, inputs: Inputs) -> DataFrame:
+    """The ``stored`` rows, unless replacing them by a fetch of recent days would lose the past."""
+    start = inputs.history_start
+    if start > HISTORY_START and not stored.where(F.col("obs_date") < start).isEmpty():
+        raise ValueError(f"The histories begin on {start}, after stored rows; use refresh-recent")
+    return stored
+
+
+def _assess(
+    draft: Draft, inputs: Inputs, series: DataFrame, start: date = HISTORY_START
+) -> DataFrame:
     """Parse the histories of ``series`` once, and enter them in the load report.
 
     The report keeps its other entries only for series that are still configured.
     """
     answers = narrow_if_cheap(on_all_cores(inputs.payloads), series.select("series_id"))
-    assessed = payloads.assess_histories(answers, series).where(F.isnotnull("kind"))
+    assessed = payloads.assess_histories(answers, series, start).where(F.isnotnull("kind"))
     with inputs.reading_bodies():
         histories = draft.stage(assessed.withColumn("last_date", F.array_max("points.obs_date")))
     report = payloads.load_report(histories)

@@ -1,5 +1,7 @@
 """Loading the provider's whole histories into the yields, spreads and indicators tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.operators import coverage, payloads, updates
@@ -8,9 +10,11 @@ from tenorline.plans import backfill, exports, fetch
 from tenorline.queries import shared_sql as sql
 from tenorline.sources.inputs import Inputs
 from tenorline.sources.scratch import materialize, scratch_folder
-from tenorline.sources.tables import INDICATORS, SPREADS, YIELDS
+from tenorline.sources.tables import CORE_TABLES, INDICATORS, SPREADS, YIELDS
 from tenorline.sources.warehouse import Warehouse
 
+REFRESH_FROM = date(2025, 1, 1)
+
 
 def ingest_status(spark: SparkSession, source: str) -> DataFrame:
     """Whether each series' history can be loaded, and if not, the first reason why."""
@@ -128,6 +132,36 @@ SELECT * FROM stored_indicators SEMI JOIN failed USING (economy_id, series_name)
 """
 
 
+def refresh_recent_history(spark: SparkSession, source: str) -> DataFrame:
+    """Reload the days from 2025 on into the stored tables, and return all three tables whole."""
+    target = scratch_folder(spark, "refresh")
+    backfill.refresh_recent(spark, source, target, REFRESH_FROM)
+    published = Warehouse(spark, target).current()
+    tables = {table.name: published.read(table) for table in CORE_TABLES}
+    return coverage.stack_tables("table_name", tables)
+
+
+REFRESH_RECENT_HISTORY_SQL = f"""
+WITH {sql.LOADED}, {sql.STORED},
+sound AS (FROM statuses WHERE status IN ('loaded', 'empty')),
+refreshed AS (
+    SELECT economy_id, kind, series_name, obs_date, obs_value
+    FROM loaded WHERE obs_date >= DATE '{REFRESH_FROM}'
+    UNION ALL
+    SELECT economy_id, kind, series_name, obs_date, obs_value
+    FROM stored_rows LEFT JOIN sound USING (economy_id, kind, series_name)
+    WHERE obs_date < DATE '{REFRESH_FROM}' OR status IS NULL),
+refreshed_yields AS (
+    SELECT economy_id, obs_date, series_name AS maturity, obs_value AS yield_pct
+    FROM refreshed WHERE kind = 'curve'),
+{sql.spreads_of("refreshed_yields")}
+SELECT if(kind = 'curve', 'yields', 'indicators') AS table_name, economy_id, obs_date, series_name,
+       obs_value
+FROM refreshed
+UNION ALL SELECT 'spreads', economy_id, obs_date, '10Y-2Y', spread FROM spreads
+"""
+
+
 def backfill_missing_series(spark: SparkSession, source: str) -> DataFrame:
     """Load only the series that have nothing stored, and return the rows added."""
     target = scratch_folder(spark, "backfill")

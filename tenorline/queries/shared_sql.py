@@ -88,6 +88,13 @@ def turns_of(question: str) -> str:
     WHERE {question})"""
 
 
+def receipt(status: str, body: str) -> str:
+    return f"""{status} AS http_status,
+       CASE WHEN {status} IS NULL THEN 'no_answer' WHEN {status} = 200 THEN 'answered'
+            WHEN {status} BETWEEN 400 AND 499 THEN 'refused' ELSE 'failed' END AS outcome,
+       strlen({body}) AS body_bytes, sha256({body}) AS body_sha256"""
+
+
 def receipts_of(question: str) -> str:
     return f"""
 WITH {turns_of(question)},
@@ -99,10 +106,7 @@ responses AS (
 answers AS (
     SELECT * FROM responses WINDOW request AS (PARTITION BY series_id)
     QUALIFY turn = coalesce(min(turn) FILTER (is_final) OVER request, max(turn) OVER request))
-SELECT series_id, coalesce(turn, 0)::INT AS attempts, status AS http_status,
-       CASE WHEN status IS NULL THEN 'no_answer' WHEN status = 200 THEN 'answered'
-            WHEN status BETWEEN 400 AND 499 THEN 'refused' ELSE 'failed' END AS outcome,
-       strlen(text) AS body_bytes, sha256(text) AS body_sha256
+SELECT series_id, coalesce(turn, 0)::INT AS attempts, {receipt("status", "text")}
 FROM series_catalog LEFT JOIN answers USING (series_id)"""
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.conventions import STANDARD_TENORS, Tenor
+from tenorline.conventions import HISTORY_START, STANDARD_TENORS, Tenor
 from tenorline.operators.selection import within
 from tenorline.session import default_settings
 from tenorline.sources import names, tables
@@ -78,6 +78,12 @@ class Inputs:
         """Compute whatever reads their bodies within ``reading_bodies``."""
         return self.read(tables.HISTORY_PAYLOADS)
 
+    @property
+    def history_start(self) -> date:
+        """The date from which the payloads were asked for. They say nothing of earlier days."""
+        noted = self._published.progress.get("history_start")
+        return date.fromisoformat(noted) if noted else HISTORY_START
+
     @property
     def recordings(self) -> DataFrame:
         return self.read(tables.PROVIDER_RECORDINGS)
