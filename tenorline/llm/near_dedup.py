@@ -24,7 +24,7 @@ from tenorline.llm import minhash, ragged
 from tenorline.llm.components import connected_components
 from tenorline.llm.corpus import keep_documents, texts_by_id
 from tenorline.llm.minhash import Similarity
-from tenorline.llm.sieve import broadcast_sieve
+from tenorline.llm.sieve import SIEVE_BITS_PER_KEY, broadcast_sieve, sifter
 from tenorline.llm.skew import salted_join
 from tenorline.llm.tiling import leader_tiles, remaining_tiles
 from tenorline.llm.verification import verified_links
@@ -33,8 +33,6 @@ from tenorline.llm.workspace import Workspace, workspace
 # A longer text counts as several documents when buckets are cut into blocks.
 _BYTES_PER_SEAT = 16 << 10
 
-_SIEVE_BITS_PER_KEY = 16
-
 
 def find_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_seats: int = 128
@@ -63,12 +61,7 @@ def find_near_copies(
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         followers = work.step(_followers, sketches, originals)
-        involved = followers.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
-        candidates = work.table(
-            sketches.select("doc_id", "signature", "buckets")
-            .join(involved.distinct(), "doc_id")
-            .join(texts.hint("merge"), "doc_id")
-        )
+        candidates = work.step(_candidates, followers, sketches, texts)
 
         seats = leader_tiles(work, followers, block_seats)
         components = connected_components(work, verified_links(work, seats, candidates, similarity))
@@ -126,7 +119,7 @@ def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> Da
         .where("members > 1")
     )
     # Most documents are alone in their buckets, and those places need not be shuffled again.
-    sieve = broadcast_sieve(buckets, "bucket", _SIEVE_BITS_PER_KEY * buckets.count())
+    sieve = broadcast_sieve(buckets, "bucket", SIEVE_BITS_PER_KEY * buckets.count())
 
     def shared_places(batches: ragged.Batches) -> ragged.Batches:
         for batch in batches:
@@ -146,11 +139,28 @@ def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> Da
     )
 
 
+def _candidates(
+    work: Workspace, followers: DataFrame, sketches: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """``doc_id, signature, buckets, text`` of every leader and follower.
+
+    Most documents are neither, and their texts are dropped where they are read.
+    """
+    ids = followers.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
+    involved = work.table(ids.distinct())
+    sift = sifter(involved, "doc_id")
+    return (
+        sift(sketches.select("doc_id", "signature", "buckets"))
+        .join(involved, "doc_id")
+        .join(sift(texts).hint("merge"), "doc_id")
+    )
+
+
 def _of_originals(work: Workspace, sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """Their ``doc_id, seats, buckets``. Only texts that may have a copy need a join to tell."""
     digest, columns = F.xxhash64("digest"), ["doc_id", "seats", "buckets"]
     copied = originals.where("copies > 1").select(digest.alias("hash"))
-    sieve = broadcast_sieve(copied, "hash", _SIEVE_BITS_PER_KEY * copied.count())
+    sieve = broadcast_sieve(copied, "hash", SIEVE_BITS_PER_KEY * copied.count())
 
     @F.pandas_udf("boolean")
     def may_be_copied(hashes: pd.Series) -> pd.Series:

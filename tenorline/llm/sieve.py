@@ -1,5 +1,6 @@
 """A bitmap of one side's join keys, with which tasks drop most other rows before the shuffle."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.llm import ragged
+
+# At this size, about one other row in 16 gets through.
+SIEVE_BITS_PER_KEY = 16
+
 # 32 MB. More keys than suit that size only let more rows through.
 MAX_SIEVE_BITS = 1 << 28
 
@@ -30,3 +36,15 @@ def broadcast_sieve(rows: DataFrame, hashes: str, size: int) -> Broadcast:
     blocks = np.zeros(size // 64 + 1, np.int64)
     blocks[places.to_numpy()] = filled.to_numpy()
     return rows.sparkSession.sparkContext.broadcast(Sieve(blocks, size))
+
+
+def sifter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps every row whose ``key`` is among the stored ``keys``, and a few more."""
+    hashed = F.xxhash64(key).alias("_hash")
+    sieve = broadcast_sieve(keys.select(hashed), "_hash", SIEVE_BITS_PER_KEY * keys.count())
+
+    def sift(batches: ragged.Batches) -> ragged.Batches:
+        for batch in batches:
+            yield batch.remove_column(0).filter(sieve.value.lets_through(batch[0].to_numpy()))
+
+    return lambda rows: rows.select(hashed, "*").mapInArrow(sift, rows.schema)

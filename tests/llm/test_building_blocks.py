@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenorline.llm import sieve
 from tenorline.llm.components import connected_components
 from tenorline.llm.hashing import minimizers
 from tenorline.llm.ordering import dense_ranks, with_totals_before
@@ -52,6 +53,18 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(joined.rdd.glom().map(len).collect()) < 1100
 
 
+@pytest.mark.parametrize("most_bits, most_rows", [(sieve.MAX_SIEVE_BITS, 1000), (8, 8000)])
+def test_sifting_keeps_every_wanted_row_however_full_the_sieve(
+    spark, monkeypatch, most_bits, most_rows
+):
+    monkeypatch.setattr(sieve, "MAX_SIEVE_BITS", most_bits)
+    rows = spark.range(-4000, 4000).selectExpr("id * 4096 AS id", "string(id) AS text")
+    wanted = rows.where("text LIKE '%00'")
+    kept = sieve.sifter(wanted, "id")(rows).collect()
+    assert set(wanted.collect()) <= set(kept) and len(kept) <= most_rows
+    assert sieve.sifter(rows.limit(0), "id")(rows).isEmpty()
+
+
 def test_long_chains_end_at_their_smallest_id(spark, work):
     ids = random.Random(0).sample(range(1000), 60)
     chains = [ids[:20], sorted(ids[20:40]), ids[40:]]
