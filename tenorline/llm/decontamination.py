@@ -165,7 +165,7 @@ def _winnow_documents(
     def candidates(texts: WordBatch) -> Iterator[tuple[int, Fingerprints]]:
         for length in counts or [1]:
             prints = texts.winnow(length, gram)
-            yield length, prints.where(sieve.value.lets_through(prints.hash))
+            yield length, prints.where(sieve.lets_through(prints.hash))
 
     def winnow(batches: ragged.Batches) -> ragged.Batches:
         for batch in ragged.small_batches(batches):

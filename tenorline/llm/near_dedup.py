@@ -124,7 +124,7 @@ def _followers(work: Workspace, sketches: DataFrame, originals: DataFrame) -> Da
     def shared_places(batches: ragged.Batches) -> ragged.Batches:
         for batch in batches:
             keys, offsets = ragged.from_lists(batch["buckets"])
-            at = np.flatnonzero(sieve.value.lets_through(keys))
+            at = np.flatnonzero(sieve.lets_through(keys))
             row = ragged.owners_at(offsets, at)
             holders = {name: batch[name].take(row) for name in ("doc_id", "seats")}
             band = (at - offsets[row]).astype(np.int32)
@@ -164,7 +164,7 @@ def _of_originals(work: Workspace, sketches: DataFrame, originals: DataFrame) ->
 
     @F.pandas_udf("boolean")
     def may_be_copied(hashes: pd.Series) -> pd.Series:
-        return pd.Series(sieve.value.lets_through(hashes.to_numpy()))
+        return pd.Series(sieve.lets_through(hashes.to_numpy()))
 
     sketches = sketches.where("n_shingles > 0")
     doubtful = work.table(sketches.where(may_be_copied(digest)).select(columns))

@@ -18,16 +18,18 @@ MAX_SIEVE_BITS = 1 << 28
 
 
 class Sieve(NamedTuple):
-    blocks: np.ndarray
+    """Only the plain array is broadcast, as a class of ours could not be unpickled from there."""
+
+    blocks: Broadcast
     size: int
 
     def lets_through(self, hashes: np.ndarray) -> np.ndarray:
         """Marks every hash that the sieve was made of, and a few others."""
         bit = hashes.view(np.int64) % self.size
-        return (self.blocks[bit >> 6] >> (bit & 63) & 1) == 1
+        return (self.blocks.value[bit >> 6] >> (bit & 63) & 1) == 1
 
 
-def broadcast_sieve(rows: DataFrame, hashes: str, size: int) -> Broadcast:
+def broadcast_sieve(rows: DataFrame, hashes: str, size: int) -> Sieve:
     """A ``Sieve`` of ``size`` bits, within the bound. At most a row per 64 is collected."""
     size = max(1, min(size, MAX_SIEVE_BITS))
     bits = rows.select(F.pmod(hashes, F.lit(size)).alias("bit"))
@@ -35,7 +37,7 @@ def broadcast_sieve(rows: DataFrame, hashes: str, size: int) -> Broadcast:
     places, filled = bits.groupBy(F.expr("int(bit DIV 64)")).agg(block).toArrow().columns
     blocks = np.zeros(size // 64 + 1, np.int64)
     blocks[places.to_numpy()] = filled.to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(Sieve(blocks, size))
+    return Sieve(rows.sparkSession.sparkContext.broadcast(blocks), size)
 
 
 def sifter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -45,6 +47,6 @@ def sifter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
     def sift(batches: ragged.Batches) -> ragged.Batches:
         for batch in batches:
-            yield batch.remove_column(0).filter(sieve.value.lets_through(batch[0].to_numpy()))
+            yield batch.remove_column(0).filter(sieve.lets_through(batch[0].to_numpy()))
 
     return lambda rows: rows.select(hashed, "*").mapInArrow(sift, rows.schema)

@@ -65,6 +65,10 @@ def test_sifting_keeps_every_wanted_row_however_full_the_sieve(
     assert sieve.sifter(rows.limit(0), "id")(rows).isEmpty()
 
 
+def test_a_sieve_broadcasts_nothing_that_needs_this_package(spark):
+    assert type(sieve.broadcast_sieve(spark.range(3), "id", 64).blocks.value) is np.ndarray
+
+
 def test_long_chains_end_at_their_smallest_id(spark, work):
     ids = random.Random(0).sample(range(1000), 60)
     chains = [ids[:20], sorted(ids[20:40]), ids[40:]]
