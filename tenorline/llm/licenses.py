@@ -104,11 +104,10 @@ def _best_matches(
     if not short or sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     # Headers have weights of their own, as the full texts would make everyday words weigh much.
-    both = Templates(short, LONG_NAMES), Templates(wordings, LONG_NAMES)
-    shared = files.sparkSession.sparkContext.broadcast(both)
+    headers, wholes = Templates(short, LONG_NAMES), Templates(wordings, LONG_NAMES)
 
     def match_file(text: bytes, is_license_file: bool) -> Match | None:
-        (headers, wholes), decoded = shared.value, text.decode(errors="replace")
+        decoded = text.decode(errors="replace")
         if is_license_file:
             return match_license_file(decoded, headers, wholes, min_similarity)
         return match_headers(decoded, headers, min_similarity)
