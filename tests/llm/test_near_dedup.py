@@ -145,3 +145,11 @@ def test_no_documents(spark):
 def test_the_query_matches_brute_force(spark, sample):
     found = queries.near_copies(spark, sample)
     assert by_id(found, *COLUMNS) == by_all_pairs(sample_texts(sample), 2)
+
+
+@pytest.mark.parametrize("word_hashes", [[3, 5, 7], [3, 3, 3]], ids=["distinct", "colliding"])
+def test_shingles_are_numbered_exactly_whatever_their_hashes(word_hashes):
+    columns = list(np.random.default_rng(1).integers(0, 3, (5, 900)))
+    codes, hashes = minhash._number_shingles(columns, np.array(word_hashes, np.uint64))
+    shingles = list(zip(*columns))
+    assert len(set(zip(codes, shingles))) == len(set(shingles)) == len(set(codes)) == len(hashes)
