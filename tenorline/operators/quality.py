@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorline.operators.evaluation import in_small_tasks
+
 
 def gaps(yields: DataFrame) -> DataFrame:
     """The stretches of trading days on which a maturity went unquoted between two of its quotes."""
@@ -13,7 +15,8 @@ def gaps(yields: DataFrame) -> DataFrame:
     series = Window.partitionBy("economy_id", "maturity").orderBy("day_no")
     day_no = F.dense_rank().over(economy.orderBy("obs_date")).cast("bigint")
     return (
-        yields.withColumn("day_no", day_no)
+        in_small_tasks(yields, "economy_id")
+        .withColumn("day_no", day_no)
         .withColumns(
             {
                 "day_before": F.max("obs_date").over(by_day.rangeBetween(-1, -1)),

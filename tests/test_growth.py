@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.operators import evaluation, quality
 from tenorline.sources.layout import Layout
 
 
@@ -21,3 +23,15 @@ def yearly_yields(spark, economies: int) -> DataFrame:
 def test_many_economies_get_many_buckets_only_with_the_rows_to_fill_them(spark):
     yields = yearly_yields(spark, 20_000)
     assert [Layout.fitting(yields).buckets, Layout.fitting(yields, 5000).buckets] == [16, 64]
+
+
+@pytest.fixture
+def tasks_of(spark, monkeypatch):
+    """The numbers of tasks in which an operator ends, for 6 and for 12 tasks' worth of yields."""
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 40)
+    sizes = [yearly_yields(spark, economies) for economies in (60, 120)]
+    return lambda operator: [operator(yields).rdd.getNumPartitions() for yields in sizes]
+
+
+def test_gaps_take_more_tasks_for_more_rows(tasks_of):
+    assert tasks_of(quality.gaps) == [6, 12]
