@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, INDICATOR
 from tenorline.operators.coverage import stored_observations
+from tenorline.operators.evaluation import in_small_tasks
 from tenorline.operators.feed import current_values, curve_series
 from tenorline.operators.payloads import (
     SOUND_STATUSES,
@@ -41,7 +42,10 @@ def with_origin(yields: DataFrame, catalog: DataFrame, load_report: DataFrame) -
     """Mark each yield of a safe reload as "fetched" by it, or as "kept" from before."""
     origin = F.when(F.col("status").isin(*SOUND_STATUSES), "fetched").otherwise("kept")
     series = curve_series(catalog).join(load_report, "series_id").withColumn("origin", origin)
-    return yields.join(series, ["economy_id", "maturity"]).select(*yields.columns, "origin")
+    # Without the hint, Spark may turn to a broadcast and regroup the yields as they were scanned.
+    key = ["economy_id", "maturity"]
+    marked = in_small_tasks(yields, *key).join(series.hint("shuffle_hash"), key)
+    return marked.select(*yields.columns, "origin")
 
 
 def missing_series(catalog: DataFrame, yields: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.operators import evaluation, quality
+from tenorline.operators import evaluation, quality, updates
 from tenorline.sources.layout import Layout
+from tests.support import frame, series
 
 
 def yearly_yields(spark, economies: int) -> DataFrame:
@@ -35,3 +36,9 @@ def tasks_of(spark, monkeypatch):
 
 def test_gaps_take_more_tasks_for_more_rows(tasks_of):
     assert tasks_of(quality.gaps) == [6, 12]
+
+
+def test_origins_take_more_tasks_for_more_rows(spark, tasks_of):
+    catalog = frame(spark, "series_catalog", series(1, "2Y"))
+    report = catalog.select("series_id", F.lit("loaded").alias("status"))
+    assert tasks_of(lambda yields: updates.with_origin(yields, catalog, report)) == [6, 12]
