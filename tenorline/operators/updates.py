@@ -124,11 +124,16 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def change_totals(before: DataFrame, after: DataFrame, label: str) -> DataFrame:
-    """Per ``label`` and economy of two ``stack_tables``: what ``after`` holds, and what changed."""
+    """Per ``label`` and economy of two ``stack_tables``: what ``after`` holds, and what changed.
+
+    Each has one row per key, as exports do. They meet in one shuffle, and nothing is sorted.
+    """
     old, new = F.col("old_value"), F.col("obs_value")
+    earlier = before.withColumnRenamed("obs_value", "old_value")
     return (
-        before.withColumnRenamed("obs_value", "old_value")
-        .join(after, [label, "economy_id", "obs_date", "series_name"], "full")
+        in_small_tasks(earlier.unionByName(after, allowMissingColumns=True), label, "economy_id")
+        .groupBy(label, "economy_id", "obs_date", "series_name")
+        .agg(F.max(old).alias("old_value"), F.max(new).alias("obs_value"))
         .groupBy(label, "economy_id")
         .agg(
             F.count(new).alias("row_count"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators import evaluation, quality, updates
+from tenorline.operators.coverage import stack_tables
 from tenorline.sources.layout import Layout
-from tests.support import frame, series
+from tests.support import frame, plain, series
 
 
 def yearly_yields(spark, economies: int) -> DataFrame:
@@ -42,3 +43,13 @@ def test_origins_take_more_tasks_for_more_rows(spark, tasks_of):
     catalog = frame(spark, "series_catalog", series(1, "2Y"))
     report = catalog.select("series_id", F.lit("loaded").alias("status"))
     assert tasks_of(lambda yields: updates.with_origin(yields, catalog, report)) == [6, 12]
+
+
+def test_two_publications_are_compared_in_one_shuffle_without_sorting(spark, capsys):
+    rows, year = stack_tables("name", {"yields": yearly_yields(spark, 1)}), F.year("obs_date")
+    after = rows.where(year > 2020).withColumn("obs_value", F.col("obs_value") * (year - 2020))
+    totals = updates.change_totals(rows.where(year < 2023), after, "name")
+    totals.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    assert plain(totals) == [("yields", 0, 3, "2023-01-15", "6.00", 1, 1, 1)]
