@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tenorline.operators import evaluation, quality, updates
 from tenorline.operators.coverage import stack_tables
 from tenorline.sources.layout import Layout
+from tenorline.sources.tables import Table
+from tenorline.sources.warehouse import Warehouse
 from tests.support import frame, plain, series
 
 
@@ -53,3 +55,17 @@ def test_two_publications_are_compared_in_one_shuffle_without_sorting(spark, cap
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Sort" not in plan
     assert plain(totals) == [("yields", 0, 3, "2023-01-15", "6.00", 1, 1, 1)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, target):
+    table, warehouse = Table("ids", "id bigint", partition_by=("id",)), Warehouse(spark, target)
+    warehouse.replace(table, spark.range(260))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", target)
+    try:
+        rows = warehouse.read(table)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 260
+    [job] = tracker.getJobIdsForGroup(target)
+    assert [tracker.getStageInfo(n).numTasks for n in tracker.getJobInfo(job).stageIds] == [32]
