@@ -1,6 +1,7 @@
 """A larger table gets more tasks rather than larger ones, and no more files than it needs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tenorline.operators import evaluation, quality, updates
 from tenorline.operators.coverage import stack_tables
 from tenorline.sources.layout import Layout
-from tenorline.sources.tables import Table
+from tenorline.sources.tables import YIELDS, Table
 from tenorline.sources.warehouse import Warehouse
 from tests.support import frame, plain, series
 
@@ -69,3 +70,14 @@ def test_many_folders_are_listed_by_few_tasks(spark, target):
     assert rows.count() == 260
     [job] = tracker.getJobIdsForGroup(target)
     assert [tracker.getStageInfo(n).numTasks for n in tracker.getJobInfo(job).stageIds] == [32]
+
+
+def writers(rows: DataFrame) -> set[str]:
+    """The numbers of the tasks that wrote the files."""
+    return {Path(file).name.split("-")[1] for file in rows.inputFiles()}
+
+
+def test_neighbouring_years_and_buckets_are_written_by_different_tasks(spark, target):
+    with Warehouse(spark, target).publish() as draft:
+        draft.replace(YIELDS, yearly_yields(spark, 20), Layout(buckets=2))
+    assert len(writers(draft.read(YIELDS))) == 8
