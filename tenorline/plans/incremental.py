@@ -14,6 +14,7 @@ from tenorline.operators.updates import indicator_changes, newer_yields, yield_c
 from tenorline.session import side_by_side
 from tenorline.sources.changes import (
     append,
+    apply_changes,
     fold_overdue_weeks,
     real_changes,
     rearrange,
@@ -75,7 +76,7 @@ def upsert_curves(draft: Draft, changes: DataFrame) -> None:
     changes = real_changes(draft, YIELDS, changes)
 
     def rewrite_yields() -> None:
-        draft.rewrite(YIELDS, *rows_after(draft, YIELDS, changes))
+        apply_changes(draft, YIELDS, changes)
 
     def rewrite_spreads() -> None:
         touched, yields = rows_after(draft, YIELDS, _legs(changes))

@@ -38,7 +38,7 @@ def upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
     if not draft.partitions(table):
         draft.replace(table, changes.where("NOT deleted"))
         return
-    draft.rewrite(table, *rows_after(draft, table, real_changes(draft, table, changes)))
+    apply_changes(draft, table, real_changes(draft, table, changes))
     fold_overdue_weeks(draft, table)
 
 
@@ -58,6 +58,15 @@ def real_changes(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
     return draft.stage(compared.where(matters).select(*stored.columns, "deleted"))
 
 
+def apply_changes(draft: Draft, table: Table, changes: DataFrame) -> None:
+    """Rewrite the partitions that ``changes`` fall in. An audited table is shuffled only once."""
+    if table.audited:
+        touched = partitions_of(draft.stored(table), changes)
+        draft.rewrite(table, touched, draft.read(table, touched), changes=changes)
+    else:
+        draft.rewrite(table, *rows_after(draft, table, changes))
+
+
 def rows_after(draft: Draft, table: Table, changes: DataFrame) -> tuple[set[Partition], DataFrame]:
     """The partitions that ``changes`` fall in, and all their rows once the changes are made."""
     touched = partitions_of(draft.stored(table), changes)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators import evaluation, quality, updates
+from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
+from tenorline.sources import changes
 from tenorline.sources.layout import Layout
 from tenorline.sources.tables import YIELDS, Table
 from tenorline.sources.warehouse import Warehouse
@@ -81,3 +83,24 @@ def test_neighbouring_years_and_buckets_are_written_by_different_tasks(spark, ta
     with Warehouse(spark, target).publish() as draft:
         draft.replace(YIELDS, yearly_yields(spark, 20), Layout(buckets=2))
     assert len(writers(draft.read(YIELDS))) == 8
+
+
+def test_changes_are_applied_and_checked_without_a_join(spark, target, monkeypatch):
+    warehouse = Warehouse(spark, target)
+    stored = warehouse.replace(YIELDS, yearly_yields(spark, 1))
+    monkeypatch.setattr(type(stored), "join", None)
+
+    def apply(*values: tuple) -> None:
+        rows = frame(spark, "stored_yields", [(0, day, "2Y", value) for day, value in values])
+        with warehouse.publish() as draft:
+            changes.apply_changes(draft, YIELDS, rows.withColumn("deleted", F.isnull("yield_pct")))
+
+    apply(("2020-01-15", None), ("2021-01-15", 2), ("2022-01-14", 3), ("2022-01-16", None))
+    with pytest.raises(ConstraintViolation):
+        apply(("2021-01-15", 4), ("2021-01-15", 5))
+    assert plain(warehouse.read(YIELDS), "obs_date", "yield_pct") == [
+        ("2021-01-15", "2.00"),
+        ("2022-01-14", "3.00"),
+        ("2022-01-15", "1.00"),
+        ("2023-01-15", "1.00"),
+    ]
