@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenorline.conventions import HORIZONS, SPREAD_NAME, SPREAD_TYPE, Horizon
 from tenorline.functions.dates import horizon_cutoff
 from tenorline.functions.documents import record
+from tenorline.operators.evaluation import in_small_tasks
 from tenorline.operators.spreads import term_spreads
 
 GRAINS = ("month", "quarter", "year")
@@ -96,7 +97,7 @@ def rolling_range(yields: DataFrame, days: int = 364) -> DataFrame:
         value < F.col("others_low"), "low"
     )
     return (
-        yields.repartition("economy_id", "maturity")
+        in_small_tasks(yields, "economy_id", "maturity")
         .withColumn("lent", F.explode(F.lit([0, 1])))
         .withColumns({"block": F.floor(day / days) + F.col("lent"), "offset": F.pmod(day, days)})
         .withColumns(

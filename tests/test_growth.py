@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.operators import evaluation, quality, updates
+from tenorline.operators import evaluation, quality, ranges, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
 from tenorline.sources import changes
@@ -104,3 +104,7 @@ def test_changes_are_applied_and_checked_without_a_join(spark, target, monkeypat
         ("2022-01-15", "1.00"),
         ("2023-01-15", "1.00"),
     ]
+
+
+def test_rolling_ranges_take_more_tasks_for_more_rows(tasks_of):
+    assert tasks_of(ranges.rolling_range) == [6, 12]
