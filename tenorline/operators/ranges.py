@@ -124,6 +124,7 @@ def rolling_range(yields: DataFrame, days: int = 364) -> DataFrame:
 def period_averages(yields: DataFrame) -> DataFrame:
     """Each maturity's mean, first, last, low and high per calendar month, quarter and year."""
     series = ("economy_id", "maturity")
+    yields = in_small_tasks(yields, *series)
     months = yields.groupBy(*series, F.trunc("obs_date", "month").alias("month")).agg(
         F.count("*").alias("n"),
         F.sum("yield_pct").alias("total"),
@@ -134,8 +135,7 @@ def period_averages(yields: DataFrame) -> DataFrame:
     )
     periods = [record(grain=F.lit(grain), period_start=F.trunc("month", grain)) for grain in GRAINS]
     return (
-        months.repartition(*series)
-        .select("*", F.inline(F.array(*periods)))
+        months.select("*", F.inline(F.array(*periods)))
         .groupBy(*series, "grain", "period_start")
         .agg(
             F.sum("n").alias("row_count"),

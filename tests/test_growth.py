@@ -108,3 +108,7 @@ def test_changes_are_applied_and_checked_without_a_join(spark, target, monkeypat
 
 def test_rolling_ranges_take_more_tasks_for_more_rows(tasks_of):
     assert tasks_of(ranges.rolling_range) == [6, 12]
+
+
+def test_period_averages_take_more_tasks_for_more_rows(tasks_of):
+    assert tasks_of(ranges.period_averages) == [6, 12]
