@@ -59,7 +59,7 @@ def newest_among(candidates: DataFrame) -> DataFrame:
 def storable_values(feed: DataFrame, decimal_type: str) -> DataFrame:
     """The feed rows that a table can take, with a rounded ``obs_value``; null withdraws."""
     text = F.col("value_text")
-    parsed = feed.withColumn("obs_value", parse_decimal(text, decimal_type))
+    parsed = with_fenced_columns(feed, obs_value=parse_decimal(text, decimal_type))
     return parsed.where(F.isnotnull("obs_date") & ((text == MISSING) | F.isnotnull("obs_value")))
 
 

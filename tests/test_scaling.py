@@ -176,3 +176,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, awkward, how):
 def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
     rows, keys = spark.range(9), spark.range(2)
     assert [narrow_if_cheap(rows, keys, limit).count() for limit in (1000, 0)] == [2, 9]
+
+
+def test_the_values_of_the_feed_are_parsed_in_one_place(plan_of):
+    plan = plan_of(lambda i: updates.newer_yields(i.feed, i.catalog, i.yields), "formatted")
+    assert sum("RLIKE" in step for step in plan.split("\n\n")) == 1
