@@ -7,6 +7,7 @@ from tenorline.conventions import CURVE, INDICATOR
 from tenorline.operators.coverage import stored_observations
 from tenorline.operators.evaluation import in_small_tasks
 from tenorline.operators.feed import current_values, curve_series
+from tenorline.operators.joins import narrow_if_cheap
 from tenorline.operators.payloads import (
     SOUND_STATUSES,
     as_indicators,
@@ -107,7 +108,11 @@ def yield_changes(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def indicator_changes(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The upsert that applies the feed's new, revised and withdrawn indicator values."""
+    """The upsert that applies the feed's new, revised and withdrawn indicator values.
+
+    Most of the feed is about curves, and is dropped where it is read.
+    """
+    feed = narrow_if_cheap(feed, catalog.where(F.col("kind") == INDICATOR).select("series_id"))
     return current_values(feed, catalog, INDICATOR).withColumn("deleted", F.isnull("obs_value"))
 
 

@@ -181,3 +181,8 @@ def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
 def test_the_values_of_the_feed_are_parsed_in_one_place(plan_of):
     plan = plan_of(lambda i: updates.newer_yields(i.feed, i.catalog, i.yields), "formatted")
     assert sum("RLIKE" in step for step in plan.split("\n\n")) == 1
+
+
+def test_other_series_are_dropped_before_indicator_values_are_parsed(plan_of):
+    plan = plan_of(lambda inputs: updates.indicator_changes(inputs.feed, inputs.catalog))
+    assert re.search(r"Generate.*BroadcastHashJoin.*LeftSemi.*observation_feed", plan, re.DOTALL)
