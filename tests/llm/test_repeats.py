@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tenorline.llm import queries
+from tenorline.llm import match_edges, queries
 from tenorline.llm.repeats import remove_repeats
 from tenorline.llm.suffix_array import rank_suffixes
 from tenorline.llm.workspace import workspace
@@ -84,3 +84,12 @@ def test_the_query_matches_brute_force(spark, sample):
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in by_counting(sample_texts(sample), 400).items()
     }
+
+
+def test_edges_are_exact_for_rare_and_common_passages_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(match_edges, "_FEW_RUNS", 3)
+    monkeypatch.setattr(match_edges, "_WINDOWS_PER_SHARD", 100)
+    passages = [prose("rare", 200)[:430]] * 2 + [prose("common", 200)[:450]] * 6
+    texts = {n: f"{prose(n, 40)}{n % 3}{part}{prose(-n, 40)}" for n, part in enumerate(passages)}
+    found = remove_repeats(documents(spark, texts))
+    assert by_id(found, "n_bytes", "spans", "kept") == by_counting(texts, 400)
