@@ -178,7 +178,7 @@ def load_observations(draft: Draft, inputs: Inputs, with_spreads: bool = False)
 
 def _layout_for(histories: DataFrame) -> Layout:
     """Fitted to one row per series, so that the points need not be read for it."""
-    return Layout.fitting(histories.select("economy_id", F.col("last_date").alias("obs_date")))
+    return Layout.fitting(histories.withColumnRenamed("last_date", "obs_date"), F.col("row_count"))
 
 
 def _covered_by_histories(stored: DataFrame, inputs: Inputs) -> DataFrame:
@@ -198,8 +198,9 @@ def _assess(
     """
     answers = narrow_if_cheap(on_all_cores(inputs.payloads), series.select("series_id"))
     assessed = payloads.assess_histories(answers, series, start).where(F.isnotnull("kind"))
+    extent = {"last_date": F.array_max("points.obs_date"), "row_count": F.size("points")}
     with inputs.reading_bodies():
-        histories = draft.stage(assessed.withColumn("last_date", F.array_max("points.obs_date")))
+        histories = draft.stage(assessed.withColumns(extent))
     report = payloads.load_report(histories)
     draft.create(LOAD_REPORT)
     others = draft.read(LOAD_REPORT).join(report, "series_id", "left_anti")

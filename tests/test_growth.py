@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tenorline.operators import evaluation, quality, ranges, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
-from tenorline.sources import changes
+from tenorline.plans import backfill
+from tenorline.sources import changes, layout
 from tenorline.sources.layout import Layout
 from tenorline.sources.tables import YIELDS, Table
 from tenorline.sources.warehouse import Warehouse
-from tests.support import frame, plain, series
+from tests.support import body, frame, minute, plain, series, write_inputs
 
 
 def yearly_yields(spark, economies: int) -> DataFrame:
@@ -112,3 +113,22 @@ def test_rolling_ranges_take_more_tasks_for_more_rows(tasks_of):
 
 def test_period_averages_take_more_tasks_for_more_rows(tasks_of):
     assert tasks_of(ranges.period_averages) == [6, 12]
+
+
+@pytest.fixture
+def histories(tmp_path):
+    """Made-up answers for six economies, with five yields each."""
+    answer = body(*((f"2020-01-0{day}", "1") for day in range(1, 6)))
+    return write_inputs(
+        tmp_path / "histories",
+        series_catalog=[row for economy in range(6) for row in series(economy, "2Y")],
+        history_payloads=[(f"{economy}-2Y", minute(0), 200, answer) for economy in range(6)],
+    )
+
+
+def test_a_backfill_fits_its_buckets_to_the_points_of_its_series(
+    spark, histories, target, monkeypatch
+):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 8)
+    backfill.backfill(spark, histories, target)
+    assert Warehouse(spark, target).current().stored(YIELDS).layout.buckets == 4
