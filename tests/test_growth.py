@@ -11,6 +11,7 @@ from tenorline.operators import evaluation, quality, ranges, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
 from tenorline.plans import backfill
+from tenorline.plans.rebuild import rebuild
 from tenorline.sources import changes, layout
 from tenorline.sources.layout import Layout
 from tenorline.sources.tables import YIELDS, Table
@@ -132,3 +133,11 @@ def test_a_backfill_fits_its_buckets_to_the_points_of_its_series(
     monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 8)
     backfill.backfill(spark, histories, target)
     assert Warehouse(spark, target).current().stored(YIELDS).layout.buckets == 4
+
+
+def test_a_rebuild_gives_small_economies_no_bucket_each(spark, histories, target, monkeypatch):
+    monkeypatch.setattr(layout, "ECONOMIES_PER_BUCKET", 1)
+    monkeypatch.setattr(layout, "CHEAP_BUCKETS", 2)
+    rebuild(spark, histories, target)
+    yields = Warehouse(spark, target).read(YIELDS)
+    assert (yields.count(), len(yields.inputFiles())) == (30, 2)
