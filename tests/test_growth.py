@@ -11,6 +11,7 @@ from tenorline.operators import evaluation, quality, ranges, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
 from tenorline.plans import backfill
+from tenorline.plans.named_tables import publish_tables
 from tenorline.plans.rebuild import rebuild
 from tenorline.sources import changes, layout
 from tenorline.sources.layout import Layout
@@ -141,3 +142,12 @@ def test_a_rebuild_gives_small_economies_no_bucket_each(spark, histories, target
     rebuild(spark, histories, target)
     yields = Warehouse(spark, target).read(YIELDS)
     assert (yields.count(), len(yields.inputFiles())) == (30, 2)
+
+
+def test_the_years_of_a_named_table_are_written_by_different_tasks(spark, tmp_path, target):
+    yields = [(1, f"{year}-06-01", "2Y", 1) for year in range(2015, 2024)]
+    spark.sql(f"CREATE DATABASE yearly_writers LOCATION '{tmp_path / 'database'}'")
+    source = write_inputs(tmp_path / "source", stored_yields=yields)
+    publish_tables(spark, source, target, "yearly_writers")
+    assert spark.table("yearly_writers.yields").count() == 9
+    assert len(writers(Warehouse(spark, target).read(YIELDS))) == 4
