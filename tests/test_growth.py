@@ -15,6 +15,7 @@ from tenorline.plans.named_tables import publish_tables
 from tenorline.plans.rebuild import rebuild
 from tenorline.sources import changes, layout
 from tenorline.sources.layout import Layout
+from tenorline.sources.scratch import materialize
 from tenorline.sources.tables import YIELDS, Table
 from tenorline.sources.warehouse import Warehouse
 from tests.support import body, frame, minute, plain, series, write_inputs
@@ -39,7 +40,7 @@ def test_many_economies_get_many_buckets_only_with_the_rows_to_fill_them(spark):
 def tasks_of(spark, monkeypatch):
     """The numbers of tasks in which an operator ends, for 6 and for 12 tasks' worth of yields."""
     monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 40)
-    sizes = [yearly_yields(spark, economies) for economies in (60, 120)]
+    sizes = [materialize(yearly_yields(spark, economies), "yields") for economies in (60, 120)]
     return lambda operator: [operator(yields).rdd.getNumPartitions() for yields in sizes]
 
 
