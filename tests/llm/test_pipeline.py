@@ -1,5 +1,6 @@
 """The whole pipeline, on the sample documents with made-up cases planted among them."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from tenorline.llm.corpus import read_table
@@ -87,3 +89,31 @@ def test_each_stage_takes_odd_rows_by_itself(spark, sample, stage, rows_by_id):
 def test_no_documents(spark, sample, tmp_path):
     source = source_with(tmp_path, sample, lambda documents: documents[:0])
     assert corpus_pipeline.run(spark, source).collect() == []
+
+
+def python_workers_per_task(plan: str) -> int:
+    """The most Python steps that a printed plan has in a row, with no exchange between them."""
+    most, ancestors = 0, [(-1, 0)]
+    for indent, node in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?([A-Z]\w+)", plan, re.M):
+        while ancestors[-1][0] >= len(indent):
+            ancestors.pop()
+        steps = 0 if "Exchange" in node else ancestors[-1][1]
+        steps += bool(re.search("Python|Arrow|Pandas", node))
+        ancestors.append((len(indent), steps))
+        most = max(most, steps)
+    return most
+
+
+def test_near_copies_leave_one_worker_per_core_to_the_tokenizer(spark, sample, monkeypatch, capsys):
+    rows = enumerate(["a made-up text of some seven words"] * 2)
+    docs = table(spark, list(rows), doc_id=pa.int64(), text=pa.string())
+    write, workers = type(docs).write, []
+
+    def explain_and_write(rows: DataFrame):
+        rows.explain()
+        workers.append(python_workers_per_task(capsys.readouterr().out))
+        return write.fget(rows)
+
+    monkeypatch.setattr(type(docs), "write", property(explain_and_write))
+    assert corpus_pipeline.drop_near_copies(spark, docs, sample).count() == 1
+    assert max(workers) == 1
