@@ -14,24 +14,27 @@ from tenorline.functions.numbers import basis_points
 from tenorline.operators.evaluation import by_economy
 
 
-def term_spreads(yields: DataFrame, long: str = LONG_LEG, short: str = SHORT_LEG) -> DataFrame:
+def term_spreads(
+    yields: DataFrame, long: str = LONG_LEG, short: str = SHORT_LEG, yield_count: int = 0
+) -> DataFrame:
     """The ``spread``, long minus short, on each date on which an economy quotes both legs.
 
     One scan stands in for a self-join. The legs are two series, so they are shuffled by economy
     alone, and the windows and aggregates that follow need no further shuffle. A named table lies
-    in buckets of economies, and needs none at all.
+    in buckets of economies, and needs none at all. A known ``yield_count`` keeps the tasks small.
     """
     return (
-        by_economy(yields.where(F.col("maturity").isin(long, short)))
+        by_economy(yields.where(F.col("maturity").isin(long, short)), yield_count)
         .groupBy("economy_id", "obs_date")
         .agg(curve_spread(long, short).alias("spread"))
         .where(F.isnotnull("spread"))
     )
 
 
-def spreads_table(yields: DataFrame) -> DataFrame:
+def spreads_table(yields: DataFrame, yield_count: int = 0) -> DataFrame:
     """Term spreads with the columns of the spreads table."""
-    return term_spreads(yields).withColumnRenamed("spread", "spread_10y_2y")
+    spreads = term_spreads(yields, yield_count=yield_count)
+    return spreads.withColumnRenamed("spread", "spread_10y_2y")
 
 
 def export_records(spreads: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.conventions import CURVE, HISTORY_START, INDICATOR, YIELD_TYPE
@@ -171,14 +171,23 @@ def load_observations(draft: Draft, inputs: Inputs, with_spreads: bool = False)
     histories = _assess(draft, inputs, inputs.catalog)
     rows = payloads.loaded_observations(histories)
     contents = {YIELDS: payloads.as_yields(rows), INDICATORS: payloads.as_indicators(rows)}
+    layout = _layout_for(histories)
     if with_spreads:
-        contents[SPREADS] = spreads_table(contents[YIELDS])
-    draft.replace_all(contents, _layout_for(histories))
+        contents[SPREADS] = spreads_table(contents[YIELDS], sum(layout.rows_by_year))
+    draft.replace_all(contents, layout)
 
 
 def _layout_for(histories: DataFrame) -> Layout:
-    """Fitted to one row per series, so that the points need not be read for it."""
-    return Layout.fitting(histories.withColumnRenamed("last_date", "obs_date"), F.col("row_count"))
+    """Fitted to a few dates of each series, so that the points need not be read for it."""
+    weight = (F.col("row_count") / F.size("landmarks")).alias("weight")
+    dates = histories.select("economy_id", weight, F.explode("landmarks").alias("obs_date"))
+    return Layout.fitting(dates, F.col("weight"))
+
+
+def _landmarks() -> Column:
+    """A series' last date and every sixteenth, which show how its points spread over the years."""
+    thinned = F.filter("points.obs_date", lambda _, index: index % 16 == 8)
+    return F.array_append(thinned, F.col("last_date"))
 
 
 def _covered_by_histories(stored: DataFrame, inputs: Inputs) -> DataFrame:
@@ -200,7 +209,7 @@ def _assess(
     assessed = payloads.assess_histories(answers, series, start).where(F.isnotnull("kind"))
     extent = {"last_date": F.array_max("points.obs_date"), "row_count": F.size("points")}
     with inputs.reading_bodies():
-        histories = draft.stage(assessed.withColumns(extent))
+        histories = draft.stage(assessed.withColumns(extent).withColumn("landmarks", _landmarks()))
     report = payloads.load_report(histories)
     draft.create(LOAD_REPORT)
     others = draft.read(LOAD_REPORT).join(report, "series_id", "left_anti")

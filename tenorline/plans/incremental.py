@@ -44,14 +44,17 @@ YIELD_VIOLATIONS = Table(
 
 def derive_spreads(draft: Draft) -> None:
     """Replace the draft's spreads by those of its yields, and lay both tables out alike."""
-    draft.replace(SPREADS, spreads_table(draft.read(YIELDS)), draft.stored(YIELDS).layout)
+    layout = draft.stored(YIELDS).layout
+    draft.replace(SPREADS, spreads_table(draft.read(YIELDS), sum(layout.rows_by_year)), layout)
 
 
 def seed_curves(draft: Draft, inputs: Inputs) -> None:
     """Let yields and spreads start from the source's yields, unless the draft has them."""
     if not draft.holds(YIELDS):
         yields = inputs.yields
-        draft.replace_all({YIELDS: yields, SPREADS: spreads_table(yields)}, Layout.fitting(yields))
+        layout = Layout.fitting(yields)
+        spreads = spreads_table(yields, sum(layout.rows_by_year))
+        draft.replace_all({YIELDS: yields, SPREADS: spreads}, layout)
     elif not _laid_out_alike(draft):
         derive_spreads(draft)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.operators import evaluation, quality, ranges, updates
+from tenorline.operators import evaluation, quality, ranges, spreads, updates
 from tenorline.operators.constraints import ConstraintViolation
 from tenorline.operators.coverage import stack_tables
 from tenorline.plans import backfill
@@ -152,3 +152,49 @@ def test_the_years_of_a_named_table_are_written_by_different_tasks(spark, tmp_pa
     publish_tables(spark, source, target, "yearly_writers")
     assert spark.table("yearly_writers.yields").count() == 9
     assert len(writers(Warehouse(spark, target).read(YIELDS))) == 4
+
+
+def crowded_yields(spark, economies: int) -> DataFrame:
+    """Twelve yields of each economy, nine of them in the same year."""
+    days = [date(1950, 1, 2), date(2021, 1, 4), date(2023, 6, 1)]
+    days += [date(2022, month, 3) for month in range(1, 10)]
+    one_each = yearly_yields(spark, economies).where(F.year("obs_date") == 2020)
+    return one_each.withColumn("obs_date", F.explode(F.lit(days)))
+
+
+@pytest.mark.parametrize("economies", [300, 900])
+def test_a_crowded_year_is_shared_by_writers_of_bounded_size(spark, target, monkeypatch, economies):
+    monkeypatch.setattr(layout, "CHEAP_BUCKETS", 1)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 900, raising=False)
+    yields = crowded_yields(spark, economies)
+    stored = Warehouse(spark, target).replace(YIELDS, yields)
+    writer = F.split("_metadata.file_name", "-")[1]
+    assert max(rows for _, rows in stored.groupBy(writer).count().collect()) < 1300
+    assert sorted(stored.collect()) == sorted(yields.collect())
+
+
+def test_keys_still_meet_when_writers_share_a_year(spark, target, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    warehouse, yields = Warehouse(spark, target), crowded_yields(spark, 20)
+    may = yields.where(F.month("obs_date") == 5)
+    with pytest.raises(ConstraintViolation, match="20 repeated keys"):
+        warehouse.replace(YIELDS, yields.union(may))
+    warehouse.replace(YIELDS, yields)
+    with warehouse.publish() as draft:
+        changes.apply_changes(draft, YIELDS, may.withColumn("deleted", F.lit(True)))
+    assert sorted(warehouse.read(YIELDS).collect()) == sorted(yields.subtract(may).collect())
+
+
+def test_spreads_take_more_tasks_for_more_yields(tasks_of):
+    assert tasks_of(lambda yields: spreads.spreads_table(yields, yields.count())) == [6, 12]
+
+
+def test_a_large_backfill_notes_how_its_points_spread_over_the_years(
+    spark, histories, target, monkeypatch
+):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 5)
+    backfill.backfill_yields(spark, histories, target)
+    release = Warehouse(spark, target).current()
+    counts = enumerate(release.stored(YIELDS).layout.rows_by_year, 1960)
+    assert {year: rows for year, rows in counts if rows} == {2020: 30}
+    assert release.read(YIELDS).count() == 30
