@@ -18,6 +18,7 @@ from tenorline.functions.bodies import observations
 from tenorline.functions.dates import ISO_DATE, parse_date
 from tenorline.functions.documents import record
 from tenorline.functions.numbers import PLAIN_DIGITS, parse_decimal, parse_double
+from tenorline.functions.plain_histories import plain_points
 from tenorline.operators.evaluation import with_fenced_columns
 
 # The statuses of a sound answer. Under any other, a series loads nothing.
@@ -31,15 +32,16 @@ def assess_histories(
 
     A history is taken whole or not at all, so one bad element fails its series, and only its
     series. ``points`` holds the rounded ``(obs_date, obs_value)`` records from ``start`` on, and
-    is empty unless the status is "loaded". A body is parsed once, where it is read, and only the
-    typed result is shuffled to meet the catalog.
+    is empty unless the status is "loaded"; ``row_count``, ``first_date`` and ``last_date`` sum it
+    up. A body is parsed once, where it is read, and only the typed result is shuffled to meet the
+    catalog.
     """
     elements = F.filter(observations(F.col("body")), lambda e: ~e["value"].eqNullSafe(MISSING))
-    values = F.col("parsed.obs_value")
+    answered, values = F.col("http_status") == 200, F.col("parsed.obs_value")
     answers = with_fenced_columns(
-        payloads.withColumn("elements", F.when(F.col("http_status") == 200, elements)).withColumn(
-            "parsed", _parse_points(F.col("elements"))
-        ),
+        payloads.withColumn("plain", plain_points(F.when(answered, F.col("body"))))
+        .withColumn("elements", F.when(answered & F.isnull("plain"), elements))
+        .withColumn("parsed", F.coalesce("plain", _parse_points(F.col("elements")))),
         fault=_fault(),
         largest=F.greatest(F.array_max(values), -F.array_min(values)),
         recent=F.filter("parsed", lambda point: point["obs_date"] >= start),
@@ -55,11 +57,17 @@ def assess_histories(
         .otherwise("loaded")
     )
     points = F.when(F.col("status") == "loaded", F.col("recent")).otherwise(F.array())
+    extent = {
+        "row_count": F.size("points").cast("bigint"),
+        "first_date": F.array_min("points.obs_date"),
+        "last_date": F.array_max("points.obs_date"),
+    }
     # Compressed answers look small enough to broadcast, but are not.
     return (
         catalog.join(answers.hint("merge"), "series_id", "full")
         .withColumn("status", status)
         .select("series_id", "economy_id", "kind", "series_name", "status", points.alias("points"))
+        .withColumns(extent)
     )
 
 
@@ -89,7 +97,7 @@ def _fault() -> Column:
     no_number = F.exists("elements", lambda e: parse_double(e["value"]).isNull())
     return (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(F.isnull("elements"), "malformed")
+        .when(F.isnull("plain") & F.isnull("elements"), "malformed")
         .when(F.exists(dates, F.isnull), "bad_date")
         .when(unstorable & no_number, "bad_value")
         .when(F.size(F.array_distinct(dates)) < F.size(dates), "repeated_date")
@@ -99,13 +107,8 @@ def _fault() -> Column:
 
 def load_report(histories: DataFrame) -> DataFrame:
     """Each assessed series' status, with the number and date range of the rows it loads."""
-    return histories.select(
-        "series_id",
-        "status",
-        F.size("points").cast("bigint").alias("loaded_rows"),
-        F.array_min("points.obs_date").alias("first_date"),
-        F.array_max("points.obs_date").alias("last_date"),
-    )
+    loaded_rows = F.col("row_count").alias("loaded_rows")
+    return histories.select("series_id", "status", loaded_rows, "first_date", "last_date")
 
 
 def loaded_observations(histories: DataFrame) -> DataFrame:

@@ -207,9 +207,8 @@ def _assess(
     """
     answers = narrow_if_cheap(on_all_cores(inputs.payloads), series.select("series_id"))
     assessed = payloads.assess_histories(answers, series, start).where(F.isnotnull("kind"))
-    extent = {"last_date": F.array_max("points.obs_date"), "row_count": F.size("points")}
     with inputs.reading_bodies():
-        histories = draft.stage(assessed.withColumns(extent).withColumn("landmarks", _landmarks()))
+        histories = draft.stage(assessed.withColumn("landmarks", _landmarks()))
     report = payloads.load_report(histories)
     draft.create(LOAD_REPORT)
     others = draft.read(LOAD_REPORT).join(report, "series_id", "left_anti")
