@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.operators.evaluation import ROWS_PER_TASK, for_small_join_tasks
 from tenorline.sources.layout import Layout, Partition
 from tenorline.sources.tables import Table
 from tenorline.sources.warehouse import Draft, partitions_of
@@ -45,16 +46,21 @@ def upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
 def real_changes(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
     """Those that differ from the stored row, add a missing one, or delete one that is there.
 
-    The stored rows are narrowed by key first, which needs no shuffle of them if changes are few.
+    Few changes narrow the stored rows by key first, which needs no shuffle of those. Many are
+    sorted along with all stored rows of their partitions, so the number of tasks follows both.
     """
     touched, key = partitions_of(draft.stored(table), changes), list(table.key)
     if not draft.folders(table, touched):
         return changes.where("NOT deleted")
-    stored = draft.read(table, touched)
-    matching = stored.join(changes, key, "left_semi").select(*key, F.struct("*").alias("stored"))
-    alike = (F.col(name).eqNullSafe(F.col("stored")[name]) for name in stored.columns)
-    matters = F.when(F.col("deleted"), F.isnotnull("stored")).otherwise(~reduce(and_, alike))
-    compared = changes.join(matching, key, "left")
+    stored, change_count = draft.read(table, touched), changes.count()
+    changes = for_small_join_tasks(changes, change_count + stored.count(), *key)
+    candidates = stored.join(changes, key, "left_semi") if change_count <= ROWS_PER_TASK else stored
+
+    old = {name: f"stored_{name}" for name in stored.columns}
+    same_key = [F.col(name) == F.col(old[name]) for name in key]
+    alike = (F.col(name).eqNullSafe(F.col(old[name])) for name in stored.columns)
+    matters = F.when(F.col("deleted"), F.isnotnull(old[key[0]])).otherwise(~reduce(and_, alike))
+    compared = changes.join(candidates.withColumnsRenamed(old), same_key, "left")
     return draft.stage(compared.where(matters).select(*stored.columns, "deleted"))
 
 

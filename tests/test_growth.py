@@ -13,6 +13,7 @@ from tenorline.operators.coverage import stack_tables
 from tenorline.plans import backfill
 from tenorline.plans.named_tables import publish_tables
 from tenorline.plans.rebuild import rebuild
+from tenorline.session import default_settings
 from tenorline.sources import changes, layout
 from tenorline.sources.layout import Layout
 from tenorline.sources.scratch import materialize
@@ -110,6 +111,41 @@ def test_changes_are_applied_and_checked_without_a_join(spark, target, monkeypat
     ]
 
 
+@pytest.mark.parametrize(("economies", "tasks"), [(30, 6), (60, 12)])
+def test_many_changes_meet_the_stored_rows_once_in_more_tasks_for_more_rows(
+    spark, target, monkeypatch, capsys, economies, tasks
+):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(changes, "ROWS_PER_TASK", 40, raising=False)
+    yields = yearly_yields(spark, economies)
+    withdrawn = materialize(yields.withColumn("deleted", F.lit(True)), "changes")
+    no_broadcast = default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, Warehouse(spark, target).publish() as draft:
+        draft.replace(YIELDS, yields)
+        monkeypatch.setattr(draft, "stage", lambda rows: rows)
+        real = changes.real_changes(draft, YIELDS, withdrawn)
+        real.explain()
+        assert (real.rdd.getNumPartitions(), real.count()) == (tasks, 4 * economies)
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_many_changes_and_few_are_judged_alike(spark, target, monkeypatch, rows_per_task):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(changes, "ROWS_PER_TASK", rows_per_task, raising=False)
+    table = Table("notes", "id bigint, note string", key=("id",))
+    stored = [(None, "a"), (1, "a"), (2, None), (3, "a"), (4, "a"), (4, "b"), (5, None)]
+    idle = [(None, None, False), (None, "a", True), (1, "a", False), (2, None, False)]
+    idle += [(7, None, True)]
+    real = [(None, "a", False), (3, None, True), (4, "b", False), (5, "a", False)]
+    real += [(6, None, False)] * 2
+    with Warehouse(spark, target).publish() as draft:
+        draft.replace(table, spark.createDataFrame(stored, table.columns))
+        rows = spark.createDataFrame(idle + real, f"{table.columns}, deleted boolean")
+        assert plain(changes.real_changes(draft, table, rows)) == real
+        assert plain(changes.real_changes(draft, table, rows.limit(0))) == []
+
+
 def test_rolling_ranges_take_more_tasks_for_more_rows(tasks_of):
     assert tasks_of(ranges.rolling_range) == [6, 12]
 
