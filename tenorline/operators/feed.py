compact_observation_feed: shuffle the feed once, by series

Symptom: Compacting the feed shuffled several times the bytes that it read.
Evidence: Dropping copies scattered each observation's rows over all tasks, so choosing the winners shuffled nearly as much again.
Fix: One shuffle by series now serves copies, winners and the catalog join, in tasks whose number follows the rows. Hot series stay spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 814 s, shuffle 5.11 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 170 MB; at 6 GB of input CPU 3281 -> 3400 s, shuffle 36.51 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 13.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 690 -> 758 s, shuffle 4.51 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 2.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -13,8 +13,9 @@ from tenorline.conventions import CURVE, MISSING, PROVIDER_ROW_LIMIT, STORED_TYP
 from tenorline.functions.dates import utc_date
 from tenorline.functions.documents import record
 from tenorline.functions.numbers import is_number, parse_decimal
-from tenorline.operators.evaluation import with_fenced_columns
+from tenorline.operators.evaluation import in_small_tasks, with_fenced_columns
 from tenorline.operators.hot_groups import MAX_GROUP_ROWS, split_hot_groups
+from tenorline.sources.scratch import materialize
 
 
 def is_valid() -> Column:
@@ -90,22 +91,54 @@ def current_values(feed: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
     return winning_values(feed, STORED_TYPES[kind]).join(series, "series_id")
 
 
-def compact(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+def compact(feed: DataFrame, catalog: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One current row per configured series and date.
 
     A withdrawal stays, with a null value, so that a replayed older row cannot bring a value back.
+
+    Finding copies moves every row. Moving them by series lets that one shuffle serve the choice of
+    winners and the catalog too. Only a series of over ``max_group_rows`` rows is spread over all
+    tasks instead, and shuffled again once it is reduced.
     """
+    sizes = feed.groupBy("series_id").count()
+    hot = materialize(sizes.where(F.col("count") > max_group_rows), "hot-series")
+    ordinary = in_small_tasks(feed, "series_id").join(hot, "series_id", "left_anti")
+    crowded = feed.join(hot.join(catalog, "series_id", "left_semi"), "series_id", "left_semi")
+    return _compact_by_hashing(crowded).unionByName(
+        _compact_by_sorting(ordinary).join(catalog, "series_id", "left_semi")
+    )
+
+
+def _current_row(distinct_sightings: Column) -> dict[str, Column]:
+    """The aggregates that sum up the sightings of one series and date."""
+    return {
+        "obs_value": F.max_by("obs_value", "fetch_order"),
+        "fetched_at": F.max("fetched_at"),
+        "seq": F.max_by("seq", "fetch_order"),
+        "sightings": distinct_sightings,
+        "first_fetched_at": F.min("fetched_at"),
+    }
+
+
+def _compact_by_hashing(feed: DataFrame) -> DataFrame:
+    current = (value.alias(name) for name, value in _current_row(F.count("*")).items())
+    rows = with_fetch_order(sightings(feed).distinct())
+    return rows.groupBy("series_id", "obs_date").agg(*current)
+
+
+def _compact_by_sorting(feed: DataFrame) -> DataFrame:
+    """Copies share a rank, so the last row's dense rank is the number of distinct sightings."""
+    key, rows = ["series_id", "obs_date"], sightings(feed)
+    in_order = Window.partitionBy(*key).orderBy(*rows.drop(*key).columns)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = (agg.over(so_far).alias(name) for name, agg in _current_row(F.dense_rank()).items())
+    is_last = F.lead("obs_date").over(in_order).isNull()
     return (
-        with_fetch_order(sightings(feed).distinct())
-        .groupBy("series_id", "obs_date")
-        .agg(
-            F.max_by("obs_value", "fetch_order").alias("obs_value"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.max_by("seq", "fetch_order").alias("seq"),
-            F.count("*").alias("sightings"),
-            F.min("fetched_at").alias("first_fetched_at"),
-        )
-        .join(catalog, "series_id", "left_semi")
+        with_fetch_order(rows)
+        .select(*key, *current, is_last.alias("is_last"))
+        .where("is_last")
+        .drop("is_last")
+        .withColumn("sightings", F.col("sightings").cast("bigint"))
     )
 
 
