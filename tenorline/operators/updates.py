@@ -59,21 +59,31 @@ def reload_differences(histories: DataFrame, yields: DataFrame, indicators: Data
     """The stored values that sound histories would add, remove or revise."""
     # A series' stored rows are folded into one map, as its history already is one array. The two
     # are then compared within the row, so each body is parsed once and only differences unfold.
+    # Dates and values are shuffled as two lists: 12 bytes a point, where a record takes 32.
     stored = (
         stored_observations(yields, indicators)
+        .where(F.isnotnull("obs_value"))
         .groupBy(*_SERIES)
-        .agg(F.collect_list(F.struct("obs_date", "obs_value")).alias("stored"))
+        .agg(
+            F.collect_list("obs_date").alias("old_dates"),
+            F.collect_list("obs_value").alias("old_values"),
+        )
+    )
+    fetched = histories.where(F.col("status").isin(*SOUND_STATUSES)).select(
+        "series_id",
+        *_SERIES,
+        F.col("points.obs_date").alias("new_dates"),
+        F.col("points.obs_value").alias("new_values"),
     )
     paired = F.map_zip_with(
-        F.map_from_entries(F.coalesce("stored", F.array())),
-        F.map_from_entries("points"),
+        F.map_from_entries(F.coalesce(F.arrays_zip("old_dates", "old_values"), F.array())),
+        F.map_from_arrays("new_dates", "new_values"),
         lambda _, old, new: F.struct(old.alias("old_value"), new.alias("new_value")),
     )
     old, new = F.col("pair.old_value"), F.col("pair.new_value")
     difference = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
     return (
-        histories.where(F.col("status").isin(*SOUND_STATUSES))
-        .join(stored.hint("merge"), _SERIES, "left")
+        fetched.join(stored.hint("merge"), _SERIES, "left")
         .select("series_id", F.explode(paired).alias("obs_date", "pair"))
         .where(~old.eqNullSafe(new))
         .select("series_id", "obs_date", difference.alias("difference"), "pair.*")
